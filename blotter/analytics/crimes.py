@@ -67,7 +67,7 @@ def co_reported_crimes(links: DataFrame) -> DataFrame:
     """
     sets = (
         links.groupBy("report_id_fk")
-        .agg(F.expr("sort_array(collect_list(crime_id_fk)) AS crimes"))
+        .agg(F.expr("sort_array(collect_set(crime_id_fk)) AS crimes"))
         .groupBy("crimes")
         .count()
     )

@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
 
-from blotter.functions.text import literal
-
 
 def stack(names: Sequence[str], entries: Iterable[Sequence[object]]) -> str:
     """A generator for selectExpr that gives one row per entry, in the columns `names`.
@@ -23,9 +21,6 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right), frames)
 
 
-def count_rows(frames: Mapping[str, DataFrame]) -> dict[str, int]:
-    """Each frame's number of rows, from one query."""
-    if not frames:
-        return {}
-    tagged = union_all(rows.selectExpr(f"{literal(name)} AS name") for name, rows in frames.items())
-    return {**dict.fromkeys(frames, 0), **dict(tagged.groupBy("name").count().collect())}
+def with_blanks(counts: DataFrame, blanks: Iterable[Sequence[object]]) -> DataFrame:
+    """Add rows that count for nothing, so that their groups are reported even without data."""
+    return counts.union(counts.sparkSession.sql(f"SELECT {stack(counts.columns, blanks)}"))

@@ -42,11 +42,11 @@ def stored_named_reports(tables: Tables) -> DataFrame:
     return with_label(tables[REPORT], "location_id_fk", LOCATION, tables[LOCATION]).select(*NAMED_REPORT_COLUMNS)
 
 
-def with_crime_ids(reports: DataFrame, links: DataFrame) -> DataFrame:
-    """Add crime_ids: the linked codes, ascending and joined by commas."""
-    listed = _per_report(links, "crime_id_fk")
-    joined = reports.join(listed, REPORT.id, "left")
-    return joined.selectExpr("*", "concat_ws(',', CAST(crimes AS array<string>)) AS crime_ids").drop("crimes")
+def with_crime_ids(reports: DataFrame, links: DataFrame, distinct: bool = False) -> DataFrame:
+    """Add crime_ids: the linked codes, ascending and joined by commas. `distinct` hides repeated links."""
+    codes = "array_distinct(crimes)" if distinct else "crimes"
+    joined = reports.join(_per_report(links, "crime_id_fk"), REPORT.id, "left")
+    return joined.selectExpr("* EXCEPT (crimes)", f"concat_ws(',', CAST({codes} AS array<string>)) AS crime_ids")
 
 
 def _per_report(links: DataFrame, item: str) -> DataFrame:

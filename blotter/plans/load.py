@@ -2,19 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.functions.text import literal
-from blotter.operators.reshape import union_all
+from blotter.operators.reshape import union_all, with_blanks
 from blotter.plans.cleanse import TOO_LONG, accepted_rows, too_long_rows
 from blotter.plans.denormalize import labelled_keys, stored_named_reports, with_crime_ids
 from blotter.plans.normalize import LocationKeys, normalize, ranked_locations, stable_locations
 from blotter.plans.warehouse import LINK_UNLINKED_REPORTS, MergeRules, TierListener, Warehouse
-from blotter.schema import ENTITIES, EXTRACT, LINK, LOCATION, REPORT, Table, Tables
+from blotter.schema import ENTITIES, EXTRACT, LINK, LOCATION, REPORT, Tables
 from blotter.sources.csv_lines import BAD_LINES, read_download, restored_download
 from blotter.sources.parquet import read_table
 from blotter.sources.scratch import output_folder
@@ -51,21 +51,22 @@ def load_csv_folder(warehouse: Warehouse, folder: str, rules: MergeRules = LINK_
     return ledger(warehouse, version)
 
 
-def _counts_per_table(warehouse: Warehouse, version: Version, tables: Iterable[Table]) -> DataFrame:
-    names = ", ".join(literal(table.name) for table in tables)
-    counts = (f"{column}[table_name] AS {column}" for column in ("rows_before", "rows_staged", "rows_after"))
-    entry = warehouse.log().where(f"number = {version.number}")
-    return entry.selectExpr("*", f"explode(array({names})) AS table_name").selectExpr("table_name", *counts)
-
-
 def ledger(warehouse: Warehouse, version: Version) -> DataFrame:
-    """What one load did: rows before, staged, inserted and after, per table and quarantine."""
-    added = "rows_after - rows_before"
-    tables = _counts_per_table(warehouse, version, ENTITIES).selectExpr(
-        "table_name", "rows_before", "rows_staged", f"{added} AS rows_inserted", "rows_after"
+    """What one load did: rows before, staged, inserted and after. A quarantine shows only its new rows."""
+    names = ", ".join(literal(table.name) for table in (*ENTITIES, BAD_LINES, TOO_LONG))
+    return (
+        warehouse.log()
+        .where(f"number = {version.number}")
+        .selectExpr("*", f"explode(array({names})) AS table_name")
+        .selectExpr("*", "rows_staged[table_name] AS staged", "rows_after[table_name] - rows_before[table_name] AS added")
+        .selectExpr(
+            "table_name",
+            "nvl2(staged, rows_before[table_name], 0) AS rows_before",
+            "coalesce(staged, added) AS rows_staged",
+            "added AS rows_inserted",
+        )
+        .selectExpr("*", "rows_before + rows_inserted AS rows_after")
     )
-    quarantines = _counts_per_table(warehouse, version, (BAD_LINES, TOO_LONG))
-    return tables.union(quarantines.selectExpr("table_name", "0L", added, added, added))
 
 
 def loaded_reports(warehouse: Warehouse) -> DataFrame:
@@ -109,26 +110,24 @@ def refresh_load(spark: SparkSession, data_dir: str, target: str | None = None)
 def truncate_and_reload(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Empty a copy of the stored tables and rebuild it from a download, counting the keys that this loses."""
     warehouse = Warehouse.copy_of(spark, data_dir, output_folder(spark, target))
-    before = warehouse.tables()
-    emptied = warehouse.truncate()
-    reloaded = _load_into_empty(warehouse, read_table(spark, data_dir, EXTRACT))
+    states = {"before": warehouse.latest, "when_emptied": warehouse.truncate()}
+    states["after"] = _load_into_empty(warehouse, read_table(spark, data_dir, EXTRACT))
 
-    emptying = _counts_per_table(warehouse, emptied, ENTITIES)
-    return (
-        emptying.selectExpr("table_name", "rows_before", "rows_after AS rows_when_emptied")
-        .join(_counts_per_table(warehouse, reloaded, ENTITIES).select("table_name", "rows_after"), "table_name")
-        .join(_keys_lost(before, warehouse.tables()), "table_name", "left")
-        .fillna(0, "keys_lost")
-    )
-
-
-def _keys_lost(before: Tables, after: Tables) -> DataFrame:
-    """Locations get new ids in a rebuild, so they are told apart by name."""
-    identity = {table: table.label if table is LOCATION else table.key_text for table in ENTITIES}
+    # Locations get new ids in a rebuild, so they are told apart by name.
     sightings = union_all(
-        tables[table].selectExpr(f"'{table.name}' AS table_name", f"{key} AS key", f"{remains} AS remains")
-        for tables, remains in ((before, False), (after, True))
-        for table, key in identity.items()
+        warehouse.read(table, version).selectExpr(
+            f"'{table.name}' AS table_name",
+            f"{table.label if table is LOCATION else table.key_text} AS key",
+            *(f"{int(state == other)} AS rows_{other}" for other in states),
+        )
+        for state, version in states.items()
+        for table in ENTITIES
+    )
+    totals = [F.expr(f"sum(rows_{state}) AS rows_{state}") for state in states]
+    return (
+        with_blanks(sightings, ((literal(table.name), "string(NULL)", 0, 0, 0) for table in ENTITIES))
+        .groupBy("table_name", "key")
+        .agg(*totals)
+        .groupBy("table_name")
+        .agg(*totals, F.expr("count_if(key IS NOT NULL AND rows_after = 0) AS keys_lost"))
     )
-    keys = sightings.where("key IS NOT NULL").groupBy("table_name", "key").agg(F.expr("bool_or(remains) AS remains"))
-    return keys.groupBy("table_name").agg(F.expr("count_if(NOT remains) AS keys_lost"))

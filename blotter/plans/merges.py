@@ -90,7 +90,7 @@ def merge_bridge_insert_only(spark: SparkSession, data_dir: str, target: str | N
     """Write the link table with the feed's links added for reports that have none yet."""
     feed, stored = read_tables(spark, data_dir, FEED, LINK)
     added = unmatched(stored, newest_links(feed), ["report_id_fk"])
-    merged = stored.selectExpr("*", "false AS is_new").unionByName(added.selectExpr("*", "true AS is_new"))
+    merged = stored.distinct().selectExpr("*", "false AS is_new").unionByName(added.selectExpr("*", "true AS is_new"))
     return write_and_read(merged, table_path(output_folder(spark, target), LINK))
 
 

@@ -24,7 +24,7 @@ reports AS (
 SELECT *, 'requested' AS cause FROM parents
 UNION ALL SELECT 'report', report_id_pk::VARCHAR, cause FROM reports
 UNION ALL
-SELECT 'crime_report', report_id_fk || ':' || crime_id_fk, 'cascade'
+SELECT DISTINCT 'crime_report', report_id_fk || ':' || crime_id_fk, 'cascade'
 FROM stored_crime_report
 WHERE report_id_fk IN (SELECT report_id_pk FROM reports)
    OR crime_id_fk::VARCHAR IN (SELECT row_key FROM parents WHERE table_name = 'crime')

@@ -8,8 +8,8 @@ reports AS (
     UNION ALL SELECT *, 'kept' FROM ({{stored_named_reports}}) ANTI JOIN winners USING (report_id_pk)),
 links AS (
     SELECT * FROM stored_crime_report
-    UNION
-    SELECT * FROM (SELECT dr_no, unnest([crm_cd_1, crm_cd_2, crm_cd_3, crm_cd_4]) AS code FROM winners)
+    UNION ALL
+    SELECT DISTINCT * FROM (SELECT dr_no, unnest([crm_cd_1, crm_cd_2, crm_cd_3, crm_cd_4]) AS code FROM winners)
     WHERE code IN (SELECT crm_cd FROM download) AND dr_no NOT IN (SELECT report_id_fk FROM stored_crime_report))
 SELECT report_id_pk, {{report_values}}, coalesce(crime_ids, '') AS crime_ids, action
 FROM reports LEFT JOIN ({{crime_id_lists}}) USING (report_id_pk)

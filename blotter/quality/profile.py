@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.functions.text import literal
 from blotter.functions.times import MIDNIGHT, parse_clock, parse_day
-from blotter.operators.reshape import stack
+from blotter.operators.reshape import stack, with_blanks
 from blotter.plans.cleanse import LOCATION_NAME
 from blotter.schema import CSV_FIELDS, CSV_LINES, EXTRACT
 from blotter.sources.csv_lines import split_lines
@@ -37,11 +37,6 @@ def _as_texts(rows: DataFrame) -> dict[str, str]:
     return {name: f"string({name} + 0)" if kind == "double" else f"string({name})" for name, kind in rows.dtypes}
 
 
-def _with_blanks(counts: DataFrame, blanks: Iterable[Sequence[object]]) -> DataFrame:
-    """Add rows that count for nothing, so that their groups are reported even without data."""
-    return counts.union(counts.sparkSession.sql(f"SELECT {stack(counts.columns, blanks)}"))
-
-
 def column_profile(rows: DataFrame) -> DataFrame:
     """Per column: rows, nulls, exact distinct values, rows of the commonest value and longest text."""
     counts = (
@@ -52,7 +47,7 @@ def column_profile(rows: DataFrame) -> DataFrame:
     )
     text_columns = ", ".join(literal(name) for name, kind in rows.dtypes if kind == "string") or "NULL"
     return (
-        _with_blanks(counts, ((literal(name), "string(NULL)", "0L") for name in rows.columns))
+        with_blanks(counts, ((literal(name), "string(NULL)", "0L") for name in rows.columns))
         .groupBy("column_name")
         .agg(
             F.expr("sum(count) AS n_rows"),
@@ -77,7 +72,7 @@ def dependency_violations(rows: DataFrame, dependencies: Sequence[tuple[str, str
         .agg(F.expr("sum(count) - max(count) AS outvoted"))
     )
     return (
-        _with_blanks(per_value, ((literal(left), literal(right), "string(NULL)", "0L") for left, right in dependencies))
+        with_blanks(per_value, ((literal(left), literal(right), "string(NULL)", "0L") for left, right in dependencies))
         .groupBy("determinant", "dependent")
         .agg(
             F.expr("count(given) AS n_values"),
@@ -148,7 +143,7 @@ def inferred_types(lines: DataFrame) -> DataFrame:
         ELSE 'int' END"""
     header = f"array({', '.join(map(literal, CSV_FIELDS))})[position]"
     return (
-        _with_blanks(counts, ((position, "'empty'", "false", "0L") for position in range(len(CSV_FIELDS))))
+        with_blanks(counts, ((position, "'empty'", "false", "0L") for position in range(len(CSV_FIELDS))))
         .groupBy(F.expr("position + 1 AS field_no"), F.expr(f"{header} AS column_name"))
         .agg(
             F.expr("sum(if(kind = 'empty', count, 0)) AS n_empty"),

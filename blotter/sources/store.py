@@ -16,9 +16,9 @@ from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
-from blotter.operators.reshape import count_rows
 from blotter.schema import Table
 from blotter.sources import folders
 
@@ -73,8 +73,8 @@ class TableStore:
         """One row per saved version: its label, its facts and each table's row counts."""
         return self.spark.read.schema(_LOG_SCHEMA).json(f"{self.root}/versions")
 
-    def read(self, table: Table, at: Version | Draft | None = None) -> DataFrame:
-        """A table as of a version or draft, by default the latest version."""
+    def read(self, table: Table, at: Version | None = None) -> DataFrame:
+        """A table as of a version, by default the latest."""
         paths = (at or self.latest).folders[table.name]
         last_paths, rows = self._scans.get(table, (None, None))
         if paths != last_paths:
@@ -116,30 +116,35 @@ class TableStore:
 
 
 class Draft:
-    """The next version while it is being written. Different tables may be written at once."""
+    """The next version while it is being written. Different tables may be written at once, each once."""
 
     def __init__(self, store: TableStore):
         self.store = store
         self.base = store.latest
         self.folders = dict(self.base.folders)
+        self.rows_after = dict(self.base.rows_after)
         self.rows_staged: dict[str, int] = {}
-        self._changed: set[Table] = set()
         self._home = folders.new_folder(store.spark, f"{store.root}/data", f"{self.base.number + 1:08d}")
 
-    def point(self, table: Table, paths: Iterable[str]) -> None:
-        """Let the table consist of these existing Parquet paths; with none it is empty."""
+    def adopt(self, table: Table, paths: Sequence[str]) -> None:
+        """Let the table consist of these existing Parquet paths."""
         self.folders[table.name] = list(paths)
-        self.recount(table)
+        self.rows_after[table.name] = self.store.scan(table, paths).count()
 
-    def recount(self, table: Table) -> None:
-        """Have the table's rows counted again on publishing."""
-        self._changed.add(table)
-
-    def replace(self, table: Table, rows: DataFrame) -> None:
-        self.point(table, [self._write(table, rows)])
+    def empty(self, table: Table) -> None:
+        self.folders[table.name] = []
+        self.rows_after[table.name] = 0
 
     def append(self, table: Table, rows: DataFrame) -> None:
-        self.point(table, [*self.folders[table.name], self._write(table, rows)])
+        """Add a folder of rows, which are counted as they are written."""
+        path, written = f"{self._home}/{table.name}", Observation()
+        table.conform(rows).observe(written, F.expr("count(*) AS n_rows")).write.parquet(path)
+        self.folders[table.name] = [*self.folders[table.name], path]
+        self.rows_after[table.name] += written.get["n_rows"]
+
+    def replace(self, table: Table, rows: DataFrame) -> None:
+        self.empty(table)
+        self.append(table, rows)
 
     def replace_partitions(self, table: Table, rows: DataFrame, column: str, old: Collection[str] = ()) -> None:
         """Swap the `old` folders for `rows`, in one folder per value of the extra `column`."""
@@ -148,24 +153,18 @@ class Draft:
         rows.select(*table.columns, column).hint("rebalance", column).write.partitionBy(column).parquet(path)
         names = folders.list_names(self.store.spark, path)
         written = [f"{path}/{name}" for name in names if name.startswith(f"{column}=")]
-        self.point(table, [*(folder for folder in self.folders[table.name] if folder not in old), *written])
-
-    def _write(self, table: Table, rows: DataFrame) -> str:
-        path = f"{self._home}/{table.name}"
-        table.conform(rows).write.parquet(path)
-        return path
+        self.adopt(table, [*(folder for folder in self.folders[table.name] if folder not in old), *written])
 
     def publish(
         self, label: str, facts: Mapping[str, int] | None = None, progress: Mapping[str, int] | None = None
     ) -> Version:
-        """Count the changed tables from what was written, and make all changes visible at once."""
-        counts = count_rows({table.name: self.store.read(table, self) for table in self._changed})
+        """Make all changes visible at once. Fails if another writer has published meanwhile."""
         version = Version(
             number=self.base.number + 1,
             label=label,
             schemas=self.base.schemas,
             folders=self.folders,
-            rows_after={**self.base.rows_after, **counts},
+            rows_after=self.rows_after,
             rows_before=self.base.rows_after,
             rows_staged=self.rows_staged,
             facts=dict(facts or {}),

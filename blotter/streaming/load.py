@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from blotter.operators.joins import narrowed
 from blotter.plans.cleanse import TOO_LONG, accepted_rows, too_long_rows
-from blotter.plans.load import loaded_reports
+from blotter.plans.denormalize import stored_named_reports, with_crime_ids
 from blotter.plans.normalize import crime_links, normalize, stable_locations
 from blotter.plans.warehouse import APPLIED_CHANGES, MergeRules, Warehouse
 from blotter.schema import CRIME, CRIME_COLUMNS, DIMENSIONS, FEED, LINK, LOCATION, REPORT
@@ -67,7 +67,9 @@ def start_load(
 
 def current_reports(warehouse: Warehouse) -> DataFrame:
     """The warehouse's reports with address, crime_ids and the change_id that they show, if any."""
-    return loaded_reports(warehouse).join(_newest_applied(warehouse.read(APPLIED_CHANGES)), REPORT.id, "left")
+    tables = warehouse.tables()
+    reports = with_crime_ids(stored_named_reports(tables), tables[LINK], distinct=True)
+    return reports.join(_newest_applied(warehouse.read(APPLIED_CHANGES)), REPORT.id, "left")
 
 
 def stream_load(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
