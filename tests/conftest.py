@@ -6,7 +6,7 @@ import pytest
 
 from blotter.session import build_session
 from tests.odd_rows import odd_tables
-from tests.support import write_data_dir
+from tests.support import sample_dir, write_data_dir
 
 # A zone with daylight saving shows any local time that is wrongly treated as an instant.
 ZONE = "America/New_York"
@@ -60,3 +60,8 @@ def odd_dir(tmp_path_factory):
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory):
     return write_data_dir(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture(scope="session", params=["sf0.1", "odd", "empty"])
+def any_dir(request, odd_dir, empty_dir):
+    return {"odd": odd_dir, "empty": empty_dir}.get(request.param) or sample_dir(request.param)

@@ -13,7 +13,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-from blotter.schema import CSV_LINES, EXTRACT, FEED, KEY_REQUESTS, TABLES, Table
+from blotter.schema import CSV_LINES, EXTRACT, FEED, KEY_REQUESTS, TABLES, Table, Tables
 from blotter.sources.parquet import table_path
 
 INPUTS = (EXTRACT, FEED, CSV_LINES, KEY_REQUESTS, *TABLES)
@@ -76,6 +76,10 @@ def bag(rows: DataFrame | pa.Table | Iterable[tuple]) -> Counter:
     return Counter(_tuples(rows))
 
 
+def contents(tables: Tables) -> dict[Table, Counter]:
+    return {table: bag(rows) for table, rows in tables.items()}
+
+
 def _close(left: object, right: object) -> bool:
     both_real = isinstance(left, float) and isinstance(right, float)
     return math.isclose(left, right, rel_tol=1e-12) if both_real else left == right
