@@ -2,60 +2,65 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blotter.functions.times import hour_or_unknown
+from blotter.jobs import job
 from blotter.operators.dimensions import bridge, extract_dimensions
 from blotter.plans.denormalize import with_label
 from blotter.schema import CODE_COLUMNS, CRIME, CRIME_COLUMNS, EXTRACT, LINK, REPORT
 from blotter.sources.parquet import read_table, read_tables
+from blotter.sources.scratch import materialize
 
 
 def once_per_crime(reports: DataFrame, links: DataFrame) -> DataFrame:
     """Each report once for every crime_id that it is linked to."""
-    return reports.join(links.selectExpr("report_id_fk AS report_id_pk", "crime_id_fk AS crime_id"), REPORT.id)
+    return reports.join(links.select(*LINK.key).toDF(REPORT.id, "crime_id"), REPORT.id)
 
 
 def crime_totals(rows: DataFrame) -> DataFrame:
     """The number of distinct reports in flat rows that name each crime of the rows' own crime list."""
-    crimes = extract_dimensions(rows, {CRIME.name: CODE_COLUMNS[CRIME.name]})
+    entries = extract_dimensions(rows, {CRIME.name: CODE_COLUMNS[CRIME.name]})
+    crimes = CRIME.conform(entries.select("code", "description").toDF(*CRIME.columns))
     return (
         bridge(rows, "dr_no", CRIME_COLUMNS, ["dr_no", CRIME.id], distinct=False)
         .groupBy(CRIME.id)
-        .agg(F.expr("count(DISTINCT dr_no) AS n_reports"))
-        .join(crimes.selectExpr("bigint(code) AS crime_id_pk", "description AS crime_desc"), CRIME.id)
+        .agg(F.count_distinct("dr_no").alias("n_reports"))
+        .join(crimes, CRIME.id)
         .select(*CRIME.columns, "n_reports")
     )
 
 
 def leading_crimes(reports: DataFrame, links: DataFrame, crimes: DataFrame, places: int = 5) -> DataFrame:
     """The most reported crimes per area and year, each with its share of all reports there."""
-    placed = reports.selectExpr(REPORT.id, "area_id_fk AS area_id", "year(date_occured) AS year_occured").dropna()
-    place = "row_number() OVER (PARTITION BY area_id, year_occured ORDER BY n_reports DESC, crime_id)"
+    group = ["area_id", "year_occured"]
+    placed = reports.select(REPORT.id, "area_id_fk", F.year("date_occured")).toDF(REPORT.id, *group).dropna()
+    most_first = Window.partitionBy(*group).orderBy(F.desc("n_reports"), "crime_id")
     leaders = (
         once_per_crime(placed, links)
-        .groupBy("area_id", "year_occured", "crime_id")
-        .agg(F.expr("count(*) AS n_reports"))
-        .selectExpr("*", f"{place} AS place")
-        .where(f"place <= {places}")
-        .join(placed.groupBy("area_id", "year_occured").count(), ["area_id", "year_occured"])
-    )
-    return with_label(leaders, "crime_id", CRIME, crimes).selectExpr(
-        "area_id", "year_occured", "place", "crime_id", "crime_desc", "n_reports", "n_reports / count AS share"
+        .groupBy(*group, "crime_id")
+        .agg(F.count("*").alias("n_reports"))
+        .withColumn("place", F.row_number().over(most_first))
+        .where(F.col("place") <= places)
+        .join(placed.groupBy(*group).count(), group)
+        .withColumn("share", F.col("n_reports") / F.col("count"))
     )
+    labelled = with_label(leaders, "crime_id", CRIME, crimes)
+    return labelled.select(*group, "place", "crime_id", "crime_desc", "n_reports", "share")
 
 
 def weekly_rhythm(reports: DataFrame, links: DataFrame) -> DataFrame:
     """Reports per crime, weekday (Monday is 1) and hour (-1 if unknown), as a share of the crime's."""
-    timed = reports.where("date_occured IS NOT NULL").selectExpr(
-        REPORT.id, "weekday(date_occured) + 1 AS weekday_no", f"{hour_or_unknown('date_occured')} AS hour_of_day"
+    time = F.col("date_occured")
+    timed = reports.where(time.isNotNull()).select(
+        REPORT.id, (F.weekday(time) + 1).alias("weekday_no"), hour_or_unknown(time).alias("hour_of_day")
     )
     return (
         once_per_crime(timed, links)
         .groupBy("crime_id", "weekday_no", "hour_of_day")
-        .agg(F.expr("count(*) AS n_reports"))
-        .selectExpr("*", "n_reports / sum(n_reports) OVER (PARTITION BY crime_id) AS share")
+        .agg(F.count("*").alias("n_reports"))
+        .withColumn("share", F.col("n_reports") / F.sum("n_reports").over(Window.partitionBy("crime_id")))
     )
 
 
@@ -65,40 +70,45 @@ def co_reported_crimes(links: DataFrame) -> DataFrame:
     Reports with the same set of crimes are counted together first, so pairs are only formed per
     distinct set. A set can't be larger than the crime list.
     """
-    sets = (
+    sets = materialize(
         links.groupBy("report_id_fk")
-        .agg(F.expr("sort_array(collect_set(crime_id_fk)) AS crimes"))
+        .agg(F.sort_array(F.collect_set("crime_id_fk")).alias("crimes"))
         .groupBy("crimes")
         .count()
     )
-    members = sets.selectExpr("*", "posexplode(crimes) AS (position, crime_a)")
-    totals = members.groupBy("crime_a").agg(F.expr("sum(count) AS n_a"))
+    members = sets.select("*", F.posexplode("crimes").alias("position", "crime_a"))
+    totals = members.groupBy("crime_a").agg(F.sum("count").alias("n_a"))
+    greater_codes = F.slice("crimes", F.col("position") + 2, F.size("crimes"))
+    by_chance = F.col("n_a").cast("double") * F.col("n_b") / sets.agg(F.sum("count")).scalar()
     return (
-        members.selectExpr("count", "crime_a", "explode(slice(crimes, position + 2, size(crimes))) AS crime_b")
+        members.withColumn("crime_b", F.explode(greater_codes))
         .groupBy("crime_a", "crime_b")
-        .agg(F.expr("sum(count) AS n_both"))
+        .agg(F.sum("count").alias("n_both"))
         .join(totals, "crime_a")
         .join(totals.toDF("crime_b", "n_b"), "crime_b")
-        .withColumn("n_all", sets.agg(F.sum("count")).scalar())
-        .selectExpr("crime_a", "crime_b", "n_both", "n_a", "n_b", "double(n_both) * n_all / (double(n_a) * n_b) AS lift")
+        .select("crime_a", "crime_b", "n_both", "n_a", "n_b", (F.col("n_both") / by_chance).alias("lift"))
     )
 
 
+@job
 def reports_by_crime(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count reports per crime straight from the download, through its crime list and its links."""
     return crime_totals(read_table(spark, data_dir, EXTRACT))
 
 
+@job
 def top_crimes_per_area(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the five most reported crimes of each area and year."""
     return leading_crimes(*read_tables(spark, data_dir, REPORT, LINK, CRIME))
 
 
+@job
 def weekday_hour_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show when in the week each crime happens, keeping defaulted midnights apart."""
     return weekly_rhythm(*read_tables(spark, data_dir, REPORT, LINK))
 
 
+@job
 def crime_code_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find crimes that are reported together, and how much more often than by chance."""
     return co_reported_crimes(read_table(spark, data_dir, LINK))

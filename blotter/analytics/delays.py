@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blotter.analytics.crimes import once_per_crime
+from blotter.jobs import job
 from blotter.schema import LINK, REPORT
 from blotter.sources.parquet import read_table, read_tables
 
@@ -17,45 +18,48 @@ SKETCH_ACCURACY = 2_000
 
 def with_delay(reports: DataFrame) -> DataFrame:
     """Add `delay` in calendar days, leaving out reports with a missing date or dates out of order."""
-    return reports.selectExpr("*", "datediff(date_reported, date(date_occured)) AS delay").where("delay >= 0")
+    delay = F.datediff("date_reported", F.col("date_occured").cast("date"))
+    return reports.withColumn("delay", delay).where("delay >= 0")
 
 
 def exact_delay_percentiles(reports: DataFrame) -> DataFrame:
     """Delay statistics per area and year, read off a histogram that has one row per number of days."""
-    group = "PARTITION BY area_id, year_reported"
-    percentiles = (f"min(if(100 * up_to >= {p} * total, delay, NULL)) AS p{p}_days" for p in PERCENTS)
+    group = Window.partitionBy("area_id", "year_reported")
+    delay, count = F.col("delay"), F.col("count")
+    percentiles = (
+        F.min(F.when(100 * F.col("up_to") >= percent * F.col("total"), delay)).alias(f"p{percent}_days")
+        for percent in PERCENTS
+    )
     return (
         with_delay(reports)
-        .groupBy(F.expr("area_id_fk AS area_id"), F.expr("year(date_reported) AS year_reported"), "delay")
+        .groupBy(F.col("area_id_fk").alias("area_id"), F.year("date_reported").alias("year_reported"), delay)
         .count()
-        .selectExpr("*", f"sum(count) OVER ({group} ORDER BY delay) AS up_to", f"sum(count) OVER ({group}) AS total")
+        .withColumns({"up_to": F.sum(count).over(group.orderBy(delay)), "total": F.sum(count).over(group)})
         .groupBy("area_id", "year_reported")
         .agg(
-            F.expr("sum(count) AS n_reports"),
-            F.expr("sum(delay * count) / sum(count) AS mean_days"),
-            *map(F.expr, percentiles),
-            F.expr("max(delay) AS max_days"),
+            F.sum(count).alias("n_reports"),
+            (F.sum(delay * count) / F.sum(count)).alias("mean_days"),
+            *percentiles,
+            F.max(delay).alias("max_days"),
         )
     )
 
 
 def estimated_delay_percentiles(reports: DataFrame, links: DataFrame) -> DataFrame:
     """Delay percentiles per crime, from sketches of bounded size."""
-    quantiles = ", ".join(str(percent / 100) for percent in PERCENTS)
-    estimates = f"percentile_approx(delay, array({quantiles}), {SKETCH_ACCURACY})"
-    return (
-        once_per_crime(with_delay(reports), links)
-        .groupBy("crime_id")
-        .agg(F.expr("count(*) AS n_reports"), F.expr(f"{estimates} AS days"))
-        .selectExpr("crime_id", "n_reports", *(f"days[{index}] AS p{p}_days" for index, p in enumerate(PERCENTS)))
-    )
+    sketch = F.percentile_approx("delay", [percent / 100 for percent in PERCENTS], SKETCH_ACCURACY)
+    estimates = (sketch[index].alias(f"p{percent}_days") for index, percent in enumerate(PERCENTS))
+    by_crime = once_per_crime(with_delay(reports), links).groupBy("crime_id")
+    return by_crime.agg(F.count("*").alias("n_reports"), *estimates)
 
 
+@job
 def reporting_delay_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure exactly how long events take to be reported, per area and year."""
     return exact_delay_percentiles(read_table(spark, data_dir, REPORT))
 
 
+@job
 def approx_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate cheaply how long each kind of crime takes to be reported."""
     return estimated_delay_percentiles(*read_tables(spark, data_dir, REPORT, LINK))

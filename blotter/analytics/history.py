@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from blotter.jobs import job
 from blotter.operators.periods import value_periods
 from blotter.operators.reshape import stack
 from blotter.schema import FEED, OPEN_STATUS, Table
@@ -37,40 +38,49 @@ def month_end_backlog(feed: DataFrame) -> DataFrame:
     Reports aren't copied into every later month. A report's state takes it out of one count and
     into another in the months in which it changes, and those moves are then added up.
     """
-    dated = feed.selectExpr("*", "trunc(published_at, 'month') AS month_start")
-    by_report = "OVER (PARTITION BY dr_no ORDER BY month_start)"
-    moves = (
-        dated.where("dr_no IS NOT NULL")
-        .groupBy("dr_no", "month_start")
-        .agg(F.expr(f"max(struct(change_id, area, int(status <=> '{OPEN_STATUS}') AS is_open)) AS newest"))
-        .selectExpr("dr_no", "month_start", f"max(newest) {by_report} AS current")
-        .selectExpr("month_start", "current", f"lag(current) {by_report} AS former")
-        .selectExpr("month_start", stack(["state", "sign"], [("current", 1), ("former", -1)]))
-        .where("state IS NOT NULL")
-        .groupBy("month_start", "state.area")
-        .agg(F.expr("sum(sign) AS arrived"), F.expr("sum(sign * state.is_open) AS opened"))
-    )
-    by_area = "OVER (PARTITION BY area ORDER BY month_start)"
-    until_next_move = "filter(months, month -> month >= since AND coalesce(month < until, true))"
+    dated = feed.withColumn("month_start", F.trunc("published_at", "month"))
+    by_area = Window.partitionBy("area").orderBy("month_start")
+    since, until = F.col("since"), F.col("until")
+    until_next_move = F.filter("months", lambda month: (month >= since) & (until.isNull() | (month < until)))
     return (
-        moves.selectExpr(
+        _monthly_moves(dated)
+        .select(
             "area",
-            "month_start AS since",
-            f"lead(month_start) {by_area} AS until",
-            f"sum(arrived) {by_area} AS n_reports",
-            f"sum(opened) {by_area} AS n_open",
+            F.col("month_start").alias("since"),
+            F.lead("month_start").over(by_area).alias("until"),
+            F.sum("arrived").over(by_area).alias("n_reports"),
+            F.sum("opened").over(by_area).alias("n_open"),
         )
         .where("n_reports > 0")
         .withColumn("months", dated.agg(F.collect_set("month_start")).scalar())
-        .selectExpr(f"explode({until_next_move}) AS month_start", "area", "n_reports", "n_open")
+        .select(F.explode(until_next_move).alias("month_start"), "area", "n_reports", "n_open")
+    )
+
+
+def _monthly_moves(dated: DataFrame) -> DataFrame:
+    """Per month_start and area, the net numbers of reports that `arrived` and of cases `opened`."""
+    is_open = F.col("status").eqNullSafe(OPEN_STATUS).cast("int")
+    by_report = Window.partitionBy("dr_no").orderBy("month_start")
+    return (
+        dated.where("dr_no IS NOT NULL")
+        .groupBy("dr_no", "month_start")
+        .agg(F.max(F.struct("change_id", "area", is_open.alias("is_open"))).alias("newest"))
+        .withColumn("current", F.max("newest").over(by_report))
+        .withColumn("former", F.lag("current").over(by_report))
+        .select("month_start", stack(["state", "sign"], [(F.col("current"), 1), (F.col("former"), -1)]))
+        .where("state IS NOT NULL")
+        .groupBy("month_start", "state.area")
+        .agg(F.sum("sign").alias("arrived"), F.sum(F.col("sign") * F.col("state.is_open")).alias("opened"))
     )
 
 
+@job
 def report_status_history(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Write a history table of each report's periods in one status."""
     return write_table(status_periods(read_table(spark, data_dir, FEED)), output_folder(spark, target), STATUS_HISTORY)
 
 
+@job
 def backlog_at_month_ends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild how many delivered cases each area had, and how many were open, at each month's end."""
     return month_end_backlog(read_table(spark, data_dir, FEED))

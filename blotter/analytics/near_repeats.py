@@ -1,31 +1,35 @@
 """For each report, the reports that happened close by shortly before.
 
-Reports are never paired with reports. Time is cut into slots as long as the look-back, and each
-distinct point and moment sends one question to every nearby point that was active in its slot or
-the one before. A point answers all its questions of a slot in one sweep along the clock, in which
-its reports enter the count as they happen and leave it when they are too old.
+Reports at one point and time are first reduced to one moment. Time is cut into slots as long as the
+look-back and space into cubes, so a moment meets only what was active around it lately. A quiet
+point shows it its few moments. A busy point, such as a station's own address, is never paired
+moment by moment: it is asked once, and answers all its questions in one sweep along the clock.
 """
 
 from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from blotter.functions.geo import is_known_point, metres_between, space_coordinates
-from blotter.functions.times import local_micros, micros, time_slot
+from blotter.functions.geo import METRES_PER_DEGREE, is_known_point, metres_between, space_coordinates
+from blotter.functions.times import time_slot
+from blotter.jobs import job
 from blotter.operators.joins import lookup
 from blotter.operators.reshape import stack
 from blotter.schema import REPORT
 from blotter.sources.parquet import read_table
-from blotter.sources.scratch import cut_lineage
+from blotter.sources.scratch import materialize
 
 RADIUS_METRES = 200
 LOOK_BACK = timedelta(hours=168)
 
-_MOMENT = ("latitude", "longitude", "instant")
-_CUBE = ("cube_x", "cube_y", "cube_z")
+# A point is busy in a slot if it has more moments there than this.
+QUIET_MOMENTS = 16
+
+_MOMENT = ("latitude", "longitude", "date_occured")
+_SITE = ("site_latitude", "site_longitude", "site_slot")
 
 
 def forerunners(reports: DataFrame, radius: float = RADIUS_METRES, look_back: timedelta = LOOK_BACK) -> DataFrame:
@@ -33,66 +37,74 @@ def forerunners(reports: DataFrame, radius: float = RADIUS_METRES, look_back: ti
 
     A forerunner lies within `radius` metres and is strictly earlier, by at most `look_back`.
     """
-    used = reports.where(f"date_occured IS NOT NULL AND {is_known_point()}").selectExpr(
-        REPORT.id,
-        "latitude",
-        "longitude",
-        f"{local_micros('date_occured')} AS instant",
-        f"{time_slot('date_occured', look_back)} AS slot",
+    used = reports.where(F.isnotnull("date_occured") & is_known_point()).select(REPORT.id, *_MOMENT)
+    moments = materialize(_moments(used, look_back))
+    earlier = moments.toDF("site_latitude", "site_longitude", "then", "n", "id", "site_slot", "is_busy")
+
+    elapsed = F.col("date_occured") - F.col("then")
+    from_quiet = _with_nearby(moments, earlier.where("NOT is_busy"), radius).where(
+        (F.col("then") < F.col("date_occured")) & (elapsed <= look_back)
     )
-    moments = cut_lineage(used.groupBy(*_MOMENT, "slot").agg(F.expr("count(*) AS n"), F.min(REPORT.id).alias("id")))
+    busy = earlier.where("is_busy")
+    from_busy = _answers(_with_nearby(moments, busy.select(*_SITE).distinct(), radius), busy, look_back)
     found = (
-        _answers(_questions(moments, radius), moments, look_back)
+        from_quiet.select(*from_busy.columns)
+        .union(from_busy)
         .groupBy(*_MOMENT)
-        .agg(F.expr("sum(n) AS n"), F.expr("min(struct(-latest.instant, latest.id)).id AS latest_forerunner"))
+        .agg(F.sum("n").alias("n"), F.min_by("id", F.struct(elapsed, "id")).alias("latest_forerunner"))
     )
-    return lookup(used, found, _MOMENT).selectExpr(REPORT.id, "coalesce(n, 0) AS n_forerunners", "latest_forerunner")
+    return lookup(used, found, _MOMENT).select(REPORT.id, F.zeroifnull("n").alias("n_forerunners"), "latest_forerunner")
 
 
-def _questions(moments: DataFrame, radius: float) -> DataFrame:
-    """Each moment with every site (site_lat, site_lon) within reach that was active lately.
+def _moments(reports: DataFrame, look_back: timedelta) -> DataFrame:
+    """Each distinct point and time: its `n` reports, their smallest `id`, its slot, and is_busy."""
+    return (
+        reports.groupBy(*_MOMENT)
+        .agg(F.count("*").alias("n"), F.min(REPORT.id).alias("id"))
+        .withColumn("slot", time_slot(F.col("date_occured"), look_back))
+        .withColumn("is_busy", F.count("*").over(Window.partitionBy("latitude", "longitude", "slot")) > QUIET_MOMENTS)
+    )
 
-    Space is cut into cubes twice as wide as the reach, so a moment looks into two per axis.
-    """
+
+def _with_nearby(moments: DataFrame, sites: DataFrame, radius: float) -> DataFrame:
+    """Each moment with the rows of `sites` that lie within reach, in its own slot or the one before."""
     reach = radius * 1.001
-    sites = (
-        moments.selectExpr("latitude AS site_lat", "longitude AS site_lon", "explode(array(slot, slot + 1)) AS slot")
-        .distinct()
-        .selectExpr(
-            "*",
-            *(
-                f"floor({axis} / {2 * reach}D) AS {cube}"
-                for cube, axis in zip(_CUBE, space_coordinates("site_lat", "site_lon"))
-            ),
-        )
-    )
-    asking = moments.select(*_MOMENT, "slot")
-    for cube, axis in zip(_CUBE, space_coordinates("latitude", "longitude")):
-        asking = asking.selectExpr("*", f"floor(({axis} - {reach}D) / {2 * reach}D) AS first_{cube}")
-    for cube in _CUBE:
-        asking = asking.selectExpr("*", f"explode(array(first_{cube}, first_{cube} + 1)) AS {cube}")
-    distance = metres_between("latitude", "longitude", "site_lat", "site_lon")
-    return asking.join(sites, ["slot", *_CUBE]).where(f"{distance} <= {radius}")
-
-
-def _answers(questions: DataFrame, moments: DataFrame, look_back: timedelta) -> DataFrame:
-    """Per question whose site has reports in the look-back: their number `n`, and the `latest`."""
-    entering = "struct(instant, id)"
-    steps = [
-        ("slot", "instant", "n", entering),
-        ("slot + 1", "instant", "n", entering),
-        ("slot + 1", f"instant + {micros(look_back)}", "-n", "NULL"),
-    ]
-    changes = moments.selectExpr(
-        "latitude AS site_lat", "longitude AS site_lon", stack(["slot", "instant", "change", "entering"], steps)
-    )
-    timeline = changes.unionByName(questions.select("site_lat", "site_lon", "slot", *_MOMENT), allowMissingColumns=True)
+    cube_width = 3 * reach
+    here, there = (F.col("latitude"), F.col("longitude")), (F.col("site_latitude"), F.col("site_longitude"))
+
+    own_cube = (F.floor(axis / cube_width) for axis in space_coordinates(*there))
+    offered = sites.withColumn("slot", F.explode(F.array("site_slot", F.col("site_slot") + 1)))
+    offered = offered.select(*sites.columns, F.xxhash64("slot", *own_cube).alias("cell"))
+
+    asking = moments
+    for name, axis in zip("xyz", space_coordinates(*here)):
+        cubes_in_reach = F.sequence(F.floor((axis - reach) / cube_width), F.floor((axis + reach) / cube_width))
+        asking = asking.withColumn(name, F.explode(cubes_in_reach))
+    asking = asking.select(*_MOMENT, F.xxhash64("slot", *"xyz").alias("cell"))
+
+    could_be_near = F.abs(here[0] - there[0]) <= reach / METRES_PER_DEGREE
+    return asking.join(offered, "cell").where(could_be_near & (metres_between(*here, *there) <= radius))
+
+
+def _answers(questions: DataFrame, busy: DataFrame, look_back: timedelta) -> DataFrame:
+    """Per question, the `n` reports of its site in the look-back, and when and which the latest was.
+
+    A site's reports enter a running count as they happen, and leave it when they are too old.
+    """
+    then, n = F.col("then"), F.col("n")
+    steps = [(then, n, F.struct("then", "id")), (then + look_back, -n, None)]
+    changes = busy.select(*_SITE, stack(["date_occured", "change", "entering"], steps))
     # Questions have no change, so they sort before the changes of their own instant.
-    sweep = "OVER (PARTITION BY site_lat, site_lon, slot ORDER BY instant, change ROWS UNBOUNDED PRECEDING)"
-    swept = timeline.selectExpr(*_MOMENT, f"sum(change) {sweep} AS n", f"last(entering, true) {sweep} AS latest")
-    return swept.where("latitude IS NOT NULL AND n > 0")
+    sweep = Window.partitionBy(*_SITE).orderBy("date_occured", "change").rowsBetween(Window.unboundedPreceding, 0)
+    return (
+        changes.unionByName(questions.select(*_SITE, *_MOMENT), allowMissingColumns=True)
+        .withColumns({"n": F.sum("change").over(sweep), "latest": F.last("entering", ignorenulls=True).over(sweep)})
+        .where("latitude IS NOT NULL AND n > 0")
+        .select(*_MOMENT, "n", "latest.then", "latest.id")
+    )
 
 
+@job
 def near_repeat_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, for each report, the reports within 200 metres in the week before it."""
     return forerunners(read_table(spark, data_dir, REPORT))

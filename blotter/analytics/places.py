@@ -8,13 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.functions.geo import is_known_point
+from blotter.jobs import job
 from blotter.operators.components import connected_components
 from blotter.operators.joins import lookup
 from blotter.operators.sessions import sessionize
 from blotter.plans.denormalize import with_label
 from blotter.schema import LOCATION, REPORT
 from blotter.sources.parquet import read_table, read_tables
-from blotter.sources.scratch import cut_lineage, materialize
+from blotter.sources.scratch import materialize
 
 EPISODE_GAP = timedelta(hours=168)
 CELLS_PER_DEGREE = 200
@@ -22,48 +23,59 @@ CELLS_PER_DEGREE = 200
 
 def episodes(reports: DataFrame, locations: DataFrame, gap: timedelta = EPISODE_GAP) -> DataFrame:
     """Runs of two or more reports at one location, none more than `gap` after the one before."""
-    events = reports.dropna(subset=["location_id_fk", "date_occured"]).selectExpr(
-        "location_id_fk AS location_id", "date_occured", "1 AS n_reports", "nvl2(weapon_id_fk, 1, 0) AS n_armed"
+    events = reports.dropna(subset=["location_id_fk", "date_occured"]).select(
+        F.col("location_id_fk").alias("location_id"),
+        "date_occured",
+        F.lit(1).alias("n_reports"),
+        F.isnotnull("weapon_id_fk").cast("int").alias("n_armed"),
     )
-    runs = sessionize(events, ["location_id"], "date_occured", gap, {"n_reports": "sum", "n_armed": "sum"})
-    return with_label(runs.where("n_reports > 1"), "location_id", LOCATION, locations).select(
-        "location_id", "started_at", "ended_at", "location_name", "n_reports", "n_armed"
+    runs = sessionize(events, ["location_id"], "date_occured", gap, {"n_reports": F.sum, "n_armed": F.sum})
+    # A location has at most one episode per gap, so no key of this join is hot.
+    return (
+        runs.where("n_reports > 1")
+        .join(locations.withColumnRenamed(LOCATION.id, "location_id"), "location_id", "left")
+        .select("location_id", "started_at", "ended_at", "location_name", "n_reports", "n_armed")
     )
 
 
+def _dense_cells(reports: DataFrame, cells_per_degree: int) -> DataFrame:
+    cell_y, cell_x = (F.floor(reports[axis] * cells_per_degree).cast("int") for axis in ("latitude", "longitude"))
+    cells = materialize(
+        reports.where(is_known_point())
+        .groupBy(cell_y.alias("cell_y"), cell_x.alias("cell_x"))
+        .agg(F.count("*").alias("n_reports"))
+    )
+    n_reports, n_cells = cells.agg(F.sum("n_reports"), F.count("*")).first()
+    return cells.where(cells.n_reports > (n_reports // n_cells if n_cells else 0))
+
+
 def dense_regions(reports: DataFrame, cells_per_degree: int = CELLS_PER_DEGREE) -> DataFrame:
     """The grid cells with more reports than the mean occupied cell, and the regions they form by touching."""
     # Cells are numbered row by row. Rows are wider than the globe, so that they don't wrap around.
     width = 400 * cells_per_degree
-    cells = cut_lineage(
-        reports.where(is_known_point())
-        .groupBy(
-            F.expr(f"int(floor(latitude * {cells_per_degree})) AS cell_y"),
-            F.expr(f"int(floor(longitude * {cells_per_degree})) AS cell_x"),
-        )
-        .agg(F.expr("count(*) AS n_reports"))
-        .selectExpr("*", f"cell_y * {width}L + cell_x AS node")
-    )
-    dense = cells.where(F.col("n_reports") > cells.selectExpr("sum(n_reports) DIV nullif(count(*), 0)").first()[0])
-    onward = dense.selectExpr("node AS origin", f"explode(array(1, {width - 1}, {width}, {width + 1})) AS step")
-    touching = onward.selectExpr("origin + step AS node", "origin").join(dense, "node", "semi")
+    dense = _dense_cells(reports, cells_per_degree)
+    dense = dense.withColumn("node", dense.cell_y.cast("bigint") * width + dense.cell_x)
+    later_neighbours = F.array(*(F.col("node") + step for step in (1, width - 1, width, width + 1)))
+    touching = dense.select("node", F.explode(later_neighbours)).toDF("origin", "node").join(dense, "node", "semi")
 
     placed = dense.join(connected_components(touching), "node", "left")
-    placed = materialize(placed.selectExpr(*cells.columns, "coalesce(component, node) AS region"))
+    placed = materialize(placed.select(*dense.columns, F.coalesce("component", "node").alias("region")))
     regions = placed.groupBy("region").agg(
-        F.expr("min(cell_y) AS region_y"),
-        F.expr("min_by(cell_x, node) AS region_x"),
-        F.expr("count(*) AS region_cells"),
-        F.expr("sum(n_reports) AS region_reports"),
+        F.min("cell_y").alias("region_y"),
+        F.min_by("cell_x", "node").alias("region_x"),
+        F.count("*").alias("region_cells"),
+        F.sum("n_reports").alias("region_reports"),
     )
     return lookup(placed, regions, "region").drop("region", "node")
 
 
+@job
 def repeat_location_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find episodes of repeated trouble at one address, with at most a week between reports."""
     return episodes(*read_tables(spark, data_dir, REPORT, LOCATION))
 
 
+@job
 def hotspot_regions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the busy parts of the map: cells with many reports, gathered into contiguous regions."""
     return dense_regions(read_table(spark, data_dir, REPORT))

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from blotter.functions.logic import commonest
+from blotter.jobs import job
 from blotter.plans.denormalize import with_label
 from blotter.schema import ARREST_STATUSES, PREMISES, REPORT, WEAPON
 from blotter.sources.parquet import read_table, read_tables
@@ -17,22 +19,22 @@ def victim_cube(reports: DataFrame) -> DataFrame:
     built from the finest groups, so the reports aren't copied eight times.
     """
     groups = ("victim_sex", "victim_decent", "age_band")
+    age = F.when(reports.victim_age > 0, reports.victim_age)
     return (
-        reports.selectExpr("*", "if(victim_age > 0, victim_age, NULL) AS age")
-        .selectExpr("*", "age - age % 10 AS age_band")
+        reports.withColumn("age_band", age - age % 10)
         .groupBy(*groups)
         .agg(
-            F.expr("count(*) AS n_reports"),
-            F.expr("count(weapon_id_fk) AS n_armed"),
-            F.expr("count(age) AS n_ages"),
-            F.expr("sum(age) AS age_sum"),
+            F.count("*").alias("n_reports"),
+            F.count("weapon_id_fk").alias("n_armed"),
+            F.count(age).alias("n_ages"),
+            F.sum(age).alias("age_sum"),
         )
         .cube(*groups)
         .agg(
-            F.expr("int(grouping_id()) AS totals"),
-            F.expr("sum(n_reports) AS n_reports"),
-            F.expr("sum(n_armed) AS n_armed"),
-            F.expr("try_divide(sum(age_sum), sum(n_ages)) AS mean_age"),
+            F.grouping_id().cast("int").alias("totals"),
+            F.sum("n_reports").alias("n_reports"),
+            F.sum("n_armed").alias("n_armed"),
+            F.try_divide(F.sum("age_sum"), F.sum("n_ages")).alias("mean_age"),
         )
         .select("totals", *groups, "n_reports", "n_armed", "mean_age")
     )
@@ -40,15 +42,16 @@ def victim_cube(reports: DataFrame) -> DataFrame:
 
 def weapon_use(reports: DataFrame, premises: DataFrame, weapons: DataFrame) -> DataFrame:
     """Per kind of premises: its reports, the shares with a weapon and an arrest, and the commonest weapon."""
+    n_reports = F.sum("count")
     usage = (
-        reports.groupBy("premisis_id_fk", "weapon_id_fk")
-        .agg(F.expr("count(*) AS n"), F.count_if(F.col("status_code").isin(*ARREST_STATUSES)).alias("n_arrests"))
-        .groupBy(F.expr("premisis_id_fk AS premisis_id"))
+        reports.groupBy(reports.premisis_id_fk.alias("premisis_id"), "weapon_id_fk")
+        .agg(F.count("*").alias("count"), F.count_if(reports.status_code.isin(*ARREST_STATUSES)).alias("n_arrests"))
+        .groupBy("premisis_id")
         .agg(
-            F.expr("sum(n) AS n_reports"),
-            F.expr("sum(nvl2(weapon_id_fk, n, 0)) / sum(n) AS armed_share"),
-            F.expr("sum(n_arrests) / sum(n) AS arrest_share"),
-            F.expr("min(nvl2(weapon_id_fk, struct(-n, weapon_id_fk), NULL)).weapon_id_fk AS top_weapon_id"),
+            n_reports.alias("n_reports"),
+            (F.sum(F.nvl2("weapon_id_fk", "count", F.lit(0))) / n_reports).alias("armed_share"),
+            (F.sum("n_arrests") / n_reports).alias("arrest_share"),
+            commonest("weapon_id_fk").alias("top_weapon_id"),
         )
     )
     labelled = with_label(with_label(usage, "premisis_id", PREMISES, premises), "top_weapon_id", WEAPON, weapons)
@@ -57,11 +60,13 @@ def weapon_use(reports: DataFrame, premises: DataFrame, weapons: DataFrame) -> D
     )
 
 
+@job
 def victim_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count reports by victim sex, descent and age band, with every subtotal."""
     return victim_cube(read_table(spark, data_dir, REPORT))
 
 
+@job
 def weapon_use_by_premises(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare kinds of premises by weapon use, most common weapon and arrest rate."""
     return weapon_use(*read_tables(spark, data_dir, REPORT, PREMISES, WEAPON))

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from blotter.jobs import job
 from blotter.operators.joins import measured
 from blotter.plans.denormalize import with_label
 from blotter.schema import AREA, REPORT, Table
@@ -18,46 +19,43 @@ LOCATION_SKETCHES = Table(
 )
 
 
-def _area_counts(reports: DataFrame, period: str) -> DataFrame:
+def _area_counts(reports: DataFrame, period: Column) -> DataFrame:
     dated = reports.where("area_id_fk IS NOT NULL AND date_occured IS NOT NULL")
-    return measured(dated.groupBy(F.expr("area_id_fk AS area_id"), F.expr(period)).agg(F.expr("count(*) AS n_reports")))
+    return dated.groupBy(dated.area_id_fk.alias("area_id"), period).agg(F.count("*").alias("n_reports"))
 
 
 def daily_counts(reports: DataFrame) -> DataFrame:
     """n_reports per area_id and day_occured that has any."""
-    return _area_counts(reports, "date(date_occured) AS day_occured")
+    return _area_counts(reports, reports.date_occured.cast("date").alias("day_occured"))
 
 
 def monthly_trend(reports: DataFrame, areas: DataFrame) -> DataFrame:
     """Reports per area and month, empty months included, against the twelve months before."""
-    counts = _area_counts(reports, "trunc(date_occured, 'month') AS month_start")
-    calendar = counts.selectExpr("sequence(min(month_start), max(month_start), INTERVAL 1 MONTH)").scalar()
-    by_month = "PARTITION BY area_id ORDER BY month_start"
+    counts = measured(_area_counts(reports, F.trunc("date_occured", "month").alias("month_start")))
+    calendar = counts.agg(F.sequence(F.min("month_start"), F.max("month_start"), F.expr("INTERVAL 1 MONTH")))
+    by_month = Window.partitionBy("area_id").orderBy("month_start")
     return (
         with_label(counts.select("area_id").distinct(), "area_id", AREA, areas)
-        .withColumn("calendar", calendar)
-        .selectExpr("area_id", "area_name", "explode(calendar) AS month_start")
+        .withColumn("calendar", calendar.scalar())
+        .select("area_id", "area_name", F.explode("calendar").alias("month_start"))
         .join(counts, ["area_id", "month_start"], "left")
         .fillna(0, "n_reports")
-        .selectExpr(
-            "*",
-            f"sum(n_reports) OVER ({by_month} ROWS 11 PRECEDING) AS n_last_12",
-            f"lag(n_reports, 12) OVER ({by_month}) AS n_year_before",
-        )
-        .selectExpr("*", "try_divide(n_reports, n_year_before) AS year_ratio")
+        .withColumn("n_last_12", F.sum("n_reports").over(by_month.rowsBetween(-11, Window.currentRow)))
+        .withColumn("n_year_before", F.lag("n_reports", 12).over(by_month))
+        .withColumn("year_ratio", F.try_divide("n_reports", "n_year_before"))
     )
 
 
 def spikes(reports: DataFrame, days: int = 28, factor: int = 3, at_least: int = 3) -> DataFrame:
     """The days with `at_least` reports in an area, and `factor` times its mean over the `days` before."""
-    counts = daily_counts(reports)
-    earlier = f"PARTITION BY area_id ORDER BY unix_date(day_occured) RANGE BETWEEN {days} PRECEDING AND 1 PRECEDING"
+    counts = measured(daily_counts(reports))
+    earlier = Window.partitionBy("area_id").orderBy(F.unix_date("day_occured")).rangeBetween(-days, -1)
+    n_reports, n_before = F.col("n_reports"), F.col("n_before")
     return (
-        counts.selectExpr("*", f"coalesce(sum(n_reports) OVER ({earlier}), 0) AS n_before")
-        .withColumn("first_day", counts.agg(F.min("day_occured")).scalar())
-        .where(f"datediff(day_occured, first_day) >= {days}")
-        .where(f"n_reports >= {at_least} AND {days} * n_reports >= {factor} * n_before")
-        .selectExpr("* EXCEPT (first_day)", f"try_divide({days} * n_reports, n_before) AS ratio")
+        counts.withColumn("n_before", F.coalesce(F.sum(n_reports).over(earlier), F.lit(0)))
+        .where(F.datediff("day_occured", counts.agg(F.min("day_occured")).scalar()) >= days)
+        .where((n_reports >= at_least) & (days * n_reports >= factor * n_before))
+        .withColumn("ratio", F.try_divide(days * n_reports, n_before))
     )
 
 
@@ -65,28 +63,31 @@ def location_sketches(reports: DataFrame) -> DataFrame:
     """Per area and year: its reports, and a HyperLogLog sketch of their locations."""
     return (
         reports.dropna(subset=["area_id_fk", "date_occured", "location_id_fk"])
-        .groupBy(F.expr("area_id_fk AS area_id"), F.expr("year(date_occured) AS year_occured"))
-        .agg(F.expr("count(*) AS n_reports"), F.expr(f"hll_sketch_agg(location_id_fk, {SKETCH_BITS}) AS sketch"))
+        .groupBy(reports.area_id_fk.alias("area_id"), F.year("date_occured").alias("year_occured"))
+        .agg(F.count("*").alias("n_reports"), F.hll_sketch_agg("location_id_fk", SKETCH_BITS).alias("sketch"))
     )
 
 
 def location_estimates(sketches: DataFrame) -> DataFrame:
     """Distinct locations per area and year and for all subtotals, from the sketches alone."""
-    return sketches.cube("area_id", "year_occured").agg(
-        F.expr("sum(n_reports) AS n_reports"), F.expr("hll_sketch_estimate(hll_union_agg(sketch)) AS approx_locations")
-    )
+    estimate = F.hll_sketch_estimate(F.hll_union_agg("sketch"))
+    subtotals = sketches.cube("area_id", "year_occured")
+    return subtotals.agg(F.sum("n_reports").alias("n_reports"), estimate.alias("approx_locations"))
 
 
+@job
 def area_month_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow each area's monthly reports, with a twelve-month total and the change from a year before."""
     return monthly_trend(*read_tables(spark, data_dir, REPORT, AREA))
 
 
+@job
 def daily_volume_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag days on which an area has far more reports than usual, a sign of real events or faulty loads."""
     return spikes(read_table(spark, data_dir, REPORT))
 
 
+@job
 def approx_distinct_locations(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Save a combinable sketch per area and year, and estimate from them how many addresses have reports."""
     sketches = location_sketches(read_table(spark, data_dir, REPORT))

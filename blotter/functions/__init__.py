@@ -1 +1 @@
-"""Column logic. Each function takes Spark SQL expressions as text and returns one."""
+"""Column functions for text, local times and points on the globe, all built from Spark's own."""

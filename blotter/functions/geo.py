@@ -2,27 +2,31 @@
 
 from __future__ import annotations
 
+import math
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 EARTH_RADIUS_METRES = 6_371_000
+METRES_PER_DEGREE = math.radians(EARTH_RADIUS_METRES)
 
 
-def is_known_point(lat: str = "latitude", lon: str = "longitude") -> str:
-    """Whether the coordinates are in range and not the publisher's (0, 0) for unknown."""
-    return f"({lat} BETWEEN -90 AND 90 AND {lon} BETWEEN -180 AND 180 AND ({lat} != 0 OR {lon} != 0))"
+def is_known_point() -> Column:
+    """Whether a row's latitude and longitude are in range and not the publisher's (0, 0) for unknown."""
+    lat, lon = F.col("latitude"), F.col("longitude")
+    return lat.between(-90, 90) & lon.between(-180, 180) & ((lat != 0) | (lon != 0))
 
 
-def metres_between(lat: str, lon: str, other_lat: str, other_lon: str) -> str:
+def metres_between(lat: Column, lon: Column, other_lat: Column, other_lon: Column) -> Column:
     """The great-circle distance, by the haversine formula."""
-    north = f"pow(sin(radians({other_lat} - {lat}) / 2), 2)"
-    east = f"cos(radians({lat})) * cos(radians({other_lat})) * pow(sin(radians({other_lon} - {lon}) / 2), 2)"
-    haversine = f"({north} + {east})"
-    return f"({2 * EARTH_RADIUS_METRES} * asin(sqrt(if({haversine} > 1, 1, {haversine}))))"
+    north = F.sin(F.radians(other_lat - lat) / 2) ** 2
+    east = F.sin(F.radians(other_lon - lon) / 2) ** 2 * F.cos(F.radians(lat)) * F.cos(F.radians(other_lat))
+    haversine = north + east
+    # Rounding can take opposite points just beyond 1.
+    return 2 * EARTH_RADIUS_METRES * F.asin(F.sqrt(F.when(haversine > 1, 1).otherwise(haversine)))
 
 
-def space_coordinates(lat: str, lon: str) -> tuple[str, str, str]:
+def space_coordinates(lat: Column, lon: Column) -> tuple[Column, Column, Column]:
     """Metres along three axes through the Earth's centre. A grid in these has no poles or date line."""
-    ring = f"{EARTH_RADIUS_METRES} * cos(radians({lat}))"
-    return (
-        f"({ring} * cos(radians({lon})))",
-        f"({ring} * sin(radians({lon})))",
-        f"({EARTH_RADIUS_METRES} * sin(radians({lat})))",
-    )
+    ring = EARTH_RADIUS_METRES * F.cos(F.radians(lat))
+    return ring * F.cos(F.radians(lon)), ring * F.sin(F.radians(lon)), EARTH_RADIUS_METRES * F.sin(F.radians(lat))

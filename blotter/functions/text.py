@@ -2,40 +2,52 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from string import ascii_lowercase, ascii_uppercase
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-def literal(text: str) -> str:
-    """`text` as a SQL string constant."""
-    escaped = text.replace("\\", "\\\\").replace("'", "\\'")
-    return f"'{escaped}'"
+from blotter.functions.logic import any_of
 
+_SHA256_HEX_LENGTH = 64
 
-def tidy(text: str, abbreviations: Mapping[str, str]) -> str:
+
+def tidy(text: Column, abbreviations: Mapping[str, str]) -> Column:
     """Make each run of ASCII white space one space, then abbreviate, inside words too."""
-    result = rf"regexp_replace({text}, r'\s+', ' ')"
+    result = F.regexp_replace(text, r"\s+", " ")
     for word, short in abbreviations.items():
-        result = f"replace({result}, {literal(word)}, {literal(short)})"
+        result = F.replace(result, F.lit(word), F.lit(short))
     return result
 
 
-def ascii_upper(text: str) -> str:
+def ascii_upper(text: Column) -> Column:
     """Upper case for a to z only, so that accents stay and the length never changes."""
-    return f"translate({text}, '{ascii_lowercase}', '{ascii_uppercase}')"
+    return F.translate(text, ascii_lowercase, ascii_uppercase)
+
+
+def any_too_long(max_lengths: Mapping[str, int]) -> Column:
+    """Whether any of the named columns has more code points than its limit; never null."""
+    return any_of(F.length(name) > limit for name, limit in max_lengths.items())
 
 
-def any_too_long(max_lengths: Mapping[str, int]) -> str:
-    """Whether any of the texts has more code points than its limit; never null."""
-    tests = " OR ".join(f"length({text}) > {limit}" for text, limit in max_lengths.items())
-    return f"coalesce({tests or 'NULL'}, false)"
+def as_text(name: str) -> Column:
+    return F.col(name).cast("string")
+
+
+def key_text(key: Sequence[str]) -> Column:
+    """The key's columns as one text, joined by colons; null if any of them is."""
+    result = as_text(key[0])
+    for name in key[1:]:
+        result = F.concat(result, F.lit(":"), as_text(name))
+    return result
 
 
-def without_character(text: str, position: str) -> str:
+def without_character(text: Column, position: Column) -> Column:
     """`text` with the character at `position`, counted from 1, left out; whole for position 0."""
-    return f"concat(left({text}, {position} - 1), substr({text}, {position} + 1))"
+    return F.concat(F.left(text, position - 1), F.substr(text, position + 1))
 
 
-def short_key(text: str) -> str:
+def short_key(text: Column) -> Column:
     """A stand-in for comparing texts of any length: the text if short, otherwise its SHA-256."""
-    return f"if(octet_length({text}) < 64, {text}, sha2({text}, 256))"
+    return F.when(F.octet_length(text) < _SHA256_HEX_LENGTH, text).otherwise(F.sha2(text, 256))

@@ -4,61 +4,57 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-MIDNIGHT = "INTERVAL '0' MINUTE"
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
+MIDNIGHT = timedelta(0)
+
+# The publisher writes a day as MM/dd/yyyy with this fixed time after it, and a time of day as HHmm.
+_AFTER_DAY = " 12:00:00 AM"
 _DAY_PATTERN = r"^[0-9]{2}/[0-9]{2}/(?!0000)[0-9]{4}"
 _CLOCK_PATTERN = r"^(([01]?[0-9]|2[0-3])?[0-5])?[0-9]\z"
 
 
-def parse_day(text: str) -> str:
+def parse_day(text: Column) -> Column:
     """The date that `text` starts with as MM/dd/yyyy; null if there is no such day."""
-    iso = f"concat_ws('-', substr({text}, 7, 4), substr({text}, 1, 2), substr({text}, 4, 2))"
-    return f"CASE WHEN {text} RLIKE r'{_DAY_PATTERN}' THEN try_cast({iso} AS date) END"
+    iso = F.concat_ws("-", text.substr(7, 4), text.substr(1, 2), text.substr(4, 2))
+    return F.when(text.rlike(_DAY_PATTERN), iso.try_cast("date"))
 
 
-def parse_clock(text: str) -> str:
+def parse_clock(text: Column) -> Column:
     """The time since midnight for HHmm text that may have lost leading zeros; null if invalid."""
-    number = f"try_cast({text} AS int)"
-    minutes = f"({number} DIV 100 * 60 + {number} % 100)"
-    return f"CASE WHEN {text} RLIKE r'{_CLOCK_PATTERN}' THEN {minutes} * INTERVAL '1' MINUTE END"
+    number = text.try_cast("int")
+    minutes = F.floor(number / 100) * 60 + number % 100
+    return F.when(text.rlike(_CLOCK_PATTERN), minutes.cast("interval minute"))
 
 
-def parse_local_time(day_text: str, clock_text: str, default_clock: str | None = MIDNIGHT) -> str:
+def parse_local_time(day_text: Column, clock_text: Column, default_clock: timedelta | None = MIDNIGHT) -> Column:
     """A timestamp without zone. An unreadable clock gives `default_clock`, or null if that is None."""
-    clock = f"coalesce({parse_clock(clock_text)}, {default_clock or 'NULL'})"
-    return f"CAST({parse_day(day_text)} AS timestamp_ntz) + {clock}"
+    return parse_day(day_text).cast("timestamp_ntz") + F.coalesce(parse_clock(clock_text), F.lit(default_clock))
 
 
-def format_day(day: str) -> str:
-    """The day as the publisher writes it: MM/dd/yyyy and a fixed time."""
-    month, day_of_month, year = _digits(f"month({day})", 2), _digits(f"day({day})", 2), _digits(f"year({day})", 4)
-    return f"concat({month}, '/', {day_of_month}, '/', {year}, ' 12:00:00 AM')"
+def format_day(day: Column) -> Column:
+    """The day as the publisher writes it."""
+    month, day_of_month, year = _digits(F.month(day), 2), _digits(F.day(day), 2), _digits(F.year(day), 4)
+    return F.concat(month, F.lit("/"), day_of_month, F.lit("/"), year, F.lit(_AFTER_DAY))
 
 
-def format_clock(time: str) -> str:
+def format_clock(time: Column) -> Column:
     """HHmm. date_format would move the times that daylight saving skips in the session's zone."""
-    return _digits(f"hour({time}) * 100 + minute({time})", 4)
+    return _digits(F.hour(time) * 100 + F.minute(time), 4)
 
 
-def _digits(number: str, width: int) -> str:
-    return f"lpad(string({number}), {width}, '0')"
+def _digits(number: Column, width: int) -> Column:
+    return F.lpad(number.cast("string"), width, "0")
 
 
-def hour_or_unknown(time: str) -> str:
+def hour_or_unknown(time: Column) -> Column:
     """The hour, or -1 at exactly midnight, which cleansing also uses for unknown times."""
-    return f"if({time} = CAST(date({time}) AS timestamp_ntz), -1, hour({time}))"
-
-
-def micros(span: timedelta) -> int:
-    return span // timedelta(microseconds=1)
-
-
-def local_micros(time: str) -> str:
-    """Microseconds since 1970 on the timestamp's own clock."""
-    return f"(({time} - TIMESTAMP_NTZ '1970-01-01') DIV INTERVAL '0.000001' SECOND)"
+    return F.when(time == time.cast("date").cast("timestamp_ntz"), -1).otherwise(F.hour(time))
 
 
-def time_slot(time: str, width: timedelta) -> str:
-    """The number of the slot that holds `time` when the clock is cut into slots of `width`."""
-    instant = local_micros(time)
-    return f"(({instant} - pmod({instant}, {micros(width)})) DIV {micros(width)})"
+def time_slot(time: Column, width: timedelta) -> Column:
+    """The number of the slot that holds `time` when the clock is cut into slots of `width` from 1970."""
+    elapsed = time - F.lit("1970-01-01").cast("timestamp_ntz")
+    towards_zero = F.call_function("div", elapsed, F.lit(width))
+    return towards_zero - (towards_zero * F.lit(width) > elapsed).cast("int")

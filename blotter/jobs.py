@@ -1,4 +1,4 @@
-"""Finding jobs by name. A job is a public function that takes a session and a data folder."""
+"""The register of jobs: functions that take a session and a data folder, and return a DataFrame."""
 
 from __future__ import annotations
 
@@ -6,33 +6,34 @@ import importlib
 import inspect
 import pkgutil
 from collections.abc import Callable
+from pathlib import Path
+from typing import TypeVar
 
 from pyspark.sql import DataFrame
 
 Job = Callable[..., DataFrame]
+SomeJob = TypeVar("SomeJob", bound=Job)
 
-_PACKAGES = ("sources", "plans", "quality", "analytics", "streaming", "models")
+_registered: dict[str, Job] = {}
 
 
-def _is_job(function: Callable) -> bool:
-    parameters = list(inspect.signature(function).parameters)
-    takes_folder = parameters in (["spark", "data_dir"], ["spark", "data_dir", "target"])
-    return takes_folder and function.__annotations__["return"] == "DataFrame"
+def job(function: SomeJob) -> SomeJob:
+    """Offer the function under its name to `blotter run`. Its docstring's first line is its summary."""
+    _registered[function.__name__] = function
+    return function
 
 
 def all_jobs() -> dict[str, Job]:
-    jobs = {}
-    for package in _PACKAGES:
-        for found in pkgutil.iter_modules(importlib.import_module(f"blotter.{package}").__path__):
-            module = importlib.import_module(f"blotter.{package}.{found.name}")
-            jobs |= {name: job for name, job in inspect.getmembers(module, inspect.isfunction) if _is_job(job)}
-    return jobs
+    """Every job of the library by name, grouped by module."""
+    for module in pkgutil.walk_packages([str(Path(__file__).parent)], f"{__package__}."):
+        importlib.import_module(module.name)
+    return dict(sorted(_registered.items(), key=lambda entry: entry[1].__module__))
 
 
-def summary(job: Job) -> str:
-    return inspect.getdoc(job).splitlines()[0]
+def summary(function: Job) -> str:
+    return inspect.getdoc(function).splitlines()[0]
 
 
-def writes_tables(job: Job) -> bool:
+def writes_tables(function: Job) -> bool:
     """Whether the job takes a `target` folder for the tables that it writes besides its result."""
-    return "target" in inspect.signature(job).parameters
+    return "target" in inspect.signature(function).parameters

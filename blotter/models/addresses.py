@@ -1,57 +1,58 @@
 """Which new addresses are stored locations under another name.
 
-No one has labelled any pairs, so this is record linkage after Fellegi and Sunter (1969). Candidate
-pairs are compared in spelling, house number and distance, and expectation maximisation learns from
-the counts of those comparisons how true and false matches differ.
+No one has labelled any pairs. Candidates are compared in spelling, house number and distance, and
+`linkage` learns from these comparisons which of them are the same place.
 """
 
 from __future__ import annotations
 
-import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.concurrency import together
 from blotter.functions.geo import is_known_point, metres_between
+from blotter.functions.logic import commonest
 from blotter.functions.text import short_key, tidy
+from blotter.jobs import job
+from blotter.models.linkage import learn_match_chance
 from blotter.operators.dedupe import one_per_key
 from blotter.operators.joins import lookup
 from blotter.operators.reshape import union_all
 from blotter.operators.spelling import one_character_less, one_word_less
-from blotter.plans.cleanse import ADDRESS_ABBREVIATIONS, cleanse
+from blotter.plans.cleanse import ADDRESS_ABBREVIATIONS, location_name
 from blotter.schema import EXTRACT, LOCATION, REPORT
 from blotter.sources.parquet import read_tables
-from blotter.sources.scratch import cut_lineage
+from blotter.sources.scratch import materialize
 
-_NO_BREAK_SPACE = "chr(160)"
-_SPELLING = "trim(" + tidy(f"replace(upper(location_name), {_NO_BREAK_SPACE}, ' ')", ADDRESS_ABBREVIATIONS) + ")"
-
-# Each comparison gives a level from 0 (most alike), or null if it can't be made. Beside it stands
-# the share of true matches first expected at each level; false ones start from the reverse.
-COMPARISONS = {
-    "CASE WHEN edits = 0 THEN 0 WHEN edits <= 2 THEN 1 WHEN by_word THEN 2 ELSE 3 END": (0.4, 0.3, 0.2, 0.1),
-    "int(new.digits != old.digits)": (0.99, 0.01),
-    "CASE WHEN metres <= 30 THEN 0 WHEN metres <= 100 THEN 1 WHEN metres > 100 THEN 2 END": (0.9, 0.08, 0.02),
+# The share of true matches first expected at each level of each comparison; see `_compare`.
+FIRST_GUESSES = {
+    "spelling_level": (0.4, 0.3, 0.2, 0.1),
+    "number_level": (0.99, 0.01),
+    "distance_level": (0.9, 0.08, 0.02),
 }
-_PRIOR_PAIRS = 20
-_EM_STEPS = 100
+
+
+def _spelling() -> Column:
+    """A location_name without its case and spacing."""
+    plain_spaces = F.replace(F.upper(LOCATION.label), F.lit("\N{NO-BREAK SPACE}"), F.lit(" "))
+    return F.trim(tidy(plain_spaces, ADDRESS_ABBREVIATIONS))
 
 
 def _usual_points(rows: DataFrame, key: str) -> DataFrame:
     """Per key its commonest known `point`, or null, and its n_rows."""
-    point = f"if({is_known_point()}, struct(latitude, longitude), NULL) AS point"
     return (
-        rows.groupBy(key, F.expr(point))
+        rows.groupBy(key, "latitude", "longitude")
         .count()
+        .withColumn("point", F.when(is_known_point(), F.struct("latitude", "longitude")))
         .groupBy(key)
-        .agg(F.expr("max(struct(point IS NOT NULL, count, point)).point AS point"), F.expr("sum(count) AS n_rows"))
+        .agg(commonest("point").alias("point"), F.sum("count").alias("n_rows"))
     )
 
 
 def _spellings(addresses: DataFrame) -> DataFrame:
-    """One row per spelling, which is a name without its case and spacing: that of the most used address."""
-    distinct = one_per_key(addresses.selectExpr("*", f"{_SPELLING} AS spelling"), ["spelling"], "n_rows")
-    return cut_lineage(distinct.selectExpr("*", "regexp_replace(spelling, '[^0-9]', '') AS digits"))
+    """One row per spelling, that of its most used address, with the `digits` in it."""
+    distinct = one_per_key(addresses.withColumn("spelling", _spelling()), ["spelling"], "n_rows")
+    return materialize(distinct.withColumn("digits", F.regexp_replace("spelling", "[^0-9]+", "")))
 
 
 def candidate_pairs(new: DataFrame, old: DataFrame) -> DataFrame:
@@ -62,87 +63,74 @@ def candidate_pairs(new: DataFrame, old: DataFrame) -> DataFrame:
     how many share a character remainder; in the other joins one side's key is unique.
     """
     new, old = new.withColumnRenamed("spelling", "new_spelling"), old.withColumnRenamed("spelling", "old_spelling")
-    whole_new = new.selectExpr("new_spelling", f"{short_key('new_spelling')} AS remainder")
-    whole_old = old.selectExpr("old_spelling", f"{short_key('old_spelling')} AS remainder")
-    alone = old.groupBy("point", "digits").agg(F.expr("if(count(*) = 1, max(old_spelling), NULL) AS old_spelling"))
+    whole_new = new.select("new_spelling", short_key(new.new_spelling).alias("remainder"))
+    whole_old = old.select("old_spelling", short_key(old.old_spelling).alias("remainder"))
+    only_one = F.when(F.count("*") == 1, F.max("old_spelling"))
+    alone = old.groupBy("point", "digits").agg(only_one.alias("old_spelling")).dropna()
+    # Spark's size estimate misses that a spelling has many remainders, so it must not broadcast them.
+    old_remainders = one_character_less(old, "old_spelling").hint("merge")
     found = [
-        (one_character_less(new, "new_spelling").join(one_character_less(old, "old_spelling"), "remainder"), False),
-        (one_word_less(new, "new_spelling").join(whole_old, "remainder"), True),
-        (one_word_less(old, "old_spelling").join(whole_new, "remainder"), True),
-        (new.join(alone.dropna(), ["point", "digits"]), False),
-    ]
-    pairs = union_all(rows.selectExpr("new_spelling", "old_spelling", f"{word} AS by_word") for rows, word in found)
-    return pairs.groupBy("new_spelling", "old_spelling").agg(F.expr("bool_or(by_word) AS by_word"))
-
-
-def learn_match_chance(compared: DataFrame) -> str:
-    """An expression for the chance of a true match, given the array `levels` of the COMPARISONS.
-
-    Learning needs only the number of pairs per combination of levels, which is a few dozen numbers.
-    """
-    patterns = compared.groupBy("levels").count().collect()
-    n_pairs = np.array([row["count"] for row in patterns], dtype=float)
-    priors = [np.array(shares) for shares in COMPARISONS.values()]
-    shown = [
-        np.array([[row.levels[index] == level for row in patterns] for level in range(len(prior))], dtype=float)
-        for index, prior in enumerate(priors)
+        (one_character_less(new, "new_spelling").join(old_remainders, "remainder"), False),
+        (one_word_less(new, "new_spelling").hint("merge").join(whole_old, "remainder"), True),
+        (one_word_less(old, "old_spelling").hint("merge").join(whole_new, "remainder"), True),
+        (new.join(alone, ["point", "digits"]), False),
     ]
-    base, weights = 0.0, [np.log(prior / prior[::-1]) for prior in priors]
-    for _ in range(_EM_STEPS):
-        true = n_pairs / (1 + np.exp(-base - sum(weight @ levels for weight, levels in zip(weights, shown))))
-        false = n_pairs - true
-        base = np.log((true.sum() + 1) / (false.sum() + 1))
-        weights = [
-            np.log(_shares(levels @ true, prior) / _shares(levels @ false, prior[::-1]))
-            for levels, prior in zip(shown, priors)
-        ]
-    terms = (
-        f"coalesce(get(array({', '.join(f'{value:.9f}D' for value in weight)}), levels[{index}]), 0)"
-        for index, weight in enumerate(weights)
+    pair = ("new_spelling", "old_spelling")
+    pairs = union_all(rows.select(*pair, F.lit(by_word).alias("by_word")) for rows, by_word in found)
+    return pairs.groupBy(*pair).agg(F.bool_or("by_word").alias("by_word"))
+
+
+def _compare(new: DataFrame, old: DataFrame) -> DataFrame:
+    """Each new `spelling` with its candidates' rows as `old`, and how alike the two are."""
+    points = (F.col(f"{side}.point.{axis}") for side in ("new", "old") for axis in ("latitude", "longitude"))
+    edits, metres = F.col("edit_distance"), F.col("metres_apart")
+    levels = {
+        "spelling_level": F.when(edits == 0, 0).when(edits <= 2, 1).when(F.col("by_word"), 2).otherwise(3),
+        "number_level": (F.col("new.digits") != F.col("old.digits")).cast("int"),
+        "distance_level": F.when(metres <= 30, 0).when(metres <= 100, 1).when(metres > 100, 2),
+    }
+    return (
+        candidate_pairs(new, old)
+        .join(new.select("spelling", F.struct("*")).toDF("new_spelling", "new"), "new_spelling")
+        .join(old.select("spelling", F.struct("*")).toDF("old_spelling", "old"), "old_spelling")
+        .withColumn("edit_distance", F.levenshtein("new_spelling", "old_spelling"))
+        .withColumn("metres_apart", metres_between(*points))
+        .withColumns(levels)
+        .select("new.spelling", "old", edits, metres, *levels)
     )
-    return f"1 / (1 + exp(-({base:.9f}D + {' + '.join(terms)})))"
-
-
-def _shares(counts: np.ndarray, prior: np.ndarray) -> np.ndarray:
-    return (counts + _PRIOR_PAIRS * prior) / (counts.sum() + _PRIOR_PAIRS)
 
 
 def address_matches(download: DataFrame, locations: DataFrame, reports: DataFrame) -> DataFrame:
     """One row per downloaded address that isn't stored, with its likeliest stored location, if any."""
-    rows = cleanse(download).selectExpr("location_name", "lat AS latitude", "lon AS longitude")
-    unknown = _usual_points(rows.dropna(subset="location_name"), "location_name").join(locations, "location_name", "anti")
+    sightings = download.where("location IS NOT NULL").select(location_name(), "lat", "lon")
+    addresses = _usual_points(sightings.toDF(LOCATION.label, "latitude", "longitude"), LOCATION.label)
     usage = _usual_points(reports.withColumnRenamed("location_id_fk", LOCATION.id), LOCATION.id)
     unknown, old = together(
         download.sparkSession,
-        lambda: cut_lineage(unknown),
+        lambda: materialize(addresses.join(locations, LOCATION.label, "anti")),
         lambda: _spellings(locations.dropna().join(usage, LOCATION.id, "left")),
     )
-    new = _spellings(unknown)
+    compared = materialize(_compare(_spellings(unknown), old))
 
-    metres = metres_between("new.point.latitude", "new.point.longitude", "old.point.latitude", "old.point.longitude")
-    compared = cut_lineage(
-        candidate_pairs(new, old)
-        .join(new.selectExpr("spelling AS new_spelling", "struct(*) AS new"), "new_spelling")
-        .join(old.selectExpr("spelling AS old_spelling", "struct(*) AS old"), "old_spelling")
-        .selectExpr("*", "levenshtein(new_spelling, old_spelling) AS edits", f"{metres} AS metres")
-        .selectExpr("new_spelling", "old", "edits", "metres", f"array({', '.join(COMPARISONS)}) AS levels")
-    )
-    scored = compared.selectExpr(
-        "new_spelling AS spelling",
-        f"struct({learn_match_chance(compared)} AS chance, -edits, old.n_rows) AS merit",
+    chance = learn_match_chance(compared, FIRST_GUESSES)
+    scored = compared.select(
+        "spelling",
+        F.struct(chance.alias("chance"), -compared.edit_distance, "old.n_rows").alias("merit"),
         "old.location_id_pk",
-        "old.location_name AS stored_name",
-        "edits AS edit_distance",
-        "metres AS metres_apart",
+        F.col("old.location_name").alias("stored_name"),
+        "edit_distance",
+        "metres_apart",
     )
-    addresses = unknown.selectExpr("location_name", "n_rows", f"{_SPELLING} AS spelling")
-    return lookup(addresses, one_per_key(scored, ["spelling"], "merit"), "spelling").selectExpr(
-        "* EXCEPT (spelling, merit)",
-        "coalesce(merit.chance, 0) AS match_chance",
-        "coalesce(merit.chance > 0.5, false) AS is_match",
+    return (
+        unknown.select(LOCATION.label, "n_rows", _spelling().alias("spelling"))
+        .transform(lookup, one_per_key(scored, ["spelling"], "merit"), "spelling")
+        .withColumn("match_chance", F.zeroifnull("merit.chance"))
+        .withColumn("is_match", F.col("match_chance") > 0.5)
+        .drop("spelling", "merit")
     )
 
 
+@job
 def learned_address_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn which of the download's new addresses are stored under another name, before they get new ids."""
     return address_matches(*read_tables(spark, data_dir, EXTRACT, LOCATION, REPORT))

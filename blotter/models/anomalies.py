@@ -9,11 +9,11 @@ from __future__ import annotations
 
 from itertools import combinations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from blotter.functions.text import literal
 from blotter.functions.times import hour_or_unknown
+from blotter.jobs import job
 from blotter.operators.joins import lookup
 from blotter.operators.ordering import numbered
 from blotter.operators.reshape import stack
@@ -21,34 +21,39 @@ from blotter.schema import LINK, REPORT
 from blotter.sources.parquet import read_tables
 from blotter.sources.scratch import materialize
 
-ASPECTS = {
-    "crime": "crime_id_fk",
-    "weapon": "weapon_id_fk",
-    "premises": "premisis_id_fk",
-    "time": f"floor({hour_or_unknown('date_occured')} / 6)",
-    "victim": "struct(victim_sex, width_bucket(victim_age, 1, 103, 6))",
-}
+ASPECTS = ("crime", "weapon", "premises", "time", "victim")
+
 _PAIRS = tuple(combinations(ASPECTS, 2))
 _COMBINATION = ("pair_no", "first", "second")
 
 
-def combinations_in(reports: DataFrame, links: DataFrame) -> DataFrame:
-    """One row per report, linked crime and pair of aspects. Values are hashed, and null is a value."""
-    entries = ((pair_no, first, second) for pair_no, (first, second) in enumerate(_PAIRS))
-    return (
-        reports.join(links, F.expr("report_id_pk = report_id_fk"), "left")
-        .selectExpr(REPORT.id, *(f"xxhash64({value}) AS {name}" for name, value in ASPECTS.items()))
-        .selectExpr(REPORT.id, stack(_COMBINATION, entries))
-    )
+def _aspects(reports: DataFrame, links: DataFrame) -> DataFrame:
+    """The ASPECTS of each report and linked crime. They are hashed to share one type, and null is a value."""
+    age_group = F.width_bucket("victim_age", F.lit(1), F.lit(103), 6)
+    values = {
+        "crime": F.xxhash64("crime_id_fk"),
+        "weapon": F.xxhash64("weapon_id_fk"),
+        "premises": F.xxhash64("premisis_id_fk"),
+        "time": F.xxhash64(F.floor(hour_or_unknown(reports.date_occured) / 6)),
+        "victim": F.xxhash64("victim_sex", age_group),
+    }
+    return reports.join(links.withColumnRenamed("report_id_fk", REPORT.id), REPORT.id, "left").withColumns(values)
+
 
+def _combinations(aspects: DataFrame) -> DataFrame:
+    entries = ((pair_no, F.col(first), F.col(second)) for pair_no, (first, second) in enumerate(_PAIRS))
+    return aspects.select(REPORT.id, stack(_COMBINATION, entries))
 
-def learn_surprise(seen: DataFrame) -> DataFrame:
+
+def _learn_surprise(seen: DataFrame) -> DataFrame:
     """Per combination, in bits, how much rarer than by chance it is; 0 if it isn't rarer."""
-    expected = """double(sum(count) OVER (PARTITION BY pair_no, first))
-        * sum(count) OVER (PARTITION BY pair_no, second) / sum(count) OVER (PARTITION BY pair_no)"""
+    with_first, with_second, with_any = (
+        F.sum("count").over(Window.partitionBy("pair_no", *value)) for value in (["first"], ["second"], [])
+    )
     # The count includes the report that is being judged, so one is added to the expectation too.
-    surprise = f"greatest(0, log2((1 + {expected}) / count))"
-    return seen.groupBy(*_COMBINATION).count().selectExpr(*_COMBINATION, f"{surprise} AS surprise")
+    expected = 1 + with_first / with_any * with_second
+    surprise = F.greatest(F.lit(0), F.log2(expected / F.col("count")))
+    return seen.groupBy(*_COMBINATION).count().select(*_COMBINATION, surprise.alias("surprise"))
 
 
 def review_queue(reports: DataFrame, links: DataFrame) -> DataFrame:
@@ -56,21 +61,23 @@ def review_queue(reports: DataFrame, links: DataFrame) -> DataFrame:
 
     The score is the greatest surprise among the report's combinations plus their mean.
     """
-    seen = combinations_in(reports, links)
+    seen = _combinations(_aspects(reports, links))
+    tie_broken = F.floor(F.col("surprise") * 1e6) * len(_PAIRS) + F.col("pair_no")
     scores = (
-        lookup(seen, materialize(learn_surprise(seen)), _COMBINATION)
+        lookup(seen, materialize(_learn_surprise(seen)), _COMBINATION)
         .groupBy(REPORT.id)
         .agg(
-            F.expr("-round(max(surprise) + avg(surprise), 6) AS ordinariness"),
-            F.expr(f"max(bigint(surprise * 1e6) * {len(_PAIRS)} + pair_no) % {len(_PAIRS)} AS oddest"),
+            F.round(F.max("surprise") + F.avg("surprise"), 6).alias("score"),
+            F.max_by("pair_no", tie_broken).alias("oddest"),
         )
+        .withColumn("ordinariness", -F.col("score"))
     )
-    names = ", ".join(literal(f"{first} and {second}") for first, second in _PAIRS)
-    return numbered(scores, ["ordinariness", REPORT.id], "review_rank").selectExpr(
-        REPORT.id, "abs(ordinariness) AS score", "review_rank", f"array({names})[oddest] AS oddest_pair"
-    )
+    oddest_pair = F.lit([f"{first} and {second}" for first, second in _PAIRS])[F.col("oddest")]
+    ranked = numbered(materialize(scores), ["ordinariness", REPORT.id], "review_rank")
+    return ranked.select(REPORT.id, "score", "review_rank", oddest_pair.alias("oddest_pair"))
 
 
+@job
 def unusual_report_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank reports for review by how unlikely their mix of crime, weapon, premises, time and victim is."""
     return review_queue(*read_tables(spark, data_dir, REPORT, LINK))

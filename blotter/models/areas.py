@@ -1,6 +1,6 @@
-"""A map of the police areas, learned as majority votes in grid cells of several sizes.
+"""A map of the police areas, learned as majority votes in blocks of grid cells of several sizes.
 
-The map is a table, so it grows with the data. A point takes the vote of whichever of its cells is
+The map is a table, so it grows with the data. A point takes the vote of whichever of its blocks is
 most certain: a large one inside an area, which outvotes mistakes, and a small one near a border.
 """
 
@@ -12,61 +12,66 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.functions.geo import is_known_point
+from blotter.functions.logic import commonest
+from blotter.jobs import job
 from blotter.operators.joins import lookup, measured
 from blotter.schema import REPORT
 from blotter.sources.parquet import read_table
 
 LEARN_BEFORE = date(2023, 1, 1)
 
-# The finest cells are about 50 m high. Level n joins 2**n of them each way; the last covers the globe.
+# A cell is about 50 m high. Blocks are this many cells wide; the widest covers the globe.
 _CELLS_PER_DEGREE = 2048
-_LEVELS = (0, 2, 4, 6, 8, 10, 20)
-_BLOCK = ("level", "block_y", "block_x")
+_BLOCK_WIDTHS = (1, 4, 16, 64, 256, 1024, 2**20)
+
+_CELL = ("cell_y", "cell_x")
+_BLOCK = ("width", "block_y", "block_x")
 
 
 def _with_cell(points: DataFrame) -> DataFrame:
-    return points.selectExpr(
-        "*",
-        f"floor((latitude + 90) * {_CELLS_PER_DEGREE}) AS cell_y",
-        f"floor((longitude + 180) * {_CELLS_PER_DEGREE}) AS cell_x",
+    return points.withColumns(
+        {
+            "cell_y": F.floor((points.latitude + 90) * _CELLS_PER_DEGREE),
+            "cell_x": F.floor((points.longitude + 180) * _CELLS_PER_DEGREE),
+        }
     )
 
 
-def _at_each_level(cells: DataFrame) -> DataFrame:
-    levels = cells.selectExpr("*", f"explode(array{_LEVELS}) AS level")
-    return levels.selectExpr("*", "shiftright(cell_y, level) AS block_y", "shiftright(cell_x, level) AS block_x")
+def _in_each_block(cells: DataFrame) -> DataFrame:
+    width = F.col("width")
+    blocks = {"block_y": F.floor(cells.cell_y / width), "block_x": F.floor(cells.cell_x / width)}
+    return cells.withColumn("width", F.explode(F.lit(list(_BLOCK_WIDTHS)))).withColumns(blocks)
 
 
 def learn_area_map(training: DataFrame) -> DataFrame:
     """Per block of cells: its commonest area, and a certainty that grows with its share and number."""
+    certainty = F.max("votes") / (F.sum("votes") + 0.5)
     return (
-        _at_each_level(_with_cell(training).groupBy("cell_y", "cell_x", "area_id_fk").count())
+        _in_each_block(_with_cell(training).groupBy(*_CELL, "area_id_fk").count())
         .groupBy(*_BLOCK, "area_id_fk")
-        .agg(F.expr("sum(count) AS votes"))
+        .agg(F.sum("count").alias("votes"))
         .groupBy(*_BLOCK)
-        .agg(
-            F.expr("min(struct(-votes, area_id_fk)).area_id_fk AS area"),
-            F.expr("max(votes) / (sum(votes) + 0.5D) AS certainty"),
-        )
+        .agg(commonest("area_id_fk", "votes").alias("area"), certainty.alias("certainty"))
     )
 
 
 def with_predicted_area(points: DataFrame, area_map: DataFrame) -> DataFrame:
     """Add predicted_area to rows with a known point; null only if the map is empty."""
     placed = _with_cell(points)
-    votes = lookup(_at_each_level(placed.select("cell_y", "cell_x").distinct()), measured(area_map), _BLOCK)
-    best = votes.groupBy("cell_y", "cell_x").agg(F.expr("max_by(area, struct(certainty, -level)) AS predicted_area"))
-    return lookup(placed, best, ["cell_y", "cell_x"]).drop("cell_y", "cell_x")
+    votes = lookup(_in_each_block(placed.select(*_CELL).distinct()), measured(area_map), _BLOCK)
+    surest = F.max_by("area", F.struct("certainty", -F.col("width")))
+    return lookup(placed, votes.groupBy(*_CELL).agg(surest.alias("predicted_area")), _CELL).drop(*_CELL)
 
 
 def predicted_areas(reports: DataFrame, learn_before: date = LEARN_BEFORE) -> DataFrame:
     """Learn from reports with an area and an earlier date; predict it for all others with a point."""
     located = reports.where(is_known_point())
-    is_training = f"coalesce(area_id_fk IS NOT NULL AND date_reported < DATE '{learn_before}', false)"
-    predicted = with_predicted_area(located.where(f"NOT {is_training}"), learn_area_map(located.where(is_training)))
-    return predicted.selectExpr(REPORT.id, "area_id_fk AS recorded_area", "predicted_area")
+    is_training = (located.area_id_fk.isNotNull() & (located.date_reported < learn_before)).eqNullSafe(True)
+    predicted = with_predicted_area(located.where(~is_training), learn_area_map(located.where(is_training)))
+    return predicted.select(REPORT.id, F.col("area_id_fk").alias("recorded_area"), "predicted_area")
 
 
+@job
 def impute_area(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn the police areas from coordinates, to fill missing areas and question recorded ones."""
     return predicted_areas(read_table(spark, data_dir, REPORT))

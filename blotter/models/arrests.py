@@ -8,45 +8,52 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.functions.times import hour_or_unknown
+from blotter.jobs import job
 from blotter.schema import ARREST_STATUSES, LINK, REPORT
 from blotter.sources.parquet import read_tables
-from blotter.sources.scratch import cut_lineage
+from blotter.sources.scratch import materialize
 
 SCORE_FROM = date(2023, 1, 1)
 
-# Each feature is a category, so missing values and unseen codes need no special treatment.
-FEATURES = {
-    "area": "area_id_fk",
-    "premises": "premisis_id_fk",
-    "weapon": "weapon_id_fk",
-    "armed": "weapon_id_fk IS NOT NULL",
-    "age": "if(victim_age BETWEEN 1 AND 110, victim_age DIV 10, NULL)",
-    "time": f"floor({hour_or_unknown('date_occured')} / 3)",
-    "delay": "floor(log2(1 + datediff(date_reported, date(date_occured))))",
-}
 _HASH_BUCKETS = 2**14
 
 # The precision of a Gaussian prior on each weight; it keeps rare codes near the overall rate.
 _PRIOR_PRECISION = 3.0
 
 
+def _features() -> dict[str, Column]:
+    """Each is a category, so missing values and unseen codes need no special treatment."""
+    age, occured = F.col("victim_age"), F.col("date_occured")
+    return {
+        "area": F.col("area_id_fk"),
+        "premises": F.col("premisis_id_fk"),
+        "weapon": F.col("weapon_id_fk"),
+        "armed": F.isnotnull("weapon_id_fk"),
+        "age": F.when(age.between(1, 110), F.floor(age / 10)),
+        "time": F.floor(hour_or_unknown(occured) / 3),
+        "delay": F.floor(F.log2(1 + F.datediff("date_reported", occured.cast("date")))),
+    }
+
+
+def _token(name: str, value: Column) -> Column:
+    return F.concat_ws("=", F.lit(name), value.cast("string"))
+
+
 def cases(reports: DataFrame, links: DataFrame) -> DataFrame:
-    """Reports with a status and a date: whether `arrested`, and their features as `tokens`."""
-    crimes = links.groupBy(F.expr("report_id_fk AS report_id_pk"))
-    tokens = ", ".join(f"concat_ws('=', '{name}', string({value}))" for name, value in FEATURES.items())
+    """Reports with a status and a date: whether `arrested`, and their features and crimes as `tokens`."""
+    by_report = links.groupBy(links.report_id_fk.alias(REPORT.id))
+    crimes = by_report.agg(F.collect_list(_token("crime", links.crime_id_fk)).alias("crimes"))
+    features = F.array(*(_token(name, value) for name, value in _features().items()))
+    tokens = F.concat(features, F.coalesce("crimes", F.lit(["crime"])))
+    is_arrested = F.col("status_code").isin(*ARREST_STATUSES)
     return (
         reports.dropna(subset=["status_code", "date_reported"])
-        .join(crimes.agg(F.expr("collect_list('crime=' || crime_id_fk) AS crimes")), REPORT.id, "left")
-        .select(
-            REPORT.id,
-            "date_reported",
-            F.col("status_code").isin(*ARREST_STATUSES).alias("arrested"),
-            F.expr(f"array({tokens}) || coalesce(crimes, array('crime')) AS tokens"),
-        )
+        .join(crimes, REPORT.id, "left")
+        .select(REPORT.id, "date_reported", is_arrested.alias("arrested"), tokens.alias("tokens"))
     )
 
 
@@ -55,15 +62,14 @@ def fit_arrest_model(training: DataFrame, n_cases: int) -> PipelineModel:
     regression = LogisticRegression(
         family="binomial", regParam=_PRIOR_PRECISION / n_cases, standardization=False, maxIter=50, tol=1e-4
     )
-    return Pipeline(stages=[hashing, regression]).fit(training.selectExpr("tokens", "double(arrested) AS label"))
+    return Pipeline(stages=[hashing, regression]).fit(training.withColumn("label", training.arrested.cast("double")))
 
 
 def arrest_chances(reports: DataFrame, links: DataFrame, score_from: date = SCORE_FROM) -> DataFrame:
     """Learn from the cases reported before `score_from`, and give each later one its arrest_chance."""
-    known = cut_lineage(cases(reports, links))
-    is_earlier = f"date_reported < DATE '{score_from}'"
-    training, later = known.where(is_earlier), known.where(f"NOT {is_earlier}")
-    n_cases, n_arrests = training.selectExpr("count(*)", "count_if(arrested)").first()
+    known = materialize(cases(reports, links))
+    training, later = known.where(known.date_reported < score_from), known.where(known.date_reported >= score_from)
+    n_cases, n_arrests = training.agg(F.count("*"), F.count_if("arrested")).first()
     if 0 < n_arrests < n_cases:
         later, chance = fit_arrest_model(training, n_cases).transform(later), vector_to_array(F.col("probability"))[1]
     else:
@@ -72,6 +78,7 @@ def arrest_chances(reports: DataFrame, links: DataFrame, score_from: date = SCOR
     return later.select(REPORT.id, "arrested", chance.alias("arrest_chance"))
 
 
+@job
 def predict_arrest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn from reports before 2023 which cases end in an arrest, and score the later ones."""
     return arrest_chances(*read_tables(spark, data_dir, REPORT, LINK))

@@ -6,23 +6,21 @@ city. The level favours recent days.
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blotter.analytics.volumes import daily_counts
+from blotter.jobs import job
 from blotter.schema import REPORT
 from blotter.sources.parquet import read_table
-from blotter.sources.scratch import cut_lineage
+from blotter.sources.scratch import materialize
 
 FIRST_FORECAST_DAY = date(2023, 9, 1)
 HORIZON_DAYS = 28
 HALF_LIFE_DAYS = 365
 
-# Each rhythm's position in its cycle, from 0, and the length of the cycle.
-_RHYTHMS = {"weekday(day)": 7, "month(day) - 1": 12}
-
 # A factor starts from 1 with the weight of this many reports.
 _PRIOR_REPORTS = 200
 
@@ -31,45 +29,52 @@ _PRIOR_REPORTS = 200
 _SPIKE_FACTOR = 5
 
 
-def _learn_factor(days: DataFrame) -> str:
-    """An expression for how busy a `day` is. `days` has the city's count `n` for every training day."""
-    cells = days.groupBy(*map(F.expr, _RHYTHMS)).agg(F.expr("sum(n) AS n"), F.expr("count(*) AS n_days")).collect()
+def _learn_factor(days: DataFrame) -> Column:
+    """How busy a `day` is for its weekday and month. `days` has the city's count `n` for every training day."""
+    # Each rhythm's position in its cycle, from 0, and the length of the cycle.
+    rhythms = (F.weekday("day"), 7), (F.month("day") - 1, 12)
+    by_position = days.groupBy(*(position for position, _ in rhythms))
+    cells = by_position.agg(F.sum("n").alias("n"), F.count("*").alias("n_days")).collect()
     mean = sum(cell.n for cell in cells) / max(1, sum(cell.n_days for cell in cells))
-    terms = []
-    for index, (position, length) in enumerate(_RHYTHMS.items()):
+
+    factor = F.lit(1.0)
+    for index, (position, length) in enumerate(rhythms):
         seen, expected = [_PRIOR_REPORTS] * length, [_PRIOR_REPORTS] * length
         for cell in cells:
             seen[cell[index]] += cell.n
             expected[cell[index]] += cell.n_days * mean
-        terms.append(f"array({', '.join(f'{n / usual!r}D' for n, usual in zip(seen, expected))})[{position}]")
-    return " * ".join(terms)
+        factor *= F.lit([n / usual for n, usual in zip(seen, expected)])[position]
+    return factor
 
 
 def volume_forecast(reports: DataFrame, first_day: date = FIRST_FORECAST_DAY, horizon: int = HORIZON_DAYS) -> DataFrame:
     """n_forecast and n_actual per area and forecast_day, learned from the days before `first_day` only."""
-    start = f"DATE '{first_day}'"
-    counts = cut_lineage(daily_counts(reports).toDF("area_id", "day", "n"))
-    training = counts.where(f"day < {start}").selectExpr(
-        "area_id", "day", f"least(n, {_SPIKE_FACTOR} * avg(n) OVER (PARTITION BY area_id)) AS n"
-    )
-    quiet_days = training.selectExpr("min(day) AS day").selectExpr(f"explode(sequence(day, {start} - 1))", "0D")
-    days = training.select("day", "n").union(quiet_days).groupBy("day").agg(F.expr("sum(n) AS n"))
-
-    factor = _learn_factor(days)
-    recency = f"pow(0.5D, datediff({start}, day) / {HALF_LIFE_DAYS})"
-    exposure = quiet_days.toDF("day", "n").selectExpr(f"sum({recency} * {factor})").scalar()
+    counts = materialize(daily_counts(reports).toDF("area_id", "day", "n"))
+    usual_at_most = _SPIKE_FACTOR * F.avg("n").over(Window.partitionBy("area_id"))
+    training = counts.where(counts.day < first_day).withColumn("n", F.least("n", usual_at_most))
+    training_days = F.sequence("earliest", F.lit(first_day - timedelta(days=1)))
+    calendar = training.agg(F.min("day").alias("earliest")).select(F.explode(training_days).alias("day"))
+    city = training.select("day", "n").union(calendar.select("day", F.lit(0))).groupBy("day").agg(F.sum("n").alias("n"))
+
+    factor = _learn_factor(city)
+    recency = F.pow(0.5, F.datediff(F.lit(first_day), "day") / HALF_LIFE_DAYS)
+    exposure = calendar.agg(F.sum(recency * factor)).scalar()
+    forecast_days = F.sequence(F.lit(first_day), F.lit(first_day + timedelta(days=horizon - 1)))
     return (
         training.groupBy("area_id")
-        .agg(F.expr(f"sum({recency} * n) AS recent"))
-        .withColumn("exposure", exposure)
-        .selectExpr("*", f"explode(sequence({start}, {start} + {horizon - 1})) AS day")
+        .agg(F.sum(recency * F.col("n")).alias("recent"))
+        .withColumn("day", F.explode(forecast_days))
         .join(counts, ["area_id", "day"], "left")
-        .selectExpr(
-            "area_id", "day AS forecast_day", "coalesce(n, 0) AS n_actual", f"recent / exposure * {factor} AS n_forecast"
+        .select(
+            "area_id",
+            F.col("day").alias("forecast_day"),
+            F.zeroifnull("n").alias("n_actual"),
+            (F.col("recent") / exposure * factor).alias("n_forecast"),
         )
     )
 
 
+@job
 def forecast_area_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast each area's daily reports for four weeks from September 2023, beside what happened."""
     return volume_forecast(read_table(spark, data_dir, REPORT))

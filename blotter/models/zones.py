@@ -7,12 +7,13 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.concurrency import for_each
+from blotter.concurrency import together
 from blotter.functions.geo import is_known_point
+from blotter.jobs import job
 from blotter.operators.ordering import weighted_median
 from blotter.schema import REPORT
 from blotter.sources.parquet import read_table
-from blotter.sources.scratch import cut_lineage
+from blotter.sources.scratch import materialize
 
 N_ZONES = 20
 
@@ -33,33 +34,34 @@ def learn_centres(points: DataFrame, n_zones: int) -> list[Centre]:
 
 def with_nearest_centre(points: DataFrame, centres: list[Centre]) -> DataFrame:
     """Add zone_no, centre_latitude and centre_longitude, taking degrees as plane coordinates."""
-    distances = ", ".join(f"pow(latitude - ({lat!r}D), 2) + pow(longitude - ({lon!r}D), 2)" for lat, lon in centres)
-    latitudes, longitudes = (", ".join(f"{centre[axis]!r}D" for centre in centres) for axis in (0, 1))
+    latitudes, longitudes = (F.lit([centre[axis] for centre in centres]).cast("array<double>") for axis in (0, 1))
+    distances = F.array(*((points.latitude - lat) ** 2 + (points.longitude - lon) ** 2 for lat, lon in centres))
+    zone_no = F.col("zone_no")
     return (
-        points.selectExpr("*", f"CAST(array({distances}) AS array<double>) AS _distances")
-        .selectExpr("* EXCEPT (_distances)", "int(array_position(_distances, array_min(_distances))) AS zone_no")
-        .selectExpr(
-            "*",
-            f"double(element_at(array({latitudes}), zone_no)) AS centre_latitude",
-            f"double(element_at(array({longitudes}), zone_no)) AS centre_longitude",
-        )
+        points.withColumn("_distances", distances.cast("array<double>"))
+        .withColumn("zone_no", F.array_position("_distances", F.array_min("_distances")).cast("int"))
+        .withColumn("centre_latitude", F.element_at(latitudes, zone_no))
+        .withColumn("centre_longitude", F.element_at(longitudes, zone_no))
+        .drop("_distances")
     )
 
 
 def zoned_reports(reports: DataFrame, n_zones: int = N_ZONES) -> DataFrame:
     """Each report in the city with its zone. Reports at one point are learned from as one weighted row."""
     located = reports.where(is_known_point())
-    points = cut_lineage(located.groupBy("latitude", "longitude").count())
-    medians = for_each(
-        reports.sparkSession, ("latitude", "longitude"), lambda axis: weighted_median(points, axis, "count")
-    )
-    in_city = " AND ".join(
-        f"abs({axis} - ({median or 0.0!r}D)) <= {CITY_REACH_DEGREES}" for axis, median in medians.items()
+    points = materialize(located.groupBy("latitude", "longitude").count())
+    median_latitude, median_longitude = together(
+        reports.sparkSession,
+        lambda: weighted_median(points, "latitude", "count"),
+        lambda: weighted_median(points, "longitude", "count"),
     )
+    offsets = F.abs(F.col("latitude") - median_latitude), F.abs(F.col("longitude") - median_longitude)
+    in_city = F.greatest(*offsets) <= CITY_REACH_DEGREES
     zoned = with_nearest_centre(located.where(in_city), learn_centres(points.where(in_city), n_zones))
     return zoned.select(REPORT.id, "zone_no", "centre_latitude", "centre_longitude")
 
 
+@job
 def patrol_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn twenty compact zones from where reports happen, and give each report the nearest."""
     return zoned_reports(read_table(spark, data_dir, REPORT))

@@ -8,29 +8,33 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 KEYS_PER_WORD = 5
 BITS_PER_KEY = 6
 
 
-def _word_no(key: str, n_words: int) -> str:
-    return f"pmod(xxhash64({key}), {n_words}L) AS word_no"
+def _word_no(key: str, n_words: int) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(n_words))
 
 
-def _mask(key: str) -> str:
-    bit_numbers = (f"int(shiftrightunsigned(xxhash64({key}, 1), {6 * i}) & 63)" for i in range(BITS_PER_KEY))
-    return "(" + " | ".join(f"shiftleft(1L, {number})" for number in bit_numbers) + ")"
+def _mask(key: str) -> Column:
+    """A word in which the key's bits are set. Each six bits of a second hash choose one."""
+    digest, one, mask = F.xxhash64(key, F.lit(1)), F.lit(1).cast("bigint"), F.lit(0)
+    for index in range(BITS_PER_KEY):
+        bit_no = F.shiftrightunsigned(digest, 6 * index).bitwiseAND(63).cast("int")
+        mask = mask.bitwiseOR(F.call_function("shiftleft", one, bit_no))
+    return mask
 
 
 def build_filter(rows: DataFrame, key: str) -> DataFrame:
     """Summarise the values of `key` as rows of word_no, bits and the constant n_words."""
     n_words = max(1, math.ceil(rows.count() / KEYS_PER_WORD))
     return (
-        rows.selectExpr(_word_no(key, n_words), f"{_mask(key)} AS bits")
-        .groupBy("word_no")
-        .agg(F.expr("bit_or(bits) AS bits"), F.expr(f"{n_words}L AS n_words"))
+        rows.groupBy(_word_no(key, n_words).alias("word_no"))
+        .agg(F.bit_or(_mask(key)).alias("bits"))
+        .withColumn("n_words", F.lit(n_words).cast("bigint"))
         .sortWithinPartitions("word_no")
     )
 
@@ -40,7 +44,13 @@ def probe_filter(summary: DataFrame, rows: DataFrame, key: str, name: str) -> Da
 
     The key must have the same type as the summarised one.
     """
-    word = summary.select("n_words").first()
-    keys = rows.select(key).dropna().distinct().selectExpr(key, _word_no(key, word.n_words if word else 1))
-    probed = keys.join(summary, "word_no", "left")
-    return probed.selectExpr(key, f"({_mask(key)} & ~coalesce(bits, 0L)) = 0 AS {name}")
+    any_word = summary.select("n_words").first()
+    mask = _mask(key)
+    return (
+        rows.select(key)
+        .dropna()
+        .distinct()
+        .withColumn("word_no", _word_no(key, any_word.n_words if any_word else 1))
+        .join(summary, "word_no", "left")
+        .select(key, mask.bitwiseAND(F.col("bits")).eqNullSafe(mask).alias(name))
+    )

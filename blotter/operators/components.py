@@ -14,10 +14,11 @@ from itertools import islice
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter.operators.joins import lookup
+from blotter.operators.reshape import stack
 from blotter.sources.scratch import materialize
 
 # Bounds a task's memory: two million edges at Spark's default Arrow batch size.
@@ -30,34 +31,35 @@ def connected_components(edges: DataFrame) -> DataFrame:
     A component is named after its smallest node.
     """
     levels = []
+    edges = materialize(edges.toDF("x", "y").where("x != y"))
     while True:
         claims = materialize(_contract(edges, seed=len(levels)))
         levels.append(claims.where("root = chosen").select("node", "root"))
-        edges = claims.where("root != chosen").select("root", "chosen")
-        if edges.isEmpty():
+        ties = claims.where("root != chosen").select("root", "chosen")
+        if ties.isEmpty():
             break
-        edges = edges.distinct()
+        edges = ties.distinct().toDF("x", "y")
 
     roots = levels.pop()
     for level in reversed(levels):
         lifted = lookup(level, roots.toDF("root", "upper_root"), "root")
-        roots = materialize(lifted.selectExpr("node", "coalesce(upper_root, root) AS root"))
-    totals = roots.groupBy("root").agg(F.expr("min(node) AS component"), F.expr("count(*) AS size"))
+        roots = materialize(lifted.select("node", F.coalesce("upper_root", "root").alias("root")))
+    totals = roots.groupBy("root").agg(F.min("node").alias("component"), F.count("*").alias("size"))
     return lookup(roots, totals, "root").select("node", "component", "size")
 
 
 def _contract(edges: DataFrame, seed: int) -> DataFrame:
     """Each node's distinct local roots, and the one `chosen` among them."""
-    both_ways = edges.toDF("x", "y").where("x != y").selectExpr("stack(2, x, y, y, x) AS (a, b)")
     # Ranges keep a node's edges together, yet split those of a node that has very many. A node
     # then has at most one claim per group of batches, which bounds the window below.
     return (
-        both_ways.repartitionByRange("a", "b")
+        edges.select(stack(["a", "b"], [(edges.x, edges.y), (edges.y, edges.x)]))
+        .repartitionByRange("a", "b")
         .sortWithinPartitions("a", "b")
         .mapInPandas(partial(_claim_roots, seed=seed), "node bigint, root bigint")
         .repartition("node")
         .distinct()
-        .selectExpr("node", "root", "min(root) OVER (PARTITION BY node) AS chosen")
+        .withColumn("chosen", F.min("root").over(Window.partitionBy("node")))
     )
 
 

@@ -3,17 +3,20 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from itertools import starmap
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blotter.functions.text import any_too_long, literal
+from blotter.functions.logic import any_of
+from blotter.functions.text import any_too_long, as_text, key_text
 from blotter.operators.joins import lookup
 from blotter.operators.reshape import stack, union_all
 from blotter.schema import Table, Tables
 
 RULES = ("null_keys", "repeated_keys", "missing_keys", "too_long_rows")
+
+# A mention of a table's key says whether it shows that the key exists, how many audited rows hold
+# it, and how many of these are too long.
 _MENTION = ("table_name", "key", "found", "held", "too_long")
 _EXAMPLES = 5
 
@@ -30,8 +33,8 @@ def refuse_any(violations: DataFrame, what: str) -> None:
 
 def key_violations(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys that are repeated or partly null, each with its n_rows."""
-    counts = rows.groupBy(*keys).agg(F.expr("count(*) AS n_rows"))
-    return counts.where(" OR ".join(["n_rows > 1", *(f"{key} IS NULL" for key in keys)]))
+    counts = rows.groupBy(*keys).agg(F.count("*").alias("n_rows"))
+    return counts.where((F.col("n_rows") > 1) | any_of(F.isnull(key) for key in keys))
 
 
 def orphans(children: DataFrame, parents: DataFrame, on: Sequence[str]) -> DataFrame:
@@ -41,22 +44,9 @@ def orphans(children: DataFrame, parents: DataFrame, on: Sequence[str]) -> DataF
 
 def too_long_values(rows: DataFrame, max_lengths: Mapping[str, int], keep: Sequence[str]) -> DataFrame:
     """One row per value over its limit: `keep`, column_name, value_length and max_length."""
-    entries = ((literal(name), f"length({name})", limit) for name, limit in max_lengths.items())
-    return (
-        rows.where(any_too_long(max_lengths))
-        .selectExpr(*keep, stack(["column_name", "value_length", "max_length"], entries))
-        .where("value_length > max_length")
-    )
-
-
-def _key_mentions(table: Table, rows: DataFrame) -> DataFrame:
-    own = (literal(table.name), table.key_text, "true", 1, f"int({any_too_long(table.max_lengths)})")
-    referred = ((literal(parent.name), f"string({name})", "false", 0, 0) for name, parent in table.references.items())
-    return rows.selectExpr(stack(_MENTION, [own, *referred]))
-
-
-def _known_keys(table: Table, rows: DataFrame) -> DataFrame:
-    return rows.selectExpr(stack(_MENTION, [(literal(table.name), table.key_text, "true", 0, 0)]))
+    entries = ((name, F.length(name), limit) for name, limit in max_lengths.items())
+    lengths = rows.select(*keep, stack(["column_name", "value_length", "max_length"], entries))
+    return lengths.where("value_length > max_length")
 
 
 def audit(tables: Tables, known: Tables | None = None) -> DataFrame:
@@ -66,25 +56,38 @@ def audit(tables: Tables, known: Tables | None = None) -> DataFrame:
     that a row holds or refers to goes through one aggregation, so there are no joins, and much-used
     keys collapse before the shuffle.
     """
+    mentions = [_audited_mentions(table, rows) for table, rows in tables.items()]
+    mentions += [_known_mentions(table, rows) for table, rows in (known or {}).items()]
+    has_key, held = F.isnotnull("key"), F.col("held")
     return (
-        union_all([*starmap(_key_mentions, tables.items()), *starmap(_known_keys, (known or {}).items())])
+        union_all(mentions)
         .groupBy("table_name", "key")
-        .agg(F.expr("bool_or(found) AS found"), F.expr("sum(held) AS held"), F.expr("sum(too_long) AS too_long"))
+        .agg(F.bool_or("found").alias("found"), F.sum(held).alias("held"), F.sum("too_long").alias("too_long"))
         .groupBy("table_name")
         .agg(
-            F.expr("sum(held) AS n_rows"),
-            F.expr("sum(if(key IS NULL, held, 0)) AS null_keys"),
-            F.expr("count_if(key IS NOT NULL AND held > 1) AS repeated_keys"),
-            F.expr("count_if(key IS NOT NULL AND NOT found) AS missing_keys"),
-            F.expr("sum(too_long) AS too_long_rows"),
+            F.sum(held).alias("n_rows"),
+            F.sum(F.when(has_key, 0).otherwise(held)).alias("null_keys"),
+            F.count_if(has_key & (held > 1)).alias("repeated_keys"),
+            F.count_if(has_key & ~F.col("found")).alias("missing_keys"),
+            F.sum("too_long").alias("too_long_rows"),
         )
     )
 
 
+def _audited_mentions(table: Table, rows: DataFrame) -> DataFrame:
+    own = (table.name, key_text(table.key), True, 1, any_too_long(table.max_lengths).cast("int"))
+    referred = ((parent.name, as_text(column), False, 0, 0) for column, parent in table.references.items())
+    return rows.select(stack(_MENTION, [own, *referred]))
+
+
+def _known_mentions(table: Table, rows: DataFrame) -> DataFrame:
+    return rows.select(stack(_MENTION, [(table.name, key_text(table.key), True, 0, 0)]))
+
+
 def validate(tables: Tables, known: Tables | None = None) -> dict[str, int]:
     """Raise ConstraintViolation if `audit` finds anything; otherwise return the tables' row counts."""
     findings = audit(tables, known).collect()
     broken = sorted(f"{row.table_name} has {row[rule]} {rule}" for row in findings for rule in RULES if row[rule])
     if broken:
         raise ConstraintViolation("; ".join(broken))
-    return {**{table.name: 0 for table in tables}, **{row.table_name: row.n_rows for row in findings}}
+    return {table.name: 0 for table in tables} | {row.table_name: row.n_rows for row in findings}

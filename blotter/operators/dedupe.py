@@ -18,5 +18,6 @@ def one_per_key(
     with the key's number of rows.
     """
     values = sorted((name for name in rows.columns if name not in keys), key=lambda name: name != newest_by)
-    chosen = rows.groupBy(*keys).agg(F.expr(f"max(struct({', '.join(values)})) AS _row"), F.expr("count(*) AS _n"))
-    return chosen.selectExpr(*keys, "_row.*", *([f"_n AS {count_as}"] if count_as else []))
+    chosen = rows.groupBy(*keys).agg(F.max(F.struct(*values)).alias("_row"), F.count("*").alias("_n"))
+    counted = [F.col("_n").alias(count_as)] if count_as else []
+    return chosen.select(*keys, "_row.*", *counted)

@@ -8,7 +8,7 @@ from typing import Literal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blotter.functions.text import literal
+from blotter.functions.text import as_text
 from blotter.operators.constraints import refuse_any
 from blotter.operators.reshape import stack
 
@@ -20,12 +20,12 @@ def description_counts(rows: DataFrame, dimensions: CodeColumns) -> DataFrame:
 
     `dimensions` maps each table name to its code column and its description column.
     """
-    entries = ((literal(name), f"string({code})", text) for name, (code, text) in dimensions.items())
+    entries = ((name, as_text(code), F.col(description)) for name, (code, description) in dimensions.items())
     return (
-        rows.selectExpr(stack(["table_name", "code", "description"], entries))
+        rows.select(stack(["table_name", "code", "description"], entries))
         .where("code IS NOT NULL")
         .groupBy("table_name", "code", "description")
-        .agg(F.expr("count(*) AS n_rows"))
+        .agg(F.count("*").alias("n_rows"))
     )
 
 
@@ -41,7 +41,7 @@ def extract_dimensions(
     codes = description_counts(rows, dimensions).groupBy("table_name", "code")
     if on_conflict == "raise":
         refuse_any(codes.count().where("count > 1"), "codes with several descriptions")
-    return codes.agg(F.expr("max(description) AS description"))
+    return codes.agg(F.max("description").alias("description"))
 
 
 def bridge(rows: DataFrame, key: str, codes: Sequence[str], names: Sequence[str], distinct: bool = True) -> DataFrame:
@@ -49,9 +49,5 @@ def bridge(rows: DataFrame, key: str, codes: Sequence[str], names: Sequence[str]
 
     With `distinct`, a code that a row holds twice gives one pair.
     """
-    key_as, code_as = names
-    listed = f"array({', '.join(codes)})"
-    if distinct:
-        listed = f"array_distinct({listed})"
-    pairs = rows.selectExpr(f"{key} AS {key_as}", f"explode({listed}) AS {code_as}")
-    return pairs.where(f"{key_as} IS NOT NULL AND {code_as} IS NOT NULL")
+    listed = F.array_distinct(F.array(*codes)) if distinct else F.array(*codes)
+    return rows.select(key, F.explode(listed)).toDF(*names).dropna()

@@ -1,4 +1,7 @@
-"""Joins from many rows to one, for keys such as a placeholder address that hold much of a table."""
+"""Joins from many rows to one, for keys such as a placeholder address that hold much of a table.
+
+Nothing here forces a broadcast. Spark broadcasts what fits its threshold, and the rest is salted.
+"""
 
 from __future__ import annotations
 
@@ -9,7 +12,8 @@ from pyspark.sql import functions as F
 
 from blotter.sources.scratch import materialize
 
-HOT_SHARE = 0.001
+# Bounds the sketch that finds hot keys. Keys too rare for it are left to Spark's own skew handling.
+MAX_HOT_KEYS = 1000
 
 
 def is_small(rows: DataFrame) -> bool:
@@ -38,23 +42,19 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
 def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Spread the hot keys of `rows`, null included, over many tasks; only their partners are copied.
 
-    A sketch of at most 1 / HOT_SHARE entries finds the hot keys. Their salt is the number of the
-    input partition, which also separates exact copies and is the same when a lost task runs again.
+    A key is hot if it could fill half a shuffle partition. Its salt is the number of the input
+    partition, which also separates exact copies and is the same when a lost task runs again.
     """
-    fingerprint = f"xxhash64({', '.join(keys)})"
-    hot = rows.selectExpr(f"{fingerprint} AS key").freqItems(["key"], HOT_SHARE).first()[0]
-    if not hot:
-        return rows.join(table, list(keys), how)
-    hot_list = ", ".join(f"{value}L" for value in hot)
-    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salt = f"if({fingerprint} IN ({hot_list}), pmod(spark_partition_id(), {salts}), 0)"
-
-    # Equal numbers of different widths hash differently, so partners are hashed in the rows' types.
-    types = dict(rows.dtypes)
-    partner = f"xxhash64({', '.join(f'try_cast({key} AS {types[key]})' for key in keys)})"
-    copies = f"explode(sequence(0, if({partner} IN ({hot_list}), {salts - 1}, 0)))"
-    salted = rows.withColumn("_salt", F.expr(salt))
-    return salted.join(table.withColumn("_salt", F.expr(copies)), [*keys, "_salt"], how).drop("_salt")
+    n_salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Equal numbers of different widths hash differently, so both sides are hashed in the rows' types.
+    fingerprint = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
+    hot_share = 1 / min(2 * n_salts, MAX_HOT_KEYS)
+    (hot,) = rows.select(fingerprint.alias("key")).freqItems(["key"], hot_share).first()
+
+    is_hot = fingerprint.isin(hot)
+    salted = rows.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % n_salts).otherwise(0))
+    copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, n_salts - 1).otherwise(0))))
+    return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
 def narrowed(table: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -17,7 +17,7 @@ def rank_keys(rows: DataFrame, value: str, key: str) -> DataFrame:
     they only suit a table that is built from nothing; see `stable_keys` for later loads.
     """
     ranked = with_total_before(rows.groupBy(value).count(), [value], "count", "_earlier")
-    return ranked.where(f"{value} IS NOT NULL").selectExpr(f"_earlier + 1 AS {key}", value)
+    return ranked.where(F.isnotnull(value)).select((F.col("_earlier") + 1).alias(key), value)
 
 
 def stable_keys(rows: DataFrame, known: DataFrame, value: str, key: str, taken: DataFrame | None = None) -> DataFrame:
@@ -26,18 +26,18 @@ def stable_keys(rows: DataFrame, known: DataFrame, value: str, key: str, taken:
     A value in `known` keeps its key there, the smallest if it has several. New values are numbered
     in ascending order, after the highest key in `known` and in the single column of `taken`.
     """
-    used = known.select(key) if taken is None else known.select(key).union(taken)
-    wanted = rows.selectExpr(value, f"bigint(NULL) AS {key}", "true AS _wanted").where(f"{value} IS NOT NULL")
+    is_keyless = F.isnull(key)
     values = (
-        wanted.union(narrowed(known, wanted, [value]).selectExpr(value, key, "false"))
+        rows.select(value)
+        .unionByName(narrowed(known.select(value, key), rows, [value]), allowMissingColumns=True)
         .groupBy(value)
-        .agg(F.expr(f"min({key}) AS {key}"), F.expr("bool_or(_wanted) AS _wanted"))
+        .agg(F.min(key).alias(key), F.bool_or(is_keyless & F.isnotnull(value)).alias("_wanted"))
         .where("_wanted")
     )
+    used = known.select(key) if taken is None else known.select(key).union(taken)
     # New values have no key yet, so they sort first and their positions start at 1.
-    placed, highest = together(
-        rows.sparkSession,
-        lambda: numbered(values, [key, value], "_position"),
-        lambda: used.selectExpr(f"coalesce(max({key}), 0)").first()[0],
+    placed, (highest,) = together(
+        rows.sparkSession, lambda: numbered(values, [key, value], "_position"), used.agg(F.max(key)).first
     )
-    return placed.selectExpr(value, f"coalesce({key}, {highest}L + _position) AS {key}", f"{key} IS NULL AS is_new")
+    new_key = F.col("_position") + (highest or 0)
+    return placed.select(value, F.coalesce(key, new_key).alias(key), is_keyless.alias("is_new"))

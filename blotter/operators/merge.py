@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from blotter.operators.constraints import key_violations, refuse_any
-from blotter.operators.joins import narrowed
+from blotter.operators.joins import is_small, narrowed
+from blotter.operators.reshape import stack
 
 
 def require_mergeable(staged: DataFrame, keys: Sequence[str]) -> None:
@@ -15,30 +17,59 @@ def require_mergeable(staged: DataFrame, keys: Sequence[str]) -> None:
     refuse_any(key_violations(staged, keys), "staged rows have null or repeated keys")
 
 
+def untouched(target: DataFrame, staged: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """What an upsert keeps of the target. When few rows are staged, the target isn't shuffled."""
+    return target.join(staged.select(*keys), list(keys), "anti")
+
+
 def upsert(target: DataFrame, staged: DataFrame, keys: Sequence[str], check: bool = True) -> DataFrame:
     """Staged rows overwrite their matches whole, nulls included, or are inserted.
 
-    As an anti join, this doesn't shuffle the target when few rows are staged. Pass check=False
-    if the staged keys have been validated already.
+    Pass check=False if the staged keys have been validated already.
     """
     if check:
         require_mergeable(staged, keys)
-    return target.join(staged.select(*keys), list(keys), "anti").unionByName(staged)
+    return untouched(target, staged, keys).unionByName(staged)
 
 
 def unmatched(target: DataFrame, staged: DataFrame, on: Sequence[str]) -> DataFrame:
     """What an insert-only merge adds: the staged rows that no target row equals in `on`."""
-    return staged.join(narrowed(target.select(*on), staged, on), list(on), "anti")
+    held = narrowed(target.select(*on), staged, on)
+    # `on` may be only part of the target's key, so its repeats are dropped before any shuffle.
+    return staged.join(held if is_small(held) else held.distinct(), list(on), "anti")
 
 
 def upsert_actions(target: DataFrame, staged: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows after an upsert, each with its action: inserted, kept, unchanged or updated."""
-    values = f"struct({', '.join(name for name in target.columns if name not in keys)})"
-    action = """CASE WHEN _old IS NULL THEN 'inserted' WHEN _new IS NULL THEN 'kept'
-                     WHEN _old = _new THEN 'unchanged' ELSE 'updated' END"""
+    values = F.struct(*(name for name in target.columns if name not in keys))
+    old, new = F.col("_old"), F.col("_new")
+    action = F.when(old.isNull(), "inserted").when(new.isNull(), "kept").when(old == new, "unchanged")
     return (
-        target.selectExpr(*keys, f"{values} AS _old")
-        .join(staged.selectExpr(*keys, f"{values} AS _new"), list(keys), "full")
-        .selectExpr(*keys, "coalesce(_new, _old) AS _row", f"{action} AS action")
+        target.select(*keys, values.alias("_old"))
+        .join(staged.select(*keys, values.alias("_new")), list(keys), "full")
+        .withColumns({"_row": F.coalesce(new, old), "action": action.otherwise("updated")})
         .select(*keys, "_row.*", "action")
     )
+
+
+def field_changes(target: DataFrame, staged: DataFrame, keys: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+    """One row per value that an upsert would overwrite with another.
+
+    Returns the keys, the staged columns `keep`, column_name, old_value and new_value as text, and
+    the kind of change: filled, cleared or altered.
+    """
+
+    def entry(name: str) -> tuple[str, Column, Column]:
+        old, new = F.col(f"old.{name}"), F.col(f"new.{name}")
+        differs = ~old.eqNullSafe(new)
+        return name, F.when(differs, old.cast("string")), F.when(differs, new.cast("string"))
+
+    entries = (entry(name) for name in target.columns if name not in keys)
+    kind = F.when(F.isnull("old_value"), "filled").when(F.isnull("new_value"), "cleared").otherwise("altered")
+    return (
+        target.alias("old")
+        .join(staged.alias("new"), list(keys))
+        .select(*keys, *keep, stack(["column_name", "old_value", "new_value"], entries))
+        .where("old_value IS NOT NULL OR new_value IS NOT NULL")
+        .withColumn("kind", kind)
+    )

@@ -1,8 +1,8 @@
 """Positions and running totals in a global order, without moving the rows to one task.
 
 The rows are cut into consecutive slices by range partitioning. Each slice is counted on its own,
-and one total per slice is enough to shift the local numbers into place. The slices are
-checkpointed because their borders come from a sample and would differ if computed again.
+and one total per slice is enough to shift the local numbers into place. The slices are written
+out because their borders come from a sample and would differ if computed again.
 """
 
 from __future__ import annotations
@@ -10,54 +10,49 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from blotter.sources.scratch import cut_lineage
+from blotter.sources.scratch import materialize
 
 SLICE = "_slice"
 
 # monotonically_increasing_id counts a partition's rows in its lower 33 bits.
-_ROW_IN_PARTITION = f"(monotonically_increasing_id() & {2**33 - 1})"
+_IDS_PER_PARTITION = 2**33
 
 
 def _in_slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    return ordered.selectExpr("*", f"spark_partition_id() AS {SLICE}")
+    return rows.repartitionByRange(*order).withColumn(SLICE, F.spark_partition_id())
 
 
-def _before_slice(slices: DataFrame, weight: str) -> str:
-    """An expression for the total weight of all slices before a row's own."""
-    n_slices = slices.rdd.getNumPartitions()
-    if n_slices <= 1:
-        return "0L"
-    totals = dict(slices.groupBy(SLICE).agg(F.expr(f"sum({weight})")).collect())
-    offsets = accumulate((totals.get(number, 0) for number in range(n_slices - 1)), initial=0)
-    return f"array({', '.join(f'{offset}L' for offset in offsets)})[{SLICE}]"
+def _shifted(slices: DataFrame, name: str, weight: Column) -> DataFrame:
+    """Add to the column `name` the total weight of all slices before a row's own."""
+    slices = materialize(slices)
+    totals = dict(slices.groupBy(SLICE).agg(F.sum(weight)).collect())
+    offsets = list(accumulate((totals.get(number, 0) for number in range(max(totals, default=0))), initial=0))
+    return slices.withColumn(name, F.col(name) + F.lit(offsets)[F.col(SLICE)]).drop(SLICE)
 
 
 def sliced(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """Add the column SLICE, which rises with `order` and divides the rows about evenly."""
-    return cut_lineage(_in_slices(rows, order))
+    return materialize(_in_slices(rows, order))
 
 
 def numbered(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     """Add each row's position from 1, ascending with nulls first. `order` should have no ties."""
-    slices = cut_lineage(_in_slices(rows, order).selectExpr("*", f"{_ROW_IN_PARTITION} + 1 AS {name}"))
-    return slices.withColumn(name, F.expr(f"{name} + {_before_slice(slices, '1')}")).drop(SLICE)
+    in_slice = F.monotonically_increasing_id() % _IDS_PER_PARTITION + 1
+    return _shifted(_in_slices(rows, order).sortWithinPartitions(*order).withColumn(name, in_slice), name, F.lit(1))
 
 
 def with_total_before(rows: DataFrame, order: Sequence[str], weight: str, name: str) -> DataFrame:
     """Add the sum of the whole-number column `weight` over all earlier rows."""
-    frame = f"PARTITION BY {SLICE} ORDER BY {', '.join(order)} ROWS UNBOUNDED PRECEDING"
-    local = f"sum({weight}) OVER ({frame}) - {weight} AS {name}"
-    slices = cut_lineage(_in_slices(rows, order).selectExpr("*", local))
-    return slices.withColumn(name, F.expr(f"{name} + {_before_slice(slices, weight)}")).drop(SLICE)
+    earlier = Window.partitionBy(SLICE).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    in_slice = F.coalesce(F.sum(weight).over(earlier), F.lit(0))
+    return _shifted(_in_slices(rows, order).withColumn(name, in_slice), name, F.col(weight))
 
 
 def weighted_median(rows: DataFrame, value: str, weight: str) -> float | None:
     """The exact median, or the mean of the middle two, when each row stands for `weight` values."""
-    counts = rows.groupBy(value).agg(F.expr(f"sum({weight}) AS n"))
-    placed = with_total_before(counts, [value], "n", "earlier")
+    placed = with_total_before(rows.groupBy(value).agg(F.sum(weight).alias("n")), [value], "n", "earlier")
     placed = placed.withColumn("total", placed.agg(F.sum("n")).scalar())
     return placed.where("total BETWEEN 2 * earlier AND 2 * (earlier + n)").agg(F.avg(value)).first()[0]

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter.operators.ordering import SLICE, sliced
 
+_PERIOD = ("key", "period_no", "value", "valid_from", "valid_to", "n_changes")
+
 
 def value_periods(changes: DataFrame, key: str, order: str, value: str, time: str) -> DataFrame:
     """One row per longest run of a key's changes with equal `value`, nulls being equal.
@@ -15,49 +17,67 @@ def value_periods(changes: DataFrame, key: str, order: str, value: str, time: st
     must not be null, and `order` must not repeat within a key.
 
     Runs are found within evenly sized slices of the sorted log, so a key with a huge history is
-    shared by many tasks. Runs that a slice border cuts are then put together again.
+    shared by many tasks. Only the runs of keys that a slice border cuts are then put together again.
     """
-    in_slice = f"OVER (PARTITION BY {SLICE}, {key} ORDER BY {order})"
-    runs = (
-        sliced(changes.select(key, order, value, time), [key, order])
-        .selectExpr("*", f"lag({order}) {in_slice} IS NULL OR NOT {value} <=> lag({value}) {in_slice} AS starts")
-        .selectExpr("*", f"count_if(starts) {in_slice} AS run_no")
-        .groupBy(SLICE, key, "run_no", value)
-        .agg(F.expr(f"min_by({time}, {order}) AS valid_from"), F.expr("count(*) AS n_changes"))
-        .selectExpr("*", f"lead(valid_from) OVER (PARTITION BY {SLICE}, {key} ORDER BY run_no) AS valid_to")
-    )
+    log = sliced(changes.select(key, order, value, time).toDF("key", "step", "value", "valid_from"), ["key", "step"])
+    # Only a slice's last key can go on in the next one, so this list has one key per slice.
+    last_keys = [last for _, last in log.groupBy(SLICE).agg(F.max("key")).collect()]
+    may_be_cut = F.col("key").isin(last_keys)
+    periods = _runs(log.where(~may_be_cut)).select(*_PERIOD).unionByName(_stitched(_runs(log.where(may_be_cut))))
+    return periods.toDF(key, "period_no", value, "valid_from", "valid_to", "n_changes")
+
+
+def _runs(log: DataFrame) -> DataFrame:
+    """The periods of each key as far as one slice shows them."""
+    history = Window.partitionBy(SLICE, "key")
+    in_order = history.orderBy("step")
     return (
-        runs.join(_seams(runs, key, value), [SLICE, key], "left")
-        .selectExpr("*", "int(run_no + coalesce(shift, 0)) AS period_no")
-        .groupBy(key, "period_no", value)
-        .agg(
-            F.expr(f"min_by(valid_from, {SLICE}) AS valid_from"),
-            F.expr(f"max_by(coalesce(valid_to, next_from), {SLICE}) AS valid_to"),
-            F.expr("sum(n_changes) AS n_changes"),
+        log.withColumns(
+            {
+                "place": F.row_number().over(in_order),
+                "former": F.lag("value").over(in_order),
+                "beyond_last": F.count("*").over(history) + 1,
+            }
+        )
+        .where("place = 1 OR value IS DISTINCT FROM former")
+        .withColumns(
+            {
+                "period_no": F.row_number().over(in_order),
+                "valid_to": F.lead("valid_from").over(in_order),
+                "n_changes": F.coalesce(F.lead("place").over(in_order), "beyond_last") - F.col("place"),
+            }
         )
     )
 
 
-def _seams(runs: DataFrame, key: str, value: str) -> DataFrame:
-    """For keys that lie in several slices: what to add to run_no, and when the next slice begins.
-
-    Only a slice's first and last key can, so there are at most two rows per slice.
-    """
-    across = f"OVER (PARTITION BY {key} ORDER BY {SLICE})"
-    return (
-        runs.groupBy(SLICE, key)
+def _stitched(runs: DataFrame) -> DataFrame:
+    """Number each key's runs across slices, uniting those that only a slice border parts."""
+    across = Window.partitionBy("key").orderBy(SLICE)
+    continues = F.lag(SLICE).over(across).isNotNull() & F.col("opening").eqNullSafe(F.lag("closing").over(across))
+    seams = (
+        runs.groupBy(SLICE, "key")
         .agg(
-            F.expr("count(*) AS n_runs"),
-            F.expr(f"min_by({value}, run_no) AS opening"),
-            F.expr(f"max_by({value}, run_no) AS closing"),
-            F.expr("min_by(valid_from, run_no) AS begins"),
+            F.count("*").alias("n_runs"),
+            F.min_by("value", "period_no").alias("opening"),
+            F.max_by("value", "period_no").alias("closing"),
+            F.min_by("valid_from", "period_no").alias("begins"),
+        )
+        .withColumn("n_new", F.col("n_runs") - continues.cast("int"))
+        .select(
+            SLICE,
+            "key",
+            (F.sum("n_new").over(across) - F.col("n_runs")).cast("int").alias("shift"),
+            F.lead("begins").over(across).alias("next_from"),
         )
-        .selectExpr(
-            "*",
-            f"lag({SLICE}) {across} IS NOT NULL AS follows",
-            f"opening <=> lag(closing) {across} AS same_value",
-            f"lead(begins) {across} AS next_from",
+    )
+    # There are at most two seams per slice: those of its own last key and of the previous slice's.
+    return (
+        runs.join(F.broadcast(seams), [SLICE, "key"])
+        .withColumn("period_no", F.col("period_no") + F.col("shift"))
+        .groupBy("key", "period_no", "value")
+        .agg(
+            F.min_by("valid_from", SLICE).alias("valid_from"),
+            F.max_by(F.coalesce("valid_to", "next_from"), SLICE).alias("valid_to"),
+            F.sum("n_changes").alias("n_changes"),
         )
-        .where("follows OR next_from IS NOT NULL")
-        .selectExpr(SLICE, key, f"sum(n_runs - int(follows AND same_value)) {across} - n_runs AS shift", "next_from")
     )

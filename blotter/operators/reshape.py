@@ -5,22 +5,25 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
-def stack(names: Sequence[str], entries: Iterable[Sequence[object]]) -> str:
-    """A generator for selectExpr that gives one row per entry, in the columns `names`.
-
-    The items of an entry are SQL expressions or numbers.
-    """
-    entries = [", ".join(map(str, entry)) for entry in entries]
-    return f"stack({len(entries)}, {', '.join(entries)}) AS ({', '.join(names)})"
+def stack(names: Sequence[str], entries: Iterable[Sequence[object]]) -> Column:
+    """A generator that gives one row per entry, in the columns `names`. Entries hold columns or constants."""
+    entries = list(entries)
+    return F.stack(F.lit(len(entries)), *(F.lit(item) for entry in entries for item in entry)).alias(*names)
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right), frames)
 
 
+def constant_rows(spark: SparkSession, names: Sequence[str], rows: Iterable[Sequence[object]]) -> DataFrame:
+    """A few given rows. Unlike createDataFrame, this starts no Python workers."""
+    return spark.range(0, 1, numPartitions=1).select(stack(names, rows))
+
+
 def with_blanks(counts: DataFrame, blanks: Iterable[Sequence[object]]) -> DataFrame:
     """Add rows that count for nothing, so that their groups are reported even without data."""
-    return counts.union(counts.sparkSession.sql(f"SELECT {stack(counts.columns, blanks)}"))
+    return counts.union(constant_rows(counts.sparkSession, counts.columns, blanks))

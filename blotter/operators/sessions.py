@@ -2,54 +2,51 @@
 
 Events in one time slot as wide as the gap always share a session. They are summarised per slot
 first, so the window that follows sees at most one row per key and slot, however busy the key is.
-
-`measures` maps each column to carry along to the aggregate that combines it, such as sum or max.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from blotter.functions.times import local_micros, micros, time_slot
+from blotter.functions.times import time_slot
+
+# The columns to carry along, each with the aggregate that combines it, such as F.sum or F.max.
+Measures = Mapping[str, Callable[[str], Column]]
 
 
-def _combined(measures: Mapping[str, str]) -> list[Column]:
-    every = {"started_at": "min", "ended_at": "max", **measures}
-    return [F.expr(f"{aggregate}({name}) AS {name}") for name, aggregate in every.items()]
+def _combined(measures: Measures) -> list[Column]:
+    every = {"started_at": F.min, "ended_at": F.max, **measures}
+    return [aggregate(name).alias(name) for name, aggregate in every.items()]
 
 
-def slot_spans(
-    events: DataFrame, keys: Sequence[str], time: str, gap: timedelta, measures: Mapping[str, str]
-) -> DataFrame:
+def slot_spans(events: DataFrame, keys: Sequence[str], time: str, gap: timedelta, measures: Measures) -> DataFrame:
     """One span per key and occupied slot: started_at, ended_at and the measures."""
-    spans = events.selectExpr("*", f"{time} AS started_at", f"{time} AS ended_at", f"{time_slot(time, gap)} AS _slot")
+    moment = F.col(time)
+    spans = events.withColumns({"started_at": moment, "ended_at": moment, "_slot": time_slot(moment, gap)})
     return spans.groupBy(*keys, "_slot").agg(*_combined(measures)).drop("_slot")
 
 
 def number_sessions(spans: DataFrame, keys: Sequence[str], gap: timedelta) -> DataFrame:
     """Add session_no to spans, which may overlap."""
-    order = f"PARTITION BY {', '.join(keys)} ORDER BY started_at"
-    reached = f"max(ended_at) OVER ({order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    after_pause = f"{local_micros('started_at')} - {local_micros('_reached')} > {micros(gap)}"
+    by_start = Window.partitionBy(*keys).orderBy("started_at")
+    reached = F.max("ended_at").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        spans.selectExpr("*", f"{reached} AS _reached")
-        .selectExpr("*", f"count_if({after_pause}) OVER ({order}) AS session_no")
-        .drop("_reached")
+        spans.withColumn("_after_pause", F.col("started_at") - reached > F.lit(gap))
+        .withColumn("session_no", F.count_if("_after_pause").over(by_start))
+        .drop("_after_pause")
     )
 
 
-def join_spans(spans: DataFrame, keys: Sequence[str], gap: timedelta, measures: Mapping[str, str]) -> DataFrame:
+def join_spans(spans: DataFrame, keys: Sequence[str], gap: timedelta, measures: Measures) -> DataFrame:
     """Unite spans into sessions. Sessions are spans too, so later events can be joined to them."""
     sessions = number_sessions(spans, keys, gap).groupBy(*keys, "session_no")
     return sessions.agg(*_combined(measures)).drop("session_no")
 
 
-def sessionize(
-    events: DataFrame, keys: Sequence[str], time: str, gap: timedelta, measures: Mapping[str, str]
-) -> DataFrame:
+def sessionize(events: DataFrame, keys: Sequence[str], time: str, gap: timedelta, measures: Measures) -> DataFrame:
     """One row per session: the keys, started_at, ended_at and the measures."""
     return join_spans(slot_spans(events, keys, time, gap, measures), keys, gap, measures)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blotter.functions.text import short_key, without_character
@@ -14,18 +14,20 @@ def one_character_less(rows: DataFrame, text: str, keep_digits: bool = False) ->
     Two texts are one edit apart exactly if they share a remainder, and either one of them is whole
     or both lack the same position. With `keep_digits`, edits that involve a digit are left out.
     """
-    variants = rows.selectExpr("*", f"explode(sequence(0, length({text}))) AS position")
+    position = F.col("position")
+    variants = rows.withColumn("position", F.explode(F.sequence(F.lit(0), F.length(text))))
     if keep_digits:
-        variants = variants.where(f"position = 0 OR substr({text}, position, 1) NOT BETWEEN '0' AND '9'")
-    return _with_remainder(variants, without_character(text, "position"))
+        variants = variants.where((position == 0) | ~F.substring(text, position, 1).between("0", "9"))
+    return _with_remainder(variants, without_character(F.col(text), position))
 
 
 def one_word_less(rows: DataFrame, text: str) -> DataFrame:
     """Add `position` and `remainder`: `text` without each of its space-separated words in turn."""
-    words = f"split({text}, ' ')"
-    variants = rows.selectExpr("*", f"explode(sequence(1, size({words}))) AS position")
-    return _with_remainder(variants, f"array_join(filter({words}, (word, index) -> index != position - 1), ' ')")
+    words = F.split(text, " ")
+    variants = rows.withColumn("position", F.explode(F.sequence(F.lit(1), F.size(words))))
+    others = F.filter(words, lambda _, index: index != F.col("position") - 1)
+    return _with_remainder(variants, F.array_join(others, " "))
 
 
-def _with_remainder(variants: DataFrame, remainder: str) -> DataFrame:
-    return variants.withColumn("remainder", F.expr(remainder)).withColumn("remainder", F.expr(short_key("remainder")))
+def _with_remainder(variants: DataFrame, remainder: Column) -> DataFrame:
+    return variants.withColumn("remainder", remainder).withColumn("remainder", short_key(F.col("remainder")))

@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import timedelta
 
-from blotter.functions.text import any_too_long, literal, tidy
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from blotter.functions.logic import any_of
+from blotter.functions.text import tidy
 from blotter.functions.times import MIDNIGHT, parse_day, parse_local_time
+from blotter.jobs import job
 from blotter.schema import CODE_LENGTH, EXTRACT, FEED, TEXT_LENGTH, Table
 from blotter.sources.parquet import read_table
 
@@ -13,8 +18,6 @@ from blotter.sources.parquet import read_table
 ADDRESS_ABBREVIATIONS = {"PLACE": "PL"}
 UNKNOWN_VICTIM_CODE = "X"
 
-LOCATION_NAME = tidy("location", ADDRESS_ABBREVIATIONS)
-
 # What the database columns can hold, by flat column. location is measured after cleansing.
 MAX_LENGTHS = {
     "area_name": TEXT_LENGTH,
@@ -28,40 +31,53 @@ MAX_LENGTHS = {
     "location": TEXT_LENGTH,
 }
 
-# Cleansing never lengthens an address, so only long ones are cleansed to be measured.
-_MEASURED = {"location": f"CASE WHEN length(location) > {TEXT_LENGTH} THEN {LOCATION_NAME} END"}
-IS_TOO_LONG = any_too_long({_MEASURED.get(name, name): limit for name, limit in MAX_LENGTHS.items()})
-
 TOO_LONG = Table("too_long", {"load_label": "string", **FEED.columns})
 
 
-def cleanse(rows: DataFrame, default_clock: str | None = MIDNIGHT) -> DataFrame:
+def location_name() -> Column:
+    """A flat row's address as the location table stores it."""
+    return tidy(F.col("location"), ADDRESS_ABBREVIATIONS)
+
+
+def is_too_long() -> Column:
+    """Whether a flat row breaks one of the MAX_LENGTHS; never null."""
+    tests = {name: F.length(name) > limit for name, limit in MAX_LENGTHS.items()}
+    # Cleansing never lengthens an address, so only long ones are cleansed to be measured.
+    tests["location"] &= F.length(location_name()) > MAX_LENGTHS["location"]
+    return any_of(tests.values())
+
+
+def cleanse(rows: DataFrame, default_clock: timedelta | None = MIDNIGHT) -> DataFrame:
     """Give flat rows real dates, a tidy location_name and victim codes that are never null.
 
     Unreadable dates become null. An unreadable time of day becomes `default_clock`; with None it
     makes date_occured null instead. All rows and all other columns stay.
     """
     cleansed = {
-        "date_rptd": f"{parse_day('date_rptd')} AS date_reported",
-        "date_occ": f"{parse_local_time('date_occ', 'time_occ', default_clock)} AS date_occured",
-        "vict_sex": f"coalesce(vict_sex, {literal(UNKNOWN_VICTIM_CODE)}) AS vict_sex",
-        "vict_descent": f"coalesce(vict_descent, {literal(UNKNOWN_VICTIM_CODE)}) AS vict_descent",
-        "location": f"{LOCATION_NAME} AS location_name",
+        "date_rptd": parse_day(F.col("date_rptd")),
+        "date_occ": parse_local_time(F.col("date_occ"), F.col("time_occ"), default_clock),
+        "location": location_name(),
     }
-    return rows.selectExpr(*(cleansed.get(name, name) for name in rows.columns if name != "time_occ"))
+    return (
+        rows.withColumns(cleansed)
+        .withColumnsRenamed({"date_rptd": "date_reported", "date_occ": "date_occured", "location": "location_name"})
+        .fillna(UNKNOWN_VICTIM_CODE, ["vict_sex", "vict_descent"])
+        .drop("time_occ")
+    )
 
 
 def accepted_rows(rows: DataFrame) -> DataFrame:
     """The flat rows that fit the database, cleansed."""
-    return cleanse(rows.where(f"NOT {IS_TOO_LONG}"))
+    return cleanse(rows.where(~is_too_long()))
 
 
 def too_long_rows(rows: DataFrame, load_label: str) -> DataFrame:
-    """The other rows, unchanged, in the columns of the TOO_LONG quarantine."""
-    absent = (f"NULL AS {name}" for name in FEED.columns if name not in rows.columns)
-    return rows.where(IS_TOO_LONG).selectExpr(f"{literal(load_label)} AS load_label", *absent, "*")
+    """The other rows, unchanged, with the columns of the TOO_LONG quarantine."""
+    absent = {name: F.lit(None) for name in FEED.columns if name not in rows.columns}
+    return rows.where(is_too_long()).withColumns({"load_label": F.lit(load_label), **absent})
 
 
+@job
 def cleanse_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleanse every row of the download: real dates and times, tidy addresses, default victim codes."""
     return cleanse(read_table(spark, data_dir, EXTRACT))

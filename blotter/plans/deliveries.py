@@ -9,14 +9,17 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.concurrency import together
-from blotter.plans.cleanse import IS_TOO_LONG, TOO_LONG, accepted_rows, too_long_rows
-from blotter.plans.load import load_download, loaded_reports
+from blotter.jobs import job
+from blotter.plans.cleanse import TOO_LONG, is_too_long, too_long_rows
+from blotter.plans.denormalize import reports_with_crime_ids
+from blotter.plans.load import load_download
 from blotter.plans.warehouse import Warehouse
-from blotter.schema import FEED, LOCATION, REPORT, Table
+from blotter.schema import FEED, LINK, LOCATION, REPORT, Table
 from blotter.sources.parquet import read_table
 from blotter.sources.scratch import output_folder
 
+_LOGGED_TABLES = {"reports": REPORT, "locations": LOCATION, "links": LINK}
+
 
 class LoadStopped(Exception):
     """Raised by a listener to stop a load between two tiers of tables."""
@@ -24,33 +27,32 @@ class LoadStopped(Exception):
 
 def delivery_log(warehouse: Warehouse) -> DataFrame:
     """One row per finished delivery: what it held, what it added, and the table sizes after it."""
+    before, after = F.col("rows_before"), F.col("rows_after")
+    added = {table: after[table.name] - before[table.name] for table in _LOGGED_TABLES.values()}
     return (
         warehouse.log()
         .where("facts.load_no IS NOT NULL")
-        .selectExpr(
-            "int(facts.load_no) AS load_no",
+        .select(
+            F.col("facts.load_no").cast("int").alias("load_no"),
             "facts.n_changes",
             "facts.n_too_long",
-            "facts.rejected IS NULL AS published",
-            "rows_after.report - rows_before.report AS reports_inserted",
-            "coalesce(rows_staged.report, 0) - (rows_after.report - rows_before.report) AS reports_matched",
-            "rows_after.location - rows_before.location AS locations_inserted",
-            "rows_after.crime_report - rows_before.crime_report AS links_inserted",
-            "rows_after.report AS reports_after",
-            "rows_after.location AS locations_after",
-            "rows_after.crime_report AS links_after",
+            F.isnull("facts.rejected").alias("published"),
+            (F.zeroifnull(F.col("rows_staged")[REPORT.name]) - added[REPORT]).alias("reports_matched"),
+            *(added[table].alias(f"{name}_inserted") for name, table in _LOGGED_TABLES.items()),
+            *(after[table.name].alias(f"{name}_after") for name, table in _LOGGED_TABLES.items()),
         )
     )
 
 
 def _pending(warehouse: Warehouse, feed: DataFrame) -> list[dict[str, int]]:
     """load_no, n_changes and n_too_long of each delivery that the log doesn't have, oldest first."""
+    finished = [load_no for (load_no,) in warehouse.log().select("facts.load_no").dropna().collect()]
     deliveries = (
-        feed.join(delivery_log(warehouse), "load_no", "anti")
-        .selectExpr("load_no", "change_id", f"{IS_TOO_LONG} AS too_long")
+        feed.where(~feed.load_no.isin(finished))
+        .select("load_no", "change_id", is_too_long().alias("too_long"))
         .distinct()
         .groupBy("load_no")
-        .agg(F.expr("count(*) AS n_changes"), F.expr("count_if(too_long) AS n_too_long"))
+        .agg(F.count("*").alias("n_changes"), F.count_if("too_long").alias("n_too_long"))
     )
     return [delivery.asDict() for delivery in sorted(deliveries.collect())]
 
@@ -67,10 +69,10 @@ def apply_deliveries(
     With `strict`, one over-long row rejects its whole delivery instead of being set aside alone.
     `after_tier` is given the load_no and the tables each time that a tier has been written.
     """
-    _, pending = together(warehouse.spark, warehouse.clear_leftovers, lambda: _pending(warehouse, feed))
-    for facts in pending:
+    warehouse.clear_leftovers()
+    for facts in _pending(warehouse, feed):
         load_no = facts["load_no"]
-        rows, label = feed.where(f"load_no = {load_no}"), f"delivery {load_no}"
+        rows, label = feed.where(feed.load_no == load_no), f"delivery {load_no}"
         if strict and facts["n_too_long"]:
             draft = warehouse.draft()
             draft.append(TOO_LONG, too_long_rows(rows, label))
@@ -80,15 +82,17 @@ def apply_deliveries(
             load_download(warehouse, rows, label, newest_by="change_id", facts=facts, after_tier=listener)
 
 
+@job
 def apply_loads_in_order(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Merge each delivery into what the one before left; show every report and its last delivery."""
     warehouse = Warehouse.copy_of(spark, data_dir, output_folder(spark, target))
     feed = read_table(spark, data_dir, FEED)
     apply_deliveries(warehouse, feed)
-    delivered = accepted_rows(feed).groupBy(F.expr("dr_no AS report_id_pk"))
-    return loaded_reports(warehouse).join(delivered.agg(F.expr("max(load_no) AS last_load")), REPORT.id, "left")
+    delivered = feed.where(~is_too_long()).groupBy(feed.dr_no.alias(REPORT.id)).agg(F.max("load_no").alias("last_load"))
+    return reports_with_crime_ids(warehouse.tables()).join(delivered, REPORT.id, "left")
 
 
+@job
 def resume_stopped_load(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Rehearse a recovery: stop halfway through the last delivery, restart twice, and show the log.
 
@@ -96,7 +100,7 @@ def resume_stopped_load(spark: SparkSession, data_dir: str, target: str | None =
     """
     root = output_folder(spark, target)
     feed = read_table(spark, data_dir, FEED)
-    last_load = feed.agg(F.max("load_no")).first()[0]
+    (last_load,) = feed.agg(F.max("load_no")).first()
 
     def stop_before_reports(load_no: int, written: list[Table]) -> None:
         if load_no == last_load and LOCATION in written:
@@ -106,10 +110,10 @@ def resume_stopped_load(spark: SparkSession, data_dir: str, target: str | None =
         apply_deliveries(Warehouse.copy_of(spark, data_dir, root), feed, after_tier=stop_before_reports)
     for _ in range(2):
         apply_deliveries(Warehouse(spark, root), feed)
-    return delivery_log(Warehouse(spark, root)).selectExpr(
+    return delivery_log(Warehouse(spark, root)).select(
         "load_no",
         "n_changes",
-        "n_too_long AS n_set_aside",
+        F.col("n_too_long").alias("n_set_aside"),
         "reports_inserted",
         "reports_matched",
         "locations_inserted",
@@ -117,14 +121,15 @@ def resume_stopped_load(spark: SparkSession, data_dir: str, target: str | None =
     )
 
 
+@job
 def publish_valid_loads(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Publish each delivery to all eight tables, or to none if any of its rows breaks a rule."""
     warehouse = Warehouse.copy_of(spark, data_dir, output_folder(spark, target))
     apply_deliveries(warehouse, read_table(spark, data_dir, FEED), strict=True)
-    return delivery_log(warehouse).selectExpr(
+    return delivery_log(warehouse).select(
         "load_no",
         "n_changes",
-        "n_too_long AS n_invalid",
+        F.col("n_too_long").alias("n_invalid"),
         "published",
         "reports_after",
         "locations_after",

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from blotter.functions.text import key_text
 from blotter.functions.times import format_clock, format_day
+from blotter.jobs import job
 from blotter.operators.joins import lookup
 from blotter.operators.reshape import union_all
 from blotter.plans.normalize import NAMED_REPORT_COLUMNS, REPORT_COLUMN_OF
@@ -19,7 +21,17 @@ from blotter.sources.scratch import output_folder
 
 def with_label(rows: DataFrame, column: str, parent: Table, parent_rows: DataFrame) -> DataFrame:
     """Add the description or name of the row that `column` refers to, null without a match."""
-    return lookup(rows, parent_rows.selectExpr(f"{parent.id} AS {column}", parent.label), column)
+    return lookup(rows, parent_rows.select(F.col(parent.id).alias(column), parent.label), column)
+
+
+def labelled_keys(tables: Tables, which: Iterable[Table]) -> DataFrame:
+    """Rows of different tables side by side: table_name, row_key (as text) and label."""
+
+    def entries(table: Table) -> DataFrame:
+        label = table.label or F.lit(None).cast("string")
+        return tables[table].select(F.lit(table.name), key_text(table.key), label).toDF("table_name", "row_key", "label")
+
+    return union_all(map(entries, which))
 
 
 def code_entries(tables: Tables) -> DataFrame:
@@ -27,32 +39,27 @@ def code_entries(tables: Tables) -> DataFrame:
     return labelled_keys(tables, CODE_LISTS).toDF("table_name", "code", "description")
 
 
-def labelled_keys(tables: Tables, which: Iterable[Table]) -> DataFrame:
-    """Rows of different tables side by side: table_name, row_key (as text) and label."""
-    return union_all(
-        tables[table].selectExpr(
-            f"'{table.name}' AS table_name", f"{table.key_text} AS row_key", f"string({table.label or 'NULL'}) AS label"
-        )
-        for table in which
-    )
-
-
 def stored_named_reports(tables: Tables) -> DataFrame:
     """The reports with their address in place of the location id."""
     return with_label(tables[REPORT], "location_id_fk", LOCATION, tables[LOCATION]).select(*NAMED_REPORT_COLUMNS)
 
 
+def _with_crimes(reports: DataFrame, links: DataFrame, item: Column) -> DataFrame:
+    """Add `crimes`, the sorted `item` of each of a report's links. A report has one link per crime at most."""
+    by_report = links.groupBy(F.col("report_id_fk").alias(REPORT.id))
+    return reports.join(by_report.agg(F.sort_array(F.collect_list(item)).alias("crimes")), REPORT.id, "left")
+
+
 def with_crime_ids(reports: DataFrame, links: DataFrame, distinct: bool = False) -> DataFrame:
     """Add crime_ids: the linked codes, ascending and joined by commas. `distinct` hides repeated links."""
-    codes = "array_distinct(crimes)" if distinct else "crimes"
-    joined = reports.join(_per_report(links, "crime_id_fk"), REPORT.id, "left")
-    return joined.selectExpr("* EXCEPT (crimes)", f"concat_ws(',', CAST({codes} AS array<string>)) AS crime_ids")
+    codes = F.array_distinct("crimes") if distinct else F.col("crimes")
+    listed = _with_crimes(reports, links, F.col("crime_id_fk"))
+    return listed.withColumn("crime_ids", F.concat_ws(",", codes.cast("array<string>"))).drop("crimes")
 
 
-def _per_report(links: DataFrame, item: str) -> DataFrame:
-    """Each report's sorted list of `item`. No link repeats, so there is at most one per crime code."""
-    by_report = links.groupBy(F.expr("report_id_fk AS report_id_pk"))
-    return by_report.agg(F.expr(f"sort_array(collect_list({item})) AS crimes"))
+def reports_with_crime_ids(tables: Tables, distinct: bool = False) -> DataFrame:
+    """The reports, each with its address and its crime_ids."""
+    return with_crime_ids(stored_named_reports(tables), tables[LINK], distinct)
 
 
 def described_reports(tables: Tables) -> DataFrame:
@@ -61,30 +68,32 @@ def described_reports(tables: Tables) -> DataFrame:
     for column, parent in REPORT.references.items():
         reports = with_label(reports, column, parent, tables[parent])
     links = with_label(tables[LINK], "crime_id_fk", CRIME, tables[CRIME])
-    crimes = _per_report(links, "struct(crime_id_fk AS id, crime_desc AS description)")
-    return reports.join(crimes, REPORT.id, "left")
+    return _with_crimes(reports, links, F.struct("crime_id_fk", "crime_desc"))
 
 
 def flat_rows(tables: Tables) -> DataFrame:
     """One row per report in the publisher's layout, which has room for its four lowest crime codes."""
+    place = F.row_number().over(Window.partitionBy("report_id_fk").orderBy("crime_id_fk"))
+    lowest = tables[LINK].withColumn("place", place).where(F.col("place") <= len(CRIME_COLUMNS))
     sources = {
-        **REPORT_COLUMN_OF,
-        **{name: f"get(crimes, {position}).id" for position, name in enumerate(CRIME_COLUMNS)},
-        "date_rptd": format_day("date_reported"),
-        "date_occ": format_day("date_occured"),
-        "time_occ": format_clock("date_occured"),
-        "crm_cd": "get(crimes, 0).id",
-        "crm_cd_desc": "get(crimes, 0).description",
-        "premis_desc": "premisis_desc",
-        "weapon_desc": "weapon",
-        "location": "location_name",
+        **{flat: F.col(stored) for flat, stored in REPORT_COLUMN_OF.items()},
+        **{name: F.get("crimes", position).crime_id_fk for position, name in enumerate(CRIME_COLUMNS)},
+        "date_rptd": format_day(F.col("date_reported")),
+        "date_occ": format_day(F.col("date_occured")),
+        "time_occ": format_clock(F.col("date_occured")),
+        "crm_cd": F.get("crimes", 0).crime_id_fk,
+        "crm_cd_desc": F.get("crimes", 0).crime_desc,
+        "premis_desc": F.col("premisis_desc"),
+        "weapon_desc": F.col("weapon"),
+        "location": F.col("location_name"),
     }
-    return described_reports(tables).selectExpr(*(f"{sources.get(name, name)} AS {name}" for name in EXTRACT.columns))
+    return described_reports({**tables, LINK: lowest}).withColumns(sources).select(*EXTRACT.columns)
 
 
+@job
 def report_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each stored report as one readable row, with descriptions in place of codes."""
-    return described_reports(read_stored(spark, data_dir)).selectExpr(
+    return described_reports(read_stored(spark, data_dir)).select(
         "report_id_pk",
         "date_reported",
         "date_occured",
@@ -98,11 +107,12 @@ def report_details(spark: SparkSession, data_dir: str) -> DataFrame:
         "status_desc",
         "latitude",
         "longitude",
-        "coalesce(array_size(crimes), 0L) AS n_crimes",
-        "concat_ws('; ', crimes.description) AS crime_descs",
+        F.zeroifnull(F.array_size("crimes")).cast("bigint").alias("n_crimes"),
+        F.concat_ws("; ", "crimes.crime_desc").alias("crime_descs"),
     )
 
 
+@job
 def export_flat_csv(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Write the stored tables as CSV files that a load can take again, and return them read back."""
     folder = f"{output_folder(spark, target)}/incidents"

@@ -8,16 +8,18 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.functions.text import literal
+from blotter.concurrency import together
+from blotter.functions.text import as_text
+from blotter.jobs import job
 from blotter.operators.reshape import union_all, with_blanks
-from blotter.plans.cleanse import TOO_LONG, accepted_rows, too_long_rows
-from blotter.plans.denormalize import labelled_keys, stored_named_reports, with_crime_ids
+from blotter.plans.cleanse import TOO_LONG, accepted_rows, is_too_long, too_long_rows
+from blotter.plans.denormalize import labelled_keys, reports_with_crime_ids
 from blotter.plans.normalize import LocationKeys, normalize, ranked_locations, stable_locations
 from blotter.plans.warehouse import LINK_UNLINKED_REPORTS, MergeRules, TierListener, Warehouse
-from blotter.schema import ENTITIES, EXTRACT, LINK, LOCATION, REPORT, Tables
+from blotter.schema import ENTITIES, EXTRACT, LOCATION, REPORT, Tables
 from blotter.sources.csv_lines import BAD_LINES, read_download, restored_download
 from blotter.sources.parquet import read_table
-from blotter.sources.scratch import output_folder
+from blotter.sources.scratch import materialize, output_folder, scratch_scope
 from blotter.sources.store import Version
 
 
@@ -35,99 +37,111 @@ def load_download(
 ) -> Version:
     """Merge raw flat rows into the warehouse: add what is missing, overwrite the rest, delete nothing.
 
-    Over-long rows go to the quarantine. Addresses keep their stored ids unless `location_keys`
-    numbers them otherwise. Any failure is raised and leaves the published tables as they were.
+    Over-long rows go to the quarantine. Of a report's rows, the highest in `newest_by` wins.
+    Addresses keep their stored ids unless `location_keys` numbers them otherwise. `label` and
+    `facts` go into the log. Any failure is raised and leaves the published tables as they were.
     """
     stable = partial(stable_locations, locations=warehouse.read(LOCATION), reports=warehouse.read(REPORT))
-    prepared = normalize(accepted_rows(rows), location_keys or stable, newest_by)
     appended = {TOO_LONG: too_long_rows(rows, label), **(also_append or {})}
-    return warehouse.merge(prepared, rules, appended, after_tier).publish(label, facts)
+    with scratch_scope(warehouse.spark):
+        prepared = normalize(accepted_rows(rows), location_keys or stable, newest_by)
+        return warehouse.merge(prepared, rules, appended, after_tier).publish(label, facts)
+
+
+def load_into_empty(warehouse: Warehouse, rows: DataFrame) -> Version:
+    """Fill an empty warehouse, numbering each address by its rank among the accepted rows."""
+    if any(warehouse.latest.rows_after[table.name] for table in ENTITIES):
+        raise ValueError(f"{warehouse.root} isn't empty, and ranked location ids would clash with its own")
+    return load_download(warehouse, rows, "first load", location_keys=ranked_locations)
 
 
 def load_csv_folder(warehouse: Warehouse, folder: str, rules: MergeRules = LINK_UNLINKED_REPORTS) -> DataFrame:
     """Load a folder of downloaded CSV files, quarantining bad lines, and return the run's ledger."""
     records, damaged = read_download(warehouse.spark, folder)
-    version = load_download(warehouse, records, f"load {folder}", rules=rules, also_append={BAD_LINES: damaged})
+    with scratch_scope(warehouse.spark):
+        parsed_once = materialize(records)
+        version = load_download(warehouse, parsed_once, f"load {folder}", rules=rules, also_append={BAD_LINES: damaged})
     return ledger(warehouse, version)
 
 
 def ledger(warehouse: Warehouse, version: Version) -> DataFrame:
     """What one load did: rows before, staged, inserted and after. A quarantine shows only its new rows."""
-    names = ", ".join(literal(table.name) for table in (*ENTITIES, BAD_LINES, TOO_LONG))
+    name = F.col("table_name")
+    before, staged, after = (F.col(counts)[name] for counts in ("rows_before", "rows_staged", "rows_after"))
+    added = after - before
+    held = F.when(name.isin(BAD_LINES.name, TOO_LONG.name), 0).otherwise(before)
     return (
         warehouse.log()
-        .where(f"number = {version.number}")
-        .selectExpr("*", f"explode(array({names})) AS table_name")
-        .selectExpr("*", "rows_staged[table_name] AS staged", "rows_after[table_name] - rows_before[table_name] AS added")
-        .selectExpr(
-            "table_name",
-            "nvl2(staged, rows_before[table_name], 0) AS rows_before",
-            "coalesce(staged, added) AS rows_staged",
-            "added AS rows_inserted",
+        .where(F.col("number") == version.number)
+        .withColumn("table_name", F.explode(F.lit([table.name for table in (*ENTITIES, BAD_LINES, TOO_LONG)])))
+        .select(
+            name,
+            held.alias("rows_before"),
+            F.coalesce(staged, added).alias("rows_staged"),
+            added.alias("rows_inserted"),
+            (held + added).alias("rows_after"),
         )
-        .selectExpr("*", "rows_before + rows_inserted AS rows_after")
     )
 
 
-def loaded_reports(warehouse: Warehouse) -> DataFrame:
-    """The warehouse's reports, each with its address and its crime_ids."""
-    tables = warehouse.tables()
-    return with_crime_ids(stored_named_reports(tables), tables[LINK])
-
-
+@job
 def csv_load_job(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Run the whole load on a download's CSV files, into a copy of the stored tables; return its ledger."""
-    warehouse = Warehouse.copy_of(spark, data_dir, output_folder(spark, target))
-    return load_csv_folder(warehouse, restored_download(spark, data_dir))
+    warehouse, download = together(
+        spark,
+        lambda: Warehouse.copy_of(spark, data_dir, output_folder(spark, target)),
+        lambda: restored_download(spark, data_dir),
+    )
+    return load_csv_folder(warehouse, download)
 
 
+@job
 def first_load(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Build a new warehouse from one download, and list the keys and labels that it then holds."""
     warehouse = Warehouse(spark, output_folder(spark, target))
-    _load_into_empty(warehouse, read_table(spark, data_dir, EXTRACT))
+    load_into_empty(warehouse, read_table(spark, data_dir, EXTRACT))
     return labelled_keys(warehouse.tables(), ENTITIES)
 
 
-def _load_into_empty(warehouse: Warehouse, rows: DataFrame) -> Version:
-    if any(warehouse.latest.rows_after[table.name] for table in ENTITIES):
-        raise ValueError(f"{warehouse.root} isn't empty, and ranked location ids would clash with its own")
-    return load_download(warehouse, rows, "first load", location_keys=ranked_locations)
-
-
+@job
 def refresh_load(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Merge a full download into a copy of the stored tables; show each report and what happened to it."""
     warehouse = Warehouse.copy_of(spark, data_dir, output_folder(spark, target))
     extract = read_table(spark, data_dir, EXTRACT)
-    stored = warehouse.read(REPORT).selectExpr("report_id_pk", "true AS stored")
+    stored = warehouse.read(REPORT).select(REPORT.id, F.lit(True).alias("stored"))
     load_download(warehouse, extract, "refresh")
 
-    loaded = accepted_rows(extract).where("dr_no IS NOT NULL").selectExpr("dr_no", "false")
-    action = "CASE WHEN bool_and(stored) THEN 'kept' WHEN bool_or(stored) THEN 'matched' ELSE 'inserted' END"
-    actions = stored.union(loaded).groupBy(REPORT.id).agg(F.expr(f"{action} AS action"))
-    return loaded_reports(warehouse).join(actions, REPORT.id, "left")
+    loaded = extract.where(extract.dr_no.isNotNull() & ~is_too_long()).select("dr_no", F.lit(False))
+    action = F.when(F.bool_and("stored"), "kept").when(F.bool_or("stored"), "matched").otherwise("inserted")
+    actions = stored.union(loaded).groupBy(REPORT.id).agg(action.alias("action"))
+    return reports_with_crime_ids(warehouse.tables()).join(actions, REPORT.id, "left")
 
 
+@job
 def truncate_and_reload(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Empty a copy of the stored tables and rebuild it from a download, counting the keys that this loses."""
     warehouse = Warehouse.copy_of(spark, data_dir, output_folder(spark, target))
-    states = {"before": warehouse.latest, "when_emptied": warehouse.truncate()}
-    states["after"] = _load_into_empty(warehouse, read_table(spark, data_dir, EXTRACT))
+    states = {"rows_before": warehouse.latest, "rows_when_emptied": warehouse.truncate()}
+    states["rows_after"] = load_into_empty(warehouse, read_table(spark, data_dir, EXTRACT))
 
-    # Locations get new ids in a rebuild, so they are told apart by name.
     sightings = union_all(
-        warehouse.read(table, version).selectExpr(
-            f"'{table.name}' AS table_name",
-            f"{table.label if table is LOCATION else table.key_text} AS key",
-            *(f"{int(state == other)} AS rows_{other}" for other in states),
-        )
-        for state, version in states.items()
-        for table in ENTITIES
+        _identities(warehouse.tables(version)).withColumn("state", F.lit(state)) for state, version in states.items()
     )
-    totals = [F.expr(f"sum(rows_{state}) AS rows_{state}") for state in states]
+    is_lost = F.isnotnull("key") & (F.col("rows_after") == 0)
     return (
-        with_blanks(sightings, ((literal(table.name), "string(NULL)", 0, 0, 0) for table in ENTITIES))
+        with_blanks(sightings, ((table.name, None, None) for table in ENTITIES))
         .groupBy("table_name", "key")
-        .agg(*totals)
+        .agg(*(F.count_if(F.col("state") == state).alias(state) for state in states))
         .groupBy("table_name")
-        .agg(*totals, F.expr("count_if(key IS NOT NULL AND rows_after = 0) AS keys_lost"))
+        .agg(*(F.sum(state).alias(state) for state in states), F.count_if(is_lost).alias("keys_lost"))
+    )
+
+
+def _identities(tables: Tables) -> DataFrame:
+    """table_name and key of each row. Locations get new ids in a rebuild, so they go by name."""
+    return union_all(
+        tables[table]
+        .select(F.lit(table.name), as_text(table.label if table is LOCATION else table.id))
+        .toDF("table_name", "key")
+        for table in ENTITIES
     )

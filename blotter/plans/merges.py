@@ -2,28 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blotter.concurrency import together
-from blotter.functions.text import literal
+from blotter.jobs import job
 from blotter.operators.dedupe import one_per_key
 from blotter.operators.joins import narrowed
-from blotter.operators.merge import require_mergeable, unmatched, upsert, upsert_actions
-from blotter.operators.reshape import stack
+from blotter.operators.merge import field_changes, require_mergeable, unmatched, upsert, upsert_actions
 from blotter.plans.cleanse import cleanse
 from blotter.plans.denormalize import code_entries, stored_named_reports
-from blotter.plans.normalize import (
-    NAMED_REPORT_COLUMNS,
-    code_lists,
-    named_reports,
-    newest_links,
-    stable_locations,
-    with_location_ids,
-)
+from blotter.plans.normalize import code_lists, named_reports, newest_links, stable_locations, with_location_ids
 from blotter.schema import CODE_LISTS, EXTRACT, FEED, LINK, LOCATION, REPORT, Tables
 from blotter.sources.parquet import read_stored, read_table, read_tables, table_path, write_tables
-from blotter.sources.scratch import cut_lineage, output_folder, write_and_read
+from blotter.sources.scratch import materialize, output_folder, write_and_read
 
 
 def newest_reports(feed: DataFrame) -> DataFrame:
@@ -44,6 +36,33 @@ def stage_reports(named: DataFrame, stored: Tables) -> tuple[DataFrame, DataFram
     return REPORT.conform(with_location_ids(named, keyed)), LOCATION.conform(keyed.where("is_new"))
 
 
+def link_states(stored: DataFrame, feed: DataFrame) -> DataFrame:
+    """The stored links and those of the feed's newest versions, each once and with its state.
+
+    An added link is new, or late if its report had links. A stored one is kept, or stale if its
+    report was delivered again without it.
+    """
+    yes, no = F.lit(True), F.lit(False)
+    # A row without a crime marks each delivered report. A report has one row per code at most,
+    # which bounds the window.
+    sightings = (
+        stored.withColumns({"is_stored": yes, "is_staged": no})
+        .union(newest_links(feed).select("*", no, yes))
+        .union(feed.where("dr_no IS NOT NULL").select("dr_no", F.lit(None), no, yes))
+        .groupBy(*LINK.key)
+        .agg(F.bool_or("is_stored").alias("is_stored"), F.bool_or("is_staged").alias("is_staged"))
+    )
+    is_stored, is_staged, report = F.col("is_stored"), F.col("is_staged"), Window.partitionBy("report_id_fk")
+    state = (
+        F.when(~is_stored & F.bool_or(is_stored).over(report), "late")
+        .when(~is_stored, "new")
+        .when(~is_staged & F.bool_or(is_staged).over(report), "stale")
+        .otherwise("kept")
+    )
+    return sightings.select(*LINK.key, state.alias("state")).where("crime_id_fk IS NOT NULL")
+
+
+@job
 def merge_code_dimensions(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Upsert the download's five code lists into the stored ones, and show each code's action."""
     stored = read_stored(spark, data_dir, CODE_LISTS)
@@ -53,10 +72,11 @@ def merge_code_dimensions(spark: SparkSession, data_dir: str, target: str | None
     return upsert_actions(code_entries(stored), code_entries(staged), ["table_name", "code"])
 
 
+@job
 def merge_reports(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Upsert the newest delivered version of each report, and show every report with its action."""
     stored = read_stored(spark, data_dir, (REPORT, LOCATION))
-    newest = cut_lineage(newest_reports(read_table(spark, data_dir, FEED)))
+    newest = materialize(newest_reports(read_table(spark, data_dir, FEED)))
     staged, new_locations = stage_reports(newest, stored)
     merged = {
         LOCATION: stored[LOCATION].union(new_locations),
@@ -66,52 +86,27 @@ def merge_reports(spark: SparkSession, data_dir: str, target: str | None = None)
     return upsert_actions(stored_named_reports(stored), newest, REPORT.key)
 
 
+@job
 def merge_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Preview a merge of the feed: one row per stored report and field that it would fill, clear or alter."""
     stored = read_stored(spark, data_dir, (REPORT, LOCATION))
     newest = newest_reports(read_table(spark, data_dir, FEED))
     current = stored_named_reports({**stored, REPORT: narrowed(stored[REPORT], newest, REPORT.key)})
-    fields = (
-        (literal(name), *(f"if(old.{name} <=> new.{name}, NULL, string({side}.{name}))" for side in ("old", "new")))
-        for name in NAMED_REPORT_COLUMNS
-        if name not in REPORT.key
-    )
-    kind = "CASE WHEN old_value IS NULL THEN 'filled' WHEN new_value IS NULL THEN 'cleared' ELSE 'altered' END"
-    return (
-        current.alias("old")
-        .join(newest.alias("new"), REPORT.id)
-        .selectExpr(REPORT.id, "change_id", stack(["column_name", "old_value", "new_value"], fields))
-        .where("old_value IS NOT NULL OR new_value IS NOT NULL")
-        .selectExpr(REPORT.id, "column_name", "change_id", f"{kind} AS kind", "old_value", "new_value")
-    )
+    changes = field_changes(current, newest, REPORT.key, keep=["change_id"])
+    return changes.select(REPORT.id, "column_name", "change_id", "kind", "old_value", "new_value")
 
 
+@job
 def merge_bridge_insert_only(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Write the link table with the feed's links added for reports that have none yet."""
     feed, stored = read_tables(spark, data_dir, FEED, LINK)
     added = unmatched(stored, newest_links(feed), ["report_id_fk"])
-    merged = stored.distinct().selectExpr("*", "false AS is_new").unionByName(added.selectExpr("*", "true AS is_new"))
+    merged = stored.distinct().withColumn("is_new", F.lit(False)).unionByName(added.withColumn("is_new", F.lit(True)))
     return write_and_read(merged, table_path(output_folder(spark, target), LINK))
 
 
+@job
 def merge_bridge_by_pair(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Write the link table with every missing pair added, so that codes given to a report later arrive.
-
-    An added link is new, or late if its report had links. A stored one is kept, or stale if its
-    report was delivered again without it.
-    """
-    feed, stored = read_tables(spark, data_dir, FEED, LINK)
-    # A row without a crime marks each delivered report. A report has one row per code at most,
-    # which bounds the window.
-    sightings = (
-        stored.selectExpr("*", "true AS stored", "false AS staged")
-        .union(newest_links(feed).selectExpr("*", "false", "true"))
-        .union(feed.where("dr_no IS NOT NULL").selectExpr("dr_no", "bigint(NULL)", "false", "true"))
-        .groupBy(*LINK.key)
-        .agg(F.expr("bool_or(stored) AS stored"), F.expr("bool_or(staged) AS staged"))
-    )
-    state = """CASE WHEN NOT stored THEN if(bool_or(stored) OVER (PARTITION BY report_id_fk), 'late', 'new')
-                    WHEN NOT staged AND bool_or(staged) OVER (PARTITION BY report_id_fk) THEN 'stale'
-                    ELSE 'kept' END"""
-    merged = sightings.selectExpr(*LINK.key, f"{state} AS state").where("crime_id_fk IS NOT NULL")
+    """Write the link table with every missing pair added, so that codes given to a report later arrive."""
+    merged = link_states(*read_tables(spark, data_dir, LINK, FEED))
     return write_and_read(merged, table_path(output_folder(spark, target), LINK))

@@ -2,21 +2,27 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.concurrency import together
+from blotter.functions.text import as_text
+from blotter.jobs import job
 from blotter.operators.joins import narrowed
 from blotter.operators.merge import upsert
 from blotter.operators.reshape import stack
 from blotter.plans.merges import newest_reports, stage_reports
 from blotter.schema import FEED, LOCATION, REPORT, Tables
 from blotter.sources.parquet import read_stored, read_table
-from blotter.sources.scratch import cut_lineage, output_folder
+from blotter.sources.scratch import materialize, output_folder
 from blotter.sources.store import TableStore, Version
 
 MONTH = "report_month"
-_MONTH_OF_REPORT = "coalesce(substring_index(string(date_reported), '-', 2), 'unknown')"
+
+
+def _month_reported() -> Column:
+    """yyyy-MM, or unknown for a report without a date."""
+    return F.coalesce(F.substring_index(as_text("date_reported"), "-", 2), F.lit("unknown"))
 
 
 class MonthlyReports(TableStore):
@@ -37,7 +43,7 @@ class MonthlyReports(TableStore):
         """
         current = {table: self.read(table) for table in (REPORT, LOCATION)}
         (staged, new_locations), moves = together(
-            self.spark, lambda: stage_reports(named, current), lambda: cut_lineage(_moves(current[REPORT], named))
+            self.spark, lambda: stage_reports(named, current), lambda: materialize(_moves(current[REPORT], named))
         )
         touched = {f"{MONTH}={row[MONTH]}" for row in moves.collect()}
         old = [folder for folder in self.latest.folders[REPORT.name] if folder.rpartition("/")[2] in touched]
@@ -46,7 +52,7 @@ class MonthlyReports(TableStore):
 
     def _publish(self, label: str, reports: DataFrame, new_locations: DataFrame, replacing: list[str]) -> None:
         draft = self.draft()
-        by_month = reports.selectExpr("*", f"{_MONTH_OF_REPORT} AS {MONTH}")
+        by_month = reports.withColumn(MONTH, _month_reported())
         together(
             self.spark,
             lambda: draft.append(LOCATION, new_locations),
@@ -56,39 +62,42 @@ class MonthlyReports(TableStore):
 
     def folder_sizes(self, at: Version, name: str) -> DataFrame:
         """The number of rows in each month's folder, in the column `name`."""
-        folder = F.expr(f"regexp_extract(_metadata.file_path, '{MONTH}=([^/]+)/[^/]+$') AS {MONTH}")
-        month = folder if at.folders[REPORT.name] else F.expr(f"string(NULL) AS {MONTH}")
-        return self.read(REPORT, at).select(month).groupBy(MONTH).agg(F.expr(f"count(*) AS {name}"))
+        file = F.col("_metadata.file_path") if at.folders[REPORT.name] else F.lit("")
+        per_file = self.read(REPORT, at).select(file.alias("file")).groupBy("file").count()
+        month = F.regexp_extract("file", f"{MONTH}=([^/]+)/[^/]+$", 1)
+        return per_file.groupBy(month.alias(MONTH)).agg(F.sum("count").alias(name))
 
 
 def _moves(stored: DataFrame, staged: DataFrame) -> DataFrame:
     """One row per month that a staged report lies in, before or after the merge."""
-    before = narrowed(stored, staged, REPORT.key).selectExpr(REPORT.id, f"{_MONTH_OF_REPORT} AS old")
-    ends = [("new", "old IS NULL", "old != new", "false"), ("old", "false", "false", "old != new")]
+    before = narrowed(stored, staged, REPORT.key).select(REPORT.id, _month_reported().alias("old"))
+    old, new = F.col("old"), F.col("new")
     counts = ["rows_inserted", "moved_in", "moved_out"]
+    arrival, departure = (new, old.isNull(), old != new, False), (old, False, False, old != new)
     return (
-        staged.selectExpr(REPORT.id, f"{_MONTH_OF_REPORT} AS new")
+        staged.select(REPORT.id, _month_reported().alias("new"))
         .join(before, REPORT.id, "left")
-        .selectExpr(stack([MONTH, *counts], ends))
-        .where(f"{MONTH} IS NOT NULL")
+        .select(stack([MONTH, *counts], [arrival, departure]))
+        .where(F.isnotnull(MONTH))
         .groupBy(MONTH)
-        .agg(*(F.expr(f"count_if({name}) AS {name}") for name in counts))
+        .agg(*(F.count_if(name).alias(name) for name in counts))
     )
 
 
+@job
 def merge_touched_months(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Merge the feed into a monthly copy of the reports, and show how each month's rows changed."""
     store = MonthlyReports(spark, output_folder(spark, target))
     _, newest = together(
         spark,
         lambda: store.fill(read_stored(spark, data_dir, (REPORT, LOCATION))),
-        lambda: cut_lineage(newest_reports(read_table(spark, data_dir, FEED))),
+        lambda: materialize(newest_reports(read_table(spark, data_dir, FEED))),
     )
     before = store.folder_sizes(store.latest, "rows_before")
     moves = store.merge(newest)
     return (
         before.join(moves, MONTH, "full")
         .join(store.folder_sizes(store.latest, "rows_after"), MONTH, "full")
-        .selectExpr("*", "moved_in IS NOT NULL AS touched")
+        .withColumn("touched", F.isnotnull("moved_in"))
         .fillna(0)
     )

@@ -5,8 +5,10 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from blotter.concurrency import together
+from blotter.jobs import job
 from blotter.operators.dedupe import one_per_key
 from blotter.operators.dimensions import bridge, extract_dimensions
 from blotter.operators.joins import lookup, measured
@@ -25,7 +27,7 @@ from blotter.schema import (
     Tables,
 )
 from blotter.sources.parquet import read_table, read_tables, write_table
-from blotter.sources.scratch import cut_lineage, materialize, output_folder
+from blotter.sources.scratch import materialize, output_folder
 
 LocationKeys = Callable[[DataFrame], DataFrame]
 
@@ -42,7 +44,6 @@ REPORT_COLUMN_OF = {
     "lat": "latitude",
     "lon": "longitude",
 }
-_FLAT_COLUMN_OF = {column: flat for flat, column in REPORT_COLUMN_OF.items()}
 
 # A named report has its address in place of the location id.
 NAMED_REPORT_COLUMNS = tuple("location_name" if name == "location_id_fk" else name for name in REPORT.columns)
@@ -50,8 +51,7 @@ NAMED_REPORT_COLUMNS = tuple("location_name" if name == "location_id_fk" else na
 
 def named_reports(cleansed: DataFrame, *keep: str) -> DataFrame:
     """Every row that has a report number, as a named report followed by the columns `keep`."""
-    columns = (f"{_FLAT_COLUMN_OF.get(name, name)} AS {name}" for name in NAMED_REPORT_COLUMNS)
-    return cleansed.where("dr_no IS NOT NULL").selectExpr(*columns, *keep)
+    return cleansed.where("dr_no IS NOT NULL").withColumnsRenamed(REPORT_COLUMN_OF).select(*NAMED_REPORT_COLUMNS, *keep)
 
 
 def winning_reports(cleansed: DataFrame, newest_by: str | None = None) -> DataFrame:
@@ -67,9 +67,9 @@ def code_lists(cleansed: DataFrame) -> Tables:
     """The five code lists, from one scan."""
     entries = materialize(extract_dimensions(cleansed, CODE_COLUMNS))
     return {
-        table: entries.where(f"table_name = '{table.name}'").selectExpr(
-            f"try_cast(code AS {table.columns[table.id]}) AS {table.id}", f"description AS {table.label}"
-        )
+        table: entries.where(entries.table_name == table.name)
+        .select(entries.code.try_cast(table.columns[table.id]), "description")
+        .toDF(*table.columns)
         for table in CODE_LISTS
     }
 
@@ -90,13 +90,13 @@ def stable_locations(rows: DataFrame, locations: DataFrame, reports: DataFrame)
 
 def with_location_ids(named: DataFrame, locations: DataFrame) -> DataFrame:
     """Add location_id_fk, null for a null address. `locations` has one row per name."""
-    return lookup(named, locations.selectExpr("location_name", "location_id_pk AS location_id_fk"), "location_name")
+    return lookup(named, locations.select(LOCATION.label, F.col(LOCATION.id).alias("location_id_fk")), LOCATION.label)
 
 
 def crime_links(reports: DataFrame, crimes: DataFrame) -> DataFrame:
     """A link for each distinct code in a report's crime columns that the crime list has."""
     pairs = bridge(reports, REPORT.id, CRIME_COLUMNS, LINK.key)
-    return lookup(pairs, crimes.selectExpr("crime_id_pk AS crime_id_fk"), "crime_id_fk", "semi").select(*LINK.key)
+    return lookup(pairs, crimes.select(CRIME.id).toDF("crime_id_fk"), "crime_id_fk", "semi").select(*LINK.key)
 
 
 def normalize(
@@ -107,7 +107,7 @@ def normalize(
         cleansed.sparkSession,
         lambda: code_lists(cleansed),
         lambda: location_keys(cleansed),
-        lambda: cut_lineage(winning_reports(cleansed, newest_by)),
+        lambda: materialize(winning_reports(cleansed, newest_by)),
     )
     return {
         **lists,
@@ -119,22 +119,25 @@ def normalize(
 
 def newest_links(feed: DataFrame) -> DataFrame:
     """The links of each report's newest version, to codes that are some row's main crime."""
-    versions = feed.where("dr_no IS NOT NULL").selectExpr("dr_no AS report_id_pk", "change_id", *CRIME_COLUMNS)
-    crimes = measured(feed.selectExpr("crm_cd AS crime_id_pk").distinct())
+    versions = feed.where("dr_no IS NOT NULL").select(feed.dr_no.alias(REPORT.id), "change_id", *CRIME_COLUMNS)
+    crimes = measured(feed.select(feed.crm_cd.alias(CRIME.id)).distinct())
     return crime_links(one_per_key(versions, REPORT.key, "change_id"), crimes)
 
 
+@job
 def code_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract the download's five code lists; of several descriptions a code keeps the greatest."""
     return extract_dimensions(read_table(spark, data_dir, EXTRACT), CODE_COLUMNS)
 
 
+@job
 def location_rank_keys(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Write the download's own location table, in which an address's id is its rank among all rows."""
     locations = ranked_locations(cleanse(read_table(spark, data_dir, EXTRACT)))
     return write_table(locations, output_folder(spark, target), LOCATION, sort=True)
 
 
+@job
 def stable_location_keys(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Give the download's addresses ids that hold across loads, and write the extended location table."""
     extract, stored = read_tables(spark, data_dir, EXTRACT, LOCATION)
@@ -143,13 +146,19 @@ def stable_location_keys(spark: SparkSession, data_dir: str, target: str | None
     return keyed
 
 
+@job
 def report_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the download's report table, one row per number, with the number of rows behind each."""
     cleansed = cleanse(read_table(spark, data_dir, EXTRACT))
-    reports = one_per_key(named_reports(cleansed), REPORT.key, count_as="n_rows")
-    return with_location_ids(measured(reports), ranked_locations(cleansed)).select(*REPORT.columns, "n_rows")
+    reports, locations = together(
+        spark,
+        lambda: measured(one_per_key(named_reports(cleansed), REPORT.key, count_as="n_rows")),
+        lambda: ranked_locations(cleansed),
+    )
+    return with_location_ids(reports, locations).select(*REPORT.columns, "n_rows")
 
 
+@job
 def crime_report_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the four crime columns of each delivered report's newest version into links."""
     return newest_links(read_table(spark, data_dir, FEED))

@@ -8,22 +8,22 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blotter.functions.geo import is_known_point
 from blotter.functions.text import ascii_upper
 from blotter.functions.times import time_slot
+from blotter.jobs import job
 from blotter.operators.components import connected_components
-from blotter.operators.joins import lookup
-from blotter.operators.sessions import number_sessions
+from blotter.operators.joins import lookup, measured
+from blotter.operators.sessions import number_sessions, slot_spans
 from blotter.operators.spelling import one_character_less
 from blotter.schema import LINK, LOCATION, REPORT
 from blotter.sources.parquet import read_table, read_tables
 
 SAME_EVENT_COLUMNS = ("latitude", "longitude", "victim_age", "victim_sex", "victim_decent", "crime_id_fk")
 SAME_EVENT_GAP = timedelta(minutes=30)
-_SALTS = 256
 
 
 def spelling_clusters(locations: DataFrame) -> DataFrame:
@@ -32,52 +32,59 @@ def spelling_clusters(locations: DataFrame) -> DataFrame:
     Ignoring ASCII case and outer spaces, names are linked if they are equal or one edit apart and
     the edit leaves their digits alone, since another house number is another place.
     """
-    named = locations.where("location_name IS NOT NULL").selectExpr(
-        "location_id_pk AS node", f"{ascii_upper('trim(location_name)')} AS spelling"
-    )
-    spellings = named.groupBy("spelling").agg(F.expr("min(node) AS head"))
+    named = locations.dropna().select(LOCATION.id, ascii_upper(F.trim(LOCATION.label))).toDF("node", "spelling")
+    spellings = named.groupBy("spelling").agg(F.min("node").alias("head"))
     equal = lookup(named, spellings, "spelling", "inner").select("node", "head")
 
-    # The spellings are distinct, so a remainder has at most one per position and letter.
-    whole = "min(if(position = 0, head, NULL)) OVER (PARTITION BY remainder)"
-    same_position = "min(head) OVER (PARTITION BY remainder, position)"
-    variants = one_character_less(spellings, "spelling", keep_digits=True)
-    similar = variants.selectExpr("head", f"coalesce({whole}, {same_position})")
-
-    return named.join(connected_components(equal.union(similar)), "node", "left").selectExpr(
-        "node AS location_id_pk", "coalesce(component, node) AS cluster_id", "coalesce(size, 1) AS cluster_size"
+    # The spellings are distinct, so a remainder has at most one per position and letter. In this
+    # order the whole spelling comes first, and those that lack the same position follow one another.
+    sharing = Window.partitionBy("remainder").orderBy("position", "head")
+    whole = F.when(F.first("position").over(sharing) == 0, F.first("head").over(sharing))
+    previous = F.when(F.lag("position").over(sharing) == F.col("position"), F.lag("head").over(sharing))
+    similar = one_character_less(spellings, "spelling", keep_digits=True).select("head", F.coalesce(whole, previous))
+
+    return named.join(connected_components(equal.union(similar)), "node", "left").select(
+        F.col("node").alias(LOCATION.id),
+        F.coalesce("component", "node").alias("cluster_id"),
+        F.coalesce("size", F.lit(1)).alias("cluster_size"),
     )
 
 
 def same_event_clusters(reports: DataFrame, links: DataFrame, gap: timedelta = SAME_EVENT_GAP) -> DataFrame:
-    """The reports tied to others by the same point, victim and a crime, at most `gap` apart."""
-    event = ", ".join(SAME_EVENT_COLUMNS)
-    # Reports of one event in one time slot all match. A salt splits them into bunches, in case a
-    # faulty load has filed an event very many times; only each bunch's head is followed further.
-    bunch = f"OVER (PARTITION BY {event}, slot, salt)"
-    bunched = (
-        reports.where(f"date_occured IS NOT NULL AND {is_known_point()}")
-        .join(links, F.expr("report_id_pk = report_id_fk"))
-        .selectExpr("*", f"{time_slot('date_occured', gap)} AS slot", f"pmod(xxhash64(report_id_pk), {_SALTS}) AS salt")
-        .selectExpr(
-            *SAME_EVENT_COLUMNS,
-            "report_id_pk",
-            f"min(report_id_pk) {bunch} AS head",
-            f"min(date_occured) {bunch} AS started_at",
-            f"max(date_occured) {bunch} AS ended_at",
-        )
+    """The reports tied to others by the same point, victim and a crime, at most `gap` apart.
+
+    Per crime these ties are sessions. They are found from one summary per time slot, so an event
+    that a faulty load has filed very many times costs no more than any other.
+    """
+    dated = reports.where(F.isnotnull("date_occured") & is_known_point())
+    filings = dated.join(links.withColumnRenamed("report_id_fk", REPORT.id), REPORT.id)
+    counted = filings.withColumn("n_reports", F.lit(1))
+    spans = slot_spans(counted, SAME_EVENT_COLUMNS, "date_occured", gap, {REPORT.id: F.min, "n_reports": F.sum})
+
+    session = Window.partitionBy(*SAME_EVENT_COLUMNS, "session_no")
+    shared_slots = (
+        number_sessions(spans, SAME_EVENT_COLUMNS, gap)
+        .withColumns({"head": F.min(REPORT.id).over(session), "size": F.sum("n_reports").over(session)})
+        .where("size > 1")
+        .select(_event_and_slot("started_at", gap), "head")
     )
-    heads = number_sessions(bunched.where("report_id_pk = head"), SAME_EVENT_COLUMNS, gap)
-    between_bunches = heads.selectExpr("head", f"min(head) OVER (PARTITION BY {event}, session_no)")
-    clusters = connected_components(bunched.select("report_id_pk", "head").union(between_bunches))
-    return clusters.toDF("report_id_pk", "cluster_id", "cluster_size")
+    placed = filings.select(REPORT.id, _event_and_slot("date_occured", gap))
+    ties = lookup(placed, measured(shared_slots), "event_and_slot", "inner").select(REPORT.id, "head")
+    return connected_components(ties).toDF(REPORT.id, "cluster_id", "cluster_size")
+
+
+def _event_and_slot(time: str, gap: timedelta) -> Column:
+    """A join key in which nulls equal each other."""
+    return F.struct(*SAME_EVENT_COLUMNS, time_slot(F.col(time), gap).alias("slot")).alias("event_and_slot")
 
 
+@job
 def location_variant_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the stored addresses that are misspellings of one another, which cleansing leaves apart."""
     return spelling_clusters(read_table(spark, data_dir, LOCATION))
 
 
+@job
 def duplicate_report_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find events that were filed under several report numbers."""
     return same_event_clusters(*read_tables(spark, data_dir, REPORT, LINK))

@@ -2,72 +2,72 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from itertools import accumulate
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from blotter.operators.joins import lookup, measured
+from blotter.jobs import job
 from blotter.schema import FEED, REPORT
 from blotter.sources.parquet import read_table, read_tables
 
-_EARLIER_LOADS = "ORDER BY load_no ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+
+def _changes(feed: DataFrame) -> DataFrame:
+    """Each change once, with the `count` of its rows."""
+    return feed.groupBy("load_no", "dr_no", "change_id").count()
 
 
-def _per_load_and_report(feed: DataFrame) -> DataFrame:
-    """Rows, changes and the newest change, now and in earlier loads. The window has a row per load."""
+def _per_load_and_report(changes: DataFrame, *measures: Column) -> DataFrame:
+    """n_changes, the newest_change and the newest_before this load. The window has one row per load."""
+    earlier_loads = Window.partitionBy("dr_no").orderBy("load_no").rowsBetween(Window.unboundedPreceding, -1)
     return (
-        feed.groupBy("load_no", "dr_no")
-        .agg(
-            F.expr("count(*) AS n_rows"),
-            F.expr("count(DISTINCT change_id) AS n_changes"),
-            F.expr("max(change_id) AS newest_change"),
-        )
-        .selectExpr("*", f"max(newest_change) OVER (PARTITION BY dr_no {_EARLIER_LOADS}) AS newest_before")
+        changes.groupBy("load_no", "dr_no")
+        .agg(F.count("*").alias("n_changes"), F.max("change_id").alias("newest_change"), *measures)
+        .withColumn("newest_before", F.max("newest_change").over(earlier_loads))
     )
 
 
 def repeated_merge_keys(feed: DataFrame, reports: DataFrame) -> DataFrame:
     """The reports with several changes in one load, and whether they would be updated or inserted twice."""
-    failure = "if(report_id_pk IS NULL AND newest_before IS NULL, 'double_insert', 'double_update')"
+    failure = F.when(F.isnull(REPORT.id) & F.isnull("newest_before"), "double_insert").otherwise("double_update")
     return (
-        _per_load_and_report(feed)
+        _per_load_and_report(_changes(feed))
         .where("dr_no IS NOT NULL AND n_changes > 1")
-        .join(reports, F.expr("dr_no = report_id_pk"), "left")
-        .selectExpr("load_no", "dr_no", "n_changes", "newest_change", f"{failure} AS failure")
+        .join(reports, F.col("dr_no") == F.col(REPORT.id), "left")
+        .select("load_no", "dr_no", "n_changes", "newest_change", failure.alias("failure"))
     )
 
 
+def _high_water(feed: DataFrame) -> Column:
+    """The highest change_id in all loads before a row's own; null in the first load."""
+    newest = dict(sorted(feed.groupBy("load_no").max("change_id").collect()))
+    loads, marks = list(newest)[1:], list(accumulate(newest.values(), max))[:-1]
+    by_load = F.map_from_arrays(F.lit(loads).cast("array<int>"), F.lit(marks).cast("array<bigint>"))
+    return by_load[F.col("load_no")]
+
+
 def lateness(feed: DataFrame) -> DataFrame:
     """Per load: rows, changes, changes that an earlier load had overtaken, reports and reports set back."""
-    high_water = (
-        feed.groupBy("load_no")
-        .agg(F.expr("max(change_id) AS newest"))
-        .selectExpr("load_no", f"max(newest) OVER ({_EARLIER_LOADS}) AS high_water")
-    )
-    late = (
-        lookup(feed.select("load_no", "change_id"), measured(high_water), "load_no", "inner")
-        .where("change_id < high_water")
-        .groupBy("load_no")
-        .agg(F.expr("count(DISTINCT change_id) AS n_late"))
-    )
+    is_late = F.col("change_id") < _high_water(feed)
+    is_set_back = F.isnotnull("dr_no") & (F.col("newest_change") < F.col("newest_before"))
     return (
-        _per_load_and_report(feed)
+        _per_load_and_report(_changes(feed), F.sum("count").alias("n_rows"), F.count_if(is_late).alias("n_late"))
         .groupBy("load_no")
         .agg(
-            F.expr("sum(n_rows) AS n_rows"),
-            F.expr("sum(n_changes) AS n_changes"),
-            F.expr("count(dr_no) AS n_reports"),
-            F.expr("count_if(dr_no IS NOT NULL AND newest_change < newest_before) AS n_set_back"),
+            *(F.sum(name).alias(name) for name in ("n_rows", "n_changes", "n_late")),
+            F.count("dr_no").alias("n_reports"),
+            F.count_if(is_set_back).alias("n_set_back"),
         )
-        .join(late, "load_no", "left")
-        .selectExpr("load_no", "n_rows", "n_changes", "coalesce(n_late, 0) AS n_late", "n_reports", "n_set_back")
     )
 
 
+@job
 def merge_cardinality_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the reports that one delivery holds in several versions, which a plain SQL MERGE refuses."""
     return repeated_merge_keys(*read_tables(spark, data_dir, FEED, REPORT))
 
 
+@job
 def late_changes_by_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure each delivery's repeats and late rows, and the reports a blind merge would set back."""
     return lateness(read_table(spark, data_dir, FEED))

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from blotter.functions.text import literal
+from blotter.functions.logic import commonest
 from blotter.functions.times import MIDNIGHT, parse_clock, parse_day
+from blotter.jobs import job
 from blotter.operators.reshape import stack, with_blanks
-from blotter.plans.cleanse import LOCATION_NAME
+from blotter.plans.cleanse import location_name
 from blotter.schema import CSV_FIELDS, CSV_LINES, EXTRACT
 from blotter.sources.csv_lines import split_lines
 from blotter.sources.parquet import read_table
@@ -32,73 +33,78 @@ WATCHED_COLUMNS = ("dr_no", "location", "time_occ", "area", "crm_cd", "premis_cd
 FREQUENT_SHARE = 0.0075
 
 
-def _as_texts(rows: DataFrame) -> dict[str, str]:
+def _as_texts(rows: DataFrame) -> DataFrame:
     """Each column as text that is equal exactly when the values are. Adding 0 turns -0.0 into 0.0."""
-    return {name: f"string({name} + 0)" if kind == "double" else f"string({name})" for name, kind in rows.dtypes}
+    values = (rows[name] + 0 if kind == "double" else rows[name] for name, kind in rows.dtypes)
+    return rows.select(*(value.cast("string") for value in values)).toDF(*rows.columns)
+
+
+def _value_counts(texts: DataFrame) -> DataFrame:
+    """The `count` of each column_name and value, null included."""
+    return texts.unpivot([], None, "column_name", "value").groupBy("column_name", "value").count()
+
+
+def _rows_where(condition: Column) -> Column:
+    """An aggregate over counted values: the rows behind those that meet the condition."""
+    return F.sum(F.when(condition, F.col("count")).otherwise(0))
 
 
 def column_profile(rows: DataFrame) -> DataFrame:
     """Per column: rows, nulls, exact distinct values, rows of the commonest value and longest text."""
-    counts = (
-        rows.selectExpr(*(f"{text} AS {name}" for name, text in _as_texts(rows).items()))
-        .unpivot([], None, "column_name", "value")
-        .groupBy("column_name", "value")
-        .count()
-    )
-    text_columns = ", ".join(literal(name) for name, kind in rows.dtypes if kind == "string") or "NULL"
+    is_text = F.col("column_name").isin([name for name, kind in rows.dtypes if kind == "string"])
     return (
-        with_blanks(counts, ((literal(name), "string(NULL)", "0L") for name in rows.columns))
+        with_blanks(_value_counts(_as_texts(rows)), ((name, None, 0) for name in rows.columns))
         .groupBy("column_name")
         .agg(
-            F.expr("sum(count) AS n_rows"),
-            F.expr("sum(nvl2(value, 0, count)) AS n_null"),
-            F.expr("count(value) AS n_distinct"),
-            F.expr("max(nvl2(value, count, 0)) AS top_rows"),
-            F.expr(f"max(if(column_name IN ({text_columns}), length(value), NULL)) AS max_length"),
+            F.sum("count").alias("n_rows"),
+            _rows_where(F.isnull("value")).alias("n_null"),
+            F.count("value").alias("n_distinct"),
+            F.max(F.nvl2("value", "count", F.lit(0))).alias("top_rows"),
+            F.max(F.when(is_text, F.length("value"))).alias("max_length"),
         )
     )
 
 
 def dependency_violations(rows: DataFrame, dependencies: Sequence[tuple[str, str]]) -> DataFrame:
     """Per pair of columns, how far the first is from determining the second. Nulls are ignored."""
-    text = _as_texts(rows)
-    entries = ((literal(left), literal(right), text[left], text[right]) for left, right in dependencies)
+    texts = _as_texts(rows)
+    entries = ((left, right, texts[left], texts[right]) for left, right in dependencies)
     per_value = (
-        rows.selectExpr(stack(["determinant", "dependent", "given", "found"], entries))
+        texts.select(stack(["determinant", "dependent", "given", "found"], entries))
         .where("given IS NOT NULL AND found IS NOT NULL")
         .groupBy("determinant", "dependent", "given", "found")
         .count()
         .groupBy("determinant", "dependent", "given")
-        .agg(F.expr("sum(count) - max(count) AS outvoted"))
+        .agg((F.sum("count") - F.max("count")).alias("outvoted"))
     )
     return (
-        with_blanks(per_value, ((literal(left), literal(right), "string(NULL)", "0L") for left, right in dependencies))
+        with_blanks(per_value, ((left, right, None, 0) for left, right in dependencies))
         .groupBy("determinant", "dependent")
         .agg(
-            F.expr("count(given) AS n_values"),
-            F.expr("count_if(outvoted > 0) AS n_violating"),
-            F.expr("sum(outvoted) AS rows_to_fix"),
-            F.expr("sum(outvoted) = 0 AS holds"),
+            F.count("given").alias("n_values"),
+            F.count_if(F.col("outvoted") > 0).alias("n_violating"),
+            F.sum("outvoted").alias("rows_to_fix"),
         )
+        .withColumn("holds", F.col("n_violating") == 0)
     )
 
 
 def parse_outcomes(rows: DataFrame) -> DataFrame:
     """Rows and distinct texts per date or time column and outcome. Each distinct text is parsed once."""
-    clock = parse_clock("value")
-    outcome = f"""CASE
-        WHEN coalesce(value, '') = '' THEN 'missing'
-        WHEN column_name != 'time_occ' THEN nvl2({parse_day("value")}, 'valid', 'invalid')
-        WHEN {clock} IS NULL THEN 'invalid'
-        WHEN {clock} = {MIDNIGHT} THEN 'midnight'
-        WHEN length(value) < 4 THEN 'padded'
-        ELSE 'valid' END"""
+    value = F.col("value")
+    clock = parse_clock(value)
+    outcome = (
+        F.when(value.isNull() | (value == ""), "missing")
+        .when(F.col("column_name") != "time_occ", F.when(parse_day(value).isNull(), "invalid").otherwise("valid"))
+        .when(clock.isNull(), "invalid")
+        .when(clock == MIDNIGHT, "midnight")
+        .when(F.length(value) < len("HHmm"), "padded")
+        .otherwise("valid")
+    )
     return (
-        rows.unpivot([], ["date_rptd", "date_occ", "time_occ"], "column_name", "value")
-        .groupBy("column_name", "value")
-        .count()
-        .groupBy("column_name", F.expr(f"{outcome} AS outcome"))
-        .agg(F.expr("sum(count) AS n_rows"), F.expr("count(value) AS n_values"), F.expr("min(value) AS example"))
+        _value_counts(rows.select("date_rptd", "date_occ", "time_occ"))
+        .groupBy("column_name", outcome.alias("outcome"))
+        .agg(F.sum("count").alias("n_rows"), F.count(value).alias("n_values"), F.min(value).alias("example"))
     )
 
 
@@ -108,50 +114,58 @@ def folded_spellings(rows: DataFrame) -> DataFrame:
         rows.where("location IS NOT NULL")
         .groupBy("location")
         .count()
-        .groupBy(F.expr(f"{LOCATION_NAME} AS location_name"))
+        .groupBy(location_name().alias("location_name"))
         .agg(
-            F.expr("count(*) AS n_spellings"),
-            F.expr("sum(count) AS n_rows"),
-            F.expr("min(struct(-count, location)).location AS top_spelling"),
-            F.expr("max(count) AS top_rows"),
+            F.count("*").alias("n_spellings"),
+            F.sum("count").alias("n_rows"),
+            commonest("location").alias("top_spelling"),
+            F.max("count").alias("top_rows"),
         )
         .where("n_spellings > 1")
     )
 
 
+def _kind_of(text: Column) -> Column:
+    """empty, text, decimal, or for a whole number the narrowest of int, bigint and huge."""
+    number = text.try_cast("bigint")
+    return (
+        F.when(text.isNull(), "empty")
+        .when(~text.rlike(r"^-?[0-9]++(\.[0-9]++)?\z"), "text")
+        .when(text.contains("."), "decimal")
+        .when(number.isNull(), "huge")
+        .when(number.between(-(2**31), 2**31 - 1), "int")
+        .otherwise("bigint")
+    )
+
+
 def inferred_types(lines: DataFrame) -> DataFrame:
     """Per CSV field: how many values are empty, whole, decimal or text, and the narrowest type for all."""
-    kind = r"""CASE
-        WHEN value IS NULL THEN 'empty'
-        WHEN NOT value RLIKE r'^-?[0-9]++(\.[0-9]++)?\z' THEN 'text'
-        WHEN contains(value, '.') THEN 'decimal'
-        WHEN try_cast(value AS bigint) IS NULL THEN 'huge'
-        WHEN try_cast(value AS bigint) BETWEEN -2147483648 AND 2147483647 THEN 'int'
-        ELSE 'bigint' END"""
+    position, value, kind = F.col("position"), F.col("value"), F.col("kind")
     counts = (
         split_lines(lines)
-        .where(f"size(fields) = {len(CSV_FIELDS)}")
-        .selectExpr("posexplode(fields) AS (position, value)")
-        .groupBy("position", F.expr(f"{kind} AS kind"), F.expr("value LIKE '0%' AND value != '0' AS zero_first"))
+        .where(F.size("fields") == len(CSV_FIELDS))
+        .select(F.posexplode("fields").alias("position", "value"))
+        .groupBy(position, value)
         .count()
     )
-    whole = "kind IN ('int', 'bigint', 'huge')"
-    narrowest = """CASE
-        WHEN bool_or(kind = 'text') OR bool_and(kind = 'empty') THEN 'string'
-        WHEN bool_or(kind IN ('decimal', 'huge')) THEN 'double'
-        WHEN bool_or(kind = 'bigint') THEN 'bigint'
-        ELSE 'int' END"""
-    header = f"array({', '.join(map(literal, CSV_FIELDS))})[position]"
+    is_whole = kind.isin("int", "bigint", "huge")
+    narrowest = (
+        F.when(F.bool_or(kind == "text") | F.bool_and(kind == "empty"), "string")
+        .when(F.bool_or(kind.isin("decimal", "huge")), "double")
+        .when(F.bool_or(kind == "bigint"), "bigint")
+        .otherwise("int")
+    )
     return (
-        with_blanks(counts, ((position, "'empty'", "false", "0L") for position in range(len(CSV_FIELDS))))
-        .groupBy(F.expr("position + 1 AS field_no"), F.expr(f"{header} AS column_name"))
+        with_blanks(counts, ((index, None, 0) for index in range(len(CSV_FIELDS))))
+        .withColumn("kind", _kind_of(value))
+        .groupBy((position + 1).alias("field_no"), F.lit(list(CSV_FIELDS))[position].alias("column_name"))
         .agg(
-            F.expr("sum(if(kind = 'empty', count, 0)) AS n_empty"),
-            F.expr(f"sum(if({whole}, count, 0)) AS n_whole"),
-            F.expr("sum(if(kind = 'decimal', count, 0)) AS n_decimal"),
-            F.expr("sum(if(kind = 'text', count, 0)) AS n_text"),
-            F.expr(f"sum(if({whole} AND zero_first, count, 0)) AS n_leading_zero"),
-            F.expr(f"{narrowest} AS inferred_type"),
+            _rows_where(kind == "empty").alias("n_empty"),
+            _rows_where(is_whole).alias("n_whole"),
+            _rows_where(kind == "decimal").alias("n_decimal"),
+            _rows_where(kind == "text").alias("n_text"),
+            _rows_where(is_whole & value.like("0_%")).alias("n_leading_zero"),
+            narrowest.alias("inferred_type"),
         )
     )
 
@@ -161,49 +175,48 @@ def frequent_values(rows: DataFrame, share: float = FREQUENT_SHARE) -> DataFrame
 
     A sketch of fixed size per column names the candidates, and only those are then counted.
     """
-    texts = rows.selectExpr(*(f"{text} AS {name}" for name, text in _as_texts(rows).items()))
+    texts = _as_texts(rows)
     sketch = texts.freqItems(texts.columns, share / 2).first()
-    candidates_only = (
-        f"if({name} IN ({', '.join(literal(value) for value in values if value is not None) or 'NULL'}), {name}, NULL)"
-        for name, values in zip(texts.columns, sketch)
-    )
+    candidates = {name: F.when(texts[name].isin(values), texts[name]) for name, values in zip(texts.columns, sketch)}
     return (
-        texts.selectExpr(*candidates_only)
-        .toDF(*texts.columns)
-        .unpivot([], None, "column_name", "frequent_value")
-        .groupBy("column_name", "frequent_value")
-        .agg(F.expr("count(*) AS approx_rows"))
-        .selectExpr("*", "sum(approx_rows) OVER (PARTITION BY column_name) AS n_rows")
-        .where(f"frequent_value IS NOT NULL AND approx_rows >= {share} * n_rows")
-        .drop("n_rows")
+        _value_counts(texts.withColumns(candidates))
+        .withColumn("n_rows", F.sum("count").over(Window.partitionBy("column_name")))
+        .where(F.isnotnull("value") & (F.col("count") >= share * F.col("n_rows")))
+        .select("column_name", F.col("value").alias("frequent_value"), F.col("count").alias("approx_rows"))
     )
 
 
+@job
 def extract_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile every column of the download: nulls, distinct values, skew and longest text."""
     return column_profile(read_table(spark, data_dir, EXTRACT))
 
 
+@job
 def functional_dependency_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test on the download the dependencies between columns that the table design rests on."""
     return dependency_violations(read_table(spark, data_dir, EXTRACT), DEPENDENCIES)
 
 
+@job
 def date_time_parse_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the dates and times that cleansing keeps, repairs or loses, and the true midnights."""
     return parse_outcomes(read_table(spark, data_dir, EXTRACT))
 
 
+@job
 def location_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which raw address spellings cleansing folds into one location."""
     return folded_spellings(read_table(spark, data_dir, EXTRACT))
 
 
+@job
 def infer_csv_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the type that inference would give each CSV column, and the leading zeros it would destroy."""
     return inferred_types(read_table(spark, data_dir, CSV_LINES))
 
 
+@job
 def approx_frequent_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spot placeholder addresses, dominant codes and stuck report numbers without counting every value."""
     return frequent_values(read_table(spark, data_dir, EXTRACT).select(*WATCHED_COLUMNS))

@@ -2,113 +2,124 @@
 
 from __future__ import annotations
 
-from itertools import combinations
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.functions.text import literal
-from blotter.operators.constraints import orphans, too_long_values
+from blotter.functions.text import as_text
+from blotter.jobs import job
+from blotter.operators.constraints import key_violations, orphans, too_long_values
 from blotter.operators.dimensions import description_counts
 from blotter.operators.joins import lookup, measured
 from blotter.operators.reshape import stack
-from blotter.plans.cleanse import IS_TOO_LONG, LOCATION_NAME, MAX_LENGTHS
+from blotter.plans.cleanse import MAX_LENGTHS, is_too_long, location_name
 from blotter.plans.denormalize import code_entries
 from blotter.schema import CODE_COLUMNS, CODE_REFERENCES, CRIME, CRIME_COLUMNS, DIMENSIONS, EXTRACT, LOCATION, Tables
 from blotter.sources.parquet import read_stored, read_table, read_tables
 
 
 def key_problems(rows: DataFrame, key: str) -> DataFrame:
-    """The null or repeated values of `key`, with n_rows, n_versions (distinct rows) and the problem."""
-    problem = f"CASE WHEN {key} IS NULL THEN 'null_key' WHEN n_versions = 1 THEN 'copies' ELSE 'conflict' END"
+    """The null or repeated values of `key`, with n_rows, n_versions (distinct rows) and the problem.
+
+    The key column alone shows which values these are, so only their rows are compared in full.
+    """
+    # As a struct, a null key finds its match in the join.
+    wrapped = F.struct(key).alias("_key")
+    suspects = measured(key_violations(rows, [key])).select(wrapped)
+    problem = F.when(F.isnull(key), "null_key").when(F.col("n_versions") == 1, "copies").otherwise("conflict")
     return (
-        rows.groupBy(*rows.columns)
+        lookup(rows.select("*", wrapped), suspects, "_key", "semi")
+        .groupBy(*rows.columns)
         .count()
         .groupBy(key)
-        .agg(F.expr("sum(count) AS n_rows"), F.expr("count(*) AS n_versions"))
-        .where(f"n_rows > 1 OR {key} IS NULL")
-        .selectExpr("*", f"{problem} AS problem")
+        .agg(F.sum("count").alias("n_rows"), F.count("*").alias("n_versions"))
+        .withColumn("problem", problem)
     )
 
 
 def repeated_crimes(rows: DataFrame) -> DataFrame:
     """Report and code wherever one row holds the code in several crime columns, with the most columns."""
-    any_repeat = " OR ".join(f"{left} = {right}" for left, right in combinations(CRIME_COLUMNS, 2))
-    n_columns = " + ".join(f"int({name} <=> crime_id_fk)" for name in CRIME_COLUMNS)
+    n_columns = sum(rows[name].eqNullSafe(F.col("crime_id_fk")).cast("int") for name in CRIME_COLUMNS)
     return (
-        rows.where(f"dr_no IS NOT NULL AND ({any_repeat})")
-        .selectExpr("*", f"explode(array({', '.join(CRIME_COLUMNS)})) AS crime_id_fk")
-        .where(f"crime_id_fk IS NOT NULL AND {n_columns} > 1")
-        .groupBy(F.expr("dr_no AS report_id_fk"), "crime_id_fk")
-        .agg(F.expr(f"max({n_columns}) AS n_columns"))
+        rows.withColumn("crime_id_fk", F.explode(F.array(*CRIME_COLUMNS)))
+        .select(rows.dr_no.alias("report_id_fk"), "crime_id_fk", n_columns.alias("n_columns"))
+        .where("report_id_fk IS NOT NULL AND crime_id_fk IS NOT NULL AND n_columns > 1")
+        .groupBy("report_id_fk", "crime_id_fk")
+        .agg(F.max("n_columns").alias("n_columns"))
     )
 
 
 def conflicting_descriptions(rows: DataFrame) -> DataFrame:
     """Every description, null included, of the codes that have more than one."""
     pairs = measured(description_counts(rows, CODE_COLUMNS))
-    codes = pairs.groupBy("table_name", "code").agg(F.expr("count(*) AS n_descriptions"))
+    codes = pairs.groupBy("table_name", "code").agg(F.count("*").alias("n_descriptions"))
     return lookup(pairs, codes.where("n_descriptions > 1"), ["table_name", "code"], "inner")
 
 
 def code_references(rows: DataFrame, *keep: str) -> DataFrame:
     """One row per non-null reference to a code list: `keep`, column_name, table_name and code as text."""
-    entries = ((literal(name), literal(parent.name), f"string({name})") for name, parent in CODE_REFERENCES.items())
-    return rows.selectExpr(*keep, stack(["column_name", "table_name", "code"], entries)).where("code IS NOT NULL")
+    entries = ((name, parent.name, as_text(name)) for name, parent in CODE_REFERENCES.items())
+    return rows.select(*keep, stack(["column_name", "table_name", "code"], entries)).where("code IS NOT NULL")
 
 
 def missing_parents(rows: DataFrame, stored: Tables) -> DataFrame:
     """The codes and addresses that reports use and the stored tables lack."""
     reports = rows.where("dr_no IS NOT NULL")
     codes = orphans(code_references(reports, "dr_no"), code_entries(stored), ["table_name", "code"])
-    addresses = reports.selectExpr("dr_no", f"{LOCATION_NAME} AS location_name")
-    addresses = orphans(addresses, stored[LOCATION], ["location_name"])
+    named = reports.select("dr_no", location_name().alias(LOCATION.label))
+    addresses = orphans(named, stored[LOCATION], [LOCATION.label])
     return (
-        codes.selectExpr("table_name AS parent_table", "code AS missing_key", "dr_no")
-        .union(addresses.selectExpr(literal(LOCATION.name), "location_name", "dr_no"))
+        codes.select("table_name", "code", "dr_no")
+        .union(addresses.select(F.lit(LOCATION.name), LOCATION.label, "dr_no"))
+        .toDF("parent_table", "missing_key", "dr_no")
         .groupBy("parent_table", "missing_key")
-        .agg(F.expr("count(DISTINCT dr_no) AS n_reports"), F.expr("min(dr_no) AS first_report"))
+        .agg(F.count_distinct("dr_no").alias("n_reports"), F.min("dr_no").alias("first_report"))
     )
 
 
 def unlisted_crimes(rows: DataFrame, stored_crimes: DataFrame) -> DataFrame:
     """The codes in the crime columns that are no row's main crime, and so get no link."""
-    mentions = rows.selectExpr("dr_no", f"explode(array({', '.join(CRIME_COLUMNS)})) AS crime_id")
+    mentions = rows.select("dr_no", F.explode(F.array(*CRIME_COLUMNS)).alias("crime_id"))
     return (
-        orphans(mentions, measured(rows.selectExpr("crm_cd AS crime_id").distinct()), ["crime_id"])
+        orphans(mentions, measured(rows.select(rows.crm_cd.alias("crime_id")).distinct()), ["crime_id"])
         .groupBy("crime_id")
-        .agg(F.expr("count(*) AS n_mentions"), F.expr("count(DISTINCT dr_no) AS n_reports"))
-        .join(stored_crimes, F.expr("crime_id = crime_id_pk"), "left")
-        .selectExpr("crime_id", "n_mentions", "n_reports", "crime_id_pk IS NOT NULL AS is_stored")
+        .agg(F.count("*").alias("n_mentions"), F.count_distinct("dr_no").alias("n_reports"))
+        .join(stored_crimes, F.col("crime_id") == F.col(CRIME.id), "left")
+        .select("crime_id", "n_mentions", "n_reports", F.isnotnull(CRIME.id).alias("is_stored"))
     )
 
 
+@job
 def duplicate_report_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find null and repeated report numbers, telling harmless copies from conflicting versions."""
     return key_problems(read_table(spark, data_dir, EXTRACT), "dr_no")
 
 
+@job
 def duplicate_bridge_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find reports that list one crime twice, which would repeat a key of the link table."""
     return repeated_crimes(read_table(spark, data_dir, EXTRACT))
 
 
+@job
 def dimension_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find codes that come with several descriptions, of which a code list can keep only one."""
     return conflicting_descriptions(read_table(spark, data_dir, EXTRACT))
 
 
+@job
 def foreign_key_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the download's codes and addresses that have no parent row in the stored tables."""
     return missing_parents(read_table(spark, data_dir, EXTRACT), read_stored(spark, data_dir, DIMENSIONS))
 
 
+@job
 def length_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the values that are too long for their database columns; a load sets their rows aside."""
-    rows = read_table(spark, data_dir, EXTRACT).where(IS_TOO_LONG).withColumn("location", F.expr(LOCATION_NAME))
+    rows = read_table(spark, data_dir, EXTRACT).where(is_too_long()).withColumn("location", location_name())
     return too_long_values(rows, MAX_LENGTHS, keep=["dr_no"])
 
 
+@job
 def dropped_crime_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the further crime codes that a load drops because no report has them as its main crime."""
     return unlisted_crimes(*read_tables(spark, data_dir, EXTRACT, CRIME))

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.functions.text import literal
+from blotter.functions.text import as_text
+from blotter.jobs import job
 from blotter.operators.bloom import build_filter, probe_filter
 from blotter.operators.reshape import stack, union_all
 from blotter.plans.cleanse import cleanse
@@ -22,12 +23,9 @@ def unreferenced_rows(stored: Tables) -> DataFrame:
     """table_name, row_key and label of the code list entries and locations that nothing refers to."""
 
     def references(child: Table) -> DataFrame:
-        entries = (
-            (literal(parent.name), f"string({column})")
-            for column, parent in child.references.items()
-            if parent in DIMENSIONS
-        )
-        return stored[child].selectExpr(stack(["table_name", "row_key"], entries))
+        parents = {column: parent for column, parent in child.references.items() if parent in DIMENSIONS}
+        entries = ((parent.name, as_text(column)) for column, parent in parents.items())
+        return stored[child].select(stack(["table_name", "row_key"], entries))
 
     used = union_all(map(references, (REPORT, LINK))).distinct()
     return labelled_keys(stored, DIMENSIONS).join(used, ["table_name", "row_key"], "anti")
@@ -39,17 +37,18 @@ def disagreements(downloaded: DataFrame, stored: DataFrame) -> DataFrame:
     Grouping both sides by all columns finds the equal rows without a join, so a number that is
     repeated very often costs no more than any other.
     """
-    finding = "CASE WHEN NOT is_stored THEN 'not_stored' WHEN NOT is_downloaded THEN 'withdrawn' ELSE 'differs' END"
-    sides = [F.expr(f"bool_or({side}) AS {side}") for side in ("is_downloaded", "is_stored")]
+    yes, no, is_downloaded, is_stored = F.lit(True), F.lit(False), F.col("is_downloaded"), F.col("is_stored")
+    sides = F.bool_or(is_downloaded).alias("is_downloaded"), F.bool_or(is_stored).alias("is_stored")
+    finding = F.when(~is_stored, "not_stored").when(~is_downloaded, "withdrawn").otherwise("differs")
     return (
-        downloaded.selectExpr("*", "true AS is_downloaded", "false AS is_stored")
-        .unionByName(stored.selectExpr("*", "false AS is_downloaded", "true AS is_stored"))
+        downloaded.withColumns({"is_downloaded": yes, "is_stored": no})
+        .unionByName(stored.withColumns({"is_downloaded": no, "is_stored": yes}))
         .groupBy(*NAMED_REPORT_COLUMNS)
         .agg(*sides)
         .groupBy(REPORT.id)
-        .agg(*sides, F.expr("bool_or(is_downloaded AND is_stored) AS agrees"))
+        .agg(*sides, F.bool_or(is_downloaded & is_stored).alias("agrees"))
         .where("NOT agrees")
-        .selectExpr("report_id_pk AS report_id", f"{finding} AS finding")
+        .select(F.col(REPORT.id).alias("report_id"), finding.alias("finding"))
     )
 
 
@@ -57,35 +56,39 @@ def renamed_by_rank(download: DataFrame, locations: DataFrame, reports: DataFram
     """The stored locations whose id is the rank of another address in the download, with their reports."""
     incoming = ranked_locations(cleanse(download)).withColumnRenamed("location_name", "incoming_name")
     usage = (
-        reports.join(download.select("dr_no").distinct(), F.expr("report_id_pk = dr_no"), "left")
-        .groupBy(F.expr("location_id_fk AS location_id_pk"))
-        .agg(F.expr("count(*) AS n_reports"), F.expr("count_if(dr_no IS NULL) AS n_stranded"))
+        reports.join(download.select("dr_no").distinct(), F.col(REPORT.id) == F.col("dr_no"), "left")
+        .groupBy(F.col("location_id_fk").alias(LOCATION.id))
+        .agg(F.count("*").alias("n_reports"), F.count_if(F.isnull("dr_no")).alias("n_stranded"))
     )
     return (
         locations.withColumnRenamed("location_name", "stored_name")
         .join(incoming, LOCATION.id)
-        .where("NOT stored_name <=> incoming_name")
+        .where("stored_name IS DISTINCT FROM incoming_name")
         .join(usage, LOCATION.id, "left")
         .fillna(0, ["n_reports", "n_stranded"])
     )
 
 
+@job
 def unused_dimension_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the code list entries and locations that are no longer used, since merges never delete."""
     return unreferenced_rows(read_stored(spark, data_dir))
 
 
+@job
 def reconcile_extract_with_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare a full download with the stored reports: which are missing, withdrawn or different."""
     downloaded = named_reports(cleanse(read_table(spark, data_dir, EXTRACT)))
     return disagreements(downloaded, stored_named_reports(read_stored(spark, data_dir, (REPORT, LOCATION))))
 
 
+@job
 def location_rank_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the stored locations and reports that merging rank-numbered locations by id would corrupt."""
     return renamed_by_rank(*read_tables(spark, data_dir, EXTRACT, LOCATION, REPORT))
 
 
+@job
 def new_report_prefilter(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Save a compact summary of the stored report numbers, and use it to spot certainly new reports."""
     extract, reports = read_tables(spark, data_dir, EXTRACT, REPORT)

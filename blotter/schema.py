@@ -7,6 +7,7 @@ from dataclasses import dataclass, field
 from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 TEXT_LENGTH = 255
 CODE_LENGTH = 2
@@ -14,7 +15,11 @@ CODE_LENGTH = 2
 
 @dataclass(frozen=True, eq=False, repr=False)
 class Table:
-    """A table's columns (name to Spark SQL type) and the rules its rows must keep."""
+    """A table's columns (name to Spark SQL type) and the rules its rows must keep.
+
+    `key` is the primary key, `references` maps each foreign key column to its parent table, and
+    `label` is the column that describes a row to people.
+    """
 
     name: str
     columns: dict[str, str]
@@ -36,19 +41,13 @@ class Table:
         (column,) = self.key
         return column
 
-    @property
-    def key_text(self) -> str:
-        """An expression for the key as text, its parts joined by colons; null if any part is."""
-        return " || ':' || ".join(f"string({column})" for column in self.key)
-
     @property
     def depth(self) -> int:
         """The length of the longest chain of references that starts here."""
         return max((parent.depth + 1 for parent in self.references.values()), default=0)
 
     def empty(self, spark: SparkSession) -> DataFrame:
-        nulls = ", ".join(f"CAST(NULL AS {kind}) AS {name}" for name, kind in self.columns.items())
-        return spark.sql(f"SELECT {nulls} WHERE false")
+        return self.conform(spark.range(0).withColumns(dict.fromkeys(self.columns, F.lit(None)))).limit(0)
 
     def conform(self, rows: DataFrame) -> DataFrame:
         """Exactly this table's columns, in its order and with its types."""

@@ -2,26 +2,16 @@
 
 from __future__ import annotations
 
-import csv
-from collections.abc import Sequence
-from urllib.parse import unquote
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from blotter.operators.reshape import union_all
-from blotter.schema import CSV_FIELDS, HEADER_OF
+from blotter.schema import EXTRACT, HEADER_OF
+from blotter.sources.csv_layout import HEADER, files_by_header, layout
 
 # Quoted text may hold line breaks, so one task has to read a whole file; this keeps files small.
 ROWS_PER_FILE = 1_000_000
 
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-_COLUMN_OF = {header: name for name, header in HEADER_OF.items()}
-_GLOB_ESCAPES = str.maketrans({character: "\\" + character for character in "\\*?[]{}"})
-
-
-class HeaderError(ValueError):
-    """A file's header doesn't name each needed column exactly once."""
 
 
 def write_csv(rows: DataFrame, folder: str) -> None:
@@ -30,14 +20,10 @@ def write_csv(rows: DataFrame, folder: str) -> None:
     named.write.options(**_DIALECT, emptyValue="", maxRecordsPerFile=ROWS_PER_FILE).csv(folder)
 
 
-def read_csv(spark: SparkSession, paths: str | list[str], header: Sequence[str] = tuple(CSV_FIELDS)) -> DataFrame:
-    """The flat columns of files whose fields come in the order of `header`. A bad record fails the job."""
-    schema = ", ".join(
-        f"{_COLUMN_OF[name]} {CSV_FIELDS[name]}" if name in CSV_FIELDS else f"unused_{position} string"
-        for position, name in enumerate(header)
-    )
-    reader = spark.read.schema(schema).options(**_DIALECT, multiLine=True, mode="FAILFAST")
-    return reader.csv(paths).select(*HEADER_OF)
+def read_csv(spark: SparkSession, paths: str | list[str], header: str = HEADER) -> DataFrame:
+    """The flat columns of files that start with the line `header`. A bad record fails the job."""
+    reader = spark.read.schema(layout(header).ddl).options(**_DIALECT, multiLine=True, mode="FAILFAST")
+    return reader.csv(paths).select(*EXTRACT.columns)
 
 
 def read_by_header(spark: SparkSession, folder: str) -> DataFrame:
@@ -45,26 +31,7 @@ def read_by_header(spark: SparkSession, folder: str) -> DataFrame:
 
     Other columns are ignored. Raises HeaderError if a file lacks a needed column or has it twice.
     """
-    frames = []
-    for first_line, paths in _files_by_first_line(spark, folder).items():
-        header = next(csv.reader([first_line]))
-        if missing := [name for name in CSV_FIELDS if name not in header]:
-            raise HeaderError(f"{paths[0]} lacks the columns {missing}")
-        if repeated := [name for name in CSV_FIELDS if header.count(name) > 1]:
-            raise HeaderError(f"{paths[0]} repeats the columns {repeated}")
-        frames.append(read_csv(spark, [unquote(path).translate(_GLOB_ESCAPES) for path in paths], header))
-    return union_all(rows.selectExpr("*", "_metadata.file_path") for rows in frames or [read_csv(spark, folder)])
-
-
-def _files_by_first_line(spark: SparkSession, folder: str) -> dict[str, list[str]]:
-    """The result is no larger than the file listing that Spark keeps for any read."""
-    layouts = (
-        spark.read.text(folder, recursiveFileLookup=True)
-        .where("_metadata.file_block_start = 0 AND trim(value) != ''")
-        .selectExpr("_metadata.file_path", "value", "monotonically_increasing_id() AS position")
-        .groupBy("file_path")
-        .agg(F.expr("min_by(value, position) AS first_line"))
-        .groupBy("first_line")
-        .agg(F.expr("collect_list(file_path)"))
+    return union_all(
+        read_csv(spark, paths, header).select("*", "_metadata.file_path")
+        for header, paths in files_by_header(spark, folder).items()
     )
-    return dict(layouts.collect())

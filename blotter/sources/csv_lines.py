@@ -1,28 +1,40 @@
 """Downloaded CSV files, read line by line against the declared schema so that damage stays local.
 
-Spark's CSV reader doesn't say why a line is bad, takes NaN and padded text for numbers, and fails
-the job on a line with very many fields. So lines are read as text and split by one pattern.
-Undamaged files in any column order are read by `csv_files`.
+A file of any size is split among tasks. Spark's CSV parser reads the lines that are plainly well
+formed, which is nearly all of them. It doesn't say why a line is bad, takes NaN and padded text for
+numbers, and fails the job on a line with very many fields; so the other lines are taken apart by a
+pattern and judged field by field. Files with line breaks inside quotes are for `csv_files`.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from blotter.functions.text import literal
-from blotter.schema import CSV_FIELDS, CSV_LINES, EXTRACT, Table
+from blotter.jobs import job
+from blotter.operators.reshape import union_all
+from blotter.schema import CSV_LINES, EXTRACT, Table
+from blotter.sources.csv_layout import HEADER, files_by_header, layout
 from blotter.sources.folders import list_names
 from blotter.sources.parquet import read_table, write_table
-from blotter.sources.scratch import materialize, output_folder
+from blotter.sources.scratch import output_folder
 
-HEADER = ",".join(CSV_FIELDS)
 BAD_LINES = Table("bad_lines", {**CSV_LINES.columns, "reason": "string", "bad_column": "string"})
 
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
 _FIELD_AFTER_COMMA = rf',((?:"{_QUOTED_TEXT}"?)?[^,]*+)'
+_QUOTED_FIELD = rf'(?s)^"({_QUOTED_TEXT})"?(.*)'
 _WHOLE_NUMBER = r"^[+-]?[0-9]+\z"
 _DECIMAL_NUMBER = r"^[+-]?([0-9]++\.?[0-9]*+|\.[0-9]++)([eE][+-]?[0-9]++)?\z"
 
+# Fields that every CSV parser reads alike, and that certainly fit their type.
+_PLAIN_FIELD = {
+    "string": r'(?:"[^"]++"|[^,"]*+)',
+    "int": r"(?:-?[0-9]{1,9})?+",
+    "bigint": r"[0-9]{0,18}+",
+    "double": r"(?:-?[0-9]++(?:\.[0-9]++)?+)?+",
+}
+
 
 def restore_files(lines: DataFrame, folder: str) -> None:
     """Add archived lines to `folder` as text, under file_name=<name>, a large file in ordered parts."""
@@ -30,87 +42,115 @@ def restore_files(lines: DataFrame, folder: str) -> None:
     ordered.select("line", "file_name").write.mode("append").partitionBy("file_name").text(folder)
 
 
+def restored_download(spark: SparkSession, data_dir: str) -> str:
+    """A new folder with the data folder's archived download as files."""
+    folder = output_folder(spark)
+    restore_files(read_table(spark, data_dir, CSV_LINES), folder)
+    return folder
+
+
+def _is_restored(spark: SparkSession, folder: str) -> bool:
+    return any(name.startswith("file_name=") for name in list_names(spark, folder))
+
+
 def read_lines(spark: SparkSession, folder: str, streaming: bool = False) -> DataFrame:
     """file_name and line for the files in `folder`, whether downloaded or restored. line_id is null."""
     reader = spark.readStream if streaming else spark.read
-    if any(name.startswith("file_name=") for name in list_names(spark, folder)):
-        lines, file_name = reader.schema("value string, file_name string").text(folder), "coalesce(file_name, '')"
+    if _is_restored(spark, folder):
+        reader = reader.schema("value string, file_name string")
+    return _named_lines(reader.text(folder))
+
+
+def _named_lines(text: DataFrame) -> DataFrame:
+    if "file_name" in text.columns:
+        file_name = F.coalesce("file_name", F.lit(""))
     else:
-        lines, file_name = reader.text(folder), "url_decode(replace(_metadata.file_name, '+', '%2B'))"
-    return lines.selectExpr("bigint(NULL) AS line_id", f"{file_name} AS file_name", "value AS line")
+        file_name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+    return text.select(F.lit(None).cast("bigint"), file_name, "value").toDF(*CSV_LINES.columns)
 
 
-def split_lines(lines: DataFrame) -> DataFrame:
+def split_lines(lines: DataFrame, header: str = HEADER) -> DataFrame:
     """Skip blank and header lines, and add `fields`: the unquoted texts, null where empty.
 
     An unclosed quote runs to the end of the line, and quotes inside an unquoted field are text.
     """
-    raw = f"regexp_extract_all(',' || line, r'{_FIELD_AFTER_COMMA}')"
-    unquoted = f"""replace(regexp_replace(field, r'^"({_QUOTED_TEXT})"?', '$1'), '""', '"')"""
-    text = f"""CASE WHEN field IN ('', '"', '""') THEN NULL WHEN field LIKE '"%' THEN {unquoted} ELSE field END"""
+    line = F.col("line")
+    raw = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD_AFTER_COMMA))
     # Filters can't be pushed through explode, so a line is split once, not once per tested field.
-    fields = f"explode(array(transform({raw}, field -> {text}))) AS fields"
-    return lines.where(f"trim(line) != '' AND line != {literal(HEADER)}").selectExpr("*", fields)
+    fields = F.explode(F.array(F.transform(raw, _unquoted)))
+    return lines.where((F.trim(line) != "") & (line != header)).withColumn("fields", fields)
 
 
-def _typed(field: str, kind: str) -> str:
-    if kind == "string":
-        return field
-    pattern = _DECIMAL_NUMBER if kind == "double" else _WHOLE_NUMBER
-    return f"CASE WHEN {field} RLIKE r'{pattern}' THEN try_cast({field} AS {kind}) END"
+def _unquoted(field: Column) -> Column:
+    inside, after = (F.regexp_extract(field, _QUOTED_FIELD, group) for group in (1, 2))
+    return (
+        F.when(field.isin("", '"', '""'), None)
+        .when(field.startswith('"'), F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after))
+        .otherwise(field)
+    )
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
-    """One row per line that isn't skipped, with the columns of BAD_LINES and the typed flat columns.
+def _is_plain(header: str) -> Column:
+    return F.col("line").rlike("^" + ",".join(_PLAIN_FIELD[kind] for kind in layout(header).columns.values()) + r"\z")
 
-    `reason` is field_count, bad_number, or null for a good line. Only bad lines keep their text.
-    """
-    fields = {name: f"get(fields, {position})" for position, name in enumerate(EXTRACT.columns)}
-    unreadable = " ".join(
-        f"WHEN {fields[name]} IS NOT NULL AND {name} IS NULL THEN '{name}'"
-        for name, kind in EXTRACT.columns.items()
+
+def _is_number(field: Column, kind: str) -> Column:
+    """Whether the field fits the numeric type; null if the field is."""
+    if kind == "double":
+        return field.rlike(_DECIMAL_NUMBER)
+    return field.rlike(_WHOLE_NUMBER) & (field.isNull() | field.try_cast(kind).isNotNull())
+
+
+def _with_verdict(split: DataFrame, header: str) -> DataFrame:
+    """Add `reason`, which is null for a good line, and the leftmost bad_column."""
+    columns, fields = layout(header).columns, F.col("fields")
+    unreadable = (
+        F.when(~_is_number(F.get(fields, position), kind), name)
+        for position, (name, kind) in enumerate(columns.items())
         if kind != "string"
     )
-    is_whole = f"size(fields) = {len(fields)}"
-    reason = f"CASE WHEN NOT {is_whole} THEN 'field_count' WHEN bad_column IS NOT NULL THEN 'bad_number' END"
-    verdict = (f"nvl2({reason}, line, NULL) AS line", f"{reason} AS reason", "bad_column")
-    return (
-        split_lines(lines)
-        .selectExpr("*", *(f"{_typed(fields[name], kind)} AS {name}" for name, kind in EXTRACT.columns.items()))
-        .selectExpr("*", f"CASE WHEN NOT {is_whole} THEN NULL {unreadable} END AS bad_column")
-        .selectExpr("line_id", "file_name", *verdict, *EXTRACT.columns)
-    )
-
+    is_whole = F.size(fields) == len(columns)
+    reason = F.when(~is_whole, "field_count").when(F.isnotnull("bad_column"), "bad_number")
+    return split.withColumn("bad_column", F.when(is_whole, F.coalesce(*unreadable))).withColumn("reason", reason)
 
-def good_records(parsed: DataFrame, *keep: str) -> DataFrame:
-    return parsed.where("reason IS NULL").select(*keep, *EXTRACT.columns)
 
+def parse_lines(lines: DataFrame, header: str = HEADER) -> tuple[DataFrame, DataFrame]:
+    """The good lines, as file_name and the typed flat columns, and the bad ones, as BAD_LINES.
 
-def bad_lines(parsed: DataFrame) -> DataFrame:
-    return parsed.where("reason IS NOT NULL").select(*BAD_LINES.columns)
+    A line is good if it has as many fields as the header and each number field is empty or fits its type.
+    """
+    record, is_plain = layout(header), _is_plain(header)
+    plain = lines.where(is_plain).withColumn("record", F.from_csv("line", record.ddl, {"escape": '"'}))
+    unusual = _with_verdict(split_lines(lines.where(~is_plain), header), header)
+    typed = (F.get(unusual.fields, position).try_cast(kind) for position, kind in enumerate(record.columns.values()))
+    good = plain.select("file_name", "record.*").union(unusual.where("reason IS NULL").select("file_name", *typed))
+    return good.select("file_name", *EXTRACT.columns), unusual.where("reason IS NOT NULL").select(*BAD_LINES.columns)
 
 
 def read_download(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    """The good records and the bad lines of a folder of CSV files, which is parsed only once."""
-    parsed = materialize(parse_lines(read_lines(spark, folder)))
-    return good_records(parsed), bad_lines(parsed)
-
+    """The flat rows and the bad lines of a folder of CSV files, each read by its own header.
 
-def restored_download(spark: SparkSession, data_dir: str) -> str:
-    """A new folder with the data folder's archived download as files."""
-    folder = output_folder(spark)
-    restore_files(read_table(spark, data_dir, CSV_LINES), folder)
-    return folder
+    Raises HeaderError if a file lacks a needed column. Restored files have the usual header.
+    """
+    if _is_restored(spark, folder):
+        lines = {HEADER: read_lines(spark, folder)}
+    else:
+        files = files_by_header(spark, folder)
+        lines = {header: _named_lines(spark.read.text(paths)) for header, paths in files.items()}
+    good, bad = zip(*(parse_lines(rows, header) for header, rows in lines.items()))
+    return union_all(good).drop("file_name"), union_all(bad)
 
 
+@job
 def read_incident_csv(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Read a download's files into typed rows, and quarantine the damaged lines in `target`."""
+    """Read a download's files into typed rows, and quarantine the damaged lines."""
     records, damaged = read_download(spark, restored_download(spark, data_dir))
     write_table(damaged, output_folder(spark, target), BAD_LINES)
     return records
 
 
+@job
 def csv_bad_lines(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Quarantine and list a download's damaged lines with the reason, so they can be sent again."""
-    damaged = bad_lines(parse_lines(read_table(spark, data_dir, CSV_LINES)))
+    _, damaged = parse_lines(read_table(spark, data_dir, CSV_LINES))
     return write_table(damaged, output_folder(spark, target), BAD_LINES)

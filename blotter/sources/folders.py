@@ -50,6 +50,16 @@ def remove_if_made_here(spark: SparkSession, path: str) -> bool:
     return True
 
 
+def move(spark: SparkSession, source: str, destination: str) -> None:
+    """Rename a file or folder. Fails if the new name is taken."""
+    files, old = _locate(spark, source)
+    _, new = _locate(spark, destination)
+    if files.exists(new):
+        raise FileExistsError(f"{destination} was written by someone else")
+    if not files.rename(old, new):
+        raise OSError(f"could not move {source} to {destination}")
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     files, location = _locate(spark, path)
     stream = files.open(location)
@@ -61,12 +71,11 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 def write_text_once(spark: SparkSession, folder: str, name: str, text: str) -> None:
     """Make a new file appear whole, by renaming a hidden one. Fails if the name is taken."""
-    files, final = _locate(spark, f"{folder}/{name}")
-    _, hidden = _locate(spark, f"{folder}/.{uuid.uuid4().hex}")
-    stream = files.create(hidden, False)
+    hidden = f"{folder}/.{uuid.uuid4().hex}"
+    files, location = _locate(spark, hidden)
+    stream = files.create(location, False)
     try:
         stream.write(text.encode("utf-8"))
     finally:
         stream.close()
-    if files.exists(final) or not files.rename(hidden, final):
-        raise FileExistsError(f"{folder}/{name} was written by someone else")
+    move(spark, hidden, f"{folder}/{name}")

@@ -3,28 +3,27 @@
 from __future__ import annotations
 
 import tempfile
-import threading
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from blotter.sources.folders import new_folder
+from blotter.sources.folders import new_folder, remove_if_made_here
 
-_choosing_root = threading.Lock()
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 
 def shared_root(spark: SparkSession) -> str:
     """The folder named by spark.checkpoint.dir. Only a local session may leave it unset."""
     context = spark.sparkContext
-    with _choosing_root:
-        in_use = context.getCheckpointDir()
-        root = spark.conf.get("spark.checkpoint.dir", None) or in_use
-        if not root:
-            if not context.master.startswith("local"):
-                raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-            root = tempfile.mkdtemp(prefix="blotter-")
-        if not in_use:
-            context.setCheckpointDir(root)
-    return root
+    if root := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
+        return root
+    if not context.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="blotter-"))
+    return context.getCheckpointDir()
 
 
 def output_folder(spark: SparkSession, target: str | None = None) -> str:
@@ -32,18 +31,28 @@ def output_folder(spark: SparkSession, target: str | None = None) -> str:
     return target or new_folder(spark, shared_root(spark), "blotter", temporary=True)
 
 
-def cut_lineage(rows: DataFrame) -> DataFrame:
-    """Compute `rows` now, once, into a reliable checkpoint."""
-    shared_root(rows.sparkSession)
-    return rows.checkpoint()
+def write_and_read(rows: DataFrame, path: str, reader: SparkSession | None = None) -> DataFrame:
+    """Write Parquet to a path that must be new, and return what was written, in the session `reader` if given."""
+    rows.write.parquet(path)
+    return (reader or rows.sparkSession).read.schema(rows.schema).parquet(path)
 
 
-def write_and_read(rows: DataFrame, path: str) -> DataFrame:
-    """Write Parquet to a path that must be new, and return what was written."""
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
+    """Compute `rows` now, once, and cut their lineage.
+
+    Unlike a checkpoint, a Parquet table tells later plans its true size and lets them skip columns.
+    """
+    folder = output_folder(rows.sparkSession, _scope_folder.get())
+    return write_and_read(rows, f"{folder}/{uuid.uuid4().hex}", reader)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Like `cut_lineage`, but as Parquet: later plans know its true size and read only what they need."""
-    return write_and_read(rows, f"{output_folder(rows.sparkSession)}/rows")
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove at the end of the block what `materialize` wrote inside it, so that repeated loads don't pile up."""
+    folder = output_folder(spark)
+    token = _scope_folder.set(folder)
+    try:
+        yield
+    finally:
+        _scope_folder.reset(token)
+        remove_if_made_here(spark, folder)

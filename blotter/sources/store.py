@@ -12,15 +12,17 @@ from __future__ import annotations
 
 import json
 import logging
-from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections import Counter
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.schema import Table
+from blotter.operators.reshape import union_all
+from blotter.schema import Table, Tables
 from blotter.sources import folders
+from blotter.sources.parquet import table_path, write_tables
 
 _LOG_SCHEMA = (
     "number int, label string, facts map<string, bigint>, rows_before map<string, bigint>, "
@@ -51,7 +53,6 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str, tables: Iterable[Table]):
         self.spark = spark
         self.root = folders.qualified(spark, root)
-        self._scans: dict[Table, tuple[Sequence[str], DataFrame]] = {}
         schemas = {table.name: table.ddl for table in tables}
         saved = [name for name in folders.list_names(spark, f"{self.root}/versions") if name.endswith(".json")]
         if not saved:
@@ -75,12 +76,7 @@ class TableStore:
 
     def read(self, table: Table, at: Version | None = None) -> DataFrame:
         """A table as of a version, by default the latest."""
-        paths = (at or self.latest).folders[table.name]
-        last_paths, rows = self._scans.get(table, (None, None))
-        if paths != last_paths:
-            rows = self.scan(table, paths)
-            self._scans[table] = (paths, rows)
-        return rows
+        return self.scan(table, (at or self.latest).folders[table.name])
 
     def scan(self, table: Table, paths: Sequence[str]) -> DataFrame:
         """The rows in some of a table's folders."""
@@ -89,13 +85,6 @@ class TableStore:
     def draft(self) -> Draft:
         return Draft(self)
 
-    @contextmanager
-    def staging(self) -> Iterator[str]:
-        """A folder for staging tables, dropped on success and kept for inspection on failure."""
-        folder = folders.new_folder(self.spark, f"{self.root}/staging", "load")
-        yield folder
-        folders.remove_if_made_here(self.spark, folder)
-
     def clear_leftovers(self) -> list[str]:
         """Remove the staging and unpublished data of stopped loads; return what had to stay.
 
@@ -121,26 +110,43 @@ class Draft:
     def __init__(self, store: TableStore):
         self.store = store
         self.base = store.latest
-        self.folders = dict(self.base.folders)
-        self.rows_after = dict(self.base.rows_after)
         self.rows_staged: dict[str, int] = {}
+        self._folders = dict(self.base.folders)
+        self._rows_kept = Counter(self.base.rows_after)
+        self._additions: list[DataFrame] = []
         self._home = folders.new_folder(store.spark, f"{store.root}/data", f"{self.base.number + 1:08d}")
+        self._staging: str | None = None
+
+    def stage(self, tables: Tables) -> Tables:
+        """Write staging tables, all at once. Publishing drops them; after a failure they stay for inspection."""
+        self._staging = folders.new_folder(self.store.spark, f"{self.store.root}/staging", "load")
+        return write_tables(self.store.spark, tables, self._staging)
+
+    def promote(self, staged: Table, into: Table) -> DataFrame:
+        """Add all rows of a staging table to the table `into` by moving its folder, and return them."""
+        path = f"{self._home}/{into.name}_loaded"
+        folders.move(self.store.spark, table_path(self._staging, staged), path)
+        return self.adopt(into, [path])
+
+    def adopt(self, table: Table, paths: Sequence[str]) -> DataFrame:
+        """Add existing Parquet paths to the table, and return their rows."""
+        rows = self.store.scan(table, paths)
+        self._folders[table.name] = [*self._folders[table.name], *paths]
+        self.count_as_added(table, rows)
+        return rows
 
-    def adopt(self, table: Table, paths: Sequence[str]) -> None:
-        """Let the table consist of these existing Parquet paths."""
-        self.folders[table.name] = list(paths)
-        self.rows_after[table.name] = self.store.scan(table, paths).count()
+    def count_as_added(self, table: Table, rows: DataFrame) -> None:
+        """Raise the table's size by these rows. All additions are counted together on publishing."""
+        self._additions.append(rows.select(F.lit(table.name).alias("table_name")))
 
     def empty(self, table: Table) -> None:
-        self.folders[table.name] = []
-        self.rows_after[table.name] = 0
+        self._folders[table.name] = []
+        self._rows_kept[table.name] = 0
 
     def append(self, table: Table, rows: DataFrame) -> None:
-        """Add a folder of rows, which are counted as they are written."""
-        path, written = f"{self._home}/{table.name}", Observation()
-        table.conform(rows).observe(written, F.expr("count(*) AS n_rows")).write.parquet(path)
-        self.folders[table.name] = [*self.folders[table.name], path]
-        self.rows_after[table.name] += written.get["n_rows"]
+        path = f"{self._home}/{table.name}"
+        table.conform(rows).write.parquet(path)
+        self.adopt(table, [path])
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         self.empty(table)
@@ -151,25 +157,30 @@ class Draft:
         path = f"{self._home}/{table.name}"
         # Unlike repartition, rebalance splits a value that is too large for one task.
         rows.select(*table.columns, column).hint("rebalance", column).write.partitionBy(column).parquet(path)
-        names = folders.list_names(self.store.spark, path)
-        written = [f"{path}/{name}" for name in names if name.startswith(f"{column}=")]
-        self.adopt(table, [*(folder for folder in self.folders[table.name] if folder not in old), *written])
+        written = [f"{path}/{name}" for name in folders.list_names(self.store.spark, path) if name.startswith(column)]
+        self.empty(table)
+        self.adopt(table, [*(folder for folder in self.base.folders[table.name] if folder not in old), *written])
 
     def publish(
         self, label: str, facts: Mapping[str, int] | None = None, progress: Mapping[str, int] | None = None
     ) -> Version:
-        """Make all changes visible at once. Fails if another writer has published meanwhile."""
+        """Make all changes visible at once, and drop the staging. Fails if another writer has published meanwhile."""
+        rows_after = self._rows_kept.copy()
+        if self._additions:
+            rows_after.update(dict(union_all(self._additions).groupBy("table_name").count().collect()))
         version = Version(
             number=self.base.number + 1,
             label=label,
             schemas=self.base.schemas,
-            folders=self.folders,
-            rows_after=self.rows_after,
+            folders=self._folders,
+            rows_after=dict(rows_after),
             rows_before=self.base.rows_after,
             rows_staged=self.rows_staged,
             facts=dict(facts or {}),
             progress={**self.base.progress, **(progress or {})},
         )
         self.store.save(version)
+        if self._staging:
+            folders.remove_if_made_here(self.store.spark, self._staging)
         logger.info("published version %d of %s: %s", version.number, self.store.root, label)
         return version

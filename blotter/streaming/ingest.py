@@ -7,17 +7,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from blotter.concurrency import together
+from blotter.jobs import job
 from blotter.plans.cleanse import cleanse
 from blotter.schema import CSV_LINES, FEED
-from blotter.sources.csv_lines import bad_lines, good_records, parse_lines, read_lines, restore_files
+from blotter.sources.csv_lines import parse_lines, read_lines, restore_files
 from blotter.sources.parquet import read_table
 from blotter.sources.scratch import output_folder
 from blotter.streaming.runner import instalments, replay_feed, start
 
 
 def _ingested(lines: DataFrame) -> dict[str, DataFrame]:
-    parsed = parse_lines(lines)
-    return {"cleansed": cleanse(good_records(parsed, "file_name")), "quarantine": bad_lines(parsed)}
+    good, bad = parse_lines(lines)
+    return {"cleansed": cleanse(good), "quarantine": bad}
 
 
 def start_csv_ingest(spark: SparkSession, inbox: str, folder: str, every: str | None = None) -> list[StreamingQuery]:
@@ -35,15 +36,14 @@ def ingested_files(spark: SparkSession, folder: str) -> DataFrame:
         for name, rows in _ingested(CSV_LINES.empty(spark)).items()
     )
     return (
-        cleansed.selectExpr("file_name", "true AS is_good", "dr_no", "date_reported")
-        .union(quarantine.selectExpr("file_name", "false", "NULL", "NULL"))
+        cleansed.unionByName(quarantine, allowMissingColumns=True)
         .groupBy("file_name")
         .agg(
-            F.expr("count_if(is_good) AS n_good"),
-            F.expr("count_if(NOT is_good) AS n_bad"),
-            F.expr("count(DISTINCT dr_no) AS n_reports"),
-            F.expr("min(date_reported) AS first_reported"),
-            F.expr("max(date_reported) AS last_reported"),
+            F.count_if(F.isnull("reason")).alias("n_good"),
+            F.count("reason").alias("n_bad"),
+            F.count_distinct("dr_no").alias("n_reports"),
+            F.min("date_reported").alias("first_reported"),
+            F.max("date_reported").alias("last_reported"),
         )
     )
 
@@ -63,16 +63,18 @@ def start_change_log(changes: DataFrame, folder: str, every: str | None = None)
     return start(writer, folder, every)
 
 
+@job
 def stream_csv_ingest(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Ingest a download's files as they arrive in a watched folder, across restarts; summarise each file."""
     folder = output_folder(spark, target)
     inbox = f"{folder}/inbox"
-    for lines in instalments(read_table(spark, data_dir, CSV_LINES), "hash(file_name)"):
+    for lines in instalments(read_table(spark, data_dir, CSV_LINES), F.hash("file_name")):
         restore_files(lines, inbox)
         together(spark, *(query.awaitTermination for query in start_csv_ingest(spark, inbox, folder)))
     return ingested_files(spark, folder)
 
 
+@job
 def stream_drop_redeliveries(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Turn a feed that may deliver a change twice into a log that holds each change once."""
     folder = replay_feed(read_table(spark, data_dir, FEED), target, start_change_log)

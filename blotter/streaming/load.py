@@ -12,13 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from blotter.jobs import job
 from blotter.operators.joins import narrowed
 from blotter.plans.cleanse import TOO_LONG, accepted_rows, too_long_rows
-from blotter.plans.denormalize import stored_named_reports, with_crime_ids
+from blotter.plans.denormalize import reports_with_crime_ids
 from blotter.plans.normalize import crime_links, normalize, stable_locations
 from blotter.plans.warehouse import APPLIED_CHANGES, MergeRules, Warehouse
 from blotter.schema import CRIME, CRIME_COLUMNS, DIMENSIONS, FEED, LINK, LOCATION, REPORT
-from blotter.sources.parquet import read_table, read_tables, write_table
+from blotter.sources.parquet import read_tables
+from blotter.sources.scratch import materialize
 from blotter.sources.store import Draft
 from blotter.streaming.runner import exactly_once, replay_feed, start
 
@@ -26,35 +28,32 @@ _ADD_ONLY: MergeRules = {table: table.key for table in (*DIMENSIONS, LINK)}
 
 
 def _newest_applied(applied: DataFrame) -> DataFrame:
-    return applied.groupBy(REPORT.id).agg(F.expr("max(change_id) AS change_id"))
+    return applied.groupBy(REPORT.id).agg(F.max("change_id").alias("change_id"))
 
 
 def _links_of_every_version(rows: DataFrame, known_crimes: DataFrame) -> DataFrame:
     """A row links to known crimes and to its own main crime, so other rows' arrival never matters."""
     versions = rows.where("dr_no IS NOT NULL").withColumnRenamed("dr_no", REPORT.id)
-    main = versions.where(f"crm_cd IN ({', '.join(CRIME_COLUMNS)})").select(REPORT.id, "crm_cd")
+    main = versions.where(F.array_contains(F.array(*CRIME_COLUMNS), versions.crm_cd)).select(REPORT.id, "crm_cd")
     return crime_links(versions, known_crimes).union(main).distinct()
 
 
 def merge_changes(warehouse: Warehouse, known_crimes: DataFrame, batch: DataFrame) -> Draft:
     """Draft the merge of raw feed rows. Reports that are no newer than the warehouse's are left out."""
-    with warehouse.staging() as landing:
-        # A micro-batch can't be pruned by column and has no known size; its copy in Parquet can and has.
-        write_table(batch, landing, FEED)
-        changes = read_table(warehouse.spark, landing, FEED)
-        accepted = accepted_rows(changes)
-        location_keys = partial(stable_locations, locations=warehouse.read(LOCATION), reports=warehouse.read(REPORT))
-        prepared = normalize(accepted, location_keys, "change_id")
+    # A micro-batch can't be pruned by column and has no known size; its copy in Parquet can and has.
+    changes = materialize(batch, warehouse.spark)
+    accepted = accepted_rows(changes)
+    location_keys = partial(stable_locations, locations=warehouse.read(LOCATION), reports=warehouse.read(REPORT))
+    prepared = normalize(accepted, location_keys, "change_id")
 
-        numbers = accepted.selectExpr("dr_no AS report_id_pk")
-        applied = _newest_applied(narrowed(warehouse.read(APPLIED_CHANGES), numbers, REPORT.key))
-        compared = prepared[REPORT].join(applied.withColumnRenamed("change_id", "applied"), REPORT.id, "left")
-        known = {REPORT: applied, CRIME: known_crimes}
-        prepared[REPORT] = compared.where("applied IS NULL OR change_id > applied")
-        prepared[LINK] = _links_of_every_version(accepted, known_crimes)
+    numbers = changes.select(changes.dr_no.alias(REPORT.id))
+    applied = _newest_applied(narrowed(warehouse.read(APPLIED_CHANGES), numbers, REPORT.key))
+    compared = prepared[REPORT].join(applied.withColumnRenamed("change_id", "applied"), REPORT.id, "left")
+    prepared[REPORT] = compared.where("applied IS NULL OR change_id > applied")
+    prepared[LINK] = _links_of_every_version(accepted, known_crimes)
 
-        appended = {APPLIED_CHANGES: prepared[REPORT], TOO_LONG: too_long_rows(changes, "stream")}
-        return warehouse.merge(prepared, _ADD_ONLY, appended, known=known)
+    appended = {APPLIED_CHANGES: prepared[REPORT], TOO_LONG: too_long_rows(changes, "stream")}
+    return warehouse.merge(prepared, _ADD_ONLY, appended, known={REPORT: applied, CRIME: known_crimes})
 
 
 def start_load(
@@ -67,11 +66,11 @@ def start_load(
 
 def current_reports(warehouse: Warehouse) -> DataFrame:
     """The warehouse's reports with address, crime_ids and the change_id that they show, if any."""
-    tables = warehouse.tables()
-    reports = with_crime_ids(stored_named_reports(tables), tables[LINK], distinct=True)
+    reports = reports_with_crime_ids(warehouse.tables(), distinct=True)
     return reports.join(_newest_applied(warehouse.read(APPLIED_CHANGES)), REPORT.id, "left")
 
 
+@job
 def stream_load(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Stream the feed into a copy of the stored tables, newest version winning, across restarts."""
     feed, crimes = read_tables(spark, data_dir, FEED, CRIME)

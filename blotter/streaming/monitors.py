@@ -13,12 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from blotter.jobs import job
 from blotter.operators.sessions import join_spans, slot_spans
 from blotter.plans.denormalize import code_entries
 from blotter.quality.rules import code_references
-from blotter.schema import CODE_LISTS, FEED, Table, Tables
+from blotter.schema import CODE_LISTS, CODE_REFERENCES, FEED, Table, Tables
 from blotter.sources.parquet import read_stored, read_table
-from blotter.sources.scratch import cut_lineage
+from blotter.sources.scratch import materialize
 from blotter.sources.store import Draft, TableStore
 from blotter.streaming.ingest import first_deliveries
 from blotter.streaming.runner import exactly_once, replay_feed, start
@@ -49,16 +50,19 @@ EDIT_SESSIONS = Table(
         "version": "int",
     },
 )
-_SESSION_MEASURES = {"n_changes": "sum", "newest_change": "max"}
+
+_CHANGE = ("change_id", "dr_no", "published_at")
+_WINDOW_INPUT = ("change_id", "published_at", "area", "weapon_used_cd")
+_SESSION_MEASURES = {"n_changes": F.sum, "newest_change": F.max}
 
 
 def start_area_windows(changes: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
     """Count changes per area in seven-day windows that start each midnight; see `area_windows`."""
     counts = (
-        first_deliveries(changes.select("change_id", "published_at", "area", "weapon_used_cd"))
+        first_deliveries(changes.select(*_WINDOW_INPUT))
         .groupBy(F.window("published_at", "7 days", "1 day"), "area")
-        .agg(F.expr("count(*) AS n_changes"), F.expr("count(weapon_used_cd) AS n_armed"))
-        .selectExpr("window.start AS window_start", "area", "n_changes", "n_armed")
+        .agg(F.count("*").alias("n_changes"), F.count("weapon_used_cd").alias("n_armed"))
+        .select(F.col("window.start").alias("window_start"), "area", "n_changes", "n_armed")
     )
 
     def append(updated: DataFrame, _: int) -> None:
@@ -70,15 +74,14 @@ def start_area_windows(changes: DataFrame, folder: str, every: str | None = None
 def area_windows(spark: SparkSession, folder: str) -> DataFrame:
     """The current counts. They only grow, so the greatest is the newest and a replayed batch is harmless."""
     updates = spark.read.schema(AREA_WINDOWS.ddl).parquet(f"{folder}/{AREA_WINDOWS.name}")
-    return updates.groupBy("window_start", "area").agg(
-        F.expr("max(n_changes) AS n_changes"), F.expr("max(n_armed) AS n_armed")
-    )
+    windows = updates.groupBy("window_start", "area")
+    return windows.agg(F.max("n_changes").alias("n_changes"), F.max("n_armed").alias("n_armed"))
 
 
 def start_code_alerts(changes: DataFrame, folder: str, code_lists: Tables, every: str | None = None) -> StreamingQuery:
     """Append one alert per change and column whose code isn't in `code_lists`. Only alerts become state."""
     alerts = (
-        code_references(changes, "change_id", "dr_no", "published_at")
+        code_references(changes, *_CHANGE)
         .join(code_entries(code_lists), ["table_name", "code"], "anti")
         .select(*ALERTS.columns)
         .dropDuplicates(["change_id", "column_name"])
@@ -88,24 +91,24 @@ def start_code_alerts(changes: DataFrame, folder: str, code_lists: Tables, every
 
 def _latest_sessions(sessions: DataFrame) -> DataFrame:
     """A batch writes all sessions of the reports it touches, so a report's last version is complete."""
-    latest = sessions.groupBy("dr_no").agg(F.expr("max(version) AS version"))
+    latest = sessions.groupBy("dr_no").agg(F.max("version").alias("version"))
     return sessions.join(latest, ["dr_no", "version"], "semi").drop("version")
 
 
 def _extend_sessions(store: TableStore, batch: DataFrame) -> Draft:
-    edits = batch.selectExpr("dr_no", "published_at", "1 AS n_changes", "change_id AS newest_change")
-    spans = cut_lineage(slot_spans(edits, ["dr_no"], "published_at", EDIT_GAP, _SESSION_MEASURES))
+    edits = batch.withColumns({"n_changes": F.lit(1), "newest_change": batch.change_id})
+    spans = materialize(slot_spans(edits, ["dr_no"], "published_at", EDIT_GAP, _SESSION_MEASURES), store.spark)
     touched = _latest_sessions(store.read(EDIT_SESSIONS).join(spans, "dr_no", "semi"))
     sessions = join_spans(touched.unionByName(spans), ["dr_no"], EDIT_GAP, _SESSION_MEASURES)
     draft = store.draft()
-    draft.append(EDIT_SESSIONS, sessions.selectExpr("*", f"{store.latest.number + 1} AS version"))
+    draft.append(EDIT_SESSIONS, sessions.withColumn("version", F.lit(store.latest.number + 1)))
     return draft
 
 
 def start_edit_sessions(changes: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
     """Group each report's changes into sessions, which late changes can extend or unite; see `edit_bursts`."""
     store = TableStore(changes.sparkSession, folder, [EDIT_SESSIONS])
-    edits = first_deliveries(changes.where("dr_no IS NOT NULL").select("change_id", "dr_no", "published_at"))
+    edits = first_deliveries(changes.where("dr_no IS NOT NULL").select(*_CHANGE))
     return start(edits.writeStream.foreachBatch(exactly_once(store, partial(_extend_sessions, store))), folder, every)
 
 
@@ -114,18 +117,24 @@ def edit_bursts(spark: SparkSession, folder: str) -> DataFrame:
     return _latest_sessions(TableStore(spark, folder, [EDIT_SESSIONS]).read(EDIT_SESSIONS)).where("n_changes > 1")
 
 
+@job
 def stream_area_windows(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Monitor each area's publishing activity over a sliding week as the feed streams in."""
-    return area_windows(spark, replay_feed(read_table(spark, data_dir, FEED), target, start_area_windows))
+    feed = read_table(spark, data_dir, FEED).select("load_no", *_WINDOW_INPUT)
+    return area_windows(spark, replay_feed(feed, target, start_area_windows))
 
 
+@job
 def stream_unknown_codes(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Raise an alert whenever a streamed report uses a code that the stored code lists lack."""
     resume = partial(start_code_alerts, code_lists=read_stored(spark, data_dir, CODE_LISTS))
-    folder = replay_feed(read_table(spark, data_dir, FEED), target, resume)
+    feed = read_table(spark, data_dir, FEED).select("load_no", *_CHANGE, *CODE_REFERENCES)
+    folder = replay_feed(feed, target, resume)
     return spark.read.schema(ALERTS.ddl).parquet(f"{folder}/{ALERTS.name}")
 
 
+@job
 def stream_edit_sessions(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Detect bursts of corrections to one report, at most half an hour apart, as the feed streams in."""
-    return edit_bursts(spark, replay_feed(read_table(spark, data_dir, FEED), target, start_edit_sessions))
+    feed = read_table(spark, data_dir, FEED).select("load_no", *_CHANGE)
+    return edit_bursts(spark, replay_feed(feed, target, start_edit_sessions))

@@ -5,10 +5,11 @@ from __future__ import annotations
 from collections.abc import Callable
 from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from blotter.sources.scratch import output_folder
+from blotter.sources.scratch import output_folder, scratch_scope
 from blotter.sources.store import Draft, TableStore
 
 REPLAY_BATCHES = 3
@@ -34,7 +35,8 @@ def exactly_once(store: TableStore, write: Callable[[DataFrame], Draft]) -> Call
     def publish(batch: DataFrame, batch_no: int) -> None:
         stream = f"stream {store.spark.sparkContext.getLocalProperty('sql.streaming.queryId')}"
         if batch_no > store.latest.progress.get(stream, -1):
-            write(batch).publish(f"{stream} batch {batch_no}", progress={stream: batch_no})
+            with scratch_scope(store.spark):
+                write(batch).publish(f"{stream} batch {batch_no}", progress={stream: batch_no})
         else:
             # Stateful operators upstream only save their state if the batch is consumed.
             batch.write.format("noop").mode("append").save()
@@ -42,13 +44,13 @@ def exactly_once(store: TableStore, write: Callable[[DataFrame], Draft]) -> Call
     return publish
 
 
-def instalments(rows: DataFrame, arrival: str, count: int = REPLAY_BATCHES) -> list[DataFrame]:
+def instalments(rows: DataFrame, arrival: Column, count: int = REPLAY_BATCHES) -> list[DataFrame]:
     """All rows, divided into up to `count` consecutive ranges of the non-null integer `arrival`."""
-    shares = ", ".join(str(part / count) for part in range(1, count + 1))
-    values = rows.selectExpr(f"{arrival} AS value").distinct()
-    ends = sorted(set(values.selectExpr(f"percentile_approx(value, array({shares}))").first()[0] or [0]))
-    later = (f"{arrival} > {low} AND {arrival} <= {high}" for low, high in pairwise(ends))
-    return [rows.where(condition) for condition in (f"{arrival} <= {ends[0]}", *later)]
+    shares = [part / count for part in range(1, count + 1)]
+    (quantiles,) = rows.select(arrival.alias("value")).distinct().agg(F.percentile_approx("value", shares)).first()
+    ends = sorted(set(quantiles or [0]))
+    later = ((arrival > low) & (arrival <= high) for low, high in pairwise(ends))
+    return [rows.where(condition) for condition in (arrival <= ends[0], *later)]
 
 
 def replay_feed(feed: DataFrame, target: str | None, start_stream: Callable[[DataFrame, str], StreamingQuery]) -> str:
@@ -59,7 +61,7 @@ def replay_feed(feed: DataFrame, target: str | None, start_stream: Callable[[Dat
     spark = feed.sparkSession
     folder = output_folder(spark, target)
     inbox = f"{folder}/inbox"
-    for part in instalments(feed, "load_no"):
+    for part in instalments(feed, feed.load_no):
         part.write.mode("append").parquet(inbox)
         start_stream(spark.readStream.schema(feed.schema).parquet(inbox), folder).awaitTermination()
     return folder

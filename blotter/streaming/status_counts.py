@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from blotter.jobs import job
 from blotter.schema import FEED, Table
 from blotter.sources.parquet import read_table
 from blotter.sources.store import Draft, TableStore
@@ -52,9 +53,8 @@ def _move_reports(_: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -
 def count_moves(changes: DataFrame) -> DataFrame:
     """A stream of what to add to the count of each area and status."""
     # Area and status travel as one JSON text, because pandas would turn a nullable bigint into a float.
-    slim = changes.where("dr_no IS NOT NULL").selectExpr(
-        f"shiftright(dr_no, {_BLOCK_BITS}) AS block", "dr_no", "change_id", "to_json(struct(area, status)) AS cell"
-    )
+    cell, block = F.to_json(F.struct("area", "status")), F.shiftright("dr_no", _BLOCK_BITS)
+    slim = changes.where("dr_no IS NOT NULL").select(block.alias("block"), "dr_no", "change_id", cell.alias("cell"))
     return (
         # Thinning before the shuffle keeps a report with very many versions from flooding one task.
         slim.mapInPandas(_newest_in_each, slim.schema)
@@ -62,7 +62,7 @@ def count_moves(changes: DataFrame) -> DataFrame:
         .applyInPandasWithState(
             _move_reports, "cell string, n_reports bigint", _STATE, "append", GroupStateTimeout.NoTimeout
         )
-        .selectExpr("from_json(cell, 'area bigint, status string') AS cell", "n_reports")
+        .withColumn("cell", F.from_json("cell", "area bigint, status string"))
         .select("cell.*", "n_reports")
     )
 
@@ -70,7 +70,7 @@ def count_moves(changes: DataFrame) -> DataFrame:
 def _add_moves(store: TableStore, moves: DataFrame) -> Draft:
     counts = store.read(STATUS_COUNTS).union(moves).groupBy("area", "status")
     draft = store.draft()
-    draft.replace(STATUS_COUNTS, counts.agg(F.expr("sum(n_reports) AS n_reports")).where("n_reports > 0"))
+    draft.replace(STATUS_COUNTS, counts.agg(F.sum("n_reports").alias("n_reports")).where("n_reports > 0"))
     return draft
 
 
@@ -86,6 +86,8 @@ def status_counts(spark: SparkSession, folder: str) -> DataFrame:
     return TableStore(spark, folder, [STATUS_COUNTS]).read(STATUS_COUNTS)
 
 
+@job
 def stream_status_counts(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Keep live counts of cases per area and status, moving a case whenever a correction changes either."""
-    return status_counts(spark, replay_feed(read_table(spark, data_dir, FEED), target, start_status_counts))
+    feed = read_table(spark, data_dir, FEED).select("load_no", "change_id", "dr_no", "area", "status")
+    return status_counts(spark, replay_feed(feed, target, start_status_counts))

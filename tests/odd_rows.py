@@ -24,7 +24,7 @@ from blotter.schema import (
     WEAPON,
     Table,
 )
-from blotter.sources.csv_lines import HEADER
+from blotter.sources.csv_layout import HEADER
 
 BIG = 2**53 + 1
 NUMBERS = [-7, 0, BIG, *range(1, 150)]

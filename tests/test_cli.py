@@ -6,7 +6,7 @@ from blotter.cli import main
 from blotter.jobs import all_jobs
 from blotter.plans.warehouse import Warehouse
 from blotter.schema import LINK, REPORT
-from blotter.sources.csv_lines import HEADER
+from blotter.sources.csv_layout import HEADER
 from blotter.sources.jdbc import Database
 from tests.odd_rows import csv_line
 from tests.support import bag, contents

@@ -8,8 +8,9 @@ from itertools import product
 import pytest
 
 from blotter.schema import CSV_FIELDS, EXTRACT
-from blotter.sources.csv_files import HeaderError, read_by_header, write_csv
-from blotter.sources.csv_lines import HEADER, read_download, split_lines
+from blotter.sources.csv_files import read_by_header, write_csv
+from blotter.sources.csv_layout import HEADER, HeaderError
+from blotter.sources.csv_lines import read_download, split_lines
 from tests.conftest import configured
 from tests.odd_rows import csv_line, odd_tables
 from tests.support import bag, frame

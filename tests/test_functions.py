@@ -3,11 +3,12 @@ from __future__ import annotations
 from datetime import date, datetime, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from blotter.functions.geo import metres_between
-from blotter.functions.text import literal
 from blotter.functions.times import format_clock, format_day, time_slot
 from blotter.plans.cleanse import accepted_rows, cleanse, too_long_rows
+from blotter.quality.profile import frequent_values
 from blotter.schema import EXTRACT
 from tests.conftest import configured
 from tests.support import bag, frame
@@ -64,20 +65,23 @@ def test_lengths_count_code_points_of_the_cleansed_text(spark):
 
 
 @pytest.mark.parametrize("text", ["it's", "back\\slash\\", '"quoted"', "two\nlines", "%_", "${spark.app.name}", "😀"])
-def test_literals_keep_their_text(spark, text):
-    assert spark.range(1).selectExpr(literal(text)).first()[0] == text
+def test_texts_that_go_back_into_a_plan_stay_as_they_are(spark, text):
+    rows = frame(spark, EXTRACT, [{"location": text, "status": "too long"}])
+    assert too_long_rows(rows, text).first().load_label == text
+    assert bag(frequent_values(rows.select("location"))) == bag([("location", text, 1)])
 
 
 def test_formatting_keeps_the_hour_that_daylight_saving_skips(spark):
     times = frame(spark, "at timestamp_ntz", [(datetime(2021, 3, 14, 2, 5),), (None,)])
-    formatted = times.selectExpr(format_day("at"), format_clock("at"))
+    formatted = times.select(format_day(times.at), format_clock(times.at))
     assert bag(formatted) == bag([("03/14/2021 12:00:00 AM", "0205"), (None, None)])
 
 
 def test_time_slots_are_equally_wide_before_1970(spark):
     times = frame(spark, "at timestamp_ntz", [(datetime(1970, 1, 1) + timedelta(minutes=m),) for m in (-61, -1, 0, 60)])
-    assert bag(times.selectExpr(time_slot("at", timedelta(hours=1)))) == bag([(-2,), (-1,), (0,), (1,)])
+    assert bag(times.select(time_slot(times.at, timedelta(hours=1)))) == bag([(-2,), (-1,), (0,), (1,)])
 
 
 def test_distances_cross_the_date_line(spark):
-    assert spark.range(1).selectExpr(metres_between("0", "179.5", "0", "-179.5")).first()[0] == pytest.approx(111_195, 1e-4)
+    metres = metres_between(*map(F.lit, (0, 179.5, 0, -179.5)))
+    assert spark.range(1).select(metres).first()[0] == pytest.approx(111_195, 1e-4)

@@ -9,7 +9,7 @@ import pytest
 
 from blotter.operators.constraints import ConstraintViolation, validate
 from blotter.plans import warehouse as warehouse_module
-from blotter.plans.cleanse import IS_TOO_LONG, TOO_LONG
+from blotter.plans.cleanse import TOO_LONG, is_too_long
 from blotter.plans.deliveries import LoadStopped, apply_deliveries
 from blotter.plans.load import first_load, load_download
 from blotter.plans.maintenance import REFUSED_MAPPINGS, cascade_delete, cascade_rekey, resolve_location_merges
@@ -27,7 +27,7 @@ def test_a_first_load_keeps_every_rule_and_loading_again_changes_nothing(spark,
     warehouse, extract = Warehouse(spark, str(tmp_path)), read_table(spark, odd_dir, EXTRACT)
     assert validate(warehouse.tables()).items() <= warehouse.latest.rows_after.items()
     assert warehouse.latest.rows_after[LINK.name] > 0
-    assert bag(warehouse.read(TOO_LONG).select(*EXTRACT.columns)) == bag(extract.where(IS_TOO_LONG))
+    assert bag(warehouse.read(TOO_LONG).select(*EXTRACT.columns)) == bag(extract.where(is_too_long()))
     assert not list((tmp_path / "staging").iterdir())
 
     before = contents(warehouse.tables())
@@ -109,7 +109,7 @@ def test_a_rejected_delivery_changes_no_table_and_its_offenders_are_saved(spark,
     before, delivery = warehouse.latest, read_table(spark, odd_dir, FEED).where("load_no = 2")
     apply_deliveries(warehouse, delivery, strict=True)
     assert all(warehouse.latest.folders[table.name] == before.folders[table.name] for table in TABLES)
-    assert bag(warehouse.read(TOO_LONG).drop("load_label")) == bag(delivery.where(IS_TOO_LONG))
+    assert bag(warehouse.read(TOO_LONG).drop("load_label")) == bag(delivery.where(is_too_long()))
 
 
 def test_single_merges_write_what_they_report(spark, odd_dir, tmp_path):
