@@ -10,13 +10,13 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blotter.functions.geo import METRES_PER_DEGREE, is_known_point, metres_between, space_coordinates
 from blotter.functions.times import time_slot
 from blotter.jobs import job
-from blotter.operators.joins import lookup
+from blotter.operators.joins import lookup, never_broadcast
 from blotter.operators.reshape import stack
 from blotter.schema import REPORT
 from blotter.sources.parquet import read_table
@@ -28,6 +28,10 @@ LOOK_BACK = timedelta(hours=168)
 # A point is busy in a slot if it has more moments there than this.
 QUIET_MOMENTS = 16
 
+# In radii. Wider cubes mean fewer copies of each moment, but more points to test.
+_CUBE_WIDTH = 3
+_ROUNDING_MARGIN = 1.001
+
 _MOMENT = ("latitude", "longitude", "date_occured")
 _SITE = ("site_latitude", "site_longitude", "site_slot")
 
@@ -39,14 +43,16 @@ def forerunners(reports: DataFrame, radius: float = RADIUS_METRES, look_back: ti
     """
     used = reports.where(F.isnotnull("date_occured") & is_known_point()).select(REPORT.id, *_MOMENT)
     moments = materialize(_moments(used, look_back))
-    earlier = moments.toDF("site_latitude", "site_longitude", "then", "n", "id", "site_slot", "is_busy")
+    earlier = moments.toDF("site_latitude", "site_longitude", "then", "n", "id", "site_slot")
+    busy_sites = materialize(earlier.groupBy(*_SITE).count().where(F.col("count") > QUIET_MOMENTS))
+    quiet, busy = (earlier.join(busy_sites, list(_SITE), how) for how in ("anti", "semi"))
 
     elapsed = F.col("date_occured") - F.col("then")
-    from_quiet = _with_nearby(moments, earlier.where("NOT is_busy"), radius).where(
-        (F.col("then") < F.col("date_occured")) & (elapsed <= look_back)
-    )
-    busy = earlier.where("is_busy")
-    from_busy = _answers(_with_nearby(moments, busy.select(*_SITE).distinct(), radius), busy, look_back)
+    is_recent, is_near = (elapsed > timedelta(0)) & (elapsed <= look_back), _is_near(radius)
+    asking = _in_cells_around(moments, radius)
+    from_quiet = asking.join(never_broadcast(_in_own_cells(quiet, radius)), "cell").where(is_recent & is_near)
+    questions = asking.join(_in_own_cells(busy_sites, radius), "cell").where(is_near)
+    from_busy = _answers(questions, busy, look_back)
     found = (
         from_quiet.select(*from_busy.columns)
         .union(from_busy)
@@ -57,33 +63,39 @@ def forerunners(reports: DataFrame, radius: float = RADIUS_METRES, look_back: ti
 
 
 def _moments(reports: DataFrame, look_back: timedelta) -> DataFrame:
-    """Each distinct point and time: its `n` reports, their smallest `id`, its slot, and is_busy."""
+    """Each distinct point and time: its `n` reports, their smallest `id`, and its slot."""
     return (
         reports.groupBy(*_MOMENT)
         .agg(F.count("*").alias("n"), F.min(REPORT.id).alias("id"))
         .withColumn("slot", time_slot(F.col("date_occured"), look_back))
-        .withColumn("is_busy", F.count("*").over(Window.partitionBy("latitude", "longitude", "slot")) > QUIET_MOMENTS)
     )
 
 
-def _with_nearby(moments: DataFrame, sites: DataFrame, radius: float) -> DataFrame:
-    """Each moment with the rows of `sites` that lie within reach, in its own slot or the one before."""
-    reach = radius * 1.001
-    cube_width = 3 * reach
-    here, there = (F.col("latitude"), F.col("longitude")), (F.col("site_latitude"), F.col("site_longitude"))
+def _cube(metres: Column, radius: float) -> Column:
+    return F.floor(metres / (_CUBE_WIDTH * radius))
+
+
+def _in_own_cells(sites: DataFrame, radius: float) -> DataFrame:
+    """Add `cell`: the site's cube, once in its own slot and once in the next."""
+    cube = (_cube(axis, radius) for axis in space_coordinates(sites.site_latitude, sites.site_longitude))
+    in_slots = sites.withColumn("slot", F.explode(F.array(sites.site_slot, sites.site_slot + 1)))
+    return in_slots.select(*sites.columns, F.xxhash64("slot", *cube).alias("cell"))
+
 
-    own_cube = (F.floor(axis / cube_width) for axis in space_coordinates(*there))
-    offered = sites.withColumn("slot", F.explode(F.array("site_slot", F.col("site_slot") + 1)))
-    offered = offered.select(*sites.columns, F.xxhash64("slot", *own_cube).alias("cell"))
+def _in_cells_around(moments: DataFrame, radius: float) -> DataFrame:
+    """Each moment once for every `cell` of its slot that it can reach into."""
+    reach = radius * _ROUNDING_MARGIN
+    for name, axis in zip("xyz", space_coordinates(F.col("latitude"), F.col("longitude"))):
+        cubes = F.sequence(_cube(axis - reach, radius), _cube(axis + reach, radius))
+        moments = moments.withColumn(name, F.explode(cubes))
+    return moments.select(*_MOMENT, F.xxhash64("slot", "x", "y", "z").alias("cell"))
 
-    asking = moments
-    for name, axis in zip("xyz", space_coordinates(*here)):
-        cubes_in_reach = F.sequence(F.floor((axis - reach) / cube_width), F.floor((axis + reach) / cube_width))
-        asking = asking.withColumn(name, F.explode(cubes_in_reach))
-    asking = asking.select(*_MOMENT, F.xxhash64("slot", *"xyz").alias("cell"))
 
-    could_be_near = F.abs(here[0] - there[0]) <= reach / METRES_PER_DEGREE
-    return asking.join(offered, "cell").where(could_be_near & (metres_between(*here, *there) <= radius))
+def _is_near(radius: float) -> Column:
+    """Whether the moment and the site are within `radius`. Most pairs already fail on latitude alone."""
+    lat, lon, site_lat, site_lon = map(F.col, ("latitude", "longitude", "site_latitude", "site_longitude"))
+    could_be = F.abs(lat - site_lat) * METRES_PER_DEGREE <= radius * _ROUNDING_MARGIN
+    return could_be & (metres_between(lat, lon, site_lat, site_lon) <= radius)
 
 
 def _answers(questions: DataFrame, busy: DataFrame, look_back: timedelta) -> DataFrame:

@@ -12,7 +12,6 @@ from blotter.jobs import job
 from blotter.operators.components import connected_components
 from blotter.operators.joins import lookup
 from blotter.operators.sessions import sessionize
-from blotter.plans.denormalize import with_label
 from blotter.schema import LOCATION, REPORT
 from blotter.sources.parquet import read_table, read_tables
 from blotter.sources.scratch import materialize

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import argparse
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,15 +13,18 @@ from blotter.plans.database import load_into_database
 from blotter.plans.denormalize import flat_rows
 from blotter.plans.load import load_csv_folder
 from blotter.plans.warehouse import LINK_BY_PAIR, LINK_UNLINKED_REPORTS, Warehouse
-from blotter.schema import TABLES
+from blotter.schema import FEED, TABLES
 from blotter.session import build_session
 from blotter.sources.csv_files import write_csv
 from blotter.sources.csv_lines import BAD_LINES, read_download
 from blotter.sources.folders import new_folder
 from blotter.sources.jdbc import Database
 from blotter.sources.parquet import write_table, write_tables
+from blotter.sources.scratch import materialize
+from blotter.streaming.load import start_load
 
 _LINK_RULES = {"unlinked-reports": LINK_UNLINKED_REPORTS, "all-missing": LINK_BY_PAIR}
+_ADD_LINKS_HELP = "link only the reports that have no crime yet (the default), or add every missing link"
 _ROWS_SHOWN = 50
 
 
@@ -43,7 +46,13 @@ def _load_database(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     records, damaged = read_download(spark, args.csv_folder)
     quarantine = new_folder(spark, args.quarantine, "load")
     write_table(damaged, quarantine, BAD_LINES)
-    return load_into_database(database, records, quarantine, rules=_LINK_RULES[args.add_links])
+    return load_into_database(database, materialize(records), quarantine, rules=_LINK_RULES[args.add_links])
+
+
+def _follow(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Keep a warehouse current from a folder in which Parquet files of changes arrive."""
+    changes = spark.readStream.schema(FEED.ddl).parquet(args.inbox)
+    start_load(changes, Warehouse(spark, args.warehouse), args.every).awaitTermination()
 
 
 def _truncate(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -69,7 +78,9 @@ def _log(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _snapshot(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write a warehouse's tables into a data folder, for jobs and other tools to read."""
-    write_tables(spark, Warehouse(spark, args.warehouse).tables(), args.data_dir)
+    warehouse = Warehouse(spark, args.warehouse)
+    version = warehouse.latest if args.version is None else warehouse.version(args.version)
+    write_tables(spark, warehouse.tables(version), args.data_dir)
 
 
 def _export(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -93,7 +104,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="blotter", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
 
-    def command(name: str, action, *arguments: str) -> argparse.ArgumentParser:
+    def command(name: str, action: Callable, *arguments: str) -> argparse.ArgumentParser:
         options = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
         options.set_defaults(action=action)
         for argument in arguments:
@@ -104,12 +115,15 @@ def _parser() -> argparse.ArgumentParser:
         command("load", _load, "csv_folder", "warehouse"),
         command("load-database", _load_database, "csv_folder", "quarantine"),
     ):
-        load.add_argument("--add-links", choices=_LINK_RULES, default="unlinked-reports")
+        load.add_argument("--add-links", choices=_LINK_RULES, default="unlinked-reports", help=_ADD_LINKS_HELP)
+    follow = command("follow", _follow, "inbox", "warehouse")
+    follow.add_argument("--every", help='an interval such as "5 minutes"; without one, catch up and stop')
     command("truncate", _truncate, "warehouse")
     command("truncate-database", _truncate_database)
     command("compact", _compact, "warehouse")
     command("log", _log, "warehouse")
-    command("snapshot", _snapshot, "warehouse", "data_dir")
+    snapshot = command("snapshot", _snapshot, "warehouse", "data_dir")
+    snapshot.add_argument("--version", type=int, help="a number from the log; by default the latest")
     command("export", _export, "warehouse", "csv_folder")
     run = command("run", _run)
     run.add_argument("job", choices=all_jobs(), metavar="job", help="one of those that `blotter jobs` lists")

@@ -16,7 +16,8 @@ from blotter.functions.text import short_key, tidy
 from blotter.jobs import job
 from blotter.models.linkage import learn_match_chance
 from blotter.operators.dedupe import one_per_key
-from blotter.operators.joins import lookup
+from blotter.operators.joins import lookup, never_broadcast
+from blotter.operators.merge import unmatched
 from blotter.operators.reshape import union_all
 from blotter.operators.spelling import one_character_less, one_word_less
 from blotter.plans.cleanse import ADDRESS_ABBREVIATIONS, location_name
@@ -55,6 +56,10 @@ def _spellings(addresses: DataFrame) -> DataFrame:
     return materialize(distinct.withColumn("digits", F.regexp_replace("spelling", "[^0-9]+", "")))
 
 
+def _sharing(new: DataFrame, old: DataFrame) -> DataFrame:
+    return new.join(never_broadcast(old), "remainder")
+
+
 def candidate_pairs(new: DataFrame, old: DataFrame) -> DataFrame:
     """new_spelling, old_spelling and by_word for the pairs that are worth comparing.
 
@@ -67,12 +72,12 @@ def candidate_pairs(new: DataFrame, old: DataFrame) -> DataFrame:
     whole_old = old.select("old_spelling", short_key(old.old_spelling).alias("remainder"))
     only_one = F.when(F.count("*") == 1, F.max("old_spelling"))
     alone = old.groupBy("point", "digits").agg(only_one.alias("old_spelling")).dropna()
-    # Spark's size estimate misses that a spelling has many remainders, so it must not broadcast them.
-    old_remainders = one_character_less(old, "old_spelling").hint("merge")
+    # A spelling that is longer than every stored one by two or more shares no character remainder.
+    short_enough = new.where(F.length("new_spelling") <= old.agg(F.max(F.length("old_spelling")) + 1).scalar())
     found = [
-        (one_character_less(new, "new_spelling").join(old_remainders, "remainder"), False),
-        (one_word_less(new, "new_spelling").hint("merge").join(whole_old, "remainder"), True),
-        (one_word_less(old, "old_spelling").hint("merge").join(whole_new, "remainder"), True),
+        (_sharing(one_character_less(short_enough, "new_spelling"), one_character_less(old, "old_spelling")), False),
+        (_sharing(one_word_less(new, "new_spelling"), whole_old), True),
+        (_sharing(whole_new, one_word_less(old, "old_spelling")), True),
         (new.join(alone, ["point", "digits"]), False),
     ]
     pair = ("new_spelling", "old_spelling")
@@ -107,7 +112,7 @@ def address_matches(download: DataFrame, locations: DataFrame, reports: DataFram
     usage = _usual_points(reports.withColumnRenamed("location_id_fk", LOCATION.id), LOCATION.id)
     unknown, old = together(
         download.sparkSession,
-        lambda: materialize(addresses.join(locations, LOCATION.label, "anti")),
+        lambda: materialize(unmatched(locations, addresses, [LOCATION.label])),
         lambda: _spellings(locations.dropna().join(usage, LOCATION.id, "left")),
     )
     compared = materialize(_compare(_spellings(unknown), old))

@@ -26,6 +26,9 @@ ASPECTS = ("crime", "weapon", "premises", "time", "victim")
 _PAIRS = tuple(combinations(ASPECTS, 2))
 _COMBINATION = ("pair_no", "first", "second")
 
+# Surprise is a whole number, so that its sums don't depend on the order of the rows.
+_UNITS_PER_BIT = 1_000_000
+
 
 def _aspects(reports: DataFrame, links: DataFrame) -> DataFrame:
     """The ASPECTS of each report and linked crime. They are hashed to share one type, and null is a value."""
@@ -46,13 +49,13 @@ def _combinations(aspects: DataFrame) -> DataFrame:
 
 
 def _learn_surprise(seen: DataFrame) -> DataFrame:
-    """Per combination, in bits, how much rarer than by chance it is; 0 if it isn't rarer."""
+    """Per combination, in millionths of a bit, how much rarer than by chance it is; 0 if it isn't rarer."""
     with_first, with_second, with_any = (
         F.sum("count").over(Window.partitionBy("pair_no", *value)) for value in (["first"], ["second"], [])
     )
     # The count includes the report that is being judged, so one is added to the expectation too.
     expected = 1 + with_first / with_any * with_second
-    surprise = F.greatest(F.lit(0), F.log2(expected / F.col("count")))
+    surprise = F.greatest(F.lit(0), F.floor(F.log2(expected / F.col("count")) * _UNITS_PER_BIT))
     return seen.groupBy(*_COMBINATION).count().select(*_COMBINATION, surprise.alias("surprise"))
 
 
@@ -62,18 +65,15 @@ def review_queue(reports: DataFrame, links: DataFrame) -> DataFrame:
     The score is the greatest surprise among the report's combinations plus their mean.
     """
     seen = _combinations(_aspects(reports, links))
-    tie_broken = F.floor(F.col("surprise") * 1e6) * len(_PAIRS) + F.col("pair_no")
+    score = (F.max("surprise") + F.avg("surprise")) / _UNITS_PER_BIT
+    oddest = F.max_by("pair_no", F.col("surprise") * len(_PAIRS) + F.col("pair_no"))
     scores = (
         lookup(seen, materialize(_learn_surprise(seen)), _COMBINATION)
         .groupBy(REPORT.id)
-        .agg(
-            F.round(F.max("surprise") + F.avg("surprise"), 6).alias("score"),
-            F.max_by("pair_no", tie_broken).alias("oddest"),
-        )
-        .withColumn("ordinariness", -F.col("score"))
+        .agg(score.alias("score"), (-score).alias("ordinariness"), oddest.alias("oddest"))
     )
     oddest_pair = F.lit([f"{first} and {second}" for first, second in _PAIRS])[F.col("oddest")]
-    ranked = numbered(materialize(scores), ["ordinariness", REPORT.id], "review_rank")
+    ranked = numbered(scores, ["ordinariness", REPORT.id], "review_rank")
     return ranked.select(REPORT.id, "score", "review_rank", oddest_pair.alias("oddest_pair"))
 
 

@@ -4,8 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,6 +12,7 @@ from pyspark.sql import functions as F
 
 from blotter.functions.times import hour_or_unknown
 from blotter.jobs import job
+from blotter.plans.denormalize import with_crimes
 from blotter.schema import ARREST_STATUSES, LINK, REPORT
 from blotter.sources.parquet import read_tables
 from blotter.sources.scratch import materialize
@@ -39,30 +39,26 @@ def _features() -> dict[str, Column]:
     }
 
 
-def _token(name: str, value: Column) -> Column:
-    return F.concat_ws("=", F.lit(name), value.cast("string"))
-
-
 def cases(reports: DataFrame, links: DataFrame) -> DataFrame:
-    """Reports with a status and a date: whether `arrested`, and their features and crimes as `tokens`."""
-    by_report = links.groupBy(links.report_id_fk.alias(REPORT.id))
-    crimes = by_report.agg(F.collect_list(_token("crime", links.crime_id_fk)).alias("crimes"))
-    features = F.array(*(_token(name, value) for name, value in _features().items()))
-    tokens = F.concat(features, F.coalesce("crimes", F.lit(["crime"])))
-    is_arrested = F.col("status_code").isin(*ARREST_STATUSES)
-    return (
-        reports.dropna(subset=["status_code", "date_reported"])
-        .join(crimes, REPORT.id, "left")
-        .select(REPORT.id, "date_reported", is_arrested.alias("arrested"), tokens.alias("tokens"))
+    """Reports with a status and a date: whether `arrested`, and a hashed vector of `features` and crimes."""
+    decided = reports.dropna(subset=["status_code", "date_reported"])
+    own = F.array(*(F.hash(F.lit(name), value) for name, value in _features().items()))
+    no_crime = F.array(F.hash(F.lit("crime")))
+    tokenized = with_crimes(decided, links, F.hash(F.lit("crime"), "crime_id_fk")).select(
+        REPORT.id,
+        "date_reported",
+        F.col("status_code").isin(*ARREST_STATUSES).alias("arrested"),
+        F.concat(own, F.coalesce("crimes", no_crime)).alias("tokens"),
     )
+    hashing = HashingTF(inputCol="tokens", outputCol="features", numFeatures=_HASH_BUCKETS)
+    return hashing.transform(tokenized).drop("tokens")
 
 
-def fit_arrest_model(training: DataFrame, n_cases: int) -> PipelineModel:
-    hashing = HashingTF(inputCol="tokens", outputCol="features", numFeatures=_HASH_BUCKETS)
+def fit_arrest_model(training: DataFrame, n_cases: int) -> LogisticRegressionModel:
     regression = LogisticRegression(
         family="binomial", regParam=_PRIOR_PRECISION / n_cases, standardization=False, maxIter=50, tol=1e-4
     )
-    return Pipeline(stages=[hashing, regression]).fit(training.withColumn("label", training.arrested.cast("double")))
+    return regression.fit(training.withColumn("label", training.arrested.cast("double")))
 
 
 def arrest_chances(reports: DataFrame, links: DataFrame, score_from: date = SCORE_FROM) -> DataFrame:
@@ -75,7 +71,8 @@ def arrest_chances(reports: DataFrame, links: DataFrame, score_from: date = SCOR
     else:
         # With only one outcome there is nothing to tell apart, so Laplace's rule gives the chance.
         chance = F.lit((n_arrests + 1) / (n_cases + 2))
-    return later.select(REPORT.id, "arrested", chance.alias("arrest_chance"))
+    # The last digits depend on the order in which tasks finish.
+    return later.select(REPORT.id, "arrested", F.round(chance, 6).alias("arrest_chance"))
 
 
 @job

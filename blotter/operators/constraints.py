@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import cache
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blotter.functions.logic import any_of
@@ -56,8 +57,8 @@ def audit(tables: Tables, known: Tables | None = None) -> DataFrame:
     that a row holds or refers to goes through one aggregation, so there are no joins, and much-used
     keys collapse before the shuffle.
     """
-    mentions = [_audited_mentions(table, rows) for table, rows in tables.items()]
-    mentions += [_known_mentions(table, rows) for table, rows in (known or {}).items()]
+    mentions = [rows.select(_audited_mentions(table)) for table, rows in tables.items()]
+    mentions += [rows.select(_known_mention(table)) for table, rows in (known or {}).items()]
     has_key, held = F.isnotnull("key"), F.col("held")
     return (
         union_all(mentions)
@@ -74,14 +75,15 @@ def audit(tables: Tables, known: Tables | None = None) -> DataFrame:
     )
 
 
-def _audited_mentions(table: Table, rows: DataFrame) -> DataFrame:
+@cache
+def _audited_mentions(table: Table) -> Column:
     own = (table.name, key_text(table.key), True, 1, any_too_long(table.max_lengths).cast("int"))
     referred = ((parent.name, as_text(column), False, 0, 0) for column, parent in table.references.items())
-    return rows.select(stack(_MENTION, [own, *referred]))
+    return stack(_MENTION, [own, *referred])
 
 
-def _known_mentions(table: Table, rows: DataFrame) -> DataFrame:
-    return rows.select(stack(_MENTION, [(table.name, key_text(table.key), True, 0, 0)]))
+def _known_mention(table: Table) -> Column:
+    return stack(_MENTION, [(table.name, key_text(table.key), True, 0, 0)])
 
 
 def validate(tables: Tables, known: Tables | None = None) -> dict[str, int]:

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,3 +23,17 @@ def one_per_key(
     chosen = rows.groupBy(*keys).agg(F.max(F.struct(*values)).alias("_row"), F.count("*").alias("_n"))
     counted = [F.col("_n").alias(count_as)] if count_as else []
     return chosen.select(*keys, "_row.*", *counted)
+
+
+def drop_copies(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A stream's rows the first time that their non-null `keys` are seen.
+
+    A streaming dropDuplicates sends all copies of a row to one task, so they are thinned out first.
+    """
+    thinned = stream.mapInArrow(partial(_first_in_each_batch, keys=list(keys)), stream.schema)
+    return thinned.dropDuplicates(list(keys))
+
+
+def _first_in_each_batch(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield batch.filter(pa.array(~batch.select(keys).to_pandas().duplicated()))

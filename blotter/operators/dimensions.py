@@ -38,7 +38,9 @@ def extract_dimensions(
     """
     if on_conflict not in ("max", "raise"):
         raise ValueError(f"on_conflict must be max or raise, not {on_conflict}")
-    codes = description_counts(rows, dimensions).groupBy("table_name", "code")
+    # The maximum of a text is found by sorting. The filter drops nothing, but it keeps Spark from
+    # skipping the counts and sorting every row instead of the few distinct ones.
+    codes = description_counts(rows, dimensions).where("n_rows > 0").groupBy("table_name", "code")
     if on_conflict == "raise":
         refuse_any(codes.count().where("count > 1"), "codes with several descriptions")
     return codes.agg(F.max("description").alias("description"))

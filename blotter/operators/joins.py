@@ -27,13 +27,26 @@ def measured(rows: DataFrame) -> DataFrame:
     return rows if is_small(rows) else materialize(rows)
 
 
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """Have a join with these rows sort both sides. Spark sizes exploded rows and lists by their files alone."""
+    return rows.hint("merge")
+
+
+def keys_of(table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The columns `keys` for a semi or anti join. If they have to be shuffled, repeats are dropped first."""
+    held = table.select(*keys)
+    return held if is_small(held) else held.distinct()
+
+
 def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
-    """Join `rows`, whose keys may be skewed, to `table`, which has few rows per key.
+    """Join `rows`, whose keys may be skewed, to `table`.
 
-    If either side is small, skew can't hurt and Spark chooses the join. Otherwise it is salted.
-    `how` is left, inner, semi or anti.
+    `how` is semi or anti, or else left or inner if `table` has few rows per key. If either side is
+    small, skew can't hurt and Spark chooses the join. Otherwise it is salted.
     """
     keys = [on] if isinstance(on, str) else list(on)
+    if how in ("semi", "anti"):
+        table = keys_of(table, keys)
     if is_small(table) or is_small(rows):
         return rows.join(table, keys, how)
     return salted_join(rows, table, keys, how)

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blotter.operators.constraints import key_violations, refuse_any
-from blotter.operators.joins import is_small, narrowed
+from blotter.operators.joins import keys_of, narrowed
 from blotter.operators.reshape import stack
 
 
@@ -34,9 +34,7 @@ def upsert(target: DataFrame, staged: DataFrame, keys: Sequence[str], check: boo
 
 def unmatched(target: DataFrame, staged: DataFrame, on: Sequence[str]) -> DataFrame:
     """What an insert-only merge adds: the staged rows that no target row equals in `on`."""
-    held = narrowed(target.select(*on), staged, on)
-    # `on` may be only part of the target's key, so its repeats are dropped before any shuffle.
-    return staged.join(held if is_small(held) else held.distinct(), list(on), "anti")
+    return staged.join(keys_of(narrowed(target.select(*on), staged, on), on), list(on), "anti")
 
 
 def upsert_actions(target: DataFrame, staged: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -27,7 +27,6 @@ def _in_slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:
 
 def _shifted(slices: DataFrame, name: str, weight: Column) -> DataFrame:
     """Add to the column `name` the total weight of all slices before a row's own."""
-    slices = materialize(slices)
     totals = dict(slices.groupBy(SLICE).agg(F.sum(weight)).collect())
     offsets = list(accumulate((totals.get(number, 0) for number in range(max(totals, default=0))), initial=0))
     return slices.withColumn(name, F.col(name) + F.lit(offsets)[F.col(SLICE)]).drop(SLICE)
@@ -41,14 +40,15 @@ def sliced(rows: DataFrame, order: Sequence[str]) -> DataFrame:
 def numbered(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     """Add each row's position from 1, ascending with nulls first. `order` should have no ties."""
     in_slice = F.monotonically_increasing_id() % _IDS_PER_PARTITION + 1
-    return _shifted(_in_slices(rows, order).sortWithinPartitions(*order).withColumn(name, in_slice), name, F.lit(1))
+    slices = materialize(_in_slices(rows, order).sortWithinPartitions(*order).withColumn(name, in_slice))
+    return _shifted(slices, name, F.lit(1)) if len(slices.inputFiles()) > 1 else slices.drop(SLICE)
 
 
 def with_total_before(rows: DataFrame, order: Sequence[str], weight: str, name: str) -> DataFrame:
     """Add the sum of the whole-number column `weight` over all earlier rows."""
     earlier = Window.partitionBy(SLICE).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     in_slice = F.coalesce(F.sum(weight).over(earlier), F.lit(0))
-    return _shifted(_in_slices(rows, order).withColumn(name, in_slice), name, F.col(weight))
+    return _shifted(materialize(_in_slices(rows, order).withColumn(name, in_slice)), name, F.col(weight))
 
 
 def weighted_median(rows: DataFrame, value: str, weight: str) -> float | None:

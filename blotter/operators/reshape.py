@@ -16,7 +16,8 @@ def stack(names: Sequence[str], entries: Iterable[Sequence[object]]) -> Column:
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    return reduce(lambda left, right: left.unionByName(right), frames)
+    """All rows of one or more frames whose columns come in the same order."""
+    return reduce(lambda left, right: left.union(right), frames)
 
 
 def constant_rows(spark: SparkSession, names: Sequence[str], rows: Iterable[Sequence[object]]) -> DataFrame:

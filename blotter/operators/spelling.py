@@ -22,11 +22,15 @@ def one_character_less(rows: DataFrame, text: str, keep_digits: bool = False) ->
 
 
 def one_word_less(rows: DataFrame, text: str) -> DataFrame:
-    """Add `position` and `remainder`: `text` without each of its space-separated words in turn."""
-    words = F.split(text, " ")
-    variants = rows.withColumn("position", F.explode(F.sequence(F.lit(1), F.size(words))))
-    others = F.filter(words, lambda _, index: index != F.col("position") - 1)
-    return _with_remainder(variants, F.array_join(others, " "))
+    """Add `position` and `remainder`: `text`, whose words are parted by single spaces, without each in turn."""
+    position, n_words = F.col("position"), F.col("_n_words")
+    counted = rows.withColumn("_n_words", F.size(F.split(text, " ")))
+    variants = counted.withColumn("position", F.explode(F.sequence(F.lit(1), n_words)))
+    before, after = (
+        F.call_function("substring_index", F.col(text), F.lit(" "), count)
+        for count in (position - 1, position - n_words)
+    )
+    return _with_remainder(variants, F.trim(F.concat_ws(" ", before, after))).drop("_n_words")
 
 
 def _with_remainder(variants: DataFrame, remainder: Column) -> DataFrame:

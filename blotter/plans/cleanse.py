@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import timedelta
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,6 +40,7 @@ def location_name() -> Column:
     return tidy(F.col("location"), ADDRESS_ABBREVIATIONS)
 
 
+@cache
 def is_too_long() -> Column:
     """Whether a flat row breaks one of the MAX_LENGTHS; never null."""
     tests = {name: F.length(name) > limit for name, limit in MAX_LENGTHS.items()}

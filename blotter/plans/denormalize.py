@@ -10,10 +10,21 @@ from pyspark.sql import functions as F
 from blotter.functions.text import key_text
 from blotter.functions.times import format_clock, format_day
 from blotter.jobs import job
-from blotter.operators.joins import lookup
+from blotter.operators.joins import lookup, never_broadcast
 from blotter.operators.reshape import union_all
 from blotter.plans.normalize import NAMED_REPORT_COLUMNS, REPORT_COLUMN_OF
-from blotter.schema import CODE_LISTS, CRIME, CRIME_COLUMNS, EXTRACT, LINK, LOCATION, REPORT, Table, Tables
+from blotter.schema import (
+    CODE_COLUMNS,
+    CODE_LISTS,
+    CRIME,
+    CRIME_COLUMNS,
+    EXTRACT,
+    LINK,
+    LOCATION,
+    REPORT,
+    Table,
+    Tables,
+)
 from blotter.sources.csv_files import read_csv, write_csv
 from blotter.sources.parquet import read_stored
 from blotter.sources.scratch import output_folder
@@ -26,12 +37,10 @@ def with_label(rows: DataFrame, column: str, parent: Table, parent_rows: DataFra
 
 def labelled_keys(tables: Tables, which: Iterable[Table]) -> DataFrame:
     """Rows of different tables side by side: table_name, row_key (as text) and label."""
-
-    def entries(table: Table) -> DataFrame:
-        label = table.label or F.lit(None).cast("string")
-        return tables[table].select(F.lit(table.name), key_text(table.key), label).toDF("table_name", "row_key", "label")
-
-    return union_all(map(entries, which))
+    return union_all(
+        tables[table].select(F.lit(table.name), key_text(table.key), table.label or F.lit(None).cast("string"))
+        for table in which
+    ).toDF("table_name", "row_key", "label")
 
 
 def code_entries(tables: Tables) -> DataFrame:
@@ -44,16 +53,17 @@ def stored_named_reports(tables: Tables) -> DataFrame:
     return with_label(tables[REPORT], "location_id_fk", LOCATION, tables[LOCATION]).select(*NAMED_REPORT_COLUMNS)
 
 
-def _with_crimes(reports: DataFrame, links: DataFrame, item: Column) -> DataFrame:
+def with_crimes(reports: DataFrame, links: DataFrame, item: Column) -> DataFrame:
     """Add `crimes`, the sorted `item` of each of a report's links. A report has one link per crime at most."""
     by_report = links.groupBy(F.col("report_id_fk").alias(REPORT.id))
-    return reports.join(by_report.agg(F.sort_array(F.collect_list(item)).alias("crimes")), REPORT.id, "left")
+    lists = by_report.agg(F.sort_array(F.collect_list(item)).alias("crimes"))
+    return reports.join(never_broadcast(lists), REPORT.id, "left")
 
 
 def with_crime_ids(reports: DataFrame, links: DataFrame, distinct: bool = False) -> DataFrame:
     """Add crime_ids: the linked codes, ascending and joined by commas. `distinct` hides repeated links."""
     codes = F.array_distinct("crimes") if distinct else F.col("crimes")
-    listed = _with_crimes(reports, links, F.col("crime_id_fk"))
+    listed = with_crimes(reports, links, F.col("crime_id_fk"))
     return listed.withColumn("crime_ids", F.concat_ws(",", codes.cast("array<string>"))).drop("crimes")
 
 
@@ -62,38 +72,51 @@ def reports_with_crime_ids(tables: Tables, distinct: bool = False) -> DataFrame:
     return with_crime_ids(stored_named_reports(tables), tables[LINK], distinct)
 
 
-def described_reports(tables: Tables) -> DataFrame:
-    """Each report with its five labels and `crimes`, the ids and descriptions of its crimes by id."""
+def labelled_reports(tables: Tables) -> DataFrame:
+    """Each report with the names and descriptions of the five rows that it refers to."""
     reports = tables[REPORT]
     for column, parent in REPORT.references.items():
         reports = with_label(reports, column, parent, tables[parent])
-    links = with_label(tables[LINK], "crime_id_fk", CRIME, tables[CRIME])
-    return _with_crimes(reports, links, F.struct("crime_id_fk", "crime_desc"))
+    return reports
+
+
+def _crime_columns(links: DataFrame) -> DataFrame:
+    """Each linked report's lowest crime codes, one in each of the CRIME_COLUMNS."""
+    place = F.col("place")
+    columns = (F.max(F.when(place == no, links.crime_id_fk)).alias(name) for no, name in enumerate(CRIME_COLUMNS, 1))
+    return (
+        links.withColumn("place", F.row_number().over(Window.partitionBy("report_id_fk").orderBy("crime_id_fk")))
+        .where(place <= len(CRIME_COLUMNS))
+        .groupBy(F.col("report_id_fk").alias(REPORT.id))
+        .agg(*columns)
+    )
 
 
 def flat_rows(tables: Tables) -> DataFrame:
     """One row per report in the publisher's layout, which has room for its four lowest crime codes."""
-    place = F.row_number().over(Window.partitionBy("report_id_fk").orderBy("crime_id_fk"))
-    lowest = tables[LINK].withColumn("place", place).where(F.col("place") <= len(CRIME_COLUMNS))
-    sources = {
-        **{flat: F.col(stored) for flat, stored in REPORT_COLUMN_OF.items()},
-        **{name: F.get("crimes", position).crime_id_fk for position, name in enumerate(CRIME_COLUMNS)},
+    renamed = {stored: flat for flat, stored in REPORT_COLUMN_OF.items()}
+    renamed |= {table.label: CODE_COLUMNS[table.name][1] for table in CODE_LISTS}
+    derived = {
         "date_rptd": format_day(F.col("date_reported")),
         "date_occ": format_day(F.col("date_occured")),
         "time_occ": format_clock(F.col("date_occured")),
-        "crm_cd": F.get("crimes", 0).crime_id_fk,
-        "crm_cd_desc": F.get("crimes", 0).crime_desc,
-        "premis_desc": F.col("premisis_desc"),
-        "weapon_desc": F.col("weapon"),
-        "location": F.col("location_name"),
+        "crm_cd": F.col("crm_cd_1"),
+        "location": F.col(LOCATION.label),
     }
-    return described_reports({**tables, LINK: lowest}).withColumns(sources).select(*EXTRACT.columns)
+    return (
+        labelled_reports(tables)
+        .join(never_broadcast(_crime_columns(tables[LINK])), REPORT.id, "left")
+        .withColumns(derived)
+        .transform(with_label, "crm_cd", CRIME, tables[CRIME])
+        .withColumnsRenamed(renamed)
+        .select(*EXTRACT.columns)
+    )
 
 
-@job
-def report_details(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show each stored report as one readable row, with descriptions in place of codes."""
-    return described_reports(read_stored(spark, data_dir)).select(
+def readable_reports(tables: Tables) -> DataFrame:
+    """One row per report, with descriptions in place of codes and its crimes in the order of their ids."""
+    links = with_label(tables[LINK], "crime_id_fk", CRIME, tables[CRIME])
+    return with_crimes(labelled_reports(tables), links, F.struct("crime_id_fk", CRIME.label)).select(
         "report_id_pk",
         "date_reported",
         "date_occured",
@@ -112,6 +135,12 @@ def report_details(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
+def report_details(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show each stored report as one readable row, with descriptions in place of codes."""
+    return readable_reports(read_stored(spark, data_dir))
+
+
 @job
 def export_flat_csv(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Write the stored tables as CSV files that a load can take again, and return them read back."""

@@ -140,8 +140,6 @@ def truncate_and_reload(spark: SparkSession, data_dir: str, target: str | None =
 def _identities(tables: Tables) -> DataFrame:
     """table_name and key of each row. Locations get new ids in a rebuild, so they go by name."""
     return union_all(
-        tables[table]
-        .select(F.lit(table.name), as_text(table.label if table is LOCATION else table.id))
-        .toDF("table_name", "key")
+        tables[table].select(F.lit(table.name), as_text(table.label if table is LOCATION else table.id))
         for table in ENTITIES
-    )
+    ).toDF("table_name", "key")

@@ -17,7 +17,7 @@ from blotter.functions.times import time_slot
 from blotter.jobs import job
 from blotter.operators.components import connected_components
 from blotter.operators.joins import lookup, measured
-from blotter.operators.sessions import number_sessions, slot_spans
+from blotter.operators.sessions import slot_spans
 from blotter.operators.spelling import one_character_less
 from blotter.schema import LINK, LOCATION, REPORT
 from blotter.sources.parquet import read_table, read_tables
@@ -53,20 +53,20 @@ def spelling_clusters(locations: DataFrame) -> DataFrame:
 def same_event_clusters(reports: DataFrame, links: DataFrame, gap: timedelta = SAME_EVENT_GAP) -> DataFrame:
     """The reports tied to others by the same point, victim and a crime, at most `gap` apart.
 
-    Per crime these ties are sessions. They are found from one summary per time slot, so an event
-    that a faulty load has filed very many times costs no more than any other.
+    An event's reports in one time slot as wide as the gap all match, so they are summarised first.
+    An event that a faulty load has filed very many times then costs no more than any other.
     """
     dated = reports.where(F.isnotnull("date_occured") & is_known_point())
     filings = dated.join(links.withColumnRenamed("report_id_fk", REPORT.id), REPORT.id)
-    counted = filings.withColumn("n_reports", F.lit(1))
-    spans = slot_spans(counted, SAME_EVENT_COLUMNS, "date_occured", gap, {REPORT.id: F.min, "n_reports": F.sum})
+    counted = filings.withColumns({"head": F.col(REPORT.id), "n_reports": F.lit(1)})
+    spans = slot_spans(counted, SAME_EVENT_COLUMNS, "date_occured", gap, {"head": F.min, "n_reports": F.sum})
 
-    session = Window.partitionBy(*SAME_EVENT_COLUMNS, "session_no")
+    by_time = Window.partitionBy(*SAME_EVENT_COLUMNS).orderBy("started_at")
+    follows_closely = F.col("started_at") - F.lag("ended_at").over(by_time) <= gap
     shared_slots = (
-        number_sessions(spans, SAME_EVENT_COLUMNS, gap)
-        .withColumns({"head": F.min(REPORT.id).over(session), "size": F.sum("n_reports").over(session)})
-        .where("size > 1")
-        .select(_event_and_slot("started_at", gap), "head")
+        spans.withColumn("previous_head", F.when(follows_closely, F.lag("head").over(by_time)))
+        .where("n_reports > 1 OR previous_head IS NOT NULL")
+        .select(_event_and_slot("started_at", gap), F.coalesce("previous_head", "head").alias("head"))
     )
     placed = filings.select(REPORT.id, _event_and_slot("date_occured", gap))
     ties = lookup(placed, measured(shared_slots), "event_and_slot", "inner").select(REPORT.id, "head")

@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from blotter.functions.text import as_text
 from blotter.jobs import job
+from blotter.operators.joins import lookup, measured
 from blotter.schema import FEED, REPORT
 from blotter.sources.parquet import read_table, read_tables
 
+DRIFT_COLUMNS = ("area", "crm_cd", "premis_cd", "weapon_used_cd", "status", "vict_sex", "vict_descent")
+
 
 def _changes(feed: DataFrame) -> DataFrame:
     """Each change once, with the `count` of its rows."""
@@ -61,6 +66,43 @@ def lateness(feed: DataFrame) -> DataFrame:
     )
 
 
+def drift(feed: DataFrame, columns: Sequence[str] = DRIFT_COLUMNS) -> DataFrame:
+    """Per load and column, how far the mix of values is from that of all earlier loads. Null is a value.
+
+    `drift` is the share of the load's changes that would need another value to match that mix (the
+    total variation distance), and null for the first load. n_new_values weren't in any earlier load.
+    """
+    earlier_loads = Window.orderBy("load_no").rowsBetween(Window.unboundedPreceding, -1)
+    counts = measured(
+        feed.select("change_id", "load_no", *columns)
+        .distinct()
+        .unpivot("load_no", [as_text(name).alias(name) for name in columns], "column_name", "value")
+        .groupBy("load_no", "column_name", "value")
+        .count()
+    )
+    totals = (
+        counts.groupBy("load_no", "column_name")
+        .agg(F.sum("count").alias("n_changes"))
+        .withColumn("n_earlier", F.sum("n_changes").over(earlier_loads.partitionBy("column_name")))
+    )
+    excess = F.col("count") / F.col("n_changes") - F.zeroifnull("count_earlier") / F.col("n_earlier")
+    return (
+        counts.withColumn("count_earlier", F.sum("count").over(earlier_loads.partitionBy("column_name", "value")))
+        .transform(lookup, totals, ["load_no", "column_name"], "inner")
+        .groupBy("load_no", "column_name", "n_changes")
+        .agg(
+            F.count_if(F.isnull("count_earlier")).alias("n_new_values"),
+            F.sum(F.when(excess < 0, 0).otherwise(excess)).alias("drift"),
+        )
+    )
+
+
+@job
+def delivery_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how much each delivery's mix of codes departs from the earlier ones, a sign of a faulty export."""
+    return drift(read_table(spark, data_dir, FEED))
+
+
 @job
 def merge_cardinality_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the reports that one delivery holds in several versions, which a plain SQL MERGE refuses."""

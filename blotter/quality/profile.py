@@ -145,7 +145,7 @@ def inferred_types(lines: DataFrame) -> DataFrame:
         split_lines(lines)
         .where(F.size("fields") == len(CSV_FIELDS))
         .select(F.posexplode("fields").alias("position", "value"))
-        .groupBy(position, value)
+        .groupBy(position, _kind_of(value).alias("kind"), (value.startswith("0") & (value != "0")).alias("zero_first"))
         .count()
     )
     is_whole = kind.isin("int", "bigint", "huge")
@@ -156,15 +156,14 @@ def inferred_types(lines: DataFrame) -> DataFrame:
         .otherwise("int")
     )
     return (
-        with_blanks(counts, ((index, None, 0) for index in range(len(CSV_FIELDS))))
-        .withColumn("kind", _kind_of(value))
+        with_blanks(counts, ((index, "empty", False, 0) for index in range(len(CSV_FIELDS))))
         .groupBy((position + 1).alias("field_no"), F.lit(list(CSV_FIELDS))[position].alias("column_name"))
         .agg(
             _rows_where(kind == "empty").alias("n_empty"),
             _rows_where(is_whole).alias("n_whole"),
             _rows_where(kind == "decimal").alias("n_decimal"),
             _rows_where(kind == "text").alias("n_text"),
-            _rows_where(is_whole & value.like("0_%")).alias("n_leading_zero"),
+            _rows_where(is_whole & F.col("zero_first")).alias("n_leading_zero"),
             narrowest.alias("inferred_type"),
         )
     )

@@ -3,7 +3,8 @@ SELECT column_name,
             WHEN column_name != 'time_occ'
             THEN if(regexp_matches(value, '^\d\d/\d\d/\d{4}') AND year(try_strptime(left(value, 10), '%m/%d/%Y')) > 0,
                     'valid', 'invalid')
-            WHEN length(value) > 4 OR NOT regexp_full_match(lpad(value, 4, '0'), '([01]\d|2[0-3])[0-5]\d') THEN 'invalid'
+            WHEN length(value) > 4 THEN 'invalid'
+            WHEN NOT regexp_full_match(lpad(value, 4, '0'), '([01]\d|2[0-3])[0-5]\d') THEN 'invalid'
             WHEN lpad(value, 4, '0') = '0000' THEN 'midnight'
             WHEN length(value) < 4 THEN 'padded'
             ELSE 'valid' END AS outcome,

@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from blotter.functions.text import as_text
 from blotter.jobs import job
 from blotter.operators.bloom import build_filter, probe_filter
-from blotter.operators.reshape import stack, union_all
+from blotter.operators.constraints import audit
+from blotter.operators.reshape import constant_rows, stack, union_all
 from blotter.plans.cleanse import cleanse
 from blotter.plans.denormalize import labelled_keys, stored_named_reports
 from blotter.plans.normalize import NAMED_REPORT_COLUMNS, named_reports, ranked_locations
-from blotter.schema import DIMENSIONS, EXTRACT, LINK, LOCATION, REPORT, Table, Tables
+from blotter.schema import DIMENSIONS, EXTRACT, LINK, LOCATION, REPORT, TABLES, Table, Tables
 from blotter.sources.parquet import read_stored, read_table, read_tables, write_table
 from blotter.sources.scratch import output_folder
 
@@ -69,6 +70,13 @@ def renamed_by_rank(download: DataFrame, locations: DataFrame, reports: DataFram
     )
 
 
+@job
+def stored_rule_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check the stored tables against the key, reference and length rules, which Parquet doesn't enforce."""
+    names = constant_rows(spark, ["table_name"], ([table.name] for table in TABLES))
+    return names.join(audit(read_stored(spark, data_dir)), "table_name", "left").fillna(0)
+
+
 @job
 def unused_dimension_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the code list entries and locations that are no longer used, since merges never delete."""

@@ -29,10 +29,10 @@ _DECIMAL_NUMBER = r"^[+-]?([0-9]++\.?[0-9]*+|\.[0-9]++)([eE][+-]?[0-9]++)?\z"
 
 # Fields that every CSV parser reads alike, and that certainly fit their type.
 _PLAIN_FIELD = {
-    "string": r'(?:"[^"]++"|[^,"]*+)',
-    "int": r"(?:-?[0-9]{1,9})?+",
-    "bigint": r"[0-9]{0,18}+",
-    "double": r"(?:-?[0-9]++(?:\.[0-9]++)?+)?+",
+    "string": r'(?:"[^"]+"|[^,"]*)',
+    "int": r"(?:-?[0-9]{1,9})?",
+    "bigint": r"[0-9]{0,18}",
+    "double": r"(?:-?[0-9]+(?:\.[0-9]+)?)?",
 }
 
 
@@ -69,16 +69,18 @@ def _named_lines(text: DataFrame) -> DataFrame:
     return text.select(F.lit(None).cast("bigint"), file_name, "value").toDF(*CSV_LINES.columns)
 
 
-def split_lines(lines: DataFrame, header: str = HEADER) -> DataFrame:
+def split_lines(lines: DataFrame, header: str = HEADER, unless: Column | None = None) -> DataFrame:
     """Skip blank and header lines, and add `fields`: the unquoted texts, null where empty.
 
     An unclosed quote runs to the end of the line, and quotes inside an unquoted field are text.
+    Lines that meet the condition `unless` aren't split, and their `fields` is null.
     """
     line = F.col("line")
-    raw = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD_AFTER_COMMA))
+    fields = F.transform(F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD_AFTER_COMMA)), _unquoted)
+    if unless is not None:
+        fields = F.when(~unless, fields)
     # Filters can't be pushed through explode, so a line is split once, not once per tested field.
-    fields = F.explode(F.array(F.transform(raw, _unquoted)))
-    return lines.where((F.trim(line) != "") & (line != header)).withColumn("fields", fields)
+    return lines.where((F.trim(line) != "") & (line != header)).withColumn("fields", F.explode(F.array(fields)))
 
 
 def _unquoted(field: Column) -> Column:
@@ -109,7 +111,7 @@ def _with_verdict(split: DataFrame, header: str) -> DataFrame:
         for position, (name, kind) in enumerate(columns.items())
         if kind != "string"
     )
-    is_whole = F.size(fields) == len(columns)
+    is_whole = F.array_size(fields) == len(columns)
     reason = F.when(~is_whole, "field_count").when(F.isnotnull("bad_column"), "bad_number")
     return split.withColumn("bad_column", F.when(is_whole, F.coalesce(*unreadable))).withColumn("reason", reason)
 
@@ -119,12 +121,16 @@ def parse_lines(lines: DataFrame, header: str = HEADER) -> tuple[DataFrame, Data
 
     A line is good if it has as many fields as the header and each number field is empty or fits its type.
     """
-    record, is_plain = layout(header), _is_plain(header)
-    plain = lines.where(is_plain).withColumn("record", F.from_csv("line", record.ddl, {"escape": '"'}))
-    unusual = _with_verdict(split_lines(lines.where(~is_plain), header), header)
-    typed = (F.get(unusual.fields, position).try_cast(kind) for position, kind in enumerate(record.columns.values()))
-    good = plain.select("file_name", "record.*").union(unusual.where("reason IS NULL").select("file_name", *typed))
-    return good.select("file_name", *EXTRACT.columns), unusual.where("reason IS NOT NULL").select(*BAD_LINES.columns)
+    judged = _with_verdict(split_lines(lines, header, unless=_is_plain(header)), header)
+    declared = layout(header)
+    typed = (
+        F.get(judged.fields, position).try_cast(kind).alias(name)
+        for position, (name, kind) in enumerate(declared.columns.items())
+    )
+    plain = F.from_csv("line", declared.ddl, {"escape": '"'})
+    record = F.when(judged.fields.isNull(), plain).otherwise(F.struct(*typed))
+    good = judged.where("reason IS NULL").select("file_name", F.inline(F.array(record)))
+    return good.select("file_name", *EXTRACT.columns), judged.where("reason IS NOT NULL").select(*BAD_LINES.columns)
 
 
 def read_download(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:

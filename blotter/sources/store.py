@@ -12,21 +12,20 @@ from __future__ import annotations
 
 import json
 import logging
-from collections import Counter
 from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from blotter.operators.reshape import union_all
+from blotter.concurrency import together
+from blotter.operators.constraints import validate
 from blotter.schema import Table, Tables
 from blotter.sources import folders
 from blotter.sources.parquet import table_path, write_tables
 
 _LOG_SCHEMA = (
     "number int, label string, facts map<string, bigint>, rows_before map<string, bigint>, "
-    "rows_staged map<string, bigint>, rows_after map<string, bigint>"
+    "rows_staged map<string, bigint>, rows_after map<string, bigint>, progress map<string, bigint>"
 )
 
 logger = logging.getLogger(__name__)
@@ -112,36 +111,40 @@ class Draft:
         self.base = store.latest
         self.rows_staged: dict[str, int] = {}
         self._folders = dict(self.base.folders)
-        self._rows_kept = Counter(self.base.rows_after)
-        self._additions: list[DataFrame] = []
+        self._sizes = dict(self.base.rows_after)
+        self._uncounted: list[tuple[Table, DataFrame]] = []
         self._home = folders.new_folder(store.spark, f"{store.root}/data", f"{self.base.number + 1:08d}")
         self._staging: str | None = None
 
-    def stage(self, tables: Tables) -> Tables:
-        """Write staging tables, all at once. Publishing drops them; after a failure they stay for inspection."""
+    def stage(self, tables: Tables, known: Tables | None = None) -> Tables:
+        """Write staging tables, all at once, and validate them; they may also refer to the keys in `known`.
+
+        Publishing drops them. After a failure they stay for inspection.
+        """
         self._staging = folders.new_folder(self.store.spark, f"{self.store.root}/staging", "load")
-        return write_tables(self.store.spark, tables, self._staging)
+        staged = write_tables(self.store.spark, tables, self._staging)
+        self.rows_staged = validate(staged, known)
+        return staged
 
-    def promote(self, staged: Table, into: Table) -> DataFrame:
-        """Add all rows of a staging table to the table `into` by moving its folder, and return them."""
+    def promote(self, staged: Table, into: Table) -> None:
+        """Add all rows of a staging table to the table `into`, by moving its folder."""
         path = f"{self._home}/{into.name}_loaded"
         folders.move(self.store.spark, table_path(self._staging, staged), path)
-        return self.adopt(into, [path])
+        self._folders[into.name] = [*self._folders[into.name], path]
+        self.grow(into, self.rows_staged[staged.name])
 
-    def adopt(self, table: Table, paths: Sequence[str]) -> DataFrame:
-        """Add existing Parquet paths to the table, and return their rows."""
-        rows = self.store.scan(table, paths)
-        self._folders[table.name] = [*self._folders[table.name], *paths]
-        self.count_as_added(table, rows)
-        return rows
+    def grow(self, table: Table, n_rows: int) -> None:
+        """Raise the size that the log shows for the table."""
+        self._sizes[table.name] += n_rows
 
-    def count_as_added(self, table: Table, rows: DataFrame) -> None:
-        """Raise the table's size by these rows. All additions are counted together on publishing."""
-        self._additions.append(rows.select(F.lit(table.name).alias("table_name")))
+    def adopt(self, table: Table, paths: Sequence[str]) -> None:
+        """Add existing Parquet paths to the table. Their rows are counted on publishing."""
+        self._folders[table.name] = [*self._folders[table.name], *paths]
+        self._uncounted.append((table, self.store.scan(table, paths)))
 
     def empty(self, table: Table) -> None:
         self._folders[table.name] = []
-        self._rows_kept[table.name] = 0
+        self._sizes[table.name] = 0
 
     def append(self, table: Table, rows: DataFrame) -> None:
         path = f"{self._home}/{table.name}"
@@ -165,15 +168,15 @@ class Draft:
         self, label: str, facts: Mapping[str, int] | None = None, progress: Mapping[str, int] | None = None
     ) -> Version:
         """Make all changes visible at once, and drop the staging. Fails if another writer has published meanwhile."""
-        rows_after = self._rows_kept.copy()
-        if self._additions:
-            rows_after.update(dict(union_all(self._additions).groupBy("table_name").count().collect()))
+        counts = together(self.store.spark, *(rows.count for _, rows in self._uncounted))
+        for (table, _), n_rows in zip(self._uncounted, counts):
+            self.grow(table, n_rows)
         version = Version(
             number=self.base.number + 1,
             label=label,
             schemas=self.base.schemas,
             folders=self._folders,
-            rows_after=dict(rows_after),
+            rows_after=self._sizes,
             rows_before=self.base.rows_after,
             rows_staged=self.rows_staged,
             facts=dict(facts or {}),

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from blotter.concurrency import together
 from blotter.jobs import job
+from blotter.operators.dedupe import drop_copies
 from blotter.plans.cleanse import cleanse
 from blotter.schema import CSV_LINES, FEED
 from blotter.sources.csv_lines import parse_lines, read_lines, restore_files
@@ -54,7 +55,7 @@ def first_deliveries(changes: DataFrame) -> DataFrame:
     Nothing limits how late a change or its repeat may come, so there is no watermark: the state
     keeps every change_id, and nothing else.
     """
-    return changes.dropDuplicates(["change_id"])
+    return drop_copies(changes, ["change_id"])
 
 
 def start_change_log(changes: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:

@@ -19,9 +19,9 @@ from blotter.plans.denormalize import reports_with_crime_ids
 from blotter.plans.normalize import crime_links, normalize, stable_locations
 from blotter.plans.warehouse import APPLIED_CHANGES, MergeRules, Warehouse
 from blotter.schema import CRIME, CRIME_COLUMNS, DIMENSIONS, FEED, LINK, LOCATION, REPORT
-from blotter.sources.parquet import read_tables
+from blotter.sources.parquet import read_table
 from blotter.sources.scratch import materialize
-from blotter.sources.store import Draft
+from blotter.sources.store import Draft, Version
 from blotter.streaming.runner import exactly_once, replay_feed, start
 
 _ADD_ONLY: MergeRules = {table: table.key for table in (*DIMENSIONS, LINK)}
@@ -53,13 +53,20 @@ def merge_changes(warehouse: Warehouse, known_crimes: DataFrame, batch: DataFram
     prepared[LINK] = _links_of_every_version(accepted, known_crimes)
 
     appended = {APPLIED_CHANGES: prepared[REPORT], TOO_LONG: too_long_rows(changes, "stream")}
-    return warehouse.merge(prepared, _ADD_ONLY, appended, known={REPORT: applied, CRIME: known_crimes})
+    return warehouse.merge(prepared, _ADD_ONLY, appended, known={REPORT: applied, CRIME: warehouse.read(CRIME)})
 
 
-def start_load(
-    changes: DataFrame, warehouse: Warehouse, known_crimes: DataFrame, every: str | None = None
-) -> StreamingQuery:
-    """Merge a stream of raw feed rows into the warehouse. `known_crimes` must not change between starts."""
+def _before_streaming(warehouse: Warehouse) -> Version:
+    """The last version that no stream has written to."""
+    if not warehouse.latest.progress:
+        return warehouse.latest
+    (number,) = warehouse.log().where(F.size("progress") == 0).agg(F.max("number")).first()
+    return warehouse.version(number)
+
+
+def start_load(changes: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
+    """Merge a stream of raw feed rows into the warehouse. Known crimes are those from before its first start."""
+    known_crimes = warehouse.read(CRIME, _before_streaming(warehouse))
     sink = exactly_once(warehouse, partial(merge_changes, warehouse, known_crimes))
     return start(changes.writeStream.foreachBatch(sink), warehouse.root, every)
 
@@ -73,9 +80,8 @@ def current_reports(warehouse: Warehouse) -> DataFrame:
 @job
 def stream_load(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Stream the feed into a copy of the stored tables, newest version winning, across restarts."""
-    feed, crimes = read_tables(spark, data_dir, FEED, CRIME)
 
     def resume(changes: DataFrame, folder: str) -> StreamingQuery:
-        return start_load(changes, Warehouse.copy_of(spark, data_dir, folder), crimes)
+        return start_load(changes, Warehouse.copy_of(spark, data_dir, folder))
 
-    return current_reports(Warehouse(spark, replay_feed(feed, target, resume)))
+    return current_reports(Warehouse(spark, replay_feed(read_table(spark, data_dir, FEED), target, resume)))

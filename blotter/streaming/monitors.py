@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from blotter.jobs import job
+from blotter.operators.dedupe import drop_copies
 from blotter.operators.sessions import join_spans, slot_spans
 from blotter.plans.denormalize import code_entries
 from blotter.quality.rules import code_references
@@ -80,12 +81,8 @@ def area_windows(spark: SparkSession, folder: str) -> DataFrame:
 
 def start_code_alerts(changes: DataFrame, folder: str, code_lists: Tables, every: str | None = None) -> StreamingQuery:
     """Append one alert per change and column whose code isn't in `code_lists`. Only alerts become state."""
-    alerts = (
-        code_references(changes, *_CHANGE)
-        .join(code_entries(code_lists), ["table_name", "code"], "anti")
-        .select(*ALERTS.columns)
-        .dropDuplicates(["change_id", "column_name"])
-    )
+    unknown = code_references(changes, *_CHANGE).join(code_entries(code_lists), ["table_name", "code"], "anti")
+    alerts = drop_copies(unknown.select(*ALERTS.columns), ["change_id", "column_name"])
     return start(alerts.writeStream.format("parquet").option("path", f"{folder}/{ALERTS.name}"), folder, every)
 
 

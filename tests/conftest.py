@@ -1,22 +1,14 @@
 from __future__ import annotations
 
-from contextlib import contextmanager
-
 import pytest
 
 from blotter.session import build_session
 from tests.odd_rows import odd_tables
-from tests.support import sample_dir, write_data_dir
+from tests.support import AS_IF_LARGE, configured, sample_dir, write_data_dir
 
 # A zone with daylight saving shows any local time that is wrongly treated as an instant.
 ZONE = "America/New_York"
 
-# With these, a few hundred rows take the paths of a large table: no broadcasts, and many partitions.
-AS_IF_LARGE = {
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.coalescePartitions.enabled": "false",
-}
-
 
 @pytest.fixture(scope="session")
 def spark():
@@ -33,18 +25,6 @@ def spark():
     session.stop()
 
 
-@contextmanager
-def configured(spark, settings):
-    before = {name: spark.conf.get(name) for name in settings}
-    try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
-        yield spark
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
-
-
 @pytest.fixture
 def large(spark):
     """The session, planning as it would for large tables."""

@@ -10,6 +10,7 @@ from random import Random
 
 from blotter.schema import (
     AREA,
+    CODE_COLUMNS,
     CRIME,
     CRIME_COLUMNS,
     CSV_LINES,
@@ -83,7 +84,7 @@ def _flat_row(dice: _Dice, too_long_share: float = 0.06) -> dict:
         "lat": lat,
         "lon": lon,
         **{name: dice.pick(CRIMES, 0.5) for name in CRIME_COLUMNS},
-        **{name: dice.pick(TEXTS) for name in ("area_name", "crm_cd_desc", "premis_desc", "weapon_desc", "status_desc")},
+        **{name: dice.pick(TEXTS) for _, name in CODE_COLUMNS.values()},
     }
     if dice.random() < too_long_share:
         row.update([dice.choice([("location", "X" * 256), ("status", "OP "), ("weapon_desc", "é" * 256)])])
@@ -166,7 +167,7 @@ def odd_tables(seed: int) -> dict[Table, list]:
     dice = _Dice(seed)
     extract = [_flat_row(dice) for _ in range(200)]
     unchanged = {"dr_no": 5000, "lat": math.nan, "lon": -0.0}
-    stored_twin = {"report_id_pk": 5000, "victim_sex": "X", "victim_decent": "X", "latitude": math.nan, "longitude": 0.0}
+    stored_twin = {REPORT.id: 5000, "victim_sex": "X", "victim_decent": "X", "latitude": math.nan, "longitude": 0.0}
     names = [name for name in ADDRESSES if len(name) <= 255]
     return {
         EXTRACT: [*extract, *dice.choices(extract, k=40), unchanged, unchanged, {}],

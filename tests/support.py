@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import io
 import math
 import os
 from collections import Counter
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -18,6 +20,12 @@ from blotter.sources.parquet import table_path
 
 INPUTS = (EXTRACT, FEED, CSV_LINES, KEY_REQUESTS, *TABLES)
 
+# With these, a few hundred rows take the paths of a large table: no broadcasts, and many partitions.
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 _ARROW_TYPES = {
     "int": pa.int32(),
     "bigint": pa.int64(),
@@ -32,6 +40,25 @@ def sample_dir(name: str) -> str:
     return f"{os.environ['TEST_DATA_DIR']}/{name}"
 
 
+@contextmanager
+def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[SparkSession]:
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield spark
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan as text, with the scans last."""
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue()
+
+
 def arrow_table(table: Table, rows: Iterable[Mapping | tuple]) -> pa.Table:
     """Rows are tuples of all columns, or dicts in which a missing column is null."""
     schema = pa.schema([(name, _ARROW_TYPES[kind]) for name, kind in table.columns.items()])
@@ -87,7 +114,7 @@ def _close(left: object, right: object) -> bool:
 
 def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     """Equal columns, types and rows; doubles may differ in their last digits."""
-    assert list(zip(actual.schema.names, actual.schema.types)) == list(zip(expected.schema.names, expected.schema.types))
+    assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
     got, wanted = bag(actual), bag(expected)
     extra, missing = (
         sorted(rows.elements(), key=lambda row: repr([value for value in row if not isinstance(value, float)]))

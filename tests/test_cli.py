@@ -5,11 +5,12 @@ import pytest
 from blotter.cli import main
 from blotter.jobs import all_jobs
 from blotter.plans.warehouse import Warehouse
-from blotter.schema import LINK, REPORT
+from blotter.schema import FEED, LINK, REPORT
 from blotter.sources.csv_layout import HEADER
 from blotter.sources.jdbc import Database
+from blotter.sources.parquet import read_table
 from tests.odd_rows import csv_line
-from tests.support import bag, contents
+from tests.support import bag, contents, frame
 
 
 @pytest.fixture
@@ -51,6 +52,16 @@ def test_a_download_is_loaded_into_the_configured_database(spark, download, tmp_
     assert database.count(REPORT.name) == 0
 
 
+def test_following_an_inbox_keeps_earlier_versions_readable(spark, download, tmp_path):
+    warehouse, inbox = f"{tmp_path}/warehouse", f"{tmp_path}/inbox"
+    main(["load", download, warehouse])
+    frame(spark, FEED, [{"change_id": 1, "dr_no": 3, "crm_cd_2": 10}]).write.parquet(inbox)
+    main(["follow", inbox, warehouse])
+    assert bag(Warehouse(spark, warehouse).read(LINK)) == bag([(1, 10), (2, 10), (3, 10)])
+    main(["snapshot", warehouse, f"{tmp_path}/data", "--version", "1"])
+    assert bag(read_table(spark, f"{tmp_path}/data", LINK)) == bag([(1, 10), (2, 10)])
+
+
 def test_every_job_is_listed_with_its_purpose(capsys):
     main(["jobs"])
     listed = dict(line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines())

@@ -7,13 +7,12 @@ from itertools import product
 
 import pytest
 
-from blotter.schema import CSV_FIELDS, EXTRACT
+from blotter.schema import CSV_FIELDS, CSV_LINES, EXTRACT
 from blotter.sources.csv_files import read_by_header, write_csv
 from blotter.sources.csv_layout import HEADER, HeaderError
-from blotter.sources.csv_lines import read_download, split_lines
-from tests.conftest import configured
+from blotter.sources.csv_lines import parse_lines, read_download, split_lines
 from tests.odd_rows import csv_line, odd_tables
-from tests.support import bag, frame
+from tests.support import bag, configured, frame
 
 
 def test_splitting_agrees_with_the_csv_module_on_all_short_lines(spark):
@@ -39,6 +38,27 @@ def test_a_download_of_plain_files_separates_good_from_bad_lines(spark, tmp_path
     )
 
 
+def test_each_file_of_a_download_is_read_by_its_own_header(spark, tmp_path):
+    # The second file is in reverse order, with a column that the load doesn't use.
+    header = ",".join(["Remarks", *reversed(CSV_FIELDS)])
+    lines = [header, '"a, b",-41.5' + "," * 23 + "2", 'say "hi",+.5' + "," * 23 + "3", "," * 24 + "four", "," * 23]
+    (tmp_path / "usual.csv").write_text("\n".join([HEADER, csv_line({"dr_no": 1, "lon": 7})]))
+    (tmp_path / "changed.csv").write_text("\n".join(lines))
+    records, damaged = read_download(spark, str(tmp_path))
+    assert bag(records.select("dr_no", "lon")) == bag([(1, 7.0), (2, -41.5), (3, 0.5)])
+    assert bag(damaged.select("reason", "bad_column")) == bag([("bad_number", "dr_no"), ("field_count", None)])
+
+
+def test_plain_and_unusual_lines_give_the_same_values(spark):
+    texts = ["a", " a ", "a,b", ",", " ", "\\", "a\\,", "#", "\0", "null", "NaN", "\t", "é😀"]
+    rows = [{"dr_no": 10**17, "vict_age": -7, "status": text, "location": text, "lat": -0.1} for text in texts]
+    expected = bag(frame(spark, EXTRACT, rows))
+    # A plus sign is allowed, but makes a line unusual.
+    for sign in ("", "+"):
+        good, _ = parse_lines(frame(spark, CSV_LINES, [{"line": sign + csv_line(row)} for row in rows]))
+        assert bag(good.drop("file_name")) == expected
+
+
 def test_any_layout_comes_back_unchanged_but_for_empty_text(spark, tmp_path):
     rows = frame(spark, EXTRACT, odd_tables(seed=2)[EXTRACT]).repartition(2)
     write_csv(rows, f"{tmp_path}/usual")
@@ -50,10 +70,15 @@ def test_any_layout_comes_back_unchanged_but_for_empty_text(spark, tmp_path):
 
 @pytest.mark.parametrize(
     ("header", "complaint"),
-    [([name for name in CSV_FIELDS if name != "Vict Age"], "lacks.*Vict Age"), ([*CSV_FIELDS, "LAT"], "repeats.*LAT")],
+    [
+        ([name for name in CSV_FIELDS if name != "Vict Age"], "lacks.*Vict Age"),
+        ([name for name in CSV_FIELDS if name != "DR_NO"], r"lacks the columns \['DR_NO'\]"),
+        ([*CSV_FIELDS, "LAT"], "repeats.*LAT"),
+    ],
 )
-def test_one_file_with_a_wrong_header_refuses_the_download(spark, tmp_path, header, complaint):
+@pytest.mark.parametrize("read", [read_by_header, read_download])
+def test_one_file_with_a_wrong_header_refuses_the_download(spark, tmp_path, read, header, complaint):
     (tmp_path / "fine.csv").write_text(HEADER + "\n")
     (tmp_path / "wrong.csv").write_text(",".join(header) + "\n")
     with pytest.raises(HeaderError, match=f"wrong.csv {complaint}"):
-        read_by_header(spark, str(tmp_path))
+        read(spark, str(tmp_path))

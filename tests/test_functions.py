@@ -10,8 +10,7 @@ from blotter.functions.times import format_clock, format_day, time_slot
 from blotter.plans.cleanse import accepted_rows, cleanse, too_long_rows
 from blotter.quality.profile import frequent_values
 from blotter.schema import EXTRACT
-from tests.conftest import configured
-from tests.support import bag, frame
+from tests.support import bag, configured, frame
 
 
 def cleansed(spark, column, values, result, **options):

@@ -9,8 +9,7 @@ import pytest
 
 from blotter.duckdb_sql import statement_for
 from blotter.jobs import all_jobs
-from tests.conftest import AS_IF_LARGE, configured
-from tests.support import assert_same_rows, duckdb_over, sample_dir
+from tests.support import AS_IF_LARGE, assert_same_rows, configured, duckdb_over, sample_dir
 
 JOBS = {name: job for name, job in all_jobs().items() if statement_for(job)}
 

@@ -11,14 +11,20 @@ from blotter.operators.constraints import ConstraintViolation, validate
 from blotter.plans import warehouse as warehouse_module
 from blotter.plans.cleanse import TOO_LONG, is_too_long
 from blotter.plans.deliveries import LoadStopped, apply_deliveries
+from blotter.plans.denormalize import code_entries, stored_named_reports
+from blotter.plans.housekeeping import (
+    WITHDRAWN_LINKS,
+    WITHDRAWN_REPORTS,
+    fold_duplicate_locations,
+    purge_withdrawn_reports,
+)
 from blotter.plans.load import first_load, load_download
 from blotter.plans.maintenance import REFUSED_MAPPINGS, cascade_delete, cascade_rekey, resolve_location_merges
 from blotter.plans.merges import merge_code_dimensions, merge_reports, newest_reports
-from blotter.plans.denormalize import code_entries, stored_named_reports
 from blotter.plans.monthly import MonthlyReports
 from blotter.plans.warehouse import LINK_BY_PAIR, RECENT_REPORTS, Warehouse
 from blotter.schema import AREA, CODE_LISTS, CRIME, EXTRACT, FEED, KEY_REQUESTS, LINK, LOCATION, REPORT, TABLES
-from blotter.sources.parquet import read_stored, read_table
+from blotter.sources.parquet import read_stored, read_table, read_tables
 from tests.support import bag, contents, frame, sample_dir, write_data_dir
 
 
@@ -52,8 +58,9 @@ def test_invalid_or_unwritable_staging_publishes_nothing(spark, tmp_path):
     prepared = {**warehouse.tables(), AREA: frame(spark, AREA, [(1, "North")])}
     with pytest.raises(ConstraintViolation, match="missing_keys"):
         warehouse.merge({**prepared, LINK: frame(spark, LINK, [(1, 10)])})
+    unwritable = spark.range(1).selectExpr("id", "raise_error('lost the disk')").toDF(*CRIME.columns)
     with pytest.raises(Exception, match="lost the disk"):
-        warehouse.merge({**prepared, CRIME: spark.range(1).selectExpr("id", "raise_error('lost the disk')").toDF(*CRIME.columns)})
+        warehouse.merge({**prepared, CRIME: unwritable})
     assert Warehouse(spark, str(tmp_path)).latest.number == 0
 
 
@@ -145,7 +152,8 @@ def test_deleting_leaves_exactly_the_other_rows_and_nothing_dangles(spark, tmp_p
 def test_renumbering_keeps_every_row_key_and_reference(spark, tmp_path):
     stored = read_stored(spark, sample_dir("sf0.01"))
     cascade_rekey(spark, sample_dir("sf0.01"), str(tmp_path))
-    assert validate({**stored, **read_stored(spark, str(tmp_path), (REPORT, LOCATION, CRIME, LINK))}) == validate(stored)
+    renumbered = read_stored(spark, str(tmp_path), (REPORT, LOCATION, CRIME, LINK))
+    assert validate({**stored, **renumbered}) == validate(stored)
 
 
 def _location_requests(action, pairs):
@@ -168,6 +176,25 @@ def test_refused_mappings_are_saved_with_the_reason(spark, tmp_path):
 def test_reports_follow_merges_unless_these_are_endless(spark, tmp_path):
     reports = [{"report_id_pk": number, "location_id_fk": place} for number, place in enumerate([1, 5, 9, None])]
     requests = _location_requests("merge", [(1, 2), (2, 3), (5, 6), (6, 5)])
-    resolve_location_merges(spark, write_data_dir(tmp_path / "in", {KEY_REQUESTS: requests, REPORT: reports}), str(tmp_path))
+    data_dir = write_data_dir(tmp_path / "in", {KEY_REQUESTS: requests, REPORT: reports})
+    resolve_location_merges(spark, data_dir, str(tmp_path))
     written = read_table(spark, str(tmp_path), REPORT).select(REPORT.id, "location_id_fk")
     assert bag(written) == bag(enumerate([3, 5, 9, None]))
+
+
+def test_purging_divides_reports_and_links_between_the_tables_and_the_archive(spark, odd_dir, tmp_path):
+    listed = purge_withdrawn_reports(spark, odd_dir, str(tmp_path))
+    for table, archive in ((REPORT, WITHDRAWN_REPORTS), (LINK, WITHDRAWN_LINKS)):
+        kept, withdrawn = read_tables(spark, str(tmp_path), table, archive)
+        assert bag(kept) + bag(withdrawn) == bag(read_table(spark, odd_dir, table))
+        assert not bag(kept.select(table.key[0])) & bag(listed.select(REPORT.id))
+
+
+def test_folding_leaves_one_id_per_name_and_every_report_its_address(spark, tmp_path):
+    locations = [(1, "a"), (2, "a"), (3, "a "), (4, None), (5, None)]
+    reports = [{"report_id_pk": number, "location_id_fk": number} for number in range(7)]
+    data_dir = write_data_dir(tmp_path / "in", {LOCATION: locations, REPORT: reports})
+    assert bag(fold_duplicate_locations(spark, data_dir, str(tmp_path))) == bag([(2, 1, "a", 1)])
+    before, after = (read_stored(spark, folder, (REPORT, LOCATION)) for folder in (data_dir, str(tmp_path)))
+    assert bag(after[LOCATION]) == bag(locations) - bag([(2, "a")])
+    assert bag(stored_named_reports(after)) == bag(stored_named_reports(before))

@@ -8,6 +8,7 @@ from itertools import accumulate, groupby, pairwise
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 from blotter.operators import components
 from blotter.operators.chains import follow_chains
@@ -21,8 +22,7 @@ from blotter.operators.ordering import numbered, weighted_median, with_total_bef
 from blotter.operators.periods import value_periods
 from blotter.operators.sessions import sessionize
 from blotter.schema import AREA, CRIME, LINK, REPORT, STATUS
-from tests.conftest import configured
-from tests.support import bag, frame
+from tests.support import bag, configured, frame
 
 PAIRS = "id bigint, name string"
 
@@ -38,7 +38,8 @@ def test_salting_changes_no_join_result(large, how):
 def test_salting_spreads_a_key_whose_rows_are_exact_copies(large):
     rows = large.range(0, 48_000, numPartitions=16).selectExpr("if(id % 2 = 0, -1, id) AS id")
     joined = lookup(rows, large.range(-1, 48_000).selectExpr("id", "id * 2 AS twice"), "id")
-    per_task = [n for _, n in joined.selectExpr("spark_partition_id() AS task", "twice").groupBy("task").count().collect()]
+    tasks = joined.selectExpr("spark_partition_id() AS task", "twice").groupBy("task").count()
+    per_task = [n_rows for _, n_rows in tasks.collect()]
     assert sum(per_task) == 48_000
     assert max(per_task) < 48_000 / 3
 
@@ -194,7 +195,7 @@ def test_sessions_match_a_walk_along_the_clock(large):
         sessions[-1].append(time)
     events = frame(large, "id int, at timestamp_ntz, n int", [(key, time, 1) for time in times for key in (1, None)])
     expected = [(key, run[0], run[-1], len(run)) for run in sessions for key in (1, None)]
-    assert bag(sessionize(events, ["id"], "at", gap, {"n": "sum"})) == bag(expected)
+    assert bag(sessionize(events, ["id"], "at", gap, {"n": F.sum})) == bag(expected)
 
 
 def test_periods_of_a_key_that_spans_many_slices(large):

@@ -3,6 +3,7 @@ from __future__ import annotations
 import threading
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -11,7 +12,7 @@ from blotter.concurrency import together
 from blotter.schema import AREA, WEAPON
 from blotter.sources.folders import new_folder, remove_if_made_here
 from blotter.sources.parquet import write_table
-from blotter.sources.scratch import output_folder, shared_root
+from blotter.sources.scratch import materialize, output_folder, scratch_scope, shared_root
 from blotter.sources.store import TableStore
 from tests.support import bag, frame
 
@@ -73,6 +74,17 @@ def test_scratch_folders_lie_in_the_shared_folder(spark):
     assert Path(output_folder(spark)).parent == Path(shared_root(spark))
 
 
+def test_a_scratch_scope_removes_only_what_was_written_inside_it_by_any_thread(spark):
+    def written_file():
+        return Path(urlparse(materialize(spark.range(1)).inputFiles()[0]).path)
+
+    outside = written_file()
+    with scratch_scope(spark):
+        inside = together(spark, written_file, written_file)
+        assert all(file.exists() for file in inside)
+    assert [file.exists() for file in (outside, *inside)] == [True, False, False]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

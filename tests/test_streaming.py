@@ -9,7 +9,7 @@ from pyspark.errors import StreamingQueryException
 
 from blotter.duckdb_sql import statement_for
 from blotter.plans.warehouse import Warehouse
-from blotter.schema import CODE_LISTS, CRIME, FEED
+from blotter.schema import CODE_LISTS, FEED
 from blotter.sources.parquet import read_stored, read_table
 from blotter.sources.store import Draft
 from blotter.streaming import ingest, load, monitors, status_counts
@@ -91,7 +91,7 @@ def test_status_counts(spark, odd_dir, tmp_path, deliver, crash_after_publishing
 
 def test_load(spark, odd_dir, deliver, crash_after_publishing, check):
     def start(changes, folder):
-        return load.start_load(changes, Warehouse.copy_of(spark, odd_dir, folder), read_table(spark, odd_dir, CRIME))
+        return load.start_load(changes, Warehouse.copy_of(spark, odd_dir, folder))
 
     crash_after_publishing(start, BACKWARDS_WITH_REPEATS[0])
     warehouse = Warehouse(spark, deliver(start, BACKWARDS_WITH_REPEATS[1]))
