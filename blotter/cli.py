@@ -9,6 +9,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from blotter.jobs import all_jobs, summary, writes_tables
+from blotter.operators.constraints import ConstraintViolation
 from blotter.plans.database import load_into_database
 from blotter.plans.denormalize import flat_rows
 from blotter.plans.load import load_csv_folder
@@ -16,11 +17,13 @@ from blotter.plans.warehouse import LINK_BY_PAIR, LINK_UNLINKED_REPORTS, Warehou
 from blotter.schema import FEED, TABLES
 from blotter.session import build_session
 from blotter.sources.csv_files import write_csv
+from blotter.sources.csv_layout import HeaderError
 from blotter.sources.csv_lines import BAD_LINES, read_download
 from blotter.sources.folders import new_folder
 from blotter.sources.jdbc import Database
 from blotter.sources.parquet import write_table, write_tables
 from blotter.sources.scratch import materialize
+from blotter.sources.store import saved_versions
 from blotter.streaming.load import start_load
 
 _LINK_RULES = {"unlinked-reports": LINK_UNLINKED_REPORTS, "all-missing": LINK_BY_PAIR}
@@ -35,6 +38,12 @@ def _database(spark: SparkSession) -> Database:
     return database
 
 
+def _existing_warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
+    if not saved_versions(spark, args.warehouse):
+        raise SystemExit(f"{args.warehouse} is not a warehouse; `blotter load` creates one")
+    return Warehouse(spark, args.warehouse)
+
+
 def _load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Load a folder of CSV files into a Parquet warehouse, which is created if absent."""
     return load_csv_folder(Warehouse(spark, args.warehouse), args.csv_folder, _LINK_RULES[args.add_links])
@@ -57,7 +66,7 @@ def _follow(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _truncate(spark: SparkSession, args: argparse.Namespace) -> None:
     """Empty a warehouse's eight tables."""
-    Warehouse(spark, args.warehouse).truncate()
+    _existing_warehouse(spark, args).truncate()
 
 
 def _truncate_database(spark: SparkSession, _: argparse.Namespace) -> None:
@@ -67,25 +76,25 @@ def _truncate_database(spark: SparkSession, _: argparse.Namespace) -> None:
 
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rewrite each of a warehouse's tables as one folder."""
-    Warehouse(spark, args.warehouse).compact()
+    _existing_warehouse(spark, args).compact()
 
 
 def _log(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Show a warehouse's versions, newest first."""
-    versions = Warehouse(spark, args.warehouse).log().sort("number", ascending=False)
+    versions = _existing_warehouse(spark, args).log().sort("number", ascending=False)
     return versions.select("number", "label", *(f"rows_after.{table.name}" for table in TABLES))
 
 
 def _snapshot(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write a warehouse's tables into a data folder, for jobs and other tools to read."""
-    warehouse = Warehouse(spark, args.warehouse)
+    warehouse = _existing_warehouse(spark, args)
     version = warehouse.latest if args.version is None else warehouse.version(args.version)
     write_tables(spark, warehouse.tables(version), args.data_dir)
 
 
 def _export(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write a warehouse as flat CSV files in the publisher's layout."""
-    write_csv(flat_rows(Warehouse(spark, args.warehouse).tables()), args.csv_folder)
+    write_csv(flat_rows(_existing_warehouse(spark, args).tables()), args.csv_folder)
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
@@ -141,6 +150,9 @@ def main(argv: Sequence[str] | None = None) -> None:
         return
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("blotter").setLevel(logging.INFO)
-    result = args.action(SparkSession.getActiveSession() or build_session(), args)
+    try:
+        result = args.action(SparkSession.getActiveSession() or build_session(), args)
+    except (ConstraintViolation, HeaderError) as refusal:
+        raise SystemExit(f"refused: {refusal}") from refusal
     if result is not None:
         result.show(_ROWS_SHOWN, truncate=False)

@@ -26,9 +26,14 @@ def ascii_upper(text: Column) -> Column:
     return F.translate(text, ascii_lowercase, ascii_uppercase)
 
 
+def is_longer(name: str, limit: int) -> Column:
+    """Whether the column has more than `limit` code points. They are only counted if it has more bytes."""
+    return (F.octet_length(name) > limit) & (F.length(name) > limit)
+
+
 def any_too_long(max_lengths: Mapping[str, int]) -> Column:
     """Whether any of the named columns has more code points than its limit; never null."""
-    return any_of(F.length(name) > limit for name, limit in max_lengths.items())
+    return any_of(is_longer(name, limit) for name, limit in max_lengths.items())
 
 
 def as_text(name: str) -> Column:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -75,7 +74,6 @@ def audit(tables: Tables, known: Tables | None = None) -> DataFrame:
     )
 
 
-@cache
 def _audited_mentions(table: Table) -> Column:
     own = (table.name, key_text(table.key), True, 1, any_too_long(table.max_lengths).cast("int"))
     referred = ((parent.name, as_text(column), False, 0, 0) for column, parent in table.references.items())

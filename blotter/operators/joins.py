@@ -15,9 +15,13 @@ from blotter.sources.scratch import materialize
 # Bounds the sketch that finds hot keys. Keys too rare for it are left to Spark's own skew handling.
 MAX_HOT_KEYS = 1000
 
+# Hashing every column would keep a scan from skipping any.
+_SALT_COLUMNS = 2
+
 
 def is_small(rows: DataFrame) -> bool:
     """Whether Spark's size estimate is within the session's broadcast threshold."""
+    # explain("cost") prints the same estimate, but PySpark has no method that returns it.
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
 
@@ -55,8 +59,9 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
 def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Spread the hot keys of `rows`, null included, over many tasks; only their partners are copied.
 
-    A key is hot if it could fill half a shuffle partition. Its salt is the number of the input
-    partition, which also separates exact copies and is the same when a lost task runs again.
+    A key is hot if it could fill half a shuffle partition. A row's salt comes from its first other
+    columns, which usually identify it, and from its input partition, which also separates exact
+    copies. Unlike a random salt, both are the same when a lost task runs again.
     """
     n_salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # Equal numbers of different widths hash differently, so both sides are hashed in the rows' types.
@@ -65,7 +70,9 @@ def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
     (hot,) = rows.select(fingerprint.alias("key")).freqItems(["key"], hot_share).first()
 
     is_hot = fingerprint.isin(hot)
-    salted = rows.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % n_salts).otherwise(0))
+    others = [name for name in rows.columns if name not in keys]
+    salt = F.pmod(F.hash(*others[:_SALT_COLUMNS], F.spark_partition_id()), n_salts)
+    salted = rows.withColumn("_salt", F.when(is_hot, salt).otherwise(0))
     copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, n_salts - 1).otherwise(0))))
     return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
 

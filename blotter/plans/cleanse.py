@@ -3,13 +3,12 @@
 from __future__ import annotations
 
 from datetime import timedelta
-from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.functions.logic import any_of
-from blotter.functions.text import tidy
+from blotter.functions.text import is_longer, tidy
 from blotter.functions.times import MIDNIGHT, parse_day, parse_local_time
 from blotter.jobs import job
 from blotter.schema import CODE_LENGTH, EXTRACT, FEED, TEXT_LENGTH, Table
@@ -40,10 +39,9 @@ def location_name() -> Column:
     return tidy(F.col("location"), ADDRESS_ABBREVIATIONS)
 
 
-@cache
 def is_too_long() -> Column:
     """Whether a flat row breaks one of the MAX_LENGTHS; never null."""
-    tests = {name: F.length(name) > limit for name, limit in MAX_LENGTHS.items()}
+    tests = {name: is_longer(name, limit) for name, limit in MAX_LENGTHS.items()}
     # Cleansing never lengthens an address, so only long ones are cleansed to be measured.
     tests["location"] &= F.length(location_name()) > MAX_LENGTHS["location"]
     return any_of(tests.values())

@@ -9,9 +9,15 @@ from pyspark.sql import SparkSession
 # These affect speed and housekeeping only; results are the same in any session and time zone.
 SETTINGS = {
     "spark.ui.enabled": "false",
+    # Split skewed join partitions even where that costs another shuffle.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # The streams keep every key that they have seen, which belongs on disk rather than on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Each load builds and compiles the same few hundred plan fragments as the one before.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
 }

@@ -46,6 +46,12 @@ class Version:
     progress: dict[str, int] = field(default_factory=dict)
 
 
+def saved_versions(spark: SparkSession, root: str) -> list[int]:
+    """The numbers of a store's versions, ascending; none if there is no store at `root`."""
+    names = folders.list_names(spark, f"{root}/versions")
+    return [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
+
+
 class TableStore:
     """The tables under `root`, which are created empty with their declared schemas if absent."""
 
@@ -53,11 +59,11 @@ class TableStore:
         self.spark = spark
         self.root = folders.qualified(spark, root)
         schemas = {table.name: table.ddl for table in tables}
-        saved = [name for name in folders.list_names(spark, f"{self.root}/versions") if name.endswith(".json")]
+        saved = saved_versions(spark, self.root)
         if not saved:
             self.save(Version(0, "create", schemas, {name: [] for name in schemas}, dict.fromkeys(schemas, 0)))
             return
-        self.latest = self.version(int(saved[-1].removesuffix(".json")))
+        self.latest = self.version(saved[-1])
         if self.latest.schemas != schemas:
             raise ValueError(f"{self.root} holds other tables or columns than expected")
 

@@ -1,7 +1,7 @@
 """Keep a warehouse current from a stream of new and corrected reports.
 
-The outcome doesn't depend on batching or order: the highest change_id wins for a report's columns,
-and codes, addresses and links are only ever added.
+Reports and links don't depend on batching or order: the highest change_id wins for a report's
+columns, and codes, addresses and links are only ever added.
 """
 
 from __future__ import annotations

@@ -16,10 +16,12 @@ def spark():
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": ZONE,
         "spark.driver.memory": "4g",
-        "spark.driver.extraJavaOptions": f"-Duser.timezone={ZONE}",
+        # Tiny tables never pay back the optimising compiler's work.
+        "spark.driver.extraJavaOptions": f"-Duser.timezone={ZONE} -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
         "spark.ui.showConsoleProgress": "false",
     }
-    session = build_session("local[*]", settings)
+    # As on a cluster, a failed task is tried again.
+    session = build_session("local[*, 2]", settings)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()

@@ -62,6 +62,18 @@ def test_following_an_inbox_keeps_earlier_versions_readable(spark, download, tmp
     assert bag(read_table(spark, f"{tmp_path}/data", LINK)) == bag([(1, 10), (2, 10)])
 
 
+def test_a_mistyped_warehouse_is_not_created(spark, tmp_path):
+    with pytest.raises(SystemExit, match="not a warehouse"):
+        main(["log", f"{tmp_path}/typo"])
+    assert not list(tmp_path.iterdir())
+
+
+def test_a_download_that_lacks_a_column_fails_the_run(spark, tmp_path):
+    (tmp_path / "reports.csv").write_text(HEADER.removesuffix(",LON"))
+    with pytest.raises(SystemExit, match="refused.*LON"):
+        main(["load", f"{tmp_path}/reports.csv", f"{tmp_path}/warehouse"])
+
+
 def test_every_job_is_listed_with_its_purpose(capsys):
     main(["jobs"])
     listed = dict(line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines())

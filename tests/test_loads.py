@@ -6,6 +6,7 @@ from datetime import date, datetime
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 
 from blotter.operators.constraints import ConstraintViolation, validate
 from blotter.plans import warehouse as warehouse_module
@@ -91,6 +92,18 @@ def test_a_restart_ends_with_the_tables_of_a_run_that_never_stopped(spark, odd_d
     assert not list((tmp_path / "staging").iterdir())
 
 
+def test_tasks_that_are_lost_after_their_last_row_change_no_outcome(spark, odd_dir, tmp_path, uninterrupted):
+    def lose_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("executor lost")
+
+    warehouse = Warehouse.copy_of(spark, odd_dir, str(tmp_path))
+    apply_deliveries(warehouse, read_table(spark, odd_dir, FEED).mapInArrow(lose_first_attempt, FEED.ddl))
+    assert contents(warehouse.tables()) == contents(uninterrupted.tables())
+    assert warehouse.latest.rows_after == uninterrupted.latest.rows_after
+
+
 def test_stored_location_ids_and_links_survive_every_delivery(uninterrupted):
     for table in (LOCATION, LINK):
         assert bag(uninterrupted.read(table, uninterrupted.version(1))) < bag(uninterrupted.read(table))

@@ -35,8 +35,10 @@ def test_salting_changes_no_join_result(large, how):
     assert bag(lookup(rows.repartition(5), table, "id", how)) == bag(rows.join(table, "id", how))
 
 
-def test_salting_spreads_a_key_whose_rows_are_exact_copies(large):
-    rows = large.range(0, 48_000, numPartitions=16).selectExpr("if(id % 2 = 0, -1, id) AS id")
+@pytest.mark.parametrize(("detail", "n_partitions"), [("'the same'", 16), ("id", 1)], ids=["copies", "one file"])
+def test_salting_spreads_a_hot_key(large, detail, n_partitions):
+    numbers = large.range(0, 48_000, numPartitions=n_partitions)
+    rows = numbers.selectExpr("if(id % 2 = 0, -1, id) AS id", f"{detail} AS detail")
     joined = lookup(rows, large.range(-1, 48_000).selectExpr("id", "id * 2 AS twice"), "id")
     tasks = joined.selectExpr("spark_partition_id() AS task", "twice").groupBy("task").count()
     per_task = [n_rows for _, n_rows in tasks.collect()]
