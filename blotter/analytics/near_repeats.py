@@ -1,9 +1,11 @@
 """For each report, the reports that happened close by shortly before.
 
 Reports at one point and time are first reduced to one moment. Time is cut into slots as long as the
-look-back and space into cubes, so a moment meets only what was active around it lately. A quiet
-point shows it its few moments. A busy point, such as a station's own address, is never paired
-moment by moment: it is asked once, and answers all its questions in one sweep along the clock.
+look-back and space into cubes, so a moment asks only about what happened around it lately.
+
+Only the few moments of a quiet cube are tested one by one. A crowded cube that lies wholly within
+reach answers all its questions in one sweep along the clock. One that lies partly within reach is
+split, and its parts are asked in turn. So a busy place never has its reports paired with each other.
 """
 
 from __future__ import annotations
@@ -13,11 +15,12 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from blotter.functions.geo import METRES_PER_DEGREE, is_known_point, metres_between, space_coordinates
+from blotter.functions.geo import chord_length, is_known_point, space_coordinates
 from blotter.functions.times import time_slot
 from blotter.jobs import job
 from blotter.operators.joins import lookup, never_broadcast
-from blotter.operators.reshape import stack
+from blotter.operators.ordering import numbered
+from blotter.operators.reshape import stack, union_all
 from blotter.schema import REPORT
 from blotter.sources.parquet import read_table
 from blotter.sources.scratch import materialize
@@ -25,15 +28,17 @@ from blotter.sources.scratch import materialize
 RADIUS_METRES = 200
 LOOK_BACK = timedelta(hours=168)
 
-# A point is busy in a slot if it has more moments there than this.
-QUIET_MOMENTS = 16
+# A cube is crowded if it has more moments than this in two slots.
+QUIET_MOMENTS = 64
 
-# In radii. Wider cubes mean fewer copies of each moment, but more points to test.
+# The largest cubes are this many radii wide, and each is split into this many parts along every axis.
 _CUBE_WIDTH = 3
-_ROUNDING_MARGIN = 1.001
+_PARTS = 4
 
 _MOMENT = ("latitude", "longitude", "date_occured")
-_SITE = ("site_latitude", "site_longitude", "site_slot")
+_AXES = ("x", "y", "z")
+_QUESTION = ("asker", "now", "asker_x", "asker_y", "asker_z")
+_ANSWER = ("asker", "n", "id", "recency")
 
 
 def forerunners(reports: DataFrame, radius: float = RADIUS_METRES, look_back: timedelta = LOOK_BACK) -> DataFrame:
@@ -42,77 +47,116 @@ def forerunners(reports: DataFrame, radius: float = RADIUS_METRES, look_back: ti
     A forerunner lies within `radius` metres and is strictly earlier, by at most `look_back`.
     """
     used = reports.where(F.isnotnull("date_occured") & is_known_point()).select(REPORT.id, *_MOMENT)
-    moments = materialize(_moments(used, look_back))
-    earlier = moments.toDF("site_latitude", "site_longitude", "then", "n", "id", "site_slot")
-    busy_sites = materialize(earlier.groupBy(*_SITE).count().where(F.col("count") > QUIET_MOMENTS))
-    quiet, busy = (earlier.join(busy_sites, list(_SITE), how) for how in ("anti", "semi"))
-
-    elapsed = F.col("date_occured") - F.col("then")
-    is_recent, is_near = (elapsed > timedelta(0)) & (elapsed <= look_back), _is_near(radius)
-    asking = _in_cells_around(moments, radius)
-    from_quiet = asking.join(never_broadcast(_in_own_cells(quiet, radius)), "cell").where(is_recent & is_near)
-    questions = asking.join(_in_own_cells(busy_sites, radius), "cell").where(is_near)
-    from_busy = _answers(questions, busy, look_back)
+    moments = _moments(used, look_back)
     found = (
-        from_quiet.select(*from_busy.columns)
-        .union(from_busy)
-        .groupBy(*_MOMENT)
-        .agg(F.sum("n").alias("n"), F.min_by("id", F.struct(elapsed, "id")).alias("latest_forerunner"))
+        _answers(moments, chord_length(radius), look_back)
+        .groupBy("asker")
+        .agg(F.sum("n").alias("n"), F.max_by("id", "recency").alias("latest_forerunner"))
+        .join(moments.select(moments.id.alias("asker"), *_MOMENT), "asker")
     )
     return lookup(used, found, _MOMENT).select(REPORT.id, F.zeroifnull("n").alias("n_forerunners"), "latest_forerunner")
 
 
 def _moments(reports: DataFrame, look_back: timedelta) -> DataFrame:
-    """Each distinct point and time: its `n` reports, their smallest `id`, and its slot."""
-    return (
+    """Each distinct point and time: its `n` reports, their smallest `id`, its slot and its place in space.
+
+    `recency` rises with time and, at equal times, as the id falls. Being one number, it lets Spark
+    find the latest of many moments without sorting them.
+    """
+    moments = (
         reports.groupBy(*_MOMENT)
         .agg(F.count("*").alias("n"), F.min(REPORT.id).alias("id"))
-        .withColumn("slot", time_slot(F.col("date_occured"), look_back))
+        .withColumns({"slot": time_slot(F.col("date_occured"), look_back), "falling_id": F.bitwise_not("id")})
+        .withColumns(dict(zip(_AXES, space_coordinates(F.col("latitude"), F.col("longitude")))))
+    )
+    return numbered(moments, ["date_occured", "falling_id"], "recency")
+
+
+def _answers(moments: DataFrame, reach: float, look_back: timedelta) -> DataFrame:
+    """Each asker's forerunners in separate batches: their number `n`, and `id` and `recency` of the latest."""
+    width = _CUBE_WIDTH * reach
+    questions, members = _first_questions(moments, reach, width), _first_members(moments, width)
+    answers = []
+    while True:
+        width /= _PARTS
+        members = members.withColumn("part", F.xxhash64("cube", *(F.floor(F.col(axis) / width) for axis in _AXES)))
+        crowded = materialize(_crowded_parts(members))
+        answers.append(_one_by_one(questions, members.join(crowded, "part", "anti"), reach, look_back))
+        if crowded.isEmpty():
+            return union_all(answers)
+
+        members = materialize(members.join(crowded, "part", "semi").withColumn("cube", F.col("part")))
+        questions = materialize(_pass_on(questions, crowded, reach))
+        answers.append(_by_sweep(questions.where("is_wholly_near"), members, look_back))
+        questions = questions.where("NOT is_wholly_near")
+        if questions.isEmpty():
+            return union_all(answers)
+
+
+def _first_members(moments: DataFrame, width: float) -> DataFrame:
+    """Each moment in its `cube`, once for its own slot and once for the next."""
+    cube = F.xxhash64("slot", *(F.floor(F.col(axis) / width) for axis in _AXES))
+    in_slots = moments.withColumn("slot", F.explode(F.array(moments.slot, moments.slot + 1)))
+    return in_slots.select(moments.date_occured.alias("then"), "n", "id", "recency", *_AXES, cube.alias("cube"))
+
+
+def _first_questions(moments: DataFrame, reach: float, width: float) -> DataFrame:
+    """One question from each moment to every `cube` of its slot that it can reach into."""
+    questions = moments.select("id", "date_occured", *_AXES, "slot").toDF(*_QUESTION, "slot")
+    for axis in _AXES:
+        first, last = (F.floor((F.col(f"asker_{axis}") + offset) / width) for offset in (-reach, reach))
+        questions = questions.withColumn(axis, F.explode(F.sequence(first, last)))
+    return questions.select(*_QUESTION, F.xxhash64("slot", *_AXES).alias("cube"))
+
+
+def _crowded_parts(members: DataFrame) -> DataFrame:
+    """The crowded parts of each cube, with the extent of their moments along each axis."""
+    lows = (F.min(axis).alias(f"low_{axis}") for axis in _AXES)
+    highs = (F.max(axis).alias(f"high_{axis}") for axis in _AXES)
+    parts = members.groupBy("cube", "part").agg(F.count("*").alias("n_moments"), *lows, *highs)
+    return parts.where(parts.n_moments > QUIET_MOMENTS)
+
+
+def _is_within(offsets: list[Column], reach: float) -> Column:
+    return sum(offset * offset for offset in offsets) <= reach * reach
+
+
+def _pass_on(questions: DataFrame, crowded: DataFrame, reach: float) -> DataFrame:
+    """Put each question to the crowded parts of its cube that it reaches, noting if one is_wholly_near."""
+    margins = [
+        (F.col(f"asker_{axis}") - F.col(f"low_{axis}"), F.col(f"high_{axis}") - F.col(f"asker_{axis}"))
+        for axis in _AXES
+    ]
+    nearest = [F.least(*sides, F.lit(0)) for sides in margins]
+    farthest = [F.greatest(*sides) for sides in margins]
+    return (
+        questions.join(crowded, "cube")
+        .where(_is_within(nearest, reach))
+        .select(*_QUESTION, F.col("part").alias("cube"), _is_within(farthest, reach).alias("is_wholly_near"))
     )
 
 
-def _cube(metres: Column, radius: float) -> Column:
-    return F.floor(metres / (_CUBE_WIDTH * radius))
-
-
-def _in_own_cells(sites: DataFrame, radius: float) -> DataFrame:
-    """Add `cell`: the site's cube, once in its own slot and once in the next."""
-    cube = (_cube(axis, radius) for axis in space_coordinates(sites.site_latitude, sites.site_longitude))
-    in_slots = sites.withColumn("slot", F.explode(F.array(sites.site_slot, sites.site_slot + 1)))
-    return in_slots.select(*sites.columns, F.xxhash64("slot", *cube).alias("cell"))
-
-
-def _in_cells_around(moments: DataFrame, radius: float) -> DataFrame:
-    """Each moment once for every `cell` of its slot that it can reach into."""
-    reach = radius * _ROUNDING_MARGIN
-    for name, axis in zip("xyz", space_coordinates(F.col("latitude"), F.col("longitude"))):
-        cubes = F.sequence(_cube(axis - reach, radius), _cube(axis + reach, radius))
-        moments = moments.withColumn(name, F.explode(cubes))
-    return moments.select(*_MOMENT, F.xxhash64("slot", "x", "y", "z").alias("cell"))
-
-
-def _is_near(radius: float) -> Column:
-    """Whether the moment and the site are within `radius`. Most pairs already fail on latitude alone."""
-    lat, lon, site_lat, site_lon = map(F.col, ("latitude", "longitude", "site_latitude", "site_longitude"))
-    could_be = F.abs(lat - site_lat) * METRES_PER_DEGREE <= radius * _ROUNDING_MARGIN
-    return could_be & (metres_between(lat, lon, site_lat, site_lon) <= radius)
-
+def _one_by_one(questions: DataFrame, members: DataFrame, reach: float, look_back: timedelta) -> DataFrame:
+    now = F.col("now")
+    is_recent = (F.col("then") < now) & (now <= F.col("until"))
+    is_near = _is_within([F.col(f"asker_{axis}") - F.col(axis) for axis in _AXES], reach)
+    members = never_broadcast(members.withColumn("until", F.col("then") + look_back))
+    return questions.join(members, "cube").where(is_recent & is_near).select(*_ANSWER)
 
-def _answers(questions: DataFrame, busy: DataFrame, look_back: timedelta) -> DataFrame:
-    """Per question, the `n` reports of its site in the look-back, and when and which the latest was.
 
-    A site's reports enter a running count as they happen, and leave it when they are too old.
-    """
+def _by_sweep(questions: DataFrame, members: DataFrame, look_back: timedelta) -> DataFrame:
+    """A cube's reports enter a running count as they happen, and leave it when they are too old."""
     then, n = F.col("then"), F.col("n")
-    steps = [(then, n, F.struct("then", "id")), (then + look_back, -n, None)]
-    changes = busy.select(*_SITE, stack(["date_occured", "change", "entering"], steps))
-    # Questions have no change, so they sort before the changes of their own instant.
-    sweep = Window.partitionBy(*_SITE).orderBy("date_occured", "change").rowsBetween(Window.unboundedPreceding, 0)
+    steps = [(then, n, members.id, members.recency), (then + look_back, -n, None, None)]
+    # Questions have no `n`, so they sort before the changes of their own instant.
+    sweep = Window.partitionBy("cube").orderBy("now", "n").rowsBetween(Window.unboundedPreceding, 0)
+    so_far = (F.sum("n"), F.max_by("id", "recency"), F.max("recency"))
     return (
-        changes.unionByName(questions.select(*_SITE, *_MOMENT), allowMissingColumns=True)
-        .withColumns({"n": F.sum("change").over(sweep), "latest": F.last("entering", ignorenulls=True).over(sweep)})
-        .where("latitude IS NOT NULL AND n > 0")
-        .select(*_MOMENT, "n", "latest.then", "latest.id")
+        members.select("cube", stack(["now", "n", "id", "recency"], steps))
+        .unionByName(questions.select("cube", "asker", "now"), allowMissingColumns=True)
+        .select("asker", *(aggregate.over(sweep) for aggregate in so_far))
+        .toDF(*_ANSWER)
+        .where("asker IS NOT NULL AND n > 0")
     )
 
 

@@ -8,7 +8,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 EARTH_RADIUS_METRES = 6_371_000
-METRES_PER_DEGREE = math.radians(EARTH_RADIUS_METRES)
 
 
 def is_known_point() -> Column:
@@ -30,3 +29,8 @@ def space_coordinates(lat: Column, lon: Column) -> tuple[Column, Column, Column]
     """Metres along three axes through the Earth's centre. A grid in these has no poles or date line."""
     ring = EARTH_RADIUS_METRES * F.cos(F.radians(lat))
     return ring * F.cos(F.radians(lon)), ring * F.sin(F.radians(lon)), EARTH_RADIUS_METRES * F.sin(F.radians(lat))
+
+
+def chord_length(metres: float) -> float:
+    """The distance in space coordinates between two points that are `metres` apart along the surface."""
+    return 2 * EARTH_RADIUS_METRES * math.sin(metres / (2 * EARTH_RADIUS_METRES))

@@ -35,7 +35,7 @@ def _forerunners(reports):
 
 
 @pytest.mark.parametrize("quiet_moments", [0, 3, 1000])
-def test_counts_are_exact_wherever_the_line_between_quiet_and_busy_lies(large, monkeypatch, quiet_moments):
+def test_counts_are_exact_wherever_the_line_between_quiet_and_crowded_lies(large, monkeypatch, quiet_moments):
     dice = Random(8)
     points = [
         (lat + dice.random() * 0.002, (lon + dice.random() * width + 180) % 360 - 180)
