@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame
 Job = Callable[..., DataFrame]
 SomeJob = TypeVar("SomeJob", bound=Job)
 
+_JOB_PACKAGES = ("analytics", "models", "plans", "quality", "sources", "streaming")
+
 _registered: dict[str, Job] = {}
 
 
@@ -25,8 +27,9 @@ def job(function: SomeJob) -> SomeJob:
 
 def all_jobs() -> dict[str, Job]:
     """Every job of the library by name, grouped by module."""
-    for module in pkgutil.walk_packages([str(Path(__file__).parent)], f"{__package__}."):
-        importlib.import_module(module.name)
+    for package in _JOB_PACKAGES:
+        for module in pkgutil.iter_modules([str(Path(__file__).parent / package)], f"{__package__}.{package}."):
+            importlib.import_module(module.name)
     return dict(sorted(_registered.items(), key=lambda entry: entry[1].__module__))
 
 
