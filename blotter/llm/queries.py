@@ -2,16 +2,63 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from hashlib import sha256
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from blotter.llm.bpe import Vocabulary, decode, encode
 from blotter.llm.exact_dedup import mark_copies
+from blotter.llm.extraction import extract_main_text, fit_extractor
 from blotter.llm.frames import read_corpus, text_of
+from blotter.llm.jaccard_join import jaccard_join
+from blotter.llm.licenses import scan_licenses
 from blotter.llm.mixing import cycling_weights, plan_mix
+from blotter.llm.neighbours import nearest_neighbours
 from blotter.llm.sharding import assign_shards
+from blotter.llm.toxicity import DEFAULT_THRESHOLD, calibrate_thresholds, fit_toxicity, toxicity_score, with_verdicts
+from blotter.sources.scratch import materialize
 
 SOURCE_WEIGHTS = (1.0, 2.0, 3.0)
 N_SHARDS = 40
+VOCABULARY_FILE = "byte_bpe_50k.json"
+
+
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the licence notices in every document, and name the strictest."""
+    return scan_licenses(read_corpus(spark, data_dir).select("doc_id", "text")).drop("text")
+
+
+def is_held_out() -> Column:
+    """A fixed quarter of the documents, whose labels nothing learns from, so that they can measure the result."""
+    return (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
+
+
+def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_corpus(spark, data_dir, "labels").where(~is_held_out())
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for toxicity, and judge it by the default threshold and by that of its language."""
+    docs, labels = read_corpus(spark, data_dir), training_labels(spark, data_dir)
+    score = toxicity_score(fit_toxicity(docs, labels))
+    scored = materialize(docs.select("doc_id", "lang", score.alias("score")))
+    predicted = (F.col("score") >= DEFAULT_THRESHOLD).cast("int")
+    judged = scored.select("doc_id", is_held_out().alias("held_out"), "score", predicted.alias("predicted"), "lang")
+    return with_verdicts(judged, calibrate_thresholds(scored, labels))
+
+
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Search all embeddings for the twenty nearest to each one whose id is divisible by twenty."""
+    vectors = read_corpus(spark, data_dir, "embeddings")
+    return nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0"), k=20).neighbours
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract the main text of every page."""
+    pages = extract_main_text(read_corpus(spark, data_dir, "pages"), fit_extractor())
+    return pages.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,3 +82,21 @@ def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents whose texts are identical, and keep the largest doc_id of each group."""
     return mark_copies(read_corpus(spark, data_dir), keep="largest")
+
+
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents that five-word shingles link at a Jaccard similarity of 0.8 or more."""
+    return jaccard_join(read_corpus(spark, data_dir)).classes
+
+
+def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode and decode every document, and return checksums of its ids and of the decoded text."""
+
+    @F.arrow_udf("string")
+    def checksum(ids: pa.Array) -> pa.Array:
+        return pa.array([sha256(own.values.to_numpy().astype("<u4")).hexdigest() for own in ids], pa.string())
+
+    vocabulary = Vocabulary(VOCABULARY_FILE)
+    encoded = encode(read_corpus(spark, data_dir).select("doc_id", "text"), vocabulary)
+    encoded = encoded.withColumns({"n_tokens": F.size("ids").cast("bigint"), "ids_sha256": checksum("ids")})
+    return decode(encoded, vocabulary).withColumn("decoded_sha256", F.sha2("text", 256)).drop("text")
