@@ -25,7 +25,7 @@ from blotter.llm.words import Words, mix, slices
 _SPELLINGS = {"licence": "license", "licenced": "licensed", "v": "version", "ver": "version"}
 
 
-def scan_licenses(docs: DataFrame, templates: Sequence[Template] | None = None, threshold: float = 0.8) -> DataFrame:
+def scan_licenses(docs: DataFrame, templates: Sequence[Template] | None = None, threshold: float = 0.85) -> DataFrame:
     """Add the `notices` found in the column text, and the `license`, `license_kind` and `dice` of the strictest.
 
     A notice has license, kind, dice, first_word (from 0) and n_words. Case, punctuation and line breaks
