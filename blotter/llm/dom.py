@@ -11,7 +11,7 @@ TEXT = "#text"
 # Elements by their role in the HTML standard.
 _INLINE = frozenset(
     "a abbr b bdi bdo big button cite code data del dfn em font i img ins kbd label mark nobr q rt ruby s samp small "
-    "span strike strong sub sup time tt u var wbr".split()
+    "span strike strong sub sup svg time tt u var wbr".split()
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _NOT_SHOWN = ("iframe", "noembed", "noframes", "noscript", "script", "select", "style", "svg", "template", "textarea", "title")
