@@ -1,8 +1,8 @@
 """A small convolutional text classifier (Kim, "Convolutional Neural Networks for Sentence Classification", 2014).
 
 A word's vector is the sum of the embeddings of its hash and of its prefixes' hashes, so that inflected
-forms share what is learned. Filters of several widths slide over the whole text, each keeps its highest
-response, and a logistic unit weighs these maxima.
+forms share what is learned. Filters of several widths slide over the whole text, and each keeps its few
+highest responses (k-max pooling), which tells a stray word from several. A logistic unit weighs these maxima.
 """
 
 from __future__ import annotations
@@ -20,15 +20,21 @@ PREFIX_BYTES = (4, 5, 6, 7)
 DIMENSIONS = 8
 WIDTHS = (1, 2, 3)
 FILTERS_PER_WIDTH = 4
+MAXIMA_KEPT = 3
 
 # Hash buckets get an embedding if they are telling or frequent. All others, and the padding, share a zero row.
 MAX_TELLING = 50_000
-MAX_FREQUENT = 2_000
-MIN_G_STATISTIC = 12.0
+MAX_FREQUENT = 500
+# A bucket's evidence starts to count at this G statistic, and counts fully at twice that.
+MIN_G_STATISTIC = 15.0
+# One text can show a prefix in this many different words.
+MAX_SIGHTINGS = 4
 
 TEXTS_PER_STEP = 32
 LEARNING_RATE = 0.02
-EMBEDDING_RATE = 0.003
+EMBEDDING_RATE = 0.001
+
+_ROUNDING = 1e-5
 
 
 @dataclass
@@ -51,8 +57,8 @@ class TextCnn:
         logits = np.empty(len(texts))
         for part in slices(texts):
             rows, bounds = _padded_rows(texts[part], row_table)
-            logits[part] = self.weights @ np.maximum.reduceat(self._responses(rows)[1], bounds[:-1], axis=1) + self.bias
-        return _sigmoid(logits)
+            logits[part] = np.tensordot(_pooled(self._responses(rows)[1], bounds)[0], self.weights)
+        return _sigmoid(logits + self.bias)
 
     def _responses(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The word vectors, and each filter's response from every position on."""
@@ -70,18 +76,17 @@ class TextCnn:
         """Of the mean log loss. Only the words under a filter's highest response receive any."""
         rows, bounds = np.concatenate(texts, axis=1), offsets_of([text.shape[1] for text in texts])
         vectors, responses = self._responses(rows)
-        best = np.array([start + responses[:, start:stop].argmax(axis=1) for start, stop in pairwise(bounds)])
-        pooled = responses[np.arange(len(responses)), best]
-        error = (_sigmoid(pooled @ self.weights + self.bias) - labels) / len(labels)
+        maxima, places = _pooled(responses, bounds)
+        error = (_sigmoid(np.tensordot(maxima, self.weights) + self.bias) - labels) / len(labels)
 
         of_embeddings, of_banks = np.zeros_like(self.embeddings), []
-        per_bank = (np.hsplit(values, len(self.banks)) for values in (best, np.outer(error, self.weights)))
-        for bank, starts, of_pooled in zip(self.banks, *per_bank):
-            under = starts + np.arange(len(bank))[:, None, None]
-            of_banks.append(np.einsum("wtfd,tf->wdf", vectors[under], of_pooled))
-            np.add.at(of_embeddings, rows[:, under], np.einsum("wdf,tf->wtfd", bank, of_pooled)[None])
+        of_all_maxima = np.multiply.outer(error, self.weights) * (maxima > 0)
+        for bank, starts, of_maxima in zip(self.banks, *(np.dsplit(own, len(WIDTHS)) for own in (places, of_all_maxima))):
+            under = np.add.outer(np.arange(len(bank)), starts)
+            of_banks.append(np.einsum("wtkfd,tkf->wdf", vectors[under], of_maxima))
+            np.add.at(of_embeddings, rows[:, under], np.einsum("wdf,tkf->wtkfd", bank, of_maxima)[None])
         of_embeddings[0] = 0
-        return [of_embeddings, *of_banks, error @ pooled, error.sum(keepdims=True)]
+        return [of_embeddings, *of_banks, np.tensordot(error, maxima, 1), error.sum(keepdims=True)]
 
 
 def train(texts: pa.Array, labels: np.ndarray, steps: int, seed: int = 0) -> TextCnn:
@@ -94,7 +99,8 @@ def train(texts: pa.Array, labels: np.ndarray, steps: int, seed: int = 0) -> Tex
 
     prior = np.log([(labels.sum() + 0.1) / (len(labels) - labels.sum() + 0.9)])
     banks = [small(width, DIMENSIONS, FILTERS_PER_WIDTH) for width in WIDTHS]
-    model = TextCnn(buckets, small(len(buckets) + 1, DIMENSIONS), banks, np.zeros(len(WIDTHS) * FILTERS_PER_WIDTH), prior)
+    weights = np.zeros((MAXIMA_KEPT, len(WIDTHS) * FILTERS_PER_WIDTH))
+    model = TextCnn(buckets, small(len(buckets) + 1, DIMENSIONS), banks, weights, prior)
     # From a random start, max pooling seldom meets the one word that matters in a long text. So one dimension
     # starts as the evidence of counts, and the first filter of each width as its mean (Li et al., 2017).
     model.embeddings[0] = 0
@@ -124,6 +130,20 @@ def _sigmoid(logits: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -logits))
 
 
+def _pooled(responses: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The highest different responses and their positions, each in the shape (texts, MAXIMA_KEPT, filters)."""
+    shape, filters = (len(bounds) - 1, MAXIMA_KEPT, len(responses)), np.arange(len(responses))
+    maxima, places = np.zeros(shape, np.float32), np.zeros(shape, np.intp)
+    for text, (start, stop) in enumerate(pairwise(bounds)):
+        own = responses[:, start:stop]
+        for rank in range(MAXIMA_KEPT):
+            if rank:
+                own = own * (own < maxima[text, rank - 1, :, None] - _ROUNDING)
+            best = own.argmax(axis=1)
+            maxima[text, rank], places[text, rank] = own[filters, best], start + best
+    return maxima, places
+
+
 def _hashed(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Hash buckets in the shape (features, words), and where each text's words start."""
     words = Words.of_letters(texts)
@@ -132,28 +152,29 @@ def _hashed(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _padded_rows(texts: pa.Array, row_table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Embedding rows with padding after each text, which keeps texts apart and gives every filter a response of 0."""
+    """Embedding rows with padding before each text, which keeps texts apart and gives every filter a response of 0."""
     buckets, bounds = _hashed(texts)
-    rows = np.insert(row_table.take(buckets), np.repeat(bounds[1:], max(WIDTHS)), 0, axis=1)
+    rows = np.insert(row_table.take(buckets), np.repeat(bounds[:-1], max(WIDTHS)), 0, axis=1)
     return rows, bounds + max(WIDTHS) * np.arange(len(bounds))
 
 
 def _choose_buckets(texts: pa.Array, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The buckets that get an embedding, and for telling ones the scaled log ratio of the two labels' shares."""
-    holding = np.zeros((1 << HASH_BITS, 2), np.uint16 if len(labels) < 2**16 else np.uint32)
+    """The buckets that get an embedding, and for telling ones the scaled log ratio of the two labels' rates."""
+    sightings = np.zeros((1 << HASH_BITS, 2), np.min_scalar_type(MAX_SIGHTINGS * len(labels)))
     for part in slices(texts):
         buckets, bounds = _hashed(texts[part])
-        pairs = np.sort(np.repeat(np.arange(len(bounds) - 1), np.diff(bounds)) << HASH_BITS | buckets, axis=None)
-        text, bucket = np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], 1 << HASH_BITS)
-        np.add.at(holding.reshape(-1), 2 * bucket + labels[part][text], holding.dtype.type(1))
-    buckets = np.flatnonzero(holding[:, 0] + holding[:, 1] > 1)
-    counts, totals = holding[buckets].astype(float), np.bincount(labels, minlength=2)
-
-    expected = counts.sum(axis=1, keepdims=True) * totals / max(1, len(labels))
-    cells = ((counts, expected), (totals - counts, totals - expected))
-    g = 2 * sum((seen * np.log((seen + 1e-9) / (due + 1e-9))).sum(axis=1) for seen, due in cells)
-    shares = counts / np.maximum(totals, 1) + 1 / max(1, len(labels))
-    evidence = np.log(shares[:, 1] / shares[:, 0]) * np.maximum(0, 1 - MIN_G_STATISTIC / np.maximum(g, 1))
+        pairs = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds)) << HASH_BITS | buckets
+        pairs, n_words = np.unique(pairs[:, np.unique(pairs[0], return_index=True)[1]], return_counts=True)
+        text, bucket = np.divmod(pairs, 1 << HASH_BITS)
+        n_words = np.minimum(n_words, MAX_SIGHTINGS).astype(sightings.dtype)
+        np.add.at(sightings.reshape(-1), 2 * bucket + labels[part][text], n_words)
+    buckets = np.flatnonzero(sightings[:, 0] + sightings[:, 1] > 1)
+    counts = sightings[buckets].astype(float)
+
+    shares = (counts.sum(axis=0) + 1) / (counts.sum() + 2)
+    g = 2 * (counts * np.log((counts + 1e-9) / np.outer(counts.sum(axis=1), shares))).sum(axis=1)
+    rates = counts / shares + 1
+    evidence = np.log(rates[:, 1] / rates[:, 0]) * np.clip(g / MIN_G_STATISTIC - 1, 0, 1)
 
     telling = np.argsort(-g, kind="stable")[: min(MAX_TELLING, np.count_nonzero(evidence))]
     chosen = np.union1d(telling, np.argsort(-counts.sum(axis=1), kind="stable")[:MAX_FREQUENT])
