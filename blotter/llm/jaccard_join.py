@@ -68,7 +68,7 @@ def jaccard_join(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> Sim
     outcome = materialize(outcome.select("digest", "size", F.coalesce("component", "node").alias("component")))
     classes = (
         lookup(suspects, outcome, "digest")
-        .select("node", "size", "component")
+        .select("node", "size", F.when(F.col("size") > 0, F.col("component")).otherwise(F.col("node")))
         .union(known.where("size IS NOT NULL").select("node", "size", "node"))
     )
     return SimilarTexts(classes.toDF("doc_id", "n_shingles", "component_id"), links.toDF("doc_id", "partner_id", "jaccard"))
