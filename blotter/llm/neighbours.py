@@ -73,7 +73,14 @@ def nearest_neighbours(
     floors = floors.select(F.col("query_id").alias("id"), "score")
     queries = queries.join(floors, "id", "left").select("id", "vector", F.coalesce("score", "floor").alias("floor"))
     queries = materialize(queries.withColumn("buckets", _probes(tables, n_probes)))
-    return Search(_ranked(_visit(rows, queries, k, dimensions), k), n_probes, reached)
+    found = materialize(_ranked(_visit(rows, queries, k, dimensions), k))
+
+    # A query whose probes held fewer than k rows visits every bucket of the first table instead.
+    served = found.where(F.col("rank") == k).select("query_id")
+    if not (short := queries.join(served.toDF("id"), "id", "anti")).isEmpty():
+        short = short.withColumn("buckets", F.sequence(F.lit(0), F.lit(tables.n_buckets - 1).cast("bigint")))
+        found = found.join(served, "query_id", "semi").union(_ranked(_visit(rows, short, k, dimensions), k))
+    return Search(found, n_probes, reached)
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
