@@ -29,12 +29,15 @@ from tokenizers.pre_tokenizers import ByteLevel
 from blotter.llm.frames import shuffle_partitions, text_of, unpacked
 from blotter.llm.lexicon import lexicon_blocks, pack_numbers, spell_out
 from blotter.llm.words import binaries, bytes_of, offsets_of
-from blotter.sources.scratch import output_folder
+from blotter.sources.scratch import materialize, output_folder
 
 # A word's row lists at most one place per block of this many input partitions, so even "the" stays small.
 PARTITIONS_PER_ROW = 20_000
 _MAX_BUCKETS = 100_000
 
+# A row costs a hundred times as much as a probe of the broadcast pieces, so each row joins this many ids.
+IDS_PER_ROW = 32
+
 # Bytes that print stand for themselves in a vocabulary file; the others follow from U+0100.
 _PRINTING = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 _SIGN_OF_BYTE = {byte: 256 + place for place, byte in enumerate(sorted(set(range(256)) - set(_PRINTING)))}
@@ -130,11 +133,15 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     U+FFFD. The pieces, no larger than the vocabulary file, are broadcast. So the join keeps the order of its
     rows, and the pieces of a text are put together as they stream by, without a shuffle.
     """
-    row = F.struct("*").withField("ids", F.lit(0)).alias("row")
-    tokens = encoded.select(row, F.col("ids")).select("row", F.posexplode_outer("ids").alias("position", "id"))
-    opens_text = F.coalesce("position", F.lit(0)) == 0
-    pieces = tokens.join(F.broadcast(vocabulary.pieces(encoded.sparkSession)), "id", "left")
-    pieces = pieces.select(F.when(opens_text, F.array("row")).alias("opens"), "piece")
+    pieces = F.broadcast(materialize(vocabulary.pieces(encoded.sparkSession)))
+    starts = F.sequence(F.lit(0), F.greatest(F.array_size("ids") - 1, F.lit(0)), F.lit(IDS_PER_ROW))
+    tokens = encoded.select(F.struct("*").withField("ids", F.lit(0)).alias("row"), "ids")
+    tokens = tokens.withColumn("start", F.explode(starts))
+    for place in range(IDS_PER_ROW):
+        matches = F.get("ids", F.col("start") + place) == F.col("id")
+        tokens = tokens.join(pieces.toDF("id", f"piece_{place}"), matches, "left").drop("id")
+    joined = F.concat(*(F.coalesce(f"piece_{place}", F.lit(b"")) for place in range(IDS_PER_ROW)))
+    pieces = tokens.select(F.when(F.col("start") == 0, F.array("row")).alias("opens"), joined.alias("piece"))
     texts = pieces.mapInArrow(_join_pieces, _row_and(tokens, "text string"))
     return unpacked(texts, "row", text=F.col("text")).drop("ids")
 
