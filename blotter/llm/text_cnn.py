@@ -82,7 +82,8 @@ class TextCnn:
         of_embeddings, of_banks = np.zeros_like(self.embeddings), []
         of_all_maxima = np.multiply.outer(error, self.weights) * (maxima > 0)
         for bank, starts, of_maxima in zip(self.banks, *(np.dsplit(own, len(WIDTHS)) for own in (places, of_all_maxima))):
-            under = np.add.outer(np.arange(len(bank)), starts)
+            # Beyond the last text, the padding before the first stands in.
+            under = np.add.outer(np.arange(len(bank)), starts) % rows.shape[1]
             of_banks.append(np.einsum("wtkfd,tkf->wdf", vectors[under], of_maxima))
             np.add.at(of_embeddings, rows[:, under], np.einsum("wdf,tkf->wtkfd", bank, of_maxima)[None])
         of_embeddings[0] = 0
