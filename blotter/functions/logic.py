@@ -18,3 +18,13 @@ def any_of(conditions: Iterable[Column]) -> Column:
 def commonest(value: str, count: str = "count") -> Column:
     """An aggregate over counted values: the non-null one with the highest count, the smallest if tied."""
     return F.min_by(value, F.when(F.col(value).isNotNull(), F.struct(-F.col(count), value)))
+
+
+def count_at_most(ascending: Column, length: int, value: Column) -> Column:
+    """How many of the `length` elements of a sorted array don't exceed `value`, by binary search."""
+    steps = F.lit([1 << bit for bit in reversed(range(max(1, length.bit_length())))])
+    return F.aggregate(
+        steps,
+        F.lit(0),
+        lambda count, step: F.when(F.get(ascending, count + step - 1) <= value, count + step).otherwise(count),
+    )

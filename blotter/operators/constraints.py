@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -91,3 +91,20 @@ def validate(tables: Tables, known: Tables | None = None) -> dict[str, int]:
     if broken:
         raise ConstraintViolation("; ".join(broken))
     return {table.name: 0 for table in tables} | {row.table_name: row.n_rows for row in findings}
+
+
+def validate_rewrite(before: Tables, after: Tables, rewritten: Collection[Table]) -> None:
+    """Raise ConstraintViolation for a bad key in a `rewritten` table, or a reference that only dangles `after`.
+
+    Stored rows may have been copied in with dangling references, so these alone refuse nothing.
+    """
+    findings, names = audit(after).collect(), {table.name for table in rewritten}
+    if broken := [row.table_name for row in findings if row.table_name in names and row.null_keys + row.repeated_keys]:
+        raise ConstraintViolation(f"{sorted(broken)} would have null or repeated keys")
+    if any(row.missing_keys for row in findings):
+        refuse_any(_missing_keys(after).subtract(_missing_keys(before)), "references would dangle")
+
+
+def _missing_keys(tables: Tables) -> DataFrame:
+    mentions = union_all(rows.select(_audited_mentions(table)) for table, rows in tables.items()).dropna(subset="key")
+    return mentions.groupBy("table_name", "key").agg(F.bool_or("found").alias("found")).where("NOT found").drop("found")

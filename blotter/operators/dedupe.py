@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from functools import partial
+from collections.abc import Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -28,12 +27,12 @@ def one_per_key(
 def drop_copies(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
     """A stream's rows the first time that their non-null `keys` are seen.
 
-    A streaming dropDuplicates sends all copies of a row to one task, so they are thinned out first.
+    A streaming dropDuplicates sends all copies of a row to one task, so each Arrow batch is thinned out
+    first. Only the keys pass through Python for that.
     """
-    thinned = stream.mapInArrow(partial(_first_in_each_batch, keys=list(keys)), stream.schema)
-    return thinned.dropDuplicates(list(keys))
 
+    @F.arrow_udf("boolean")
+    def is_first(key: pa.Array) -> pa.Array:
+        return pa.array(~pa.RecordBatch.from_struct_array(key).to_pandas().duplicated())
 
-def _first_in_each_batch(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        yield batch.filter(pa.array(~batch.select(keys).to_pandas().duplicated()))
+    return stream.where(is_first.asNondeterministic()(F.struct(*keys))).dropDuplicates(list(keys))

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blotter.concurrency import together
 from blotter.operators.joins import narrowed
 from blotter.operators.ordering import numbered, with_total_before
 
@@ -20,11 +19,11 @@ def rank_keys(rows: DataFrame, value: str, key: str) -> DataFrame:
     return ranked.where(F.isnotnull(value)).select((F.col("_earlier") + 1).alias(key), value)
 
 
-def stable_keys(rows: DataFrame, known: DataFrame, value: str, key: str, taken: DataFrame | None = None) -> DataFrame:
+def stable_keys(rows: DataFrame, known: DataFrame, value: str, key: str, highest: int | None = None) -> DataFrame:
     """One row per non-null value of `rows`, with its key and `is_new`.
 
     A value in `known` keeps its key there, the smallest if it has several. New values are numbered
-    in ascending order, after the highest key in `known` and in the single column of `taken`.
+    in ascending order after `highest`, which by default is looked up in `known`.
     """
     is_keyless = F.isnull(key)
     values = (
@@ -34,10 +33,9 @@ def stable_keys(rows: DataFrame, known: DataFrame, value: str, key: str, taken:
         .agg(F.min(key).alias(key), F.bool_or(is_keyless & F.isnotnull(value)).alias("_wanted"))
         .where("_wanted")
     )
-    used = known.select(key) if taken is None else known.select(key).union(taken)
+    if highest is None:
+        (highest,) = known.agg(F.max(key)).first()
     # New values have no key yet, so they sort first and their positions start at 1.
-    placed, (highest,) = together(
-        rows.sparkSession, lambda: numbered(values, [key, value], "_position"), used.agg(F.max(key)).first
-    )
+    placed = numbered(values, [key, value], "_position")
     new_key = F.col("_position") + (highest or 0)
     return placed.select(value, F.coalesce(key, new_key).alias(key), is_keyless.alias("is_new"))

@@ -13,7 +13,7 @@ from blotter.jobs import job
 from blotter.plans.cleanse import TOO_LONG, is_too_long, too_long_rows
 from blotter.plans.denormalize import reports_with_crime_ids
 from blotter.plans.load import load_download
-from blotter.plans.warehouse import Warehouse
+from blotter.plans.warehouse import DELIVERED, Warehouse
 from blotter.schema import FEED, LINK, LOCATION, REPORT, Table
 from blotter.sources.parquet import read_table
 from blotter.sources.scratch import output_folder
@@ -68,6 +68,7 @@ def apply_deliveries(
     Within a delivery a report's newest version wins; a later delivery overwrites an earlier one.
     With `strict`, one over-long row rejects its whole delivery instead of being set aside alone.
     `after_tier` is given the load_no and the tables each time that a tier has been written.
+    The accepted rows are saved with the warehouse, so that a delivery can be retracted later.
     """
     warehouse.clear_leftovers()
     for facts in _pending(warehouse, feed):
@@ -79,7 +80,10 @@ def apply_deliveries(
             draft.publish(f"{label} rejected", {**facts, "rejected": 1})
         else:
             listener = partial(after_tier, load_no) if after_tier else None
-            load_download(warehouse, rows, label, newest_by="change_id", facts=facts, after_tier=listener)
+            saved = {DELIVERED: rows.where(~is_too_long()).withColumn("version", F.lit(warehouse.latest.number + 1))}
+            load_download(
+                warehouse, rows, label, newest_by="change_id", also_append=saved, facts=facts, after_tier=listener
+            )
 
 
 @job

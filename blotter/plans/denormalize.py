@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -25,9 +26,11 @@ from blotter.schema import (
     Table,
     Tables,
 )
-from blotter.sources.csv_files import read_csv, write_csv
+from blotter.sources.csv_files import needs_strict_reading, read_by_header, write_csv
 from blotter.sources.parquet import read_stored
-from blotter.sources.scratch import output_folder
+from blotter.sources.scratch import materialize, output_folder, scratch_scope
+
+logger = logging.getLogger(__name__)
 
 
 def with_label(rows: DataFrame, column: str, parent: Table, parent_rows: DataFrame) -> DataFrame:
@@ -113,6 +116,17 @@ def flat_rows(tables: Tables) -> DataFrame:
     )
 
 
+def export_csv(tables: Tables, folder: str) -> int:
+    """Write the flat rows as CSV files. Returns, and warns of, the number that only a strict load takes back."""
+    with scratch_scope(tables[REPORT].sparkSession):
+        rows = materialize(flat_rows(tables))
+        write_csv(rows, folder)
+        n_awkward = rows.where(needs_strict_reading()).count()
+    if n_awkward:
+        logger.warning("%d records hold line breaks, NaN or infinity; load %s with --strict", n_awkward, folder)
+    return n_awkward
+
+
 def readable_reports(tables: Tables) -> DataFrame:
     """One row per report, with descriptions in place of codes and its crimes in the order of their ids."""
     links = with_label(tables[LINK], "crime_id_fk", CRIME, tables[CRIME])
@@ -145,5 +159,5 @@ def report_details(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_flat_csv(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Write the stored tables as CSV files that a load can take again, and return them read back."""
     folder = f"{output_folder(spark, target)}/incidents"
-    write_csv(flat_rows(read_stored(spark, data_dir)), folder)
-    return read_csv(spark, folder)
+    n_awkward = export_csv(read_stored(spark, data_dir), folder)
+    return read_by_header(spark, folder, multi_line=n_awkward > 0).drop("file_path")

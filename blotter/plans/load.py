@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,12 +13,14 @@ from blotter.jobs import job
 from blotter.operators.reshape import union_all, with_blanks
 from blotter.plans.cleanse import TOO_LONG, accepted_rows, is_too_long, too_long_rows
 from blotter.plans.denormalize import labelled_keys, reports_with_crime_ids
-from blotter.plans.normalize import LocationKeys, normalize, ranked_locations, stable_locations
+from blotter.plans.normalize import LocationKeys, locations_after, normalize, ranked_locations
 from blotter.plans.warehouse import LINK_UNLINKED_REPORTS, MergeRules, TierListener, Warehouse
-from blotter.schema import ENTITIES, EXTRACT, LOCATION, REPORT, Tables
-from blotter.sources.csv_lines import BAD_LINES, read_download, restored_download
+from blotter.schema import ENTITIES, EXTRACT, LOCATION, REPORT, WIDE_CSV_LINES, Tables
+from blotter.sources.csv_archive import restored_download
+from blotter.sources.csv_layout import CsvFiles
+from blotter.sources.csv_lines import BAD_LINES, REFUSED_FILES, read_files, refusals
 from blotter.sources.parquet import read_table
-from blotter.sources.scratch import materialize, output_folder, scratch_scope
+from blotter.sources.scratch import output_folder, scratch_scope
 from blotter.sources.store import Version
 
 
@@ -41,7 +42,7 @@ def load_download(
     Addresses keep their stored ids unless `location_keys` numbers them otherwise. `label` and
     `facts` go into the log. Any failure is raised and leaves the published tables as they were.
     """
-    stable = partial(stable_locations, locations=warehouse.read(LOCATION), reports=warehouse.read(REPORT))
+    stable = locations_after(warehouse.highest_location_id, warehouse.read(LOCATION))
     appended = {TOO_LONG: too_long_rows(rows, label), **(also_append or {})}
     with scratch_scope(warehouse.spark):
         prepared = normalize(accepted_rows(rows), location_keys or stable, newest_by)
@@ -50,18 +51,33 @@ def load_download(
 
 def load_into_empty(warehouse: Warehouse, rows: DataFrame) -> Version:
     """Fill an empty warehouse, numbering each address by its rank among the accepted rows."""
-    if any(warehouse.latest.rows_after[table.name] for table in ENTITIES):
+    if warehouse.highest_location_id is not None or any(warehouse.latest.rows_after[table.name] for table in ENTITIES):
         raise ValueError(f"{warehouse.root} isn't empty, and ranked location ids would clash with its own")
     return load_download(warehouse, rows, "first load", location_keys=ranked_locations)
 
 
-def load_csv_folder(warehouse: Warehouse, folder: str, rules: MergeRules = LINK_UNLINKED_REPORTS) -> DataFrame:
-    """Load a folder of downloaded CSV files, quarantining bad lines, and return the run's ledger."""
-    records, damaged = read_download(warehouse.spark, folder)
+def load_csv_folder(
+    warehouse: Warehouse, folder: str, rules: MergeRules = LINK_UNLINKED_REPORTS, skip_unusable: bool = False
+) -> DataFrame:
+    """Load a folder of CSV files of any layouts as one download, quarantining bad lines; return the run's ledger.
+
+    A file whose header lacks or repeats a needed column raises HeaderError. With `skip_unusable` it is
+    recorded in the warehouse instead, with the reason, and the other files are loaded.
+    """
+    files = CsvFiles.under(warehouse.spark, folder)
     with scratch_scope(warehouse.spark):
-        parsed_once = materialize(records)
-        version = load_download(warehouse, parsed_once, f"load {folder}", rules=rules, also_append={BAD_LINES: damaged})
-    return ledger(warehouse, version)
+        _load_files(warehouse, files if skip_unusable else files.all_usable(), f"load {folder}", rules)
+    return ledger(warehouse, warehouse.latest)
+
+
+def _load_files(
+    warehouse: Warehouse, files: CsvFiles, label: str, rules: MergeRules = LINK_UNLINKED_REPORTS
+) -> DataFrame:
+    """Returns the good records, which last as long as the current scratch scope."""
+    records, damaged = read_files(warehouse.spark, files)
+    set_aside = {BAD_LINES: damaged, REFUSED_FILES: refusals(warehouse.spark, files)}
+    load_download(warehouse, records, label, rules=rules, also_append=set_aside)
+    return records
 
 
 def ledger(warehouse: Warehouse, version: Version) -> DataFrame:
@@ -107,13 +123,31 @@ def first_load(spark: SparkSession, data_dir: str, target: str | None = None) ->
 def refresh_load(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Merge a full download into a copy of the stored tables; show each report and what happened to it."""
     warehouse = Warehouse.copy_of(spark, data_dir, output_folder(spark, target))
-    extract = read_table(spark, data_dir, EXTRACT)
-    stored = warehouse.read(REPORT).select(REPORT.id, F.lit(True).alias("stored"))
+    extract, before = read_table(spark, data_dir, EXTRACT), warehouse.latest
     load_download(warehouse, extract, "refresh")
+    return _reports_with_actions(warehouse, before, extract).drop("n_records")
+
+
+@job
+def load_wide_download(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Load CSV files with further columns and differing orders; show each report and what happened to it."""
+    warehouse, folder = together(
+        spark,
+        lambda: Warehouse.copy_of(spark, data_dir, output_folder(spark, target)),
+        lambda: restored_download(spark, data_dir, WIDE_CSV_LINES),
+    )
+    before = warehouse.latest
+    records = _load_files(warehouse, CsvFiles.under(spark, folder), f"load {folder}")
+    return _reports_with_actions(warehouse, before, records)
+
 
-    loaded = extract.where(extract.dr_no.isNotNull() & ~is_too_long()).select("dr_no", F.lit(False))
+def _reports_with_actions(warehouse: Warehouse, before: Version, loaded: DataFrame) -> DataFrame:
+    """Every report with its action (inserted, matched or kept) and its accepted n_records among the `loaded` rows."""
+    stored = warehouse.read(REPORT, before).select(REPORT.id, F.lit(True).alias("stored"))
+    accepted = loaded.where(loaded.dr_no.isNotNull() & ~is_too_long()).select("dr_no", F.lit(False))
     action = F.when(F.bool_and("stored"), "kept").when(F.bool_or("stored"), "matched").otherwise("inserted")
-    actions = stored.union(loaded).groupBy(REPORT.id).agg(action.alias("action"))
+    sightings = stored.union(accepted).groupBy(REPORT.id)
+    actions = sightings.agg(action.alias("action"), F.count_if(~F.col("stored")).alias("n_records"))
     return reports_with_crime_ids(warehouse.tables()).join(actions, REPORT.id, "left")
 
 

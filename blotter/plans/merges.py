@@ -14,8 +14,8 @@ from blotter.plans.cleanse import cleanse
 from blotter.plans.denormalize import code_entries, stored_named_reports
 from blotter.plans.normalize import code_lists, named_reports, newest_links, stable_locations, with_location_ids
 from blotter.schema import CODE_LISTS, EXTRACT, FEED, LINK, LOCATION, REPORT, Tables
-from blotter.sources.parquet import read_stored, read_table, read_tables, table_path, write_tables
-from blotter.sources.scratch import materialize, output_folder, write_and_read
+from blotter.sources.parquet import read_stored, read_table, read_tables, write_table, write_tables
+from blotter.sources.scratch import materialize, output_folder
 
 
 def newest_reports(feed: DataFrame) -> DataFrame:
@@ -96,17 +96,24 @@ def merge_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return changes.select(REPORT.id, "column_name", "change_id", "kind", "old_value", "new_value")
 
 
+def _with_links_written(merged: DataFrame, folder: str) -> DataFrame:
+    """Write the link table, without the column that says what the merge did, and return the rows with it."""
+    merged = materialize(merged)
+    write_table(merged, folder, LINK)
+    return merged
+
+
 @job
 def merge_bridge_insert_only(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Write the link table with the feed's links added for reports that have none yet."""
     feed, stored = read_tables(spark, data_dir, FEED, LINK)
     added = unmatched(stored, newest_links(feed), ["report_id_fk"])
     merged = stored.distinct().withColumn("is_new", F.lit(False)).unionByName(added.withColumn("is_new", F.lit(True)))
-    return write_and_read(merged, table_path(output_folder(spark, target), LINK))
+    return _with_links_written(merged, output_folder(spark, target))
 
 
 @job
 def merge_bridge_by_pair(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Write the link table with every missing pair added, so that codes given to a report later arrive."""
     merged = link_states(*read_tables(spark, data_dir, LINK, FEED))
-    return write_and_read(merged, table_path(output_folder(spark, target), LINK))
+    return _with_links_written(merged, output_folder(spark, target))

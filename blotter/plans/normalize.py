@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -85,7 +86,13 @@ def stable_locations(rows: DataFrame, locations: DataFrame, reports: DataFrame)
     New ids also stay clear of any that `reports` refer to, so a dangling reference never comes to
     mean an unrelated address.
     """
-    return stable_keys(rows, locations, LOCATION.label, LOCATION.id, taken=reports.select("location_id_fk"))
+    used = locations.select(LOCATION.id).union(reports.select("location_id_fk"))
+    return locations_after(used.agg(F.max(LOCATION.id)).first()[0], locations)(rows)
+
+
+def locations_after(highest_id: int | None, locations: DataFrame) -> LocationKeys:
+    """Like `stable_locations`, where the highest id in use is known without a scan."""
+    return partial(stable_keys, known=locations, value=LOCATION.label, key=LOCATION.id, highest=highest_id or 0)
 
 
 def with_location_ids(named: DataFrame, locations: DataFrame) -> DataFrame:

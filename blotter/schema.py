@@ -154,6 +154,7 @@ FEED = Table(
     {"change_id": "bigint", "load_no": "int", "published_at": "timestamp_ntz", **EXTRACT.columns},
 )
 CSV_LINES = Table("incident_csv_lines", {"line_id": "bigint", "file_name": "string", "line": "string"})
+WIDE_CSV_LINES = Table("wide_csv_lines", CSV_LINES.columns)
 KEY_REQUESTS = Table(
     "key_requests",
     {
@@ -172,6 +173,14 @@ KEY_REQUESTS = Table(
     },
 )
 
+# What upkeep sets aside.
+REFUSED_MAPPINGS = Table(
+    "refused_mapping",
+    {"table_name": "string", "request_id": "bigint", "old_key": "bigint", "new_key": "bigint", "refusal": "string"},
+)
+WITHDRAWN_REPORTS = Table("withdrawn_report", REPORT.columns, REPORT.key)
+WITHDRAWN_LINKS = Table("withdrawn_crime_report", LINK.columns, LINK.key)
+
 # The flat columns that feed each code list: the code, then its description.
 CODE_COLUMNS = {
     AREA.name: ("area", "area_name"),

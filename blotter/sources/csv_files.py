@@ -2,36 +2,50 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import math
 
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from blotter.functions.logic import any_of
 from blotter.operators.reshape import union_all
 from blotter.schema import EXTRACT, HEADER_OF
-from blotter.sources.csv_layout import HEADER, files_by_header, layout
+from blotter.sources.csv_layout import CsvFiles, layout
 
-# Quoted text may hold line breaks, so one task has to read a whole file; this keeps files small.
+# Keeps files small enough for one task each, as a multi-line read needs.
 ROWS_PER_FILE = 1_000_000
 
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
+def has_line_break() -> Column:
+    """Whether a flat row's record spans several lines."""
+    return F.concat_ws("", *(name for name, kind in EXTRACT.columns.items() if kind == "string")).rlike("[\r\n]")
+
+
+def needs_strict_reading() -> Column:
+    """Whether only `read_by_header` gets a flat row back: a download's reader takes no line break, NaN or infinity."""
+    return any_of([has_line_break(), F.abs("lat") >= math.inf, F.abs("lon") >= math.inf])
+
+
 def write_csv(rows: DataFrame, folder: str) -> None:
     """Write to a new folder, flat columns under their header names. Null and empty text look alike."""
     named = rows.toDF(*(HEADER_OF.get(name, name) for name in rows.columns))
     named.write.options(**_DIALECT, emptyValue="", maxRecordsPerFile=ROWS_PER_FILE).csv(folder)
 
 
-def read_csv(spark: SparkSession, paths: str | list[str], header: str = HEADER) -> DataFrame:
-    """The flat columns of files that start with the line `header`. A bad record fails the job."""
-    reader = spark.read.schema(layout(header).ddl).options(**_DIALECT, multiLine=True, mode="FAILFAST")
-    return reader.csv(paths).select(*EXTRACT.columns)
-
-
-def read_by_header(spark: SparkSession, folder: str) -> DataFrame:
+def read_by_header(spark: SparkSession, folder: str, multi_line: bool = False) -> DataFrame:
     """The flat columns and the file_path of all records under `folder`, whatever each file's layout.
 
-    Other columns are ignored. Raises HeaderError if a file lacks a needed column or has it twice.
+    Other columns are ignored. A large file is split among tasks, unless `multi_line` allows line breaks inside
+    quotes. A bad record fails the job, and HeaderError is raised if a file lacks a needed column or has it twice.
     """
+    files = CsvFiles.under(spark, folder).all_usable().by_header
+    if not files:
+        return EXTRACT.empty(spark).withColumn("file_path", F.lit(""))
     return union_all(
-        read_csv(spark, paths, header).select("*", "_metadata.file_path")
-        for header, paths in files_by_header(spark, folder).items()
+        spark.read.options(**_DIALECT, multiLine=multi_line, mode="FAILFAST")
+        .csv(paths, layout(header).ddl)
+        .select(*EXTRACT.columns, "_metadata.file_path")
+        for header, paths in files.items()
     )

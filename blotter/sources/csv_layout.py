@@ -3,64 +3,87 @@
 from __future__ import annotations
 
 import csv
+from collections.abc import Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
+from functools import partial
 from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
 
-from blotter.schema import CSV_FIELDS, HEADER_OF, Table
+from blotter.schema import CSV_FIELDS, EXTRACT, HEADER_OF, Table
+from blotter.sources.folders import first_line
 
 HEADER = ",".join(CSV_FIELDS)
 
-_COLUMN_OF = {header: name for name, header in HEADER_OF.items()}
 _GLOB_ESCAPES = str.maketrans({character: "\\" + character for character in "\\*?[]{}"})
+_FILES_OPEN_AT_ONCE = 16
 
 
 class HeaderError(ValueError):
     """A file's header doesn't name each needed column exactly once."""
 
 
-def _names(header: str) -> list[str]:
-    return next(csv.reader([header]))
+@dataclass(frozen=True)
+class CsvFiles:
+    """The usable files by their header line, as paths for Spark's readers, and what is wrong with each other one."""
 
+    by_header: dict[str, list[str]]
+    refused: dict[str, str]
 
-def layout(header: str) -> Table:
-    """The fields under a header line, in order. Those that the load doesn't use are text."""
-    fields = {
-        _COLUMN_OF.get(name, f"unused_{position}"): CSV_FIELDS.get(name, "string")
-        for position, name in enumerate(_names(header))
-    }
-    return Table("csv_record", fields)
+    @classmethod
+    def under(cls, spark: SparkSession, folder: str) -> CsvFiles:
+        return cls.at(spark, spark.read.text(folder, recursiveFileLookup=True).inputFiles())
 
+    @classmethod
+    def at(cls, spark: SparkSession, addresses: Sequence[str]) -> CsvFiles:
+        """Only the first line of each file is read, and empty files are passed over."""
+        files, paths = cls({}, {}), sorted(map(unquote, addresses))
+        with ThreadPoolExecutor(_FILES_OPEN_AT_ONCE) as pool:
+            for path, line in zip(paths, pool.map(partial(first_line, spark), paths)):
+                if line is None:
+                    continue
+                header = line.removeprefix("\N{BYTE ORDER MARK}")
+                if fault := _fault(header):
+                    files.refused[path] = fault
+                else:
+                    files.by_header.setdefault(header, []).append(path.translate(_GLOB_ESCAPES))
+        return files
 
-def files_by_header(spark: SparkSession, folder: str) -> dict[str, list[str]]:
-    """The files under `folder` by their header line. Raises HeaderError unless all headers are usable.
+    def all_usable(self) -> CsvFiles:
+        """These files; raises HeaderError if any is refused."""
+        if self.refused:
+            raise HeaderError("; ".join(f"{path} {fault}" for path, fault in self.refused.items()))
+        return self
 
-    The result is no larger than the file listing that Spark keeps for any read.
+
+def layout(header: str, further: Mapping[str, str] | None = None) -> Table:
+    """The fields under a header line, in order. `further` maps more columns to their header names.
+
+    Names match whatever their ASCII case, and the leftmost counts. All but the flat columns are text.
     """
-    # Only lines that could be a header keep their text, so a task reduces its file to a row or two.
-    maybe_header = F.when(F.col("value").contains(HEADER_OF["dr_no"]), F.col("value"))
-    found = (
-        spark.read.text(folder, recursiveFileLookup=True)
-        .where("_metadata.file_block_start = 0 AND trim(value) != ''")
-        .select("_metadata.file_path", maybe_header.alias("line"), F.monotonically_increasing_id().alias("position"))
-        .groupBy("file_path", "line")
-        .agg(F.min("position").alias("position"))
-        .groupBy("file_path")
-        .agg(F.min_by("line", "position").alias("header"))
-    )
-    files: dict[str, list[str]] = {}
-    for address, header in sorted(found.collect()):
-        path = unquote(address).translate(_GLOB_ESCAPES)
-        if header not in files:
-            _require_columns(header or spark.read.text(path).first().value, unquote(address))
-        files.setdefault(header, []).append(path)
-    return files or {HEADER: [folder]}
-
-
-def _require_columns(header: str, path: str) -> None:
     names = _names(header)
-    if missing := [name for name in CSV_FIELDS if name not in names]:
-        raise HeaderError(f"{path} lacks the columns {missing}")
-    if repeated := [name for name in CSV_FIELDS if names.count(name) > 1]:
-        raise HeaderError(f"{path} repeats the columns {repeated}")
+    wanted = {**HEADER_OF, **(further or {})}
+    column_at = {names.index(_folded(name)): column for column, name in wanted.items() if _folded(name) in names}
+    columns = (column_at.get(position, f"unused_{position}") for position in range(len(names)))
+    return Table("csv_record", {column: EXTRACT.columns.get(column, "string") for column in columns})
+
+
+def _folded(name: str) -> bytes:
+    return name.encode().lower()
+
+
+def _names(header: str) -> list[bytes]:
+    return [_folded(name) for name in next(csv.reader([header]))]
+
+
+def _fault(header: str) -> str | None:
+    try:
+        names = _names(header)
+    except csv.Error as error:
+        return f"has no readable header: {error}"
+    if missing := [name for name in CSV_FIELDS if _folded(name) not in names]:
+        return f"lacks the columns {missing}"
+    if repeated := [name for name in CSV_FIELDS if names.count(_folded(name)) > 1]:
+        return f"repeats the columns {repeated}"
+    return None

@@ -8,18 +8,21 @@ pattern and judged field by field. Files with line breaks inside quotes are for
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blotter.jobs import job
-from blotter.operators.reshape import union_all
+from blotter.operators.reshape import constant_rows, union_all
 from blotter.schema import CSV_LINES, EXTRACT, Table
-from blotter.sources.csv_layout import HEADER, files_by_header, layout
-from blotter.sources.folders import list_names
+from blotter.sources.csv_archive import download_name, restored_download
+from blotter.sources.csv_layout import HEADER, CsvFiles, layout
 from blotter.sources.parquet import read_table, write_table
-from blotter.sources.scratch import output_folder
+from blotter.sources.scratch import materialize, output_folder
 
 BAD_LINES = Table("bad_lines", {**CSV_LINES.columns, "reason": "string", "bad_column": "string"})
+REFUSED_FILES = Table("refused_file", {"file_path": "string", "reason": "string"})
 
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
 _FIELD_AFTER_COMMA = rf',((?:"{_QUOTED_TEXT}"?)?[^,]*+)'
@@ -36,51 +39,22 @@ _PLAIN_FIELD = {
 }
 
 
-def restore_files(lines: DataFrame, folder: str) -> None:
-    """Add archived lines to `folder` as text, under file_name=<name>, a large file in ordered parts."""
-    ordered = lines.repartitionByRange("file_name", "line_id").sortWithinPartitions("file_name", "line_id")
-    ordered.select("line", "file_name").write.mode("append").partitionBy("file_name").text(folder)
-
-
-def restored_download(spark: SparkSession, data_dir: str) -> str:
-    """A new folder with the data folder's archived download as files."""
-    folder = output_folder(spark)
-    restore_files(read_table(spark, data_dir, CSV_LINES), folder)
-    return folder
-
-
-def _is_restored(spark: SparkSession, folder: str) -> bool:
-    return any(name.startswith("file_name=") for name in list_names(spark, folder))
-
-
-def read_lines(spark: SparkSession, folder: str, streaming: bool = False) -> DataFrame:
-    """file_name and line for the files in `folder`, whether downloaded or restored. line_id is null."""
-    reader = spark.readStream if streaming else spark.read
-    if _is_restored(spark, folder):
-        reader = reader.schema("value string, file_name string")
-    return _named_lines(reader.text(folder))
+def split_lines(lines: DataFrame, header: str = HEADER) -> DataFrame:
+    """Skip blank and header lines, and add `fields`: the unquoted texts, null where empty.
 
+    An unclosed quote runs to the end of the line, and quotes inside an unquoted field are text.
+    """
+    return _with_fields(lines.where(_is_record(header)), F.lit(True))
 
-def _named_lines(text: DataFrame) -> DataFrame:
-    if "file_name" in text.columns:
-        file_name = F.coalesce("file_name", F.lit(""))
-    else:
-        file_name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
-    return text.select(F.lit(None).cast("bigint"), file_name, "value").toDF(*CSV_LINES.columns)
 
+def _is_record(header: str) -> Column:
+    return (F.trim("line") != "") & (F.col("line") != header)
 
-def split_lines(lines: DataFrame, header: str = HEADER, unless: Column | None = None) -> DataFrame:
-    """Skip blank and header lines, and add `fields`: the unquoted texts, null where empty.
 
-    An unclosed quote runs to the end of the line, and quotes inside an unquoted field are text.
-    Lines that meet the condition `unless` aren't split, and their `fields` is null.
-    """
-    line = F.col("line")
-    fields = F.transform(F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD_AFTER_COMMA)), _unquoted)
-    if unless is not None:
-        fields = F.when(~unless, fields)
+def _with_fields(lines: DataFrame, wanted: Column) -> DataFrame:
+    fields = F.transform(F.regexp_extract_all(F.concat(F.lit(","), "line"), F.lit(_FIELD_AFTER_COMMA)), _unquoted)
     # Filters can't be pushed through explode, so a line is split once, not once per tested field.
-    return lines.where((F.trim(line) != "") & (line != header)).withColumn("fields", F.explode(F.array(fields)))
+    return lines.withColumn("fields", F.explode(F.array(F.when(wanted, fields))))
 
 
 def _unquoted(field: Column) -> Column:
@@ -116,35 +90,75 @@ def _with_verdict(split: DataFrame, header: str) -> DataFrame:
     return split.withColumn("bad_column", F.when(is_whole, F.coalesce(*unreadable))).withColumn("reason", reason)
 
 
+def _judged(lines: DataFrame, header: str, further: Mapping[str, str]) -> DataFrame:
+    """Every line with reason and bad_column if it is bad, or else, unless it is skipped, with its typed `record`."""
+    declared = layout(header, further)
+    judged = _with_verdict(_with_fields(lines, _is_record(header) & ~_is_plain(header)), header)
+    typed = (
+        F.get(judged.fields, position).try_cast(kind).alias(name)
+        for position, (name, kind) in enumerate(declared.columns.items())
+    )
+    parsed = (
+        F.when(judged.fields.isNull(), F.from_csv("line", declared.ddl, {"escape": '"'})).otherwise(F.struct(*typed))
+    )
+    is_good = _is_record(header) & judged.reason.isNull()
+    values = (
+        f"parsed.{name}" if name in declared.columns else F.lit(None).cast("string").alias(name)
+        for name in (*EXTRACT.columns, *further)
+    )
+    judged = judged.withColumn("parsed", F.explode(F.array(F.when(is_good, parsed))))
+    return judged.select(*lines.columns, "reason", "bad_column", F.when(is_good, F.struct(*values)).alias("record"))
+
+
 def parse_lines(lines: DataFrame, header: str = HEADER) -> tuple[DataFrame, DataFrame]:
     """The good lines, as file_name and the typed flat columns, and the bad ones, as BAD_LINES.
 
     A line is good if it has as many fields as the header and each number field is empty or fits its type.
     """
-    judged = _with_verdict(split_lines(lines, header, unless=_is_plain(header)), header)
-    declared = layout(header)
-    typed = (
-        F.get(judged.fields, position).try_cast(kind).alias(name)
-        for position, (name, kind) in enumerate(declared.columns.items())
-    )
-    plain = F.from_csv("line", declared.ddl, {"escape": '"'})
-    record = F.when(judged.fields.isNull(), plain).otherwise(F.struct(*typed))
-    good = judged.where("reason IS NULL").select("file_name", F.inline(F.array(record)))
-    return good.select("file_name", *EXTRACT.columns), judged.where("reason IS NOT NULL").select(*BAD_LINES.columns)
+    judged = _judged(lines, header, {})
+    return _good(judged), judged.where("reason IS NOT NULL").select(*BAD_LINES.columns)
 
 
-def read_download(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    """The flat rows and the bad lines of a folder of CSV files, each read by its own header.
+def _good(judged: DataFrame) -> DataFrame:
+    return judged.where("record IS NOT NULL").select("file_name", "record.*")
+
 
-    Raises HeaderError if a file lacks a needed column. Restored files have the usual header.
+def read_files(
+    spark: SparkSession, files: CsvFiles, further: Mapping[str, str] | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """As `parse_lines`, for the usable files, each by its own header. Every line is parsed once, now.
+
+    `further` maps more text columns to their header names; they are null where a file lacks them.
+    A bad line's line_id is its number in its file, from 1.
     """
-    if _is_restored(spark, folder):
-        lines = {HEADER: read_lines(spark, folder)}
-    else:
-        files = files_by_header(spark, folder)
-        lines = {header: _named_lines(spark.read.text(paths)) for header, paths in files.items()}
-    good, bad = zip(*(parse_lines(rows, header) for header, rows in lines.items()))
-    return union_all(good).drop("file_name"), union_all(bad)
+
+    def lines_of(paths: list[str]) -> DataFrame:
+        split = F.struct("_metadata.file_path", "_metadata.file_block_start")
+        columns = (download_name(split.file_path), split, F.monotonically_increasing_id(), "value")
+        return spark.read.text(paths).select(*columns).toDF("file_name", "split", "line_id", "line")
+
+    layouts = files.by_header or {HEADER: []}
+    judged = union_all(_judged(lines_of(paths), header, further or {}) for header, paths in layouts.items())
+    judged = materialize(judged.withColumn("line", F.when(F.isnotnull("reason"), F.col("line"))))
+
+    # Lines are numbered consecutively inside each split of a file, so one shift per split makes line numbers.
+    earlier = F.sum("n").over(Window.partitionBy("split.file_path").orderBy("split.file_block_start")) - F.col("n")
+    splits = judged.groupBy("split").agg(F.count("*").alias("n"), F.min("line_id").alias("first_id"))
+    bad = judged.where("reason IS NOT NULL").join(splits.withColumn("shift", earlier + 1 - splits.first_id), "split")
+    return _good(judged), bad.withColumn("line_id", bad.line_id + bad.shift).select(*BAD_LINES.columns)
+
+
+def refusals(spark: SparkSession, files: CsvFiles) -> DataFrame:
+    """The files that can't be read, as REFUSED_FILES."""
+    if not files.refused:
+        return REFUSED_FILES.empty(spark)
+    return constant_rows(spark, list(REFUSED_FILES.columns), files.refused.items())
+
+
+def read_download(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """The flat rows and the bad lines of a folder of CSV files. Raises HeaderError unless all files are usable."""
+    records, damaged = read_files(spark, CsvFiles.under(spark, folder).all_usable())
+    return records.drop("file_name"), damaged
 
 
 @job

@@ -69,6 +69,20 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def first_line(spark: SparkSession, path: str) -> str | None:
+    """Without reading the rest of the file, which may be compressed. None if the file is empty."""
+    files, location = _locate(spark, path)
+    codecs = getattr(spark._jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")(files.getConf())
+    stream = files.open(location)
+    try:
+        if codec := codecs.getCodec(location):
+            stream = codec.createInputStream(stream)
+        text = getattr(spark._jvm, "java.io.InputStreamReader")(stream, "UTF-8")
+        return getattr(spark._jvm, "java.io.BufferedReader")(text).readLine()
+    finally:
+        stream.close()
+
+
 def write_text_once(spark: SparkSession, folder: str, name: str, text: str) -> None:
     """Make a new file appear whole, by renaming a hidden one. Fails if the name is taken."""
     hidden = f"{folder}/.{uuid.uuid4().hex}"

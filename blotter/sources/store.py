@@ -12,16 +12,18 @@ from __future__ import annotations
 
 import json
 import logging
-from collections.abc import Collection, Iterable, Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
+from itertools import chain, groupby
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from blotter.concurrency import together
 from blotter.operators.constraints import validate
+from blotter.operators.reshape import union_all
 from blotter.schema import Table, Tables
 from blotter.sources import folders
-from blotter.sources.parquet import table_path, write_tables
+from blotter.sources.parquet import write_tables
 
 _LOG_SCHEMA = (
     "number int, label string, facts map<string, bigint>, rows_before map<string, bigint>, "
@@ -90,20 +92,25 @@ class TableStore:
     def draft(self) -> Draft:
         return Draft(self)
 
+    def leftovers(self) -> list[str]:
+        """The staging folders and the unpublished data of runs that stopped, or that are still going on."""
+        data = folders.list_names(self.spark, f"{self.root}/data")
+        unused = [f"staging/{name}" for name in folders.list_names(self.spark, f"{self.root}/staging")]
+        for number, attempts in groupby(data, lambda name: name.partition("-")[0]):
+            attempts = list(attempts)
+            if number > f"{self.latest.number:08d}":
+                unused += [f"data/{name}" for name in attempts]
+            elif len(attempts) > 1:
+                published = list(chain(*self.version(int(number)).folders.values()))
+                unused += [f"data/{name}" for name in attempts if not any(f"/{name}/" in path for path in published)]
+        return [f"{self.root}/{name}" for name in unused]
+
     def clear_leftovers(self) -> list[str]:
-        """Remove the staging and unpublished data of stopped loads; return what had to stay.
+        """Remove the `leftovers` that this process made; return the others.
 
-        Only folders made by this process are removed. Those of another process are never read,
-        and are reported for whoever knows that the process is gone.
+        Those of another process are never read, and are reported for whoever knows that the process is gone.
         """
-        unpublished = f"{self.latest.number + 1:08d}-"
-        leftovers = [
-            f"{self.root}/{area}/{name}"
-            for area, prefix in (("staging", ""), ("data", unpublished))
-            for name in folders.list_names(self.spark, f"{self.root}/{area}")
-            if name.startswith(prefix)
-        ]
-        remaining = [path for path in leftovers if not folders.remove_if_made_here(self.spark, path)]
+        remaining = [path for path in self.leftovers() if not folders.remove_if_made_here(self.spark, path)]
         for path in remaining:
             logger.warning("%s was left by another process; it is unused and can be deleted", path)
         return remaining
@@ -115,38 +122,35 @@ class Draft:
     def __init__(self, store: TableStore):
         self.store = store
         self.base = store.latest
-        self.rows_staged: dict[str, int] = {}
+        self.progress = dict(self.base.progress)
+        self._rows_staged: dict[str, int] = {}
         self._folders = dict(self.base.folders)
         self._sizes = dict(self.base.rows_after)
-        self._uncounted: list[tuple[Table, DataFrame]] = []
+        self._gains: list[DataFrame] = []
         self._home = folders.new_folder(store.spark, f"{store.root}/data", f"{self.base.number + 1:08d}")
         self._staging: str | None = None
 
-    def stage(self, tables: Tables, known: Tables | None = None) -> Tables:
-        """Write staging tables, all at once, and validate them; they may also refer to the keys in `known`.
-
-        Publishing drops them. After a failure they stay for inspection.
-        """
+    def stage(self, tables: Tables) -> Tables:
+        """Write staging tables, all at once. Publishing drops them; after a failure they stay for inspection."""
         self._staging = folders.new_folder(self.store.spark, f"{self.store.root}/staging", "load")
-        staged = write_tables(self.store.spark, tables, self._staging)
-        self.rows_staged = validate(staged, known)
-        return staged
+        return write_tables(self.store.spark, tables, self._staging)
 
-    def promote(self, staged: Table, into: Table) -> None:
-        """Add all rows of a staging table to the table `into`, by moving its folder."""
-        path = f"{self._home}/{into.name}_loaded"
-        folders.move(self.store.spark, table_path(self._staging, staged), path)
-        self._folders[into.name] = [*self._folders[into.name], path]
-        self.grow(into, self.rows_staged[staged.name])
+    def validate(self, staged: Tables, known: Tables | None = None) -> None:
+        """Check the staging tables, which may also refer to the keys in `known`, and note their sizes for the log."""
+        self._rows_staged = validate(staged, known)
 
-    def grow(self, table: Table, n_rows: int) -> None:
-        """Raise the size that the log shows for the table."""
-        self._sizes[table.name] += n_rows
+    def read(self, table: Table) -> DataFrame:
+        """The table as it would be published now."""
+        return self.store.scan(table, self._folders[table.name])
 
     def adopt(self, table: Table, paths: Sequence[str]) -> None:
-        """Add existing Parquet paths to the table. Their rows are counted on publishing."""
+        """Add existing Parquet paths to the table."""
         self._folders[table.name] = [*self._folders[table.name], *paths]
-        self._uncounted.append((table, self.store.scan(table, paths)))
+        self._count_later(table, paths, 1)
+
+    def _count_later(self, table: Table, paths: Sequence[str], gain: int) -> None:
+        if paths:
+            self._gains.append(self.store.scan(table, paths).select(F.lit(table.name), F.lit(gain)))
 
     def empty(self, table: Table) -> None:
         self._folders[table.name] = []
@@ -161,32 +165,32 @@ class Draft:
         self.empty(table)
         self.append(table, rows)
 
-    def replace_partitions(self, table: Table, rows: DataFrame, column: str, old: Collection[str] = ()) -> None:
-        """Swap the `old` folders for `rows`, in one folder per value of the extra `column`."""
-        path = f"{self._home}/{table.name}"
+    def replace_partitions(self, table: Table, rows: DataFrame, column: str, old: Sequence[str] = ()) -> None:
+        """Swap the `old` folders for `rows`, in one folder per value of the extra `column`. No other is read."""
+        path, replaced = f"{self._home}/{table.name}", set(old)
         # Unlike repartition, rebalance splits a value that is too large for one task.
         rows.select(*table.columns, column).hint("rebalance", column).write.partitionBy(column).parquet(path)
-        written = [f"{path}/{name}" for name in folders.list_names(self.store.spark, path) if name.startswith(column)]
-        self.empty(table)
-        self.adopt(table, [*(folder for folder in self.base.folders[table.name] if folder not in old), *written])
+        self._folders[table.name] = [folder for folder in self._folders[table.name] if folder not in replaced]
+        self._count_later(table, old, -1)
+        self.adopt(
+            table, [f"{path}/{name}" for name in folders.list_names(self.store.spark, path) if name.startswith(column)]
+        )
 
     def publish(
         self, label: str, facts: Mapping[str, int] | None = None, progress: Mapping[str, int] | None = None
     ) -> Version:
         """Make all changes visible at once, and drop the staging. Fails if another writer has published meanwhile."""
-        counts = together(self.store.spark, *(rows.count for _, rows in self._uncounted))
-        for (table, _), n_rows in zip(self._uncounted, counts):
-            self.grow(table, n_rows)
+        gains = dict(union_all(self._gains).toDF("name", "n").groupBy("name").sum().collect()) if self._gains else {}
         version = Version(
             number=self.base.number + 1,
             label=label,
             schemas=self.base.schemas,
             folders=self._folders,
-            rows_after=self._sizes,
+            rows_after={name: n_rows + gains.get(name, 0) for name, n_rows in self._sizes.items()},
             rows_before=self.base.rows_after,
-            rows_staged=self.rows_staged,
+            rows_staged=self._rows_staged,
             facts=dict(facts or {}),
-            progress={**self.base.progress, **(progress or {})},
+            progress={**self.progress, **(progress or {})},
         )
         self.store.save(version)
         if self._staging:

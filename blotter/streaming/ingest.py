@@ -6,38 +6,57 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from blotter.concurrency import together
+from blotter.concurrency import for_each
 from blotter.jobs import job
 from blotter.operators.dedupe import drop_copies
 from blotter.plans.cleanse import cleanse
-from blotter.schema import CSV_LINES, FEED
-from blotter.sources.csv_lines import parse_lines, read_lines, restore_files
+from blotter.schema import CSV_LINES, EXTRACT, FEED, Table
+from blotter.sources.csv_archive import restore_files
+from blotter.sources.csv_layout import HEADER, CsvFiles
+from blotter.sources.csv_lines import BAD_LINES, REFUSED_FILES, read_files, refusals
 from blotter.sources.parquet import read_table
 from blotter.sources.scratch import output_folder
-from blotter.streaming.runner import instalments, replay_feed, start
+from blotter.sources.store import Draft, TableStore
+from blotter.streaming.runner import exactly_once, instalments, replay_feed, start
 
+FILES_PER_BATCH = 1000
 
-def _ingested(lines: DataFrame) -> dict[str, DataFrame]:
-    good, bad = parse_lines(lines)
-    return {"cleansed": cleanse(good), "quarantine": bad}
 
+class IngestedFiles(TableStore):
+    """The table `cleansed` of good lines with their file_name, and the quarantines BAD_LINES and REFUSED_FILES."""
 
-def start_csv_ingest(spark: SparkSession, inbox: str, folder: str, every: str | None = None) -> list[StreamingQuery]:
-    """Watch `inbox` for CSV files; append good lines to cleansed/rows and bad ones to quarantine/rows."""
-    return [
-        start(rows.writeStream.format("parquet").option("path", f"{folder}/{name}/rows"), f"{folder}/{name}", every)
-        for name, rows in _ingested(read_lines(spark, inbox, streaming=True)).items()
-    ]
+    def __init__(self, spark: SparkSession, root: str):
+        self.cleansed = Table("cleansed", {"file_name": "string", **dict(cleanse(EXTRACT.empty(spark)).dtypes)})
+        super().__init__(spark, root, (self.cleansed, BAD_LINES, REFUSED_FILES))
+
+    def add(self, addresses: DataFrame) -> Draft:
+        files = CsvFiles.at(self.spark, [address for (address,) in addresses.collect()])
+        records, damaged = read_files(self.spark, files)
+        tables = {self.cleansed: cleanse(records), BAD_LINES: damaged, REFUSED_FILES: refusals(self.spark, files)}
+        draft = self.draft()
+        for_each(self.spark, tables, lambda table: draft.append(table, tables[table]))
+        return draft
+
+
+def start_csv_ingest(spark: SparkSession, inbox: str, folder: str, every: str | None = None) -> StreamingQuery:
+    """Watch `inbox` for CSV files and add each once, read by its own header, to the IngestedFiles in `folder`."""
+    store = IngestedFiles(spark, folder)
+    # The stream only tracks which files are new. Their content isn't selected, so it is never loaded.
+    listing = spark.readStream.format("binaryFile").options(
+        recursiveFileLookup=True, maxFilesPerTrigger=FILES_PER_BATCH
+    )
+    files = listing.load(inbox, schema="path string, modificationTime timestamp, length bigint, content binary")
+    return start(
+        files.select("_metadata.file_path").writeStream.foreachBatch(exactly_once(store, store.add)), folder, every
+    )
 
 
 def ingested_files(spark: SparkSession, folder: str) -> DataFrame:
     """Per ingested file: its good and bad lines, its distinct reports and the days they span."""
-    cleansed, quarantine = (
-        spark.read.schema(rows.schema).parquet(f"{folder}/{name}/rows")
-        for name, rows in _ingested(CSV_LINES.empty(spark)).items()
-    )
+    store = IngestedFiles(spark, folder)
     return (
-        cleansed.unionByName(quarantine, allowMissingColumns=True)
+        store.read(store.cleansed)
+        .unionByName(store.read(BAD_LINES), allowMissingColumns=True)
         .groupBy("file_name")
         .agg(
             F.count_if(F.isnull("reason")).alias("n_good"),
@@ -70,8 +89,8 @@ def stream_csv_ingest(spark: SparkSession, data_dir: str, target: str | None = N
     folder = output_folder(spark, target)
     inbox = f"{folder}/inbox"
     for lines in instalments(read_table(spark, data_dir, CSV_LINES), F.hash("file_name")):
-        restore_files(lines, inbox)
-        together(spark, *(query.awaitTermination for query in start_csv_ingest(spark, inbox, folder)))
+        restore_files(lines, inbox, HEADER)
+        start_csv_ingest(spark, inbox, folder).awaitTermination()
     return ingested_files(spark, folder)
 
 

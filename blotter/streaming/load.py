@@ -1,7 +1,7 @@
 """Keep a warehouse current from a stream of new and corrected reports.
 
-Reports and links don't depend on batching or order: the highest change_id wins for a report's
-columns, and codes, addresses and links are only ever added.
+Nothing but the ids of new addresses depends on batching or order: the highest change_id wins for a report's
+columns, the greatest description for a code that the stream added, and addresses and links are only ever added.
 """
 
 from __future__ import annotations
@@ -13,22 +13,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from blotter.jobs import job
-from blotter.operators.joins import narrowed
 from blotter.plans.cleanse import TOO_LONG, accepted_rows, too_long_rows
 from blotter.plans.denormalize import reports_with_crime_ids
-from blotter.plans.normalize import crime_links, normalize, stable_locations
-from blotter.plans.warehouse import APPLIED_CHANGES, MergeRules, Warehouse
-from blotter.schema import CRIME, CRIME_COLUMNS, DIMENSIONS, FEED, LINK, LOCATION, REPORT
+from blotter.plans.normalize import crime_links, locations_after, normalize
+from blotter.plans.warehouse import APPLIED_CHANGES, COMPACTION, LINK_BY_PAIR, Warehouse
+from blotter.schema import CODE_LISTS, CRIME, CRIME_COLUMNS, FEED, LINK, LOCATION, REPORT, Table, Tables
 from blotter.sources.parquet import read_table
+from blotter.sources.ranges import TouchedRanges
 from blotter.sources.scratch import materialize
 from blotter.sources.store import Draft, Version
 from blotter.streaming.runner import exactly_once, replay_feed, start
 
-_ADD_ONLY: MergeRules = {table: table.key for table in (*DIMENSIONS, LINK)}
 
-
-def _newest_applied(applied: DataFrame) -> DataFrame:
-    return applied.groupBy(REPORT.id).agg(F.max("change_id").alias("change_id"))
+def _settled_entries(table: Table, arrived: DataFrame, current: DataFrame, base: DataFrame) -> DataFrame:
+    """The arrived codes with their descriptions: the one from `base`, or else the greatest that the stream has seen."""
+    seen = arrived.join(base, table.id, "anti").union(current.join(arrived, table.id, "semi"))
+    return seen.groupBy(table.id).agg(F.max(table.label).alias(table.label))
 
 
 def _links_of_every_version(rows: DataFrame, known_crimes: DataFrame) -> DataFrame:
@@ -38,43 +38,45 @@ def _links_of_every_version(rows: DataFrame, known_crimes: DataFrame) -> DataFra
     return crime_links(versions, known_crimes).union(main).distinct()
 
 
-def merge_changes(warehouse: Warehouse, known_crimes: DataFrame, batch: DataFrame) -> Draft:
+def merge_changes(warehouse: Warehouse, base: Tables, batch: DataFrame) -> Draft:
     """Draft the merge of raw feed rows. Reports that are no newer than the warehouse's are left out."""
     # A micro-batch can't be pruned by column and has no known size; its copy in Parquet can and has.
     changes = materialize(batch, warehouse.spark)
     accepted = accepted_rows(changes)
-    location_keys = partial(stable_locations, locations=warehouse.read(LOCATION), reports=warehouse.read(REPORT))
-    prepared = normalize(accepted, location_keys, "change_id")
-
-    numbers = changes.select(changes.dr_no.alias(REPORT.id))
-    applied = _newest_applied(narrowed(warehouse.read(APPLIED_CHANGES), numbers, REPORT.key))
+    prepared = normalize(
+        accepted, locations_after(warehouse.highest_location_id, warehouse.read(LOCATION)), "change_id"
+    )
+    for table in CODE_LISTS:
+        prepared[table] = _settled_entries(table, prepared[table], warehouse.read(table), base[table])
+
+    numbers = changes.select(changes.dr_no.alias(REPORT.id)).dropna()
+    applied = TouchedRanges(warehouse, APPLIED_CHANGES, numbers).rows
     compared = prepared[REPORT].join(applied.withColumnRenamed("change_id", "applied"), REPORT.id, "left")
-    prepared[REPORT] = compared.where("applied IS NULL OR change_id > applied")
-    prepared[LINK] = _links_of_every_version(accepted, known_crimes)
+    prepared[REPORT] = prepared[APPLIED_CHANGES] = compared.where("applied IS NULL OR change_id > applied")
+    prepared[LINK] = _links_of_every_version(accepted, base[CRIME])
 
-    appended = {APPLIED_CHANGES: prepared[REPORT], TOO_LONG: too_long_rows(changes, "stream")}
-    return warehouse.merge(prepared, _ADD_ONLY, appended, known={REPORT: applied, CRIME: warehouse.read(CRIME)})
+    set_aside = {TOO_LONG: too_long_rows(changes, "stream")}
+    return warehouse.merge(prepared, LINK_BY_PAIR, set_aside, known={REPORT: applied, CRIME: base[CRIME]})
 
 
 def _before_streaming(warehouse: Warehouse) -> Version:
-    """The last version that no stream has written to."""
-    if not warehouse.latest.progress:
-        return warehouse.latest
-    (number,) = warehouse.log().where(F.size("progress") == 0).agg(F.max("number")).first()
-    return warehouse.version(number)
+    """The last version that a copy, a batch load, a truncation or upkeep has published."""
+    others = warehouse.log().where(F.isnull("facts.batch_no") & (F.col("label") != COMPACTION))
+    return warehouse.version(others.agg(F.max("number")).first()[0])
 
 
 def start_load(changes: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
-    """Merge a stream of raw feed rows into the warehouse. Known crimes are those from before its first start."""
-    known_crimes = warehouse.read(CRIME, _before_streaming(warehouse))
-    sink = exactly_once(warehouse, partial(merge_changes, warehouse, known_crimes))
+    """Merge a stream of raw feed rows into the warehouse. Known codes are those that something else has published."""
+    version = _before_streaming(warehouse)
+    base = {table: warehouse.read(table, version) for table in CODE_LISTS}
+    sink = exactly_once(warehouse, partial(merge_changes, warehouse, base))
     return start(changes.writeStream.foreachBatch(sink), warehouse.root, every)
 
 
 def current_reports(warehouse: Warehouse) -> DataFrame:
     """The warehouse's reports with address, crime_ids and the change_id that they show, if any."""
     reports = reports_with_crime_ids(warehouse.tables(), distinct=True)
-    return reports.join(_newest_applied(warehouse.read(APPLIED_CHANGES)), REPORT.id, "left")
+    return reports.join(warehouse.read(APPLIED_CHANGES), REPORT.id, "left")
 
 
 @job

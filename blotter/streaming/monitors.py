@@ -1,7 +1,7 @@
 """Streams that watch the feed: activity per area, unknown codes, and bursts of corrections.
 
 Changes can be months late and must still count, so none of these drops anything at a watermark.
-Each batch writes only what it changed.
+Each batch writes only the counts, alerts or ranges of reports that it changed.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from blotter.plans.denormalize import code_entries
 from blotter.quality.rules import code_references
 from blotter.schema import CODE_LISTS, CODE_REFERENCES, FEED, Table, Tables
 from blotter.sources.parquet import read_stored, read_table
+from blotter.sources.ranges import TouchedRanges
 from blotter.sources.scratch import materialize
 from blotter.sources.store import Draft, TableStore
 from blotter.streaming.ingest import first_deliveries
@@ -48,8 +49,8 @@ EDIT_SESSIONS = Table(
         "ended_at": "timestamp_ntz",
         "n_changes": "bigint",
         "newest_change": "bigint",
-        "version": "int",
     },
+    key=("dr_no", "started_at"),
 )
 
 _CHANGE = ("change_id", "dr_no", "published_at")
@@ -86,19 +87,14 @@ def start_code_alerts(changes: DataFrame, folder: str, code_lists: Tables, every
     return start(alerts.writeStream.format("parquet").option("path", f"{folder}/{ALERTS.name}"), folder, every)
 
 
-def _latest_sessions(sessions: DataFrame) -> DataFrame:
-    """A batch writes all sessions of the reports it touches, so a report's last version is complete."""
-    latest = sessions.groupBy("dr_no").agg(F.max("version").alias("version"))
-    return sessions.join(latest, ["dr_no", "version"], "semi").drop("version")
-
-
 def _extend_sessions(store: TableStore, batch: DataFrame) -> Draft:
     edits = batch.withColumns({"n_changes": F.lit(1), "newest_change": batch.change_id})
     spans = materialize(slot_spans(edits, ["dr_no"], "published_at", EDIT_GAP, _SESSION_MEASURES), store.spark)
-    touched = _latest_sessions(store.read(EDIT_SESSIONS).join(spans, "dr_no", "semi"))
-    sessions = join_spans(touched.unionByName(spans), ["dr_no"], EDIT_GAP, _SESSION_MEASURES)
+    touched = TouchedRanges(store, EDIT_SESSIONS, spans.select("dr_no"))
+    reopened = touched.rows.join(spans, "dr_no", "semi").unionByName(spans)
+    sessions = join_spans(reopened, ["dr_no"], EDIT_GAP, _SESSION_MEASURES)
     draft = store.draft()
-    draft.append(EDIT_SESSIONS, sessions.withColumn("version", F.lit(store.latest.number + 1)))
+    touched.replace(draft, touched.rows.join(spans, "dr_no", "anti").unionByName(sessions))
     return draft
 
 
@@ -111,7 +107,7 @@ def start_edit_sessions(changes: DataFrame, folder: str, every: str | None = Non
 
 def edit_bursts(spark: SparkSession, folder: str) -> DataFrame:
     """The current sessions of two or more changes, open ones included."""
-    return _latest_sessions(TableStore(spark, folder, [EDIT_SESSIONS]).read(EDIT_SESSIONS)).where("n_changes > 1")
+    return TableStore(spark, folder, [EDIT_SESSIONS]).read(EDIT_SESSIONS).where("n_changes > 1")
 
 
 @job

@@ -36,7 +36,8 @@ def exactly_once(store: TableStore, write: Callable[[DataFrame], Draft]) -> Call
         stream = f"stream {store.spark.sparkContext.getLocalProperty('sql.streaming.queryId')}"
         if batch_no > store.latest.progress.get(stream, -1):
             with scratch_scope(store.spark):
-                write(batch).publish(f"{stream} batch {batch_no}", progress={stream: batch_no})
+                draft = write(batch)
+                draft.publish(f"{stream} batch {batch_no}", facts={"batch_no": batch_no}, progress={stream: batch_no})
         else:
             # Stateful operators upstream only save their state if the batch is consumed.
             batch.write.format("noop").mode("append").save()

@@ -1,93 +1,63 @@
 """Live counts of cases per area and status.
 
 A correction has to take its report out of one count and put it into another, which a streaming
-aggregation can't do. So the state remembers where each report is counted, each batch yields only
-the moves, and these are added to the published counts.
+aggregation can't do. So a table in key ranges remembers where each report is counted. A batch reads the
+ranges that it touches, and publishes them together with the counts that its moves have changed.
 """
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Iterator
 from functools import partial
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from blotter.concurrency import together
 from blotter.jobs import job
+from blotter.operators.dedupe import one_per_key
+from blotter.operators.merge import upsert
 from blotter.schema import FEED, Table
 from blotter.sources.parquet import read_table
+from blotter.sources.ranges import TouchedRanges
+from blotter.sources.scratch import materialize
 from blotter.sources.store import Draft, TableStore
 from blotter.streaming.runner import exactly_once, replay_feed, start
 
 STATUS_COUNTS = Table("status_counts", {"area": "bigint", "status": "string", "n_reports": "bigint"})
+COUNTED = Table("counted", {"dr_no": "bigint", "change_id": "bigint", "area": "bigint", "status": "string"}, ("dr_no",))
 
-# One state entry holds 2**10 consecutive report numbers, which bounds its size and saves calling
-# Python once per report.
-_BLOCK_BITS = 10
-_STATE = "numbers array<bigint>, change_ids array<bigint>, cells array<string>"
 
-
-def _newest_in_each(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for frame in frames:
-        yield frame.sort_values("change_id").drop_duplicates("dr_no", keep="last")
-
-
-def _move_reports(_: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    numbers, change_ids, cells = state.get if state.exists else ((), (), ())
-    change_of, cell_of = dict(zip(numbers, change_ids)), dict(zip(numbers, cells))
-    for frame in frames:
-        for number, change_id, cell in zip(frame["dr_no"].tolist(), frame["change_id"].tolist(), frame["cell"]):
-            if number not in change_of or change_id > change_of[number]:
-                change_of[number], cell_of[number] = change_id, cell
-    state.update((list(change_of), list(change_of.values()), list(cell_of.values())))
-
-    moves = Counter(cell_of.values())
-    moves.subtract(cells)
-    yield pd.DataFrame([move for move in moves.items() if move[1]], columns=["cell", "n_reports"])
-
-
-def count_moves(changes: DataFrame) -> DataFrame:
-    """A stream of what to add to the count of each area and status."""
-    # Area and status travel as one JSON text, because pandas would turn a nullable bigint into a float.
-    cell, block = F.to_json(F.struct("area", "status")), F.shiftright("dr_no", _BLOCK_BITS)
-    slim = changes.where("dr_no IS NOT NULL").select(block.alias("block"), "dr_no", "change_id", cell.alias("cell"))
-    return (
-        # Thinning before the shuffle keeps a report with very many versions from flooding one task.
-        slim.mapInPandas(_newest_in_each, slim.schema)
-        .groupBy("block")
-        .applyInPandasWithState(
-            _move_reports, "cell string, n_reports bigint", _STATE, "append", GroupStateTimeout.NoTimeout
-        )
-        .withColumn("cell", F.from_json("cell", "area bigint, status string"))
-        .select("cell.*", "n_reports")
-    )
-
-
-def _add_moves(store: TableStore, moves: DataFrame) -> Draft:
-    counts = store.read(STATUS_COUNTS).union(moves).groupBy("area", "status")
+def _move_reports(store: TableStore, batch: DataFrame) -> Draft:
+    arrived = materialize(one_per_key(batch, COUNTED.key, "change_id"), store.spark)
+    touched = TouchedRanges(store, COUNTED, arrived.select("dr_no"))
+    before = touched.rows.join(arrived, "dr_no", "semi")
+    after = one_per_key(before.unionByName(arrived), COUNTED.key, "change_id")
+    moves = before.select("area", "status", F.lit(-1)).union(after.select("area", "status", F.lit(1)))
+    counts = store.read(STATUS_COUNTS).union(moves).groupBy("area", "status").agg(F.sum("n_reports").alias("n_reports"))
     draft = store.draft()
-    draft.replace(STATUS_COUNTS, counts.agg(F.sum("n_reports").alias("n_reports")).where("n_reports > 0"))
+    together(
+        store.spark,
+        lambda: touched.replace(draft, upsert(touched.rows, after, COUNTED.key, check=False)),
+        lambda: draft.replace(STATUS_COUNTS, counts.where("n_reports > 0")),
+    )
     return draft
 
 
 def start_status_counts(changes: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
     """Publish the current counts to `folder` after each batch; see `status_counts`."""
-    store = TableStore(changes.sparkSession, folder, [STATUS_COUNTS])
-    sink = exactly_once(store, partial(_add_moves, store))
-    return start(count_moves(changes).writeStream.foreachBatch(sink), folder, every)
+    store = TableStore(changes.sparkSession, folder, [STATUS_COUNTS, COUNTED])
+    versions = changes.where("dr_no IS NOT NULL").select(*COUNTED.columns)
+    return start(versions.writeStream.foreachBatch(exactly_once(store, partial(_move_reports, store))), folder, every)
 
 
 def status_counts(spark: SparkSession, folder: str) -> DataFrame:
     """The counts that were published last."""
-    return TableStore(spark, folder, [STATUS_COUNTS]).read(STATUS_COUNTS)
+    return TableStore(spark, folder, [STATUS_COUNTS, COUNTED]).read(STATUS_COUNTS)
 
 
 @job
 def stream_status_counts(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Keep live counts of cases per area and status, moving a case whenever a correction changes either."""
-    feed = read_table(spark, data_dir, FEED).select("load_no", "change_id", "dr_no", "area", "status")
+    feed = read_table(spark, data_dir, FEED).select("load_no", *COUNTED.columns)
     return status_counts(spark, replay_feed(feed, target, start_status_counts))

@@ -13,6 +13,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from blotter.schema import CSV_LINES, EXTRACT, FEED, KEY_REQUESTS, TABLES, Table, Tables
@@ -37,7 +38,13 @@ _ARROW_TYPES = {
 
 
 def sample_dir(name: str) -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/{name}"
+    """A sample data folder. Those named sf... have to exist; a test of any other is skipped without it."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    folder = Path(os.environ["TEST_DATA_DIR"], name)
+    if not name.startswith("sf") and not folder.exists():
+        pytest.skip(f"there is no {folder}")
+    return str(folder)
 
 
 @contextmanager

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import csv
+import gzip
 from itertools import product
 
 import pytest
 
 from blotter.schema import CSV_FIELDS, CSV_LINES, EXTRACT
+from blotter.sources import csv_archive
 from blotter.sources.csv_files import read_by_header, write_csv
 from blotter.sources.csv_layout import HEADER, HeaderError
 from blotter.sources.csv_lines import parse_lines, read_download, split_lines
@@ -64,7 +66,7 @@ def test_any_layout_comes_back_unchanged_but_for_empty_text(spark, tmp_path):
     write_csv(rows, f"{tmp_path}/usual")
     write_csv(rows.selectExpr("'a, remark' AS Remarks", *reversed(rows.columns)), f"{tmp_path}/other [layout] 100%")
     with configured(spark, {"spark.sql.files.maxPartitionBytes": "4096"}):
-        found = bag(read_by_header(spark, str(tmp_path)).drop("file_path"))
+        found = bag(read_by_header(spark, str(tmp_path), multi_line=True).drop("file_path"))
     assert found == bag(rows.union(rows).replace("", None))
 
 
@@ -82,3 +84,31 @@ def test_one_file_with_a_wrong_header_refuses_the_download(spark, tmp_path, read
     (tmp_path / "wrong.csv").write_text(",".join(header) + "\n")
     with pytest.raises(HeaderError, match=f"wrong.csv {complaint}"):
         read(spark, str(tmp_path))
+
+
+def test_one_large_file_is_split_among_tasks_and_its_bad_lines_keep_their_numbers(spark, tmp_path):
+    lines = [HEADER.lower(), *(csv_line({"dr_no": number}) for number in range(3000))]
+    (tmp_path / "clean.csv").write_text("\n".join(lines))
+    lines[1], lines[1200], lines[2999] = "second", "", "last but one"
+    (tmp_path / "damaged.csv").write_text("\n".join(lines))
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "10000"}):
+        assert len(bag(read_by_header(spark, f"{tmp_path}/clean.csv").selectExpr("spark_partition_id()"))) > 5
+        records, damaged = read_download(spark, f"{tmp_path}/damaged.csv")
+    assert len(records.inputFiles()) > 5 and records.count() == 2997
+    assert bag(damaged.select("line_id", "line")) == bag([(2, "second"), (3000, "last but one")])
+
+
+def test_compressed_files_are_read_and_empty_ones_passed_over(spark, tmp_path):
+    (tmp_path / "reports.csv.gz").write_bytes(gzip.compress(f"{HEADER}\n{csv_line({'dr_no': 1})}".encode()))
+    (tmp_path / "empty.csv").touch()
+    assert bag(read_download(spark, str(tmp_path))[0].select("dr_no")) == bag([(1,)])
+
+
+def test_every_part_of_a_restored_file_starts_with_its_header(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_archive, "LINES_PER_PART", 10)
+    lines = ["own,header", *map(str, range(24))]
+    csv_archive.restore_files(
+        frame(spark, CSV_LINES, [(3 * n, "a.csv", line) for n, line in enumerate(lines)]), str(tmp_path)
+    )
+    parts = [file.read_text().splitlines() for file in sorted(tmp_path.rglob("*.txt"))]
+    assert [part[0] for part in parts] == lines[:1] * 3 and [line for part in parts for line in part[1:]] == lines[1:]

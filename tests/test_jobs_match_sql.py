@@ -14,11 +14,11 @@ from tests.support import AS_IF_LARGE, assert_same_rows, configured, duckdb_over
 JOBS = {name: job for name, job in all_jobs().items() if statement_for(job)}
 
 
-@pytest.fixture(scope="module", params=["sample", "odd", "empty"])
+@pytest.fixture(scope="module", params=["sf0.01", "odd", "made up", "empty"])
 def finished(request, spark, odd_dir, empty_dir):
     """A data folder, and the outcome of every job on it. The jobs run side by side to save time."""
-    data_dir = {"sample": sample_dir("sf0.01"), "odd": odd_dir, "empty": empty_dir}[request.param]
-    with configured(spark, AS_IF_LARGE if request.param == "odd" else {}), ThreadPoolExecutor(8) as pool:
+    data_dir = {"made up": odd_dir, "empty": empty_dir}.get(request.param) or sample_dir(request.param)
+    with configured(spark, AS_IF_LARGE if request.param == "made up" else {}), ThreadPoolExecutor(8) as pool:
         outcomes = {name: pool.submit(lambda job=job: job(spark, data_dir).toArrow()) for name, job in JOBS.items()}
     return data_dir, outcomes
 

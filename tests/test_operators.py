@@ -88,7 +88,7 @@ def test_stable_keys_never_change_a_known_key(large):
 
 def test_stable_keys_avoid_keys_that_are_taken_elsewhere(spark):
     names, known = frame(spark, "name string", [("a",)]), frame(spark, PAIRS, [(1, "m")])
-    assert bag(stable_keys(names, known, "name", "id", taken=spark.range(50, 51))) == bag([("a", 51, True)])
+    assert bag(stable_keys(names, known, "name", "id", highest=50)) == bag([("a", 51, True)])
 
 
 def test_upsert_overwrites_with_null_deletes_nothing_and_is_idempotent(spark):

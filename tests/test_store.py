@@ -62,6 +62,17 @@ def test_leftovers_of_another_process_are_reported_and_kept(spark, store, tmp_pa
     assert not list((tmp_path / "data").iterdir())
 
 
+def test_what_a_killed_process_left_is_still_named_after_later_versions(spark, store, monkeypatch):
+    store.draft().stage({AREA: frame(spark, AREA, [(1, "North")])})
+    left = store.leftovers()
+    monkeypatch.setattr("blotter.sources.folders._made_here", set())
+    draft = store.draft()
+    draft.append(AREA, frame(spark, AREA, [(2, "South")]))
+    draft.publish("restart")
+    assert store.clear_leftovers() == left and len(left) == 2
+    assert bag(store.read(AREA)) == bag([(2, "South")])
+
+
 def test_a_given_folder_is_never_removed_or_overwritten(spark, tmp_path):
     write_table(frame(spark, AREA, [(1, "North")]), str(tmp_path), AREA)
     with pytest.raises(AnalysisException, match="already exists"):

@@ -9,11 +9,14 @@ from pyspark.errors import StreamingQueryException
 
 from blotter.duckdb_sql import statement_for
 from blotter.plans.warehouse import Warehouse
-from blotter.schema import CODE_LISTS, FEED
+from blotter.schema import AREA, CODE_LISTS, FEED
+from blotter.sources.csv_layout import HEADER
+from blotter.sources.csv_lines import BAD_LINES, REFUSED_FILES
 from blotter.sources.parquet import read_stored, read_table
 from blotter.sources.store import Draft
 from blotter.streaming import ingest, load, monitors, status_counts
-from tests.support import assert_same_rows, bag, contents, duckdb_over
+from tests.odd_rows import csv_line
+from tests.support import assert_same_rows, bag, contents, duckdb_over, frame, write_data_dir
 
 BACKWARDS_WITH_REPEATS = ("load_no >= 2", "load_no <= 2")
 
@@ -98,3 +101,34 @@ def test_load(spark, odd_dir, deliver, crash_after_publishing, check):
     check(load.stream_load, load.current_reports(warehouse))
     assert warehouse.log().where("label LIKE 'stream%'").count() == 2
     assert contents(Warehouse(spark, deliver(start, "true")).tables()) == contents(warehouse.tables())
+
+
+@pytest.mark.parametrize("batches", [[(0, 1, 2, 3)], [(0, 3), (1,), (2,)]])
+def test_code_lists_do_not_depend_on_batching(spark, tmp_path, batches):
+    names = [(77, None), (77, "North"), (77, "Harbour"), (1, "Renamed")]
+    warehouse = Warehouse.copy_of(spark, write_data_dir(tmp_path / "data", {AREA: [(1, "Old")]}), str(tmp_path))
+    for batch in batches:
+        rows = [{"change_id": number, "area": names[number][0], "area_name": names[number][1]} for number in batch]
+        frame(spark, FEED, rows).write.mode("append").parquet(f"{tmp_path}/inbox")
+        load.start_load(spark.readStream.schema(FEED.ddl).parquet(f"{tmp_path}/inbox"), warehouse).awaitTermination()
+    assert bag(warehouse.read(AREA)) == bag([(1, "Old"), (77, "North")])
+
+
+def test_arriving_files_are_read_by_their_own_headers(spark, tmp_path):
+    # The files are made up for the test.
+    line = csv_line({"dr_no": 1, "lat": 34, "lon": -118})
+    files = {
+        "swapped 100%.csv": [HEADER.replace("LAT,LON", "LON,LAT"), line, "cut"],
+        "wider[1].csv": [f"Remarks,{HEADER}", f"none,{line}"],
+        "narrower.csv": [HEADER.removesuffix(",LON"), line],
+    }
+    (tmp_path / "inbox").mkdir()
+    for name, lines in files.items():
+        (tmp_path / "inbox" / name).write_text("\n".join(lines))
+        ingest.start_csv_ingest(spark, f"{tmp_path}/inbox", str(tmp_path)).awaitTermination()
+    store = ingest.IngestedFiles(spark, str(tmp_path))
+    assert bag(store.read(store.cleansed).select("file_name", "lat")) == bag(
+        [("swapped 100%.csv", -118), ("wider[1].csv", 34)]
+    )
+    assert bag(store.read(BAD_LINES)) == bag([(3, "swapped 100%.csv", "cut", "field_count", None)])
+    assert bag(store.read(REFUSED_FILES)) == bag([(f"file:{tmp_path}/inbox/narrower.csv", "lacks the columns ['LON']")])
