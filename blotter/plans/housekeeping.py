@@ -6,16 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.jobs import job
-from blotter.operators.cascade import remap
+from blotter.operators.constraints import ConstraintViolation
 from blotter.operators.joins import lookup
 from blotter.operators.merge import unmatched
-from blotter.schema import EXTRACT, LINK, LOCATION, REPORT, Table
-from blotter.sources.parquet import read_tables, write_table, write_tables
+from blotter.plans.maintenance import fold_locations
+from blotter.plans.warehouse import Warehouse
+from blotter.schema import EXTRACT, LINK, LOCATION, REPORT, WITHDRAWN_LINKS, WITHDRAWN_REPORTS
+from blotter.sources.parquet import read_table
 from blotter.sources.scratch import materialize, output_folder
 
-WITHDRAWN_REPORTS = Table("withdrawn_report", REPORT.columns, REPORT.key)
-WITHDRAWN_LINKS = Table("withdrawn_crime_report", LINK.columns, LINK.key)
-
 
 def surplus_locations(locations: DataFrame) -> DataFrame:
     """location_name, old_key and new_key of each id whose name also has a smaller one, which loads use."""
@@ -28,43 +27,50 @@ def surplus_locations(locations: DataFrame) -> DataFrame:
     return named.where("old_key != new_key").drop("n_ids")
 
 
-@job
-def purge_withdrawn_reports(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Write the reports and links without those that a full download no longer has; list what went.
+def purge(warehouse: Warehouse, download: DataFrame) -> DataFrame:
+    """Publish the reports and links without those that a full download no longer has; list what went.
 
-    The withdrawn rows are saved beside the tables, so a download that was incomplete loses nothing.
+    The withdrawn rows go to the warehouse's archive, so a download that was incomplete loses nothing.
+    One without any report number is refused with ConstraintViolation, rather than withdrawing every report.
     """
-    extract, reports, links = read_tables(spark, data_dir, EXTRACT, REPORT, LINK)
-    folder = output_folder(spark, target)
-    downloaded = extract.select(extract.dr_no.alias(REPORT.id))
-    withdrawn = write_table(unmatched(downloaded, reports, REPORT.key), folder, WITHDRAWN_REPORTS)
+    reports, links = warehouse.read(REPORT), warehouse.read(LINK)
+    downloaded = download.select(download.dr_no.alias(REPORT.id)).dropna()
+    if warehouse.latest.rows_after[REPORT.name] and downloaded.isEmpty():
+        raise ConstraintViolation("the download has no report numbers")
+    withdrawn = materialize(unmatched(downloaded, reports, REPORT.key))
     numbers = withdrawn.select(F.col(REPORT.id).alias("report_id_fk"))
-    outputs = {
-        REPORT: reports.join(withdrawn, REPORT.id, "anti"),
-        LINK: links.join(numbers, "report_id_fk", "anti"),
-        WITHDRAWN_LINKS: links.join(numbers, "report_id_fk", "semi"),
+    lost_links = links.join(numbers, "report_id_fk", "semi")
+    kept = {
+        REPORT: reports.join(withdrawn, REPORT.id, "anti"), LINK: links.join(numbers, "report_id_fk", "anti").distinct()
     }
-    lost_links = write_tables(spark, outputs, folder)[WITHDRAWN_LINKS]
+    warehouse.rewrite(kept, {WITHDRAWN_REPORTS: withdrawn, WITHDRAWN_LINKS: lost_links}).publish("purge")
     counts = lost_links.groupBy(F.col("report_id_fk").alias(REPORT.id)).count()
     return withdrawn.join(counts, REPORT.id, "left").select(
         REPORT.id, "date_reported", "status_code", F.zeroifnull("count").alias("n_links")
     )
 
 
-@job
-def fold_duplicate_locations(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Write the locations with one id per name and the reports pointing there; list the ids that went."""
-    locations, reports = read_tables(spark, data_dir, LOCATION, REPORT)
-    surplus = materialize(surplus_locations(locations))
-    outputs = {
-        LOCATION: locations.join(surplus, F.col(LOCATION.id) == F.col("old_key"), "anti"),
-        REPORT: remap(reports, "location_id_fk", surplus),
-    }
-    write_tables(spark, outputs, output_folder(spark, target))
-    usage = reports.groupBy(reports.location_id_fk.alias("old_key")).count()
+def fold_duplicates(warehouse: Warehouse) -> DataFrame:
+    """Publish the locations with one id per name and the reports pointing there; list the ids that went."""
+    tables = warehouse.tables()
+    surplus = materialize(surplus_locations(tables[LOCATION]))
+    warehouse.rewrite(fold_locations(tables, surplus)).publish("fold locations")
+    usage = tables[REPORT].groupBy(F.col("location_id_fk").alias("old_key")).count()
     return surplus.join(usage, "old_key", "left").select(
         F.col("old_key").alias("location_id"),
         F.col("new_key").alias("kept_id"),
         LOCATION.label,
         F.zeroifnull("count").alias("n_reports"),
     )
+
+
+@job
+def purge_withdrawn_reports(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Archive, in a copy of the stored tables, the reports that a full download no longer has; list them."""
+    return purge(Warehouse.copy_of(spark, data_dir, output_folder(spark, target)), read_table(spark, data_dir, EXTRACT))
+
+
+@job
+def fold_duplicate_locations(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Leave one location id per name in a copy of the stored tables; list the ids that went."""
+    return fold_duplicates(Warehouse.copy_of(spark, data_dir, output_folder(spark, target)))

@@ -9,23 +9,37 @@ import pytest
 from pyspark import TaskContext
 
 from blotter.operators.constraints import ConstraintViolation, validate
-from blotter.plans import warehouse as warehouse_module
 from blotter.plans.cleanse import TOO_LONG, is_too_long
 from blotter.plans.deliveries import LoadStopped, apply_deliveries
 from blotter.plans.denormalize import code_entries, stored_named_reports
-from blotter.plans.housekeeping import (
-    WITHDRAWN_LINKS,
-    WITHDRAWN_REPORTS,
-    fold_duplicate_locations,
-    purge_withdrawn_reports,
-)
+from blotter.plans.housekeeping import fold_duplicate_locations, purge_withdrawn_reports
 from blotter.plans.load import first_load, load_download
 from blotter.plans.maintenance import REFUSED_MAPPINGS, cascade_delete, cascade_rekey, resolve_location_merges
-from blotter.plans.merges import merge_code_dimensions, merge_reports, newest_reports
+from blotter.plans.merges import (
+    merge_bridge_by_pair,
+    merge_bridge_insert_only,
+    merge_code_dimensions,
+    merge_reports,
+    newest_reports,
+)
 from blotter.plans.monthly import MonthlyReports
-from blotter.plans.warehouse import LINK_BY_PAIR, RECENT_REPORTS, Warehouse
-from blotter.schema import AREA, CODE_LISTS, CRIME, EXTRACT, FEED, KEY_REQUESTS, LINK, LOCATION, REPORT, TABLES
-from blotter.sources.parquet import read_stored, read_table, read_tables
+from blotter.plans.warehouse import LINK_BY_PAIR, Warehouse
+from blotter.schema import (
+    AREA,
+    CODE_LISTS,
+    CRIME,
+    EXTRACT,
+    FEED,
+    KEY_REQUESTS,
+    LINK,
+    LOCATION,
+    REPORT,
+    TABLES,
+    WITHDRAWN_LINKS,
+    WITHDRAWN_REPORTS,
+)
+from blotter.sources import ranges
+from blotter.sources.parquet import read_stored, read_table
 from tests.support import bag, contents, frame, sample_dir, write_data_dir
 
 
@@ -109,18 +123,17 @@ def test_stored_location_ids_and_links_survive_every_delivery(uninterrupted):
         assert bag(uninterrupted.read(table, uninterrupted.version(1))) < bag(uninterrupted.read(table))
 
 
-def test_small_loads_leave_the_main_report_files_alone(spark, odd_dir, tmp_path, monkeypatch, uninterrupted):
-    monkeypatch.setattr(warehouse_module, "RECENT_SHARE", 10)
+def test_many_small_ranges_hold_the_same_tables_as_one(spark, odd_dir, tmp_path, monkeypatch, uninterrupted):
+    monkeypatch.setattr(ranges, "KEYS_PER_RANGE", 20)
     warehouse = Warehouse.copy_of(spark, odd_dir, str(tmp_path))
-    main_files = warehouse.latest.folders[REPORT.name]
     apply_deliveries(warehouse, read_table(spark, odd_dir, FEED))
-    assert warehouse.latest.folders[REPORT.name] == main_files != uninterrupted.latest.folders[REPORT.name]
+    assert len(warehouse.latest.folders[REPORT.name]) > len(uninterrupted.latest.folders[REPORT.name])
     assert warehouse.latest.rows_after[REPORT.name] == warehouse.read(REPORT).count()
     expected = contents(uninterrupted.tables())
     assert contents(warehouse.tables()) == expected
 
     compacted = warehouse.compact()
-    assert [len(compacted.folders[table.name]) for table in (*TABLES, RECENT_REPORTS)] == [1] * 8 + [0]
+    assert [len(compacted.folders[table.name]) for table in (LOCATION, TOO_LONG)] == [1, 1]
     assert contents(warehouse.tables()) == expected
 
 
@@ -140,6 +153,12 @@ def test_single_merges_write_what_they_report(spark, odd_dir, tmp_path):
     assert bag(code_entries(written)) == bag(codes.drop("action"))
 
 
+@pytest.mark.parametrize("merge", [merge_bridge_insert_only, merge_bridge_by_pair])
+def test_a_merged_link_table_has_only_its_own_two_columns(spark, odd_dir, tmp_path, merge):
+    reported = merge(spark, odd_dir, str(tmp_path))
+    assert bag(spark.read.parquet(f"{tmp_path}/stored_crime_report.parquet")) == bag(reported.select(*LINK.columns))
+
+
 def test_a_monthly_merge_moves_reports_and_keeps_untouched_files(spark, tmp_path):
     days = {1: date(2020, 1, 5), 2: date(2020, 2, 5), 3: None}
     reports = frame(spark, REPORT, [{"report_id_pk": number, "date_reported": day} for number, day in days.items()])
@@ -198,7 +217,7 @@ def test_reports_follow_merges_unless_these_are_endless(spark, tmp_path):
 def test_purging_divides_reports_and_links_between_the_tables_and_the_archive(spark, odd_dir, tmp_path):
     listed = purge_withdrawn_reports(spark, odd_dir, str(tmp_path))
     for table, archive in ((REPORT, WITHDRAWN_REPORTS), (LINK, WITHDRAWN_LINKS)):
-        kept, withdrawn = read_tables(spark, str(tmp_path), table, archive)
+        kept, withdrawn = map(Warehouse(spark, str(tmp_path)).read, (table, archive))
         assert bag(kept) + bag(withdrawn) == bag(read_table(spark, odd_dir, table))
         assert not bag(kept.select(table.key[0])) & bag(listed.select(REPORT.id))
 
@@ -208,6 +227,6 @@ def test_folding_leaves_one_id_per_name_and_every_report_its_address(spark, tmp_
     reports = [{"report_id_pk": number, "location_id_fk": number} for number in range(7)]
     data_dir = write_data_dir(tmp_path / "in", {LOCATION: locations, REPORT: reports})
     assert bag(fold_duplicate_locations(spark, data_dir, str(tmp_path))) == bag([(2, 1, "a", 1)])
-    before, after = (read_stored(spark, folder, (REPORT, LOCATION)) for folder in (data_dir, str(tmp_path)))
+    before, after = read_stored(spark, data_dir), Warehouse(spark, str(tmp_path)).tables()
     assert bag(after[LOCATION]) == bag(locations) - bag([(2, "a")])
     assert bag(stored_named_reports(after)) == bag(stored_named_reports(before))
