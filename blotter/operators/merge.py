@@ -50,6 +50,18 @@ def upsert_actions(target: DataFrame, staged: DataFrame, keys: Sequence[str]) ->
     )
 
 
+def differences(before: DataFrame, after: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each key whose row differs, with its values `after` and its change: inserted, updated or deleted."""
+    row, old, new = F.struct(*before.columns), F.col("_old"), F.col("_new")
+    change = F.when(old.isNull(), "inserted").when(new.isNull(), "deleted").otherwise("updated")
+    return (
+        before.select(*keys, row.alias("_old"))
+        .join(after.select(*keys, row.alias("_new")), list(keys), "full")
+        .where(~old.eqNullSafe(new))
+        .select(*keys, *(f"_new.{name}" for name in before.columns if name not in keys), change.alias("change"))
+    )
+
+
 def field_changes(target: DataFrame, staged: DataFrame, keys: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """One row per value that an upsert would overwrite with another.
 
