@@ -10,13 +10,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from blotter.jobs import all_jobs, summary, writes_tables
 from blotter.operators.constraints import ConstraintViolation
-from blotter.plans.database import load_into_database
-from blotter.plans.denormalize import flat_rows
-from blotter.plans.load import load_csv_folder
+from blotter.plans.database import load_into_database, sync_database
+from blotter.plans.deliveries import apply_deliveries, delivery_log
+from blotter.plans.denormalize import export_csv
+from blotter.plans.housekeeping import fold_duplicates, purge
+from blotter.plans.load import ledger, load_csv_folder, load_download
+from blotter.plans.maintenance import apply_key_requests
+from blotter.plans.retraction import RetractionRefused, retract
 from blotter.plans.warehouse import LINK_BY_PAIR, LINK_UNLINKED_REPORTS, Warehouse
-from blotter.schema import FEED, TABLES
+from blotter.schema import FEED, KEY_REQUESTS, TABLES
 from blotter.session import build_session
-from blotter.sources.csv_files import write_csv
+from blotter.sources.csv_files import read_by_header
 from blotter.sources.csv_layout import HeaderError
 from blotter.sources.csv_lines import BAD_LINES, read_download
 from blotter.sources.folders import new_folder
@@ -46,7 +50,11 @@ def _existing_warehouse(spark: SparkSession, args: argparse.Namespace) -> Wareho
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Load a folder of CSV files into a Parquet warehouse, which is created if absent."""
-    return load_csv_folder(Warehouse(spark, args.warehouse), args.csv_folder, _LINK_RULES[args.add_links])
+    warehouse, rules = Warehouse(spark, args.warehouse), _LINK_RULES[args.add_links]
+    if not args.strict:
+        return load_csv_folder(warehouse, args.csv_folder, rules, args.skip_unusable_files)
+    records = materialize(read_by_header(spark, args.csv_folder, multi_line=True))
+    return ledger(warehouse, load_download(warehouse, records, f"load {args.csv_folder}", rules=rules))
 
 
 def _load_database(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -55,7 +63,45 @@ def _load_database(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     records, damaged = read_download(spark, args.csv_folder)
     quarantine = new_folder(spark, args.quarantine, "load")
     write_table(damaged, quarantine, BAD_LINES)
-    return load_into_database(database, materialize(records), quarantine, rules=_LINK_RULES[args.add_links])
+    return load_into_database(database, records, quarantine, rules=_LINK_RULES[args.add_links])
+
+
+def _sync_database(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Make the database that BLOTTER_JDBC_URL names equal to a warehouse, sending only what differs."""
+    sync_database(_database(spark), _existing_warehouse(spark, args).tables())
+
+
+def _deliver(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Apply the deliveries of a Parquet feed that a warehouse doesn't have yet, oldest first."""
+    warehouse = Warehouse(spark, args.warehouse)
+    apply_deliveries(warehouse, spark.read.schema(FEED.ddl).parquet(args.feed))
+    return delivery_log(warehouse).sort("load_no", ascending=False)
+
+
+def _retract(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Take back one delivery, keeping those that came after it."""
+    retract(_existing_warehouse(spark, args), args.load_no)
+
+
+def _apply_requests(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Carry out a Parquet table of requests to delete, merge and renumber rows, with their cascades."""
+    apply_key_requests(_existing_warehouse(spark, args), spark.read.schema(KEY_REQUESTS.ddl).parquet(args.requests))
+
+
+def _fold_locations(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Leave one location id per name."""
+    return fold_duplicates(_existing_warehouse(spark, args))
+
+
+def _purge(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Archive the reports that a full download no longer has."""
+    return purge(_existing_warehouse(spark, args), read_download(spark, args.csv_folder)[0])
+
+
+def _leftovers(spark: SparkSession, args: argparse.Namespace) -> None:
+    """List the folders that stopped runs have left. They can be deleted while nothing writes to the warehouse."""
+    for path in _existing_warehouse(spark, args).leftovers():
+        print(path)
 
 
 def _follow(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -75,7 +121,7 @@ def _truncate_database(spark: SparkSession, _: argparse.Namespace) -> None:
 
 
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Rewrite each of a warehouse's tables as one folder."""
+    """Rewrite the tables that loads append to, each as one folder."""
     _existing_warehouse(spark, args).compact()
 
 
@@ -94,7 +140,7 @@ def _snapshot(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _export(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write a warehouse as flat CSV files in the publisher's layout."""
-    write_csv(flat_rows(_existing_warehouse(spark, args).tables()), args.csv_folder)
+    export_csv(_existing_warehouse(spark, args).tables(), args.csv_folder)
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
@@ -120,11 +166,19 @@ def _parser() -> argparse.ArgumentParser:
             options.add_argument(argument)
         return options
 
-    for load in (
-        command("load", _load, "csv_folder", "warehouse"),
-        command("load-database", _load_database, "csv_folder", "quarantine"),
-    ):
-        load.add_argument("--add-links", choices=_LINK_RULES, default="unlinked-reports", help=_ADD_LINKS_HELP)
+    load = command("load", _load, "csv_folder", "warehouse")
+    reading = load.add_mutually_exclusive_group()
+    reading.add_argument("--skip-unusable-files", action="store_true", help="record a file with a bad header and go on")
+    reading.add_argument("--strict", action="store_true", help="allow line breaks inside quotes; fail on a bad record")
+    for loading in (load, command("load-database", _load_database, "csv_folder", "quarantine")):
+        loading.add_argument("--add-links", choices=_LINK_RULES, default="unlinked-reports", help=_ADD_LINKS_HELP)
+    command("sync-database", _sync_database, "warehouse")
+    command("deliver", _deliver, "feed", "warehouse")
+    command("retract", _retract, "warehouse").add_argument("load_no", type=int)
+    command("apply-requests", _apply_requests, "requests", "warehouse")
+    command("fold-locations", _fold_locations, "warehouse")
+    command("purge", _purge, "csv_folder", "warehouse")
+    command("leftovers", _leftovers, "warehouse")
     follow = command("follow", _follow, "inbox", "warehouse")
     follow.add_argument("--every", help='an interval such as "5 minutes"; without one, catch up and stop')
     command("truncate", _truncate, "warehouse")
@@ -152,7 +206,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("blotter").setLevel(logging.INFO)
     try:
         result = args.action(SparkSession.getActiveSession() or build_session(), args)
-    except (ConstraintViolation, HeaderError) as refusal:
+    except (ConstraintViolation, HeaderError, RetractionRefused) as refusal:
         raise SystemExit(f"refused: {refusal}") from refusal
     if result is not None:
         result.show(_ROWS_SHOWN, truncate=False)

@@ -4,13 +4,15 @@ import pytest
 
 from blotter.cli import main
 from blotter.jobs import all_jobs
+from blotter.operators.constraints import validate
+from blotter.plans.load import load_download
 from blotter.plans.warehouse import Warehouse
-from blotter.schema import FEED, LINK, REPORT
+from blotter.schema import EXTRACT, FEED, KEY_REQUESTS, LINK, LOCATION, REPORT
 from blotter.sources.csv_layout import HEADER
 from blotter.sources.jdbc import Database
 from blotter.sources.parquet import read_table
 from tests.odd_rows import csv_line
-from tests.support import bag, contents, frame
+from tests.support import bag, contents, frame, write_data_dir
 
 
 @pytest.fixture
@@ -62,6 +64,56 @@ def test_following_an_inbox_keeps_earlier_versions_readable(spark, download, tmp
     assert bag(read_table(spark, f"{tmp_path}/data", LINK)) == bag([(1, 10), (2, 10)])
 
 
+def test_following_goes_on_after_a_truncation(spark, download, tmp_path):
+    warehouse, inbox = f"{tmp_path}/warehouse", f"{tmp_path}/inbox"
+    for change_id, command in enumerate((["load", download], ["truncate"])):
+        main([*command, warehouse])
+        frame(spark, FEED, [{"change_id": change_id, "dr_no": 3, "crm_cd_2": 10}]).write.mode("append").parquet(inbox)
+        main(["follow", inbox, warehouse])
+    sizes = validate(Warehouse(spark, warehouse).tables())
+    assert (sizes[REPORT.name], sizes[LINK.name]) == (1, 0)
+
+
+def test_each_kind_of_upkeep_publishes_one_valid_version(spark, download, tmp_path):
+    reports = [{REPORT.id: number, "location_id_fk": number} for number in (1, 2, 3, 4)]
+    requests = [(1, "delete", 4, None), (2, "rekey", 1, 9)]
+    tables = {
+        REPORT: reports,
+        LOCATION: [(1, "a"), (2, "a"), (3, "b"), (4, "c")],
+        KEY_REQUESTS: [dict(zip(("request_id", "action", "report_id", "new_report_id"), row)) for row in requests],
+        FEED: [{"change_id": 1, "load_no": 6, "dr_no": 2}],
+    }
+    data_dir, root = write_data_dir(tmp_path / "data", tables), f"{tmp_path}/warehouse"
+    Warehouse.copy_of(spark, data_dir, root)
+    steps = [
+        (["apply-requests", f"{data_dir}/key_requests.parquet", root], {9: 1, 2: 2, 3: 3}),
+        (["fold-locations", root], {9: 1, 2: 1, 3: 3}),
+        (["purge", download, root], {2: 1}),
+        (["deliver", f"{data_dir}/incident_feed.parquet", root], {2: None}),
+        (["retract", root, "6"], {2: 1}),
+    ]
+    for number, (command, places) in enumerate(steps, 2):
+        main(command)
+        warehouse = Warehouse(spark, root)
+        assert warehouse.latest.number == number
+        assert validate(warehouse.tables()).items() <= warehouse.latest.rows_after.items()
+        assert dict(warehouse.read(REPORT).select(REPORT.id, "location_id_fk").collect()) == places
+
+    (tmp_path / "nothing.csv").write_text(HEADER)
+    with pytest.raises(SystemExit, match="no report numbers"):
+        main(["purge", f"{tmp_path}/nothing.csv", root])
+
+
+def test_an_export_with_line_breaks_or_nan_says_so_and_is_reloaded_strictly(spark, tmp_path, caplog):
+    first = Warehouse(spark, f"{tmp_path}/first")
+    rows = [{"dr_no": 1, "area": 1, "area_name": "two\nlines"}, {"dr_no": 2, "lat": float("nan")}, {"dr_no": 3}]
+    load_download(first, frame(spark, EXTRACT, rows), "load")
+    main(["export", first.root, f"{tmp_path}/exported"])
+    assert "2 records" in caplog.text
+    main(["load", "--strict", f"{tmp_path}/exported", f"{tmp_path}/second"])
+    assert contents(Warehouse(spark, f"{tmp_path}/second").tables()) == contents(first.tables())
+
+
 def test_a_mistyped_warehouse_is_not_created(spark, tmp_path):
     with pytest.raises(SystemExit, match="not a warehouse"):
         main(["log", f"{tmp_path}/typo"])
