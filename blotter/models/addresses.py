@@ -6,7 +6,7 @@ No one has labelled any pairs. Candidates are compared in spelling, house number
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blotter.concurrency import together
@@ -32,6 +32,10 @@ FIRST_GUESSES = {
     "distance_level": (0.9, 0.08, 0.02),
 }
 
+# With more stored spellings than this at one point and house number, each is found through its rarest words.
+QUIET_BLOCK = 8
+WORDS_PER_SPELLING = 2
+
 
 def _spelling() -> Column:
     """A location_name without its case and spacing."""
@@ -60,25 +64,43 @@ def _sharing(new: DataFrame, old: DataFrame) -> DataFrame:
     return new.join(never_broadcast(old), "remainder")
 
 
+def _at_one_place(new: DataFrame, old: DataFrame) -> DataFrame:
+    """The pairs with the same point and house number; where many are stored there, those sharing a rare word."""
+    place = ["point", "digits"]
+
+    def by_word(rows: DataFrame, spelling: str, *also: Column) -> DataFrame:
+        words = F.array_union(F.split(spelling, " "), F.array(*also))
+        return rows.select(*place, spelling, F.explode(words).alias("word")).dropna()
+
+    crowded = old.groupBy(place).count().where(F.col("count") > QUIET_BLOCK)
+    words = by_word(old.join(crowded, place, "semi"), "old_spelling")
+    rarity = F.row_number().over(Window.partitionBy("old_spelling").orderBy("count", F.desc(F.length("word")), "word"))
+    ranked = words.join(words.groupBy(*place, "word").count(), [*place, "word"]).withColumn("rarity", rarity)
+    # The rarest word always counts, so every stored spelling stays within reach.
+    is_key = (ranked.rarity == 1) | ((ranked.rarity <= WORDS_PER_SPELLING) & (F.col("count") <= QUIET_BLOCK))
+    any_word = F.lit(" ")
+    quiet = old.join(crowded, place, "anti").select(*place, "old_spelling", any_word)
+    filed = ranked.where(is_key).select(words.columns).union(quiet)
+    return by_word(new, "new_spelling", any_word).join(never_broadcast(filed), [*place, "word"])
+
+
 def candidate_pairs(new: DataFrame, old: DataFrame) -> DataFrame:
     """new_spelling, old_spelling and by_word for the pairs that are worth comparing.
 
-    These are equal after dropping a character from each, or a word from one; or the stored one is
-    alone in having that house number at that point. Spellings are distinct, so the alphabet bounds
-    how many share a character remainder; in the other joins one side's key is unique.
+    These are equal after dropping a character from each, or a word from one; or they have the same
+    house number at the same point. Spellings are distinct, so the alphabet bounds how many share a
+    character remainder, and in the joins by word one side's key is unique.
     """
     new, old = new.withColumnRenamed("spelling", "new_spelling"), old.withColumnRenamed("spelling", "old_spelling")
     whole_new = new.select("new_spelling", short_key(new.new_spelling).alias("remainder"))
     whole_old = old.select("old_spelling", short_key(old.old_spelling).alias("remainder"))
-    only_one = F.when(F.count("*") == 1, F.max("old_spelling"))
-    alone = old.groupBy("point", "digits").agg(only_one.alias("old_spelling")).dropna()
     # A spelling that is longer than every stored one by two or more shares no character remainder.
     short_enough = new.where(F.length("new_spelling") <= old.agg(F.max(F.length("old_spelling")) + 1).scalar())
     found = [
         (_sharing(one_character_less(short_enough, "new_spelling"), one_character_less(old, "old_spelling")), False),
         (_sharing(one_word_less(new, "new_spelling"), whole_old), True),
         (_sharing(whole_new, one_word_less(old, "old_spelling")), True),
-        (new.join(alone, ["point", "digits"]), False),
+        (_at_one_place(new, old.dropna(subset="point")), False),
     ]
     pair = ("new_spelling", "old_spelling")
     pairs = union_all(rows.select(*pair, F.lit(by_word).alias("by_word")) for rows, by_word in found)

@@ -20,14 +20,11 @@ from blotter.sources.scratch import materialize
 FIRST_FORECAST_DAY = date(2023, 9, 1)
 HORIZON_DAYS = 28
 HALF_LIFE_DAYS = 365
+SPIKE_FACTOR = 5
 
 # A factor starts from 1 with the weight of this many reports.
 _PRIOR_REPORTS = 200
 
-# In training, a day counts for at most this many times the area's mean day with reports, so that
-# one riot or faulty load isn't expected back.
-_SPIKE_FACTOR = 5
-
 
 def _learn_factor(days: DataFrame) -> Column:
     """How busy a `day` is for its weekday and month. `days` has the city's count `n` for every training day."""
@@ -47,10 +44,19 @@ def _learn_factor(days: DataFrame) -> Column:
     return factor
 
 
-def volume_forecast(reports: DataFrame, first_day: date = FIRST_FORECAST_DAY, horizon: int = HORIZON_DAYS) -> DataFrame:
-    """n_forecast and n_actual per area and forecast_day, learned from the days before `first_day` only."""
+def volume_forecast(
+    reports: DataFrame,
+    first_day: date = FIRST_FORECAST_DAY,
+    horizon: int = HORIZON_DAYS,
+    spike_factor: float = SPIKE_FACTOR,
+) -> DataFrame:
+    """n_forecast and n_actual per area and forecast_day, learned from the days before `first_day` only.
+
+    In training, a day counts for at most `spike_factor` times the area's mean day with reports, so that
+    one riot or faulty load isn't expected back.
+    """
     counts = materialize(daily_counts(reports).toDF("area_id", "day", "n"))
-    usual_at_most = _SPIKE_FACTOR * F.avg("n").over(Window.partitionBy("area_id"))
+    usual_at_most = spike_factor * F.avg("n").over(Window.partitionBy("area_id"))
     training = counts.where(counts.day < first_day).withColumn("n", F.least("n", usual_at_most))
     training_days = F.sequence("earliest", F.lit(first_day - timedelta(days=1)))
     calendar = training.agg(F.min("day").alias("earliest")).select(F.explode(training_days).alias("day"))

@@ -10,7 +10,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from blotter.models.addresses import address_matches, learned_address_matching
+from blotter.models.addresses import address_matches, candidate_pairs, learned_address_matching
 from blotter.models.anomalies import review_queue, unusual_report_scores
 from blotter.models.areas import impute_area, predicted_areas
 from blotter.models.arrests import arrest_chances, predict_arrest
@@ -141,6 +141,18 @@ def test_every_new_address_gets_one_verdict(spark, any_dir):
     assert matches.to_pandas().match_chance.between(0, 1).all()
 
 
+def test_a_crowded_point_is_neither_dropped_nor_paired_in_full(spark):
+    streets = ["".join(Random(seed).choices("ABDEGKLMNORTU", k=9)) for seed in range(300)]
+    new, old = (
+        frame(spark, "spelling string", [(f"1 {street} {kind}",) for street in streets]).selectExpr(
+            "spelling", "'1' AS digits", "struct(36.0, -41.0) AS point"
+        )
+        for kind in ("ST OVER THE BRIDGE", "ST")
+    )
+    pairs = candidate_pairs(new, old).select("new_spelling", "old_spelling")
+    assert bag(pairs) == bag((f"1 {street} ST OVER THE BRIDGE", f"1 {street} ST") for street in streets)
+
+
 def test_misspelt_addresses_are_matched_and_neighbours_are_not(spark):
     # The streets and their misspellings are made up for the test.
     dice = Random(7)
@@ -160,6 +172,12 @@ def test_misspelt_addresses_are_matched_and_neighbours_are_not(spark):
         reports.append({"report_id_pk": key, "location_id_fk": key, "latitude": lat, "longitude": lon})
         download.append({"location": variant, "lat": point[0], "lon": point[1]})
         truth[variant] = key if is_same else None
+    # A misspelt twin at the same point doesn't hide the right spelling.
+    for key, name in ((500, "100 MAIN ST"), (501, "100 MAIM ST")):
+        locations.append((key, name))
+        reports.append({"report_id_pk": key, "location_id_fk": key, "latitude": 38.0, "longitude": -40.0})
+    download.append({"location": "100 MAIN STREET", "lat": 38.0, "lon": -40.0})
+    truth["100 MAIN STREET"] = 500
     tables = frame(spark, EXTRACT, download), frame(spark, LOCATION, locations), frame(spark, REPORT, reports)
     found = address_matches(*tables).selectExpr("location_name", "if(is_match, location_id_pk, NULL)")
     assert dict(found.collect()) == truth
