@@ -19,7 +19,7 @@ from blotter.functions.geo import chord_length, is_known_point, space_coordinate
 from blotter.functions.times import time_slot
 from blotter.jobs import job
 from blotter.operators.joins import lookup, never_broadcast
-from blotter.operators.ordering import numbered
+from blotter.operators.ordering import SLICE, numbered, sliced
 from blotter.operators.reshape import stack, union_all
 from blotter.schema import REPORT
 from blotter.sources.parquet import read_table
@@ -145,16 +145,26 @@ def _one_by_one(questions: DataFrame, members: DataFrame, reach: float, look_bac
 
 
 def _by_sweep(questions: DataFrame, members: DataFrame, look_back: timedelta) -> DataFrame:
-    """A cube's reports enter a running count as they happen, and leave it when they are too old."""
+    """A cube's reports enter a running count as they happen, and leave it when they are too old.
+
+    The sweep is cut into even slices, so a crowded cube spans many tasks. Each slice starts with one row
+    that sums up the cube's earlier slices.
+    """
     then, n = F.col("then"), F.col("n")
     steps = [(then, n, members.id, members.recency), (then + look_back, -n, None, None)]
+    events = members.select("cube", stack(["now", "n", "id", "recency"], steps))
     # Questions have no `n`, so they sort before the changes of their own instant.
-    sweep = Window.partitionBy("cube").orderBy("now", "n").rowsBetween(Window.unboundedPreceding, 0)
-    so_far = (F.sum("n"), F.max_by("id", "recency"), F.max("recency"))
+    events = events.unionByName(questions.select("cube", "asker", "now"), allowMissingColumns=True)
+    events = sliced(events, ["cube", "now", "n", "asker", "id"])
+
+    so_far = {"n": F.sum("n"), "id": F.max_by("id", "recency"), "recency": F.max("recency")}
+    earlier = Window.partitionBy("cube").orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    totals = events.groupBy("cube", SLICE).agg(*(total.alias(name) for name, total in so_far.items()))
+    carried = totals.withColumns({name: total.over(earlier) for name, total in so_far.items()}).dropna(subset="n")
+    sweep = Window.partitionBy("cube", SLICE).orderBy("now", "n").rowsBetween(Window.unboundedPreceding, 0)
     return (
-        members.select("cube", stack(["now", "n", "id", "recency"], steps))
-        .unionByName(questions.select("cube", "asker", "now"), allowMissingColumns=True)
-        .select("asker", *(aggregate.over(sweep) for aggregate in so_far))
+        events.unionByName(carried, allowMissingColumns=True)
+        .select("asker", *(total.over(sweep) for total in so_far.values()))
         .toDF(*_ANSWER)
         .where("asker IS NOT NULL AND n > 0")
     )

@@ -10,6 +10,7 @@ import pytest
 
 from blotter.analytics import near_repeats
 from blotter.functions.geo import EARTH_RADIUS_METRES
+from blotter.operators.ordering import SLICE, sliced
 from tests.support import bag, frame
 
 RADIUS, LOOK_BACK = 150, timedelta(hours=10)
@@ -47,3 +48,13 @@ def test_counts_are_exact_wherever_the_line_between_quiet_and_crowded_lies(large
     monkeypatch.setattr(near_repeats, "QUIET_MOMENTS", quiet_moments)
     rows = frame(large, "report_id_pk bigint, date_occured timestamp_ntz, latitude double, longitude double", reports)
     assert bag(near_repeats.forerunners(rows, RADIUS, LOOK_BACK)) == bag(_forerunners(reports))
+
+
+def test_the_sweep_of_one_crowded_point_is_spread_over_tasks(large, monkeypatch):
+    sweeps = []
+    monkeypatch.setattr(near_repeats, "sliced", lambda *arguments: sweeps.append(sliced(*arguments)) or sweeps[-1])
+    reports = [(number, datetime(1970, 1, 1) + timedelta(seconds=number), 36.5, -41.5) for number in range(400)]
+    rows = frame(large, "report_id_pk bigint, date_occured timestamp_ntz, latitude double, longitude double", reports)
+    assert bag(near_repeats.forerunners(rows, RADIUS, LOOK_BACK)) == bag(_forerunners(reports))
+    questions = bag(sweeps[0].where("asker IS NOT NULL").select("cube", SLICE))
+    assert len({cube for cube, _ in questions}) == 1 and max(questions.values()) < 200
