@@ -25,6 +25,8 @@ UNITS_PER_BLOCK = 4096
 # A block passes on this many, so that the last one has small documents left to offset large ones.
 UNITS_PASSED_ON = 64
 UNITS_LANDED = 10
+# Documents this many times the mean size are decided first, while the whole block can still offset them.
+LARGE_FACTOR = 3
 
 _TOLERANCE = 1e-9
 
@@ -49,7 +51,9 @@ def plan_mix(
     Rows that agree in doc_id and source, nulls included, are taken equally often. The result doesn't
     depend on row order or partitioning. Further columns are ignored.
     """
-    sizes = materialize(docs.select(*_identity(), F.regexp_count(text_of("text"), F.lit(WORD)).cast("bigint").alias("size")))
+    sizes = materialize(
+        docs.select(*_identity(), F.regexp_count(text_of("text"), F.lit(WORD)).cast("bigint").alias("size"))
+    )
     size = F.col("size")
     return lookup(sizes, _sample(sizes, weights, share, max_copies, seed), ["unit", "stratum"]).select(
         *("unit.doc_id", size, "source_size", "target"),
@@ -113,6 +117,7 @@ def _fly_block(block: pa.Table) -> pa.Table:
     random = np.random.default_rng(block["ticket"][0].as_py() % 2**64)
     chance, certain = np.modf(block["copies"].to_numpy())
     totals = np.column_stack([block["words"].to_numpy(), block["rows"].to_numpy()]).astype(float)
+    fly_largest_first(chance, totals, random, down_to=LARGE_FACTOR * totals[:, 0].mean())
     fly_in_threes(chance, totals, random)
     if block["n_blocks"][0].as_py() == 1:
         fly_largest_first(chance, totals, random)
@@ -144,9 +149,12 @@ def fly_in_threes(chance: np.ndarray, totals: np.ndarray, random: np.random.Gene
         chance[threes] = _step(chance[threes], direction, random)
 
 
-def fly_largest_first(chance: np.ndarray, totals: np.ndarray, random: np.random.Generator) -> None:
-    """Decide all but UNITS_LANDED. The first unit's axis is projected on the null space, so all others offset it."""
-    while len(active := _undecided(chance)) > UNITS_LANDED:
+def fly_largest_first(chance: np.ndarray, totals: np.ndarray, random: np.random.Generator, down_to: float = -1) -> None:
+    """Decide the units of more than `down_to` words, but leave UNITS_LANDED. Units come largest first.
+
+    The direction is the first one's axis projected on the null space, so all others offset its move together.
+    """
+    while len(active := _undecided(chance)) > UNITS_LANDED and totals[active[0], 0] > down_to:
         constraints, _ = np.linalg.qr(totals[active])
         freedom = 1 - (constraints**2).sum(axis=1)
         mover = np.argmax(freedom > _TOLERANCE)
