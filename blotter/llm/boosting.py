@@ -13,7 +13,7 @@ _MIN_GAIN = 0.05
 
 @dataclass(frozen=True)
 class BoostedTrees:
-    """Complete trees in heap order, one per row: from node i, a value above the threshold leads to 2i + 1, else to 2i."""
+    """Complete trees, one per row. From node i, a value above the threshold leads to 2i + 1, any other to 2i."""
 
     features: np.ndarray
     thresholds: np.ndarray
@@ -65,7 +65,10 @@ def _best_splits(
 ) -> tuple[np.ndarray, np.ndarray]:
     """For each of the level's `width` nodes, the feature and the last bin that goes left."""
     first_cell = node * _BINS
-    sums = [[np.bincount(cell, values, width * _BINS) for values in (slope, curvature)] for cell in (first_cell + own for own in bins)]
+    sums = [
+        [np.bincount(cell, values, width * _BINS) for values in (slope, curvature)]
+        for cell in (first_cell + own for own in bins)
+    ]
     slopes, curvatures = np.array(sums).reshape(len(bins), 2, width, _BINS).cumsum(axis=3).transpose(1, 2, 0, 3)
     left = slopes**2 / (curvatures + _L2)
     right = (slopes[..., -1:] - slopes) ** 2 / (curvatures[..., -1:] - curvatures + _L2)

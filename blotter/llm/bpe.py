@@ -69,7 +69,9 @@ class Vocabulary:
         """Each id with the bytes that it stands for."""
         pieces = {number: piece.translate(_BYTE_OF_SIGN).encode("latin-1") for piece, number in self.ids.items()}
         pieces |= {number: token.encode() for token, number in self.special_ids.items()}
-        return spark.createDataFrame(pa.table({"id": pa.array(list(pieces), pa.int32()), "piece": list(pieces.values())}))
+        return spark.createDataFrame(
+            pa.table({"id": pa.array(list(pieces), pa.int32()), "piece": list(pieces.values())})
+        )
 
     def word_pattern(self, spark: SparkSession) -> str:
         """The byte-level splitting rule as a Java pattern, in which a special token ends the text before it."""
@@ -94,7 +96,9 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     ids = word_table(blocks, vocabulary).select(F.inline("places"), "ids")
     texts = blocks.where("positions IS NOT NULL").select("block", "row", "positions")
-    joined = texts.groupBy("block").cogroup(ids.groupBy("block")).applyInArrow(spell_out, _row_and(rows, "ids array<int>"))
+    joined = texts.groupBy("block").cogroup(ids.groupBy("block")).applyInArrow(
+        spell_out, _row_and(rows, "ids array<int>")
+    )
     return unpacked(joined, "row", ids=F.col("ids")).drop("text")
 
 

@@ -182,7 +182,9 @@ def _rendered(spans: DataFrame) -> DataFrame:
         return F.when(is_target, F.struct(start.alias("start"), (end - start).alias("length")))
 
     offsets = F.aggregate(
-        "pieces", F.lit([len(START)]), lambda ends, piece: F.array_append(ends, F.element_at(ends, -1) + F.length(piece))
+        "pieces", F.lit([len(START)]), lambda ends, piece: F.array_append(
+            ends, F.element_at(ends, -1) + F.length(piece)
+        )
     )
     return (
         spans.withColumns({"n_repeated": F.size("repeated"), "turns": F.concat("repeated", "new")})

@@ -47,7 +47,11 @@ class CrossPolytopes:
                 rotated = hadamard(rotated * signs)
             corners = np.concatenate([rotated[:n_axes], -rotated[:n_axes]]).T
             extended = (alignment[:, :, None] + corners[:, None]).reshape(n, -1)
-            best = extended.argmax(axis=1)[:, None] if n_probes == 1 else np.argsort(-extended, kind="stable")[:, :n_probes]
+            best = (
+                extended.argmax(axis=1)[:, None]
+                if n_probes == 1
+                else np.argsort(-extended, kind="stable")[:, :n_probes]
+            )
             beginning, corner = np.divmod(best, 2 * n_axes)
             buckets = np.take_along_axis(buckets, beginning, 1) * 2 * n_axes + corner
             alignment = np.take_along_axis(extended, best, 1)

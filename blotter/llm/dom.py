@@ -14,7 +14,9 @@ _INLINE = frozenset(
     "span strike strong sub sup svg time tt u var wbr".split()
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_NOT_SHOWN = ("iframe", "noembed", "noframes", "noscript", "script", "select", "style", "svg", "template", "textarea", "title")
+_NOT_SHOWN = (
+    "iframe", "noembed", "noframes", "noscript", "script", "select", "style", "svg", "template", "textarea", "title"
+)
 _FRAME = frozenset(("body", "head", "html"))
 # An opening tag ends an open element of the first kinds, unless one of the second lies inside that.
 _IMPLIED_ENDS = {
@@ -49,7 +51,7 @@ class Page:
     def __init__(self, markup: str):
         self.parents, self.tags, self.attributes, self.texts = [-1], ["body"], [""], [""]
         self._path, self._depths, self._gap = [0], defaultdict(list), ""
-        pieces = _MARKUP.split(markup.removeprefix("﻿"))
+        pieces = _MARKUP.split(markup.removeprefix("\N{BYTE ORDER MARK}"))
         self._add_text(pieces[0])
         for closing, tag, attributes, text in zip(pieces[2::5], pieces[3::5], pieces[4::5], pieces[5::5]):
             if tag:
@@ -74,7 +76,9 @@ class Page:
         if tag in _IMPLIED_ENDS:
             ended, shields = _IMPLIED_ENDS[tag]
             for other in ended:
-                if depths[other] and not any(depths[shield] and depths[shield][-1] > depths[other][-1] for shield in shields):
+                if depths[other] and not any(
+                    depths[shield] and depths[shield][-1] > depths[other][-1] for shield in shields
+                ):
                     self._close(other)
         if tag in _VOID or tag in _FRAME or tag in _NOT_SHOWN:
             return

@@ -15,6 +15,7 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from blotter.functions.logic import count_at_most
 from blotter.llm.frames import shuffle_partitions, text_of
 from blotter.operators.joins import lookup
 from blotter.sources.scratch import materialize
@@ -100,7 +101,7 @@ def _preference(keep: Keep) -> Column:
 
 
 def _sorted_runs(docs: DataFrame, id_col: str, text_col: str, normalize: Normalizer | None, keep: Keep) -> DataFrame:
-    """Rows with their `range`, their `place` in it, whether they open a run of equals, and if that may go on elsewhere."""
+    """Rows with their range, their place in it, whether they open a run, and if that may go on in another range."""
     content = normalize(text_of(text_col)) if normalize else text_of(text_col)
     unchanged = content.eqNullSafe(F.col(text_col))
     rows = docs.select(
@@ -117,7 +118,7 @@ def _sorted_runs(docs: DataFrame, id_col: str, text_col: str, normalize: Normali
     below, above = (F.get(table, F.col("range") + side).startswith(own) for side in (-1, 0))
     in_order = Window.partitionBy("range").orderBy("content", _preference(keep))
     return (
-        rows.withColumn("range", _count_at_most(table, len(splitters), F.col("key")))
+        rows.withColumn("range", count_at_most(table, len(splitters), F.col("key")))
         .withColumn("on_border", (below | above).eqNullSafe(True))
         .drop("key")
         .withColumns(
@@ -145,13 +146,3 @@ def _sample_splitters(rows: DataFrame) -> list[str]:
     share = min(1.0, n_ranges * SAMPLES_PER_RANGE / max(1, rows.count()))
     keys = sorted(key for (key,) in rows.sample(share, seed=0).select("key").collect())
     return sorted(set(keys[SAMPLES_PER_RANGE::SAMPLES_PER_RANGE]))
-
-
-def _count_at_most(ascending: Column, length: int, value: Column) -> Column:
-    """How many elements of an array don't exceed `value`, by binary search."""
-    steps = F.lit([1 << bit for bit in reversed(range(max(1, length.bit_length())))])
-    return F.aggregate(
-        steps,
-        F.lit(0),
-        lambda count, step: F.when(F.get(ascending, count + step - 1) <= value, count + step).otherwise(count),
-    )

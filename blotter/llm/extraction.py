@@ -43,6 +43,8 @@ def extract_main_text(pages: DataFrame, model: BoostedTrees) -> DataFrame:
 
     @F.arrow_udf("string")
     def extract(markup: pa.Array) -> pa.Array:
-        return pa.array([text for part in slices(markup) for text in main_texts(markup[part].to_pylist(), model)], pa.string())
+        return pa.array(
+            [text for part in slices(markup) for text in main_texts(markup[part].to_pylist(), model)], pa.string()
+        )
 
     return pages.withColumn("text", extract(F.make_valid_utf8(text_of("html"))))

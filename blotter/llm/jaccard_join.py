@@ -71,7 +71,9 @@ def jaccard_join(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> Sim
         .select("node", "size", F.when(F.col("size") > 0, F.col("component")).otherwise(F.col("node")))
         .union(known.where("size IS NOT NULL").select("node", "size", "node"))
     )
-    return SimilarTexts(classes.toDF("doc_id", "n_shingles", "component_id"), links.toDF("doc_id", "partner_id", "jaccard"))
+    return SimilarTexts(
+        classes.toDF("doc_id", "n_shingles", "component_id"), links.toDF("doc_id", "partner_id", "jaccard")
+    )
 
 
 def drop_near_copies(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
@@ -137,14 +139,22 @@ def _candidate_groups(texts: DataFrame, scheme: Pigeonhole) -> DataFrame:
     whole = materialize(subsets.groupBy("key").agg(F.count("*").alias("n_whole")))
     neighbours = materialize(never_broadcast(neighbours).join(whole, "key"))
     lengths = whole.join(neighbours.groupBy("key").agg(F.count("*").alias("n_deleted")), "key", "left")
-    subsets = materialize(never_broadcast(subsets).join(materialize(lengths.where("n_whole > 1 OR n_deleted > 0")), "key"))
+    subsets = materialize(
+        never_broadcast(subsets).join(materialize(lengths.where("n_whole > 1 OR n_deleted > 0")), "key")
+    )
 
     where = ["node", "segment", "spare", "key"]
-    lists_of_subset = stack(["level", "deleted", "cost"], [(1, False, F.col("n_whole") - 1), (2, True, F.col("n_deleted"))])
-    options = subsets.select(*where, lists_of_subset).union(neighbours.select(*where, F.lit(2), F.lit(False), "n_whole"))
+    lists_of_subset = stack(
+        ["level", "deleted", "cost"], [(1, False, F.col("n_whole") - 1), (2, True, F.col("n_deleted"))]
+    )
+    options = subsets.select(*where, lists_of_subset).union(
+        neighbours.select(*where, F.lit(2), F.lit(False), "n_whole")
+    )
     probes = materialize(allocate(options.where("spare >= 0 AND cost > 0")))
 
-    index = subsets.select("key", F.lit(False).alias("deleted"), "node").union(neighbours.select("key", F.lit(True), "node"))
+    index = subsets.select("key", F.lit(False).alias("deleted"), "node").union(
+        neighbours.select("key", F.lit(True), "node")
+    )
     # In a scrambled order, a few texts come first for most of their neighbourhood.
     firsts = materialize(index.groupBy(_LIST).agg(F.min(F.xxhash64("node")).alias("first")))
     homes = materialize(probes.join(firsts, _LIST).groupBy("node").agg(F.min("first").alias("home")))
@@ -162,7 +172,9 @@ def allocate(options: DataFrame) -> DataFrame:
     """
     cost = [F.sum(F.when(F.col("level") == level, F.col("cost"))) for level in (1, 2)]
     lists = [F.collect_list(F.when(F.col("level") == level, F.struct(*_LIST))) for level in (1, 2)]
-    levels = stack(["level", "price", "lists"], [(1, F.col("c1"), F.col("l1")), (2, F.greatest("c1", "c2"), F.col("l2"))])
+    levels = stack(
+        ["level", "price", "lists"], [(1, F.col("c1"), F.col("l1")), (2, F.greatest("c1", "c2"), F.col("l2"))]
+    )
     dearest_first = Window.partitionBy("node").orderBy(F.desc("price"), F.desc("level"), F.desc("segment"))
     return (
         options.repartition("node")
@@ -190,12 +202,16 @@ def _verify(groups: DataFrame, texts: DataFrame, scheme: Pigeonhole) -> tuple[Da
     def links_in(places: DataFrame) -> DataFrame:
         tiles = never_broadcast(places).join(texts.select("node", "text"), "node")
         tiles = tiles.select("home", F.explode("tiles").alias("tile"), "node", "text", "left", "right")
-        return materialize(tiles.groupBy("home", "tile").applyInArrow(compare, "node bigint, partner bigint, jaccard double"))
+        return materialize(
+            tiles.groupBy("home", "tile").applyInArrow(compare, "node bigint, partner bigint, jaccard double")
+        )
 
     blocks = materialize(groups.groupBy("home").agg(F.ceil(F.sum("load")).alias("n_blocks")))
     is_first = F.xxhash64("node") == F.col("home")
     tiles = F.when(is_first, _each_block("n_blocks")).otherwise(F.array(_own_block("n_blocks")))
-    links = links_in(lookup(groups, blocks, "home").withColumns({"tiles": tiles, "left": F.lit(True), "right": F.lit(True)}))
+    links = links_in(
+        lookup(groups, blocks, "home").withColumns({"tiles": tiles, "left": F.lit(True), "right": F.lit(True)})
+    )
     components = materialize(connected_components(links.select("node", "partner")))
     if (large := blocks.where("n_blocks > 1")).isEmpty():
         return links, components

@@ -35,7 +35,9 @@ def lexicon_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     """Make a block of each batch of row and words: one row with the lexicon, and one per text with its positions."""
     for number, batch in enumerate(batches):
         block = TaskContext.get().partitionId() << 32 | number
-        types = {"row": batch["row"].type, "block": pa.int64(), "positions": pa.binary(), "lexicon": pa.list_(pa.string())}
+        types = {
+            "row": batch["row"].type, "block": pa.int64(), "positions": pa.binary(), "lexicon": pa.list_(pa.string())
+        }
 
         def rows(n: int, **columns: pa.Array) -> pa.RecordBatch:
             nulls = {name: pa.nulls(n, kind) for name, kind in types.items()}

@@ -25,7 +25,11 @@ _NAMED = (
     ("BSD", "permissive", ("the BSD License",)),
     ("BSD-2-Clause", "permissive", ("the BSD 2-Clause License", "the 2-Clause BSD License")),
     ("BSD-3-Clause", "permissive", ("the BSD 3-Clause License", "the 3-Clause BSD License")),
-    ("Apache-2.0", "permissive", ("the Apache License, Version 2.0", "the Apache License 2.0", "the Apache 2.0 License")),
+    (
+        "Apache-2.0",
+        "permissive",
+        ("the Apache License, Version 2.0", "the Apache License 2.0", "the Apache 2.0 License"),
+    ),
     ("MPL-2.0", "copyleft", ("the Mozilla Public License, version 2.0", "the Mozilla Public License 2.0")),
     ("GPL", "copyleft", ("the GNU General Public License", "the GNU GPL")),
     ("GPL-2.0", "copyleft", ("the GNU General Public License, version 2", "the GPLv2")),

@@ -37,13 +37,25 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] | None = None,
 
     @F.arrow_udf(kind)
     def notices(texts: pa.Array) -> pa.Array:
-        return pa.array([found for part in slices(texts) for found in matcher.notices(texts[part])], to_arrow_type(kind))
+        return pa.array(
+            [found for part in slices(texts) for found in matcher.notices(texts[part])], to_arrow_type(kind)
+        )
 
     strictest = F.array_max(
-        F.transform("notices", lambda found: F.struct(F.array_position(F.lit(list(KINDS)), found.kind), found.dice, found.alias("it")))
+        F.transform(
+            "notices",
+            lambda found: F.struct(F.array_position(F.lit(list(KINDS)), found.kind), found.dice, found.alias("it")),
+        )
     ).it
     rows = docs.select(F.struct("*").alias("row"), notices(F.make_valid_utf8(text_of("text"))).alias("notices"))
-    return unpacked(rows, "row", license=strictest.license, license_kind=strictest.kind, dice=strictest.dice, notices=F.col("notices"))
+    return unpacked(
+        rows,
+        "row",
+        license=strictest.license,
+        license_kind=strictest.kind,
+        dice=strictest.dice,
+        notices=F.col("notices"),
+    )
 
 
 class NoticeMatcher:
@@ -102,7 +114,7 @@ class NoticeMatcher:
         return sorted(chosen, key=lambda notice: notice[3])
 
     def _passages(self, bigrams: np.ndarray, hits: np.ndarray, template: int) -> list[tuple]:
-        """From each of the template's bigrams on, the best passage if it is good enough: start, length, overlap, Dice."""
+        """Start, length, overlap and Dice of the best passage from each hit on, where that is good enough."""
         largest, passages = self.largest[template], []
         within_reach = np.searchsorted(hits, hits + largest)
         for first in np.flatnonzero(within_reach - np.arange(len(hits)) >= self.smallest[template]):

@@ -101,7 +101,7 @@ def _probes(tables: CrossPolytopes, n_probes: int) -> Column:
 
 
 def _tune(tables: CrossPolytopes, rows: DataFrame, sample: pa.Table, k: int, recall: float) -> tuple[int, float]:
-    """The probes per table that the sample needs, and its recall with them. Brute force takes one pass over the rows."""
+    """The probes per table that the sample needs, and its recall then. Brute force is one pass over the rows."""
 
     def brute_force(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -131,7 +131,9 @@ def _visit(rows: DataFrame, queries: DataFrame, k: int, dimensions: int) -> Data
 
     sides = {"n_down": rows, "n_across": queries}
     sides = {name: side.withColumn("bucket", F.explode("buckets")).drop("buckets") for name, side in sides.items()}
-    down, across = (side.groupBy("bucket").agg(F.ceil(F.count("*") / CELL_SIDE).alias(name)) for name, side in sides.items())
+    down, across = (
+        side.groupBy("bucket").agg(F.ceil(F.count("*") / CELL_SIDE).alias(name)) for name, side in sides.items()
+    )
     crowded = materialize(down.join(across, "bucket", "full").where("n_down > 1 OR n_across > 1"))
 
     def in_cells(own: str, other: str) -> DataFrame:

@@ -43,7 +43,9 @@ FLAGS = (*TAG_KINDS, "content_name", "header_name", "furniture_name", "hidden")
 _BIT = {flag: 1 << place for place, flag in enumerate(FLAGS)}
 _TAG_BITS = {tag: _BIT[kind] for kind, tags in TAG_KINDS.items() for tag in tags.split()}
 _NAME_BITS = {
-    word: _BIT.get(f"{kind}_name", _BIT["furniture_name"]) for kind, words in NAME_WORDS.items() for word in words.split()
+    word: _BIT.get(
+        f"{kind}_name", _BIT["furniture_name"]
+    ) for kind, words in NAME_WORDS.items() for word in words.split()
 }
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
@@ -102,7 +104,7 @@ class Forest:
         return highest.T
 
     def features(self) -> np.ndarray:
-        """A row per node: its tag and attribute words, those of its ancestors, densities, and its place among siblings."""
+        """A row per node: its tag and attribute words, those of its ancestors, densities, and sibling statistics."""
         flag, parents, roots = self.flags, self.parents, self.roots
         (all_chars,) = self.below(self.chars)
         share = all_chars / np.maximum(all_chars[roots], 1)
@@ -129,7 +131,9 @@ class Forest:
 
         is_child = self.depths > 0
         n_children = np.bincount(parents, is_child, len(parents))
-        largest_child, paragraph_prose = np.zeros(len(parents)), np.bincount(parents, prose * flag["paragraph"], len(parents))
+        largest_child, paragraph_prose = np.zeros(len(parents)), np.bincount(
+            parents, prose * flag["paragraph"], len(parents)
+        )
         np.maximum.at(largest_child, parents[is_child], prose_share[is_child])
         before = np.cumsum(plain) - plain
         title_before = np.cumsum(flag["title"])

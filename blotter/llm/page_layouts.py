@@ -31,14 +31,20 @@ class PageComposer:
             middle = f"<table><tr><td>{'<td>'.join(columns)}</table>"
         else:
             middle = self.wrapped("".join(columns))
-        top = self.maybe(0.3, "notice") + self.maybe(0.6, "header") + self.maybe(0.7, "menu") + self.maybe(0.4, "advert")
-        bottom = self.maybe(0.2, "advert") + self.maybe(0.2, "form") + self.maybe(0.9, "footer") + self.maybe(0.15, "notice")
+        top = (
+            self.maybe(0.3, "notice") + self.maybe(0.6, "header") + self.maybe(0.7, "menu") + self.maybe(0.4, "advert")
+        )
+        bottom = (
+            self.maybe(0.2, "advert") + self.maybe(0.2, "form") + self.maybe(0.9, "footer") + self.maybe(0.15, "notice")
+        )
         body = self.article() if self.chance(0.12) else self.wrapped(top + middle + bottom)
         return f"<form>{body}</form>" if self.chance(0.03) else body
 
     def article(self) -> str:
         scale = self.random.choice([15, 80, 200, 300, 500])
-        blocks = [self.paragraph(scale)] + [self.block(scale) for _ in range(self.random.choice([0, 0, 1, 2, 4, 6, 10, 20]))]
+        blocks = [self.paragraph(scale)] + [
+            self.block(scale) for _ in range(self.random.choice([0, 0, 1, 2, 4, 6, 10, 20]))
+        ]
         body = "".join(blocks)
         if self.chance(0.15):
             opening, closing = self.random.choice([("<div>", "</div>"), ("", "<br><br>")])
@@ -49,8 +55,15 @@ class PageComposer:
             body = self.element("div", body, "content")
         title = self.element(self.random.choice(["h1", "h1", "h1", "h2"]), self.text(45)) * self.chance(0.85)
         if title and self.chance(0.2):
-            title = self.element("header" if self.semantic else "div", title + self.maybe(0.5 * self.named, "sharing"), "content", "header")
-        ending = self.maybe(0.25, "sharing") + self.maybe(0.15 * self.named, "comments") + self.maybe(0.1 * self.semantic, "footer")
+            title = self.element(
+                "header" if self.semantic else "div",
+                title + self.maybe(0.5 * self.named, "sharing"),
+                "content",
+                "header",
+            )
+        ending = self.maybe(0.25, "sharing") + self.maybe(0.15 * self.named, "comments") + self.maybe(
+            0.1 * self.semantic, "footer"
+        )
         tag = self.random.choice(["article", "article", "article", "main", "div"]) if self.semantic else "div"
         return self.element(tag, title + body + ending, *["content"] * (tag == "div" or self.chance(0.3)), mark=KEEP)
 
@@ -59,11 +72,15 @@ class PageComposer:
         if kind == "p":
             return self.paragraph(scale)
         if kind == "inset":
-            return self.maybe(max(self.named, 0.1), self.random.choice(["advert", "advert", "form", "notice", "sidebar", "hidden"]))
+            return self.maybe(
+                max(self.named, 0.1), self.random.choice(["advert", "advert", "form", "notice", "sidebar", "hidden"])
+            )
         if kind == "ul":
             return self.element("ul", "".join(f"<li>{self.text(40)}" for _ in self.some(2, 5)))
         if kind == "table":
-            return self.element("table", "".join(f"<tr><td>{self.text(10)}<td>{self.text(10)}" for _ in self.some(1, 3)))
+            return self.element(
+                "table", "".join(f"<tr><td>{self.text(10)}<td>{self.text(10)}" for _ in self.some(1, 3))
+            )
         return self.element(kind, self.paragraph(100) if kind == "blockquote" else self.text(40))
 
     def paragraph(self, scale: int) -> str:
@@ -81,26 +98,42 @@ class PageComposer:
             return self.element(self.random.choice(["p", "span"]), self.text(60), kind, mark=DROP)
         if kind == "form" and self.chance(0.7):
             tag = "form"
-        return self.element(tag, self.wrapped(self.furniture(kind)), *[kind] * (tag == "div" or self.chance(0.4)), mark=DROP)
+        return self.element(
+            tag, self.wrapped(self.furniture(kind)), *[kind] * (tag == "div" or self.chance(0.4)), mark=DROP
+        )
 
     def furniture(self, kind: str) -> str:
         heading = f"<h3>{self.text(15)}</h3>" * self.chance(0.6)
         if kind in ("menu", "sharing"):
             return self.links(8)
         if kind == "header":
-            name = self.element(self.random.choice(["div", "div", "h1"]), self.random.choice([self.link(15), self.text(15)]))
+            name = self.element(
+                self.random.choice(["div", "div", "h1"]), self.random.choice([self.link(15), self.text(15)])
+            )
             return name + self.remark(40) * self.chance(0.4) + self.maybe(0.5, "menu")
         if kind == "sidebar":
             teasers = "".join(f"<div>{self.link(40)}{self.remark(90)}</div>" for _ in self.some(1, 3))
-            return heading + self.random.choice([self.links(35), teasers, self.remark(200), self.remark(150) + self.links(20)])
+            return heading + self.random.choice(
+                [self.links(35), teasers, self.remark(200), self.remark(150) + self.links(20)]
+            )
         if kind == "comments":
-            tag, scale = self.random.choice(["div", "li", "article" if self.semantic else "div"]), self.random.choice([60, 200, 400])
-            author = self.random.choice(["", self.link(10), f"<span>{self.text(10)}</span>", f"<div>{self.text(25)}</div>"])
+            tag, scale = self.random.choice(["div", "li", "article" if self.semantic else "div"]), self.random.choice(
+                [60, 200, 400]
+            )
+            author = self.random.choice(
+                ["", self.link(10), f"<span>{self.text(10)}</span>", f"<div>{self.text(25)}</div>"]
+            )
             names = [kind] * self.chance(0.7)
             return heading + "".join(self.element(tag, author + self.paragraph(scale), *names) for _ in self.some(1, 6))
         if kind == "form":
-            return heading + self.remark(70) * self.chance(0.6) + f"<label>{self.text(10)}</label><button>{self.text(8)}</button>"
-        more = self.links(12) if kind == "footer" else self.random.choice([self.link(15), f"<button>{self.text(8)}</button>"])
+            return (
+                heading
+                + self.remark(70) * self.chance(0.6)
+                + f"<label>{self.text(10)}</label><button>{self.text(8)}</button>"
+            )
+        more = self.links(12) if kind == "footer" else self.random.choice(
+            [self.link(15), f"<button>{self.text(8)}</button>"]
+        )
         return self.remark(self.random.choice([30, 80, 160])) + more * self.chance(0.5)
 
     def element(self, tag: str, inside: str, *kinds: str, mark: str = "") -> str:
@@ -109,7 +142,9 @@ class PageComposer:
 
     def links(self, scale: int) -> str:
         links = [self.link(scale) for _ in self.some(2, 6)]
-        return f"<ul><li>{'<li>'.join(links)}</ul>" if self.chance(0.6) else self.random.choice([" ", " | "]).join(links)
+        return (
+            f"<ul><li>{'<li>'.join(links)}</ul>" if self.chance(0.6) else self.random.choice([" ", " | "]).join(links)
+        )
 
     def wrapped(self, inside: str) -> str:
         depth = self.random.choice([0, 0, 0, 1, 1, 3])

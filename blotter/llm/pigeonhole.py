@@ -70,12 +70,16 @@ class Pigeonhole:
                 rows = batch[part]
                 hashes, sizes = self.hashed_sets(rows["text"])
                 own, lowest = (
-                    np.searchsorted(self.edges, size, "right") - 1 for size in (sizes, -(-sizes * self.part // self.whole))
+                    np.searchsorted(self.edges, size, "right") - 1 for size in (
+                        sizes, -(-sizes * self.part // self.whole)
+                    )
                 )
                 spare = 2 * self.n_segments[own] - self.max_difference(sizes) - 1
                 for band, present, spare in ((own, sizes > 0, spare), (lowest, lowest < own, np.full_like(own, -1))):
                     chosen = np.flatnonzero(present)
-                    key, text, segment = self._keys(hashes[np.repeat(present, sizes)], sizes[chosen], band[chosen], kind)
+                    key, text, segment = self._keys(
+                        hashes[np.repeat(present, sizes)], sizes[chosen], band[chosen], kind
+                    )
                     text = chosen[text]
                     numbers = {"size": sizes[text], "band": band[text], "segment": segment, "spare": spare[text]}
                     found = {"key": key.view(np.int64), "node": rows["node"].take(text)}

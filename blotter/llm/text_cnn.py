@@ -81,7 +81,9 @@ class TextCnn:
 
         of_embeddings, of_banks = np.zeros_like(self.embeddings), []
         of_all_maxima = np.multiply.outer(error, self.weights) * (maxima > 0)
-        for bank, starts, of_maxima in zip(self.banks, *(np.dsplit(own, len(WIDTHS)) for own in (places, of_all_maxima))):
+        for bank, starts, of_maxima in zip(
+            self.banks, *(np.dsplit(own, len(WIDTHS)) for own in (places, of_all_maxima))
+        ):
             # Beyond the last text, the padding before the first stands in.
             under = np.add.outer(np.arange(len(bank)), starts) % rows.shape[1]
             of_banks.append(np.einsum("wtkfd,tkf->wdf", vectors[under], of_maxima))
@@ -91,7 +93,7 @@ class TextCnn:
 
 
 def train(texts: pa.Array, labels: np.ndarray, steps: int, seed: int = 0) -> TextCnn:
-    """Fit by Adam on mini-batches. Unless both labels occur, the model gives every text the smoothed share of label 1."""
+    """Fit by Adam on mini-batches. Unless both labels occur, every text gets the smoothed share of label 1."""
     random = np.random.default_rng(seed)
     buckets, evidence = _choose_buckets(texts, labels)
 

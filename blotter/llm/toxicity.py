@@ -71,9 +71,13 @@ def calibrate_thresholds(scored: DataFrame, labels: DataFrame, min_examples: int
 
 
 def with_verdicts(scored: DataFrame, thresholds: DataFrame) -> DataFrame:
-    """Add or replace `threshold`, that of the row's lang or else the default, and `rejected`, if the score reaches it."""
+    """Add or replace `threshold`, that of the row's lang or the default, and `rejected`, if score reaches it."""
     language = F.struct("lang").alias("language")
-    rows = lookup(scored.select(language, F.struct("*").alias("row")), materialize(thresholds.select(language, "threshold")), "language")
+    rows = lookup(
+        scored.select(language, F.struct("*").alias("row")),
+        materialize(thresholds.select(language, "threshold")),
+        "language",
+    )
     threshold = F.coalesce("threshold", F.lit(DEFAULT_THRESHOLD))
     return unpacked(rows, "row", threshold=threshold, rejected=F.col("row.score") >= threshold)
 

@@ -78,7 +78,9 @@ class Words:
     @classmethod
     def of_letters(cls, texts: pa.Array) -> Words:
         """Runs of letters and digits of any script, in lower case."""
-        return cls._split(pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\x00-\x7f\pL\pM\pN]", " "), _NOT_ASCII_MARK)
+        return cls._split(
+            pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\x00-\x7f\pL\pM\pN]", " "), _NOT_ASCII_MARK
+        )
 
     @classmethod
     def _split(cls, texts: pa.Array, is_word_byte: np.ndarray) -> Words:

@@ -16,7 +16,15 @@ from blotter.llm.queries import VOCABULARY_FILE, token_round_trip
 from tests.llm.corpus import ODD_ROWS, documents
 from tests.support import bag, configured, plan_of, sample_dir
 
-FRAGMENTS = [*" \n\t\r\x0b\x1c\x85\xa0 ᠎​﻿\x00'!<|", *"aZé²٣7中😀́", "'s", "'ll", "'S", "  ", "<|endoftext|>"]
+FRAGMENTS = [
+    *" \n\t\r\x0b\x1c\x85\xa0\u2003\u180e\u200b\ufeff\x00'!<|",
+    *"aZé²٣7中😀\u0301",
+    "'s",
+    "'ll",
+    "'S",
+    "  ",
+    "<|endoftext|>",
+]
 
 
 @pytest.fixture(scope="module")
@@ -36,7 +44,9 @@ def test_ids_equal_the_librarys_and_decode_to_the_text(spark, vocabulary, librar
     texts += ["'s".join(signs[at : at + 500]) for at in range(0, len(signs), 500)] + ["!" * 50_000, " " * 50_000 + "a"]
     with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "400"}):
         encoded = encode(documents(spark, texts), vocabulary)
-        ids, decoded = (rows.toArrow().sort_by("doc_id")[-1].to_pylist() for rows in (encoded, decode(encoded, vocabulary)))
+        ids, decoded = (
+            rows.toArrow().sort_by("doc_id")[-1].to_pylist() for rows in (encoded, decode(encoded, vocabulary))
+        )
     assert [text for text, own in zip(texts, ids) if own != library.encode(text, add_special_tokens=False).ids] == []
     assert decoded == texts
 

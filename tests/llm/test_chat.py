@@ -14,13 +14,17 @@ from tests.llm.corpus import LONG_TEXT, with_clashing_columns
 from tests.support import bag, frame, plan_of
 
 TURNS = "conv_id bigint, turn bigint, role string, text string"
-FRAGMENTS = ["<s>", "</s>", "[INST]", "[/INST]", "[ANSWER]", "[ROLE]", "[TEXT]", "[", "<", "\\", "/", "s>", "SYS]", "\n", "😀"]
+FRAGMENTS = [
+    "<s>", "</s>", "[INST]", "[/INST]", "[ANSWER]", "[ROLE]", "[TEXT]", "[", "<", "\\", "/", "s>", "SYS]", "\n", "😀"
+]
 
 
 def windows_of(turns, **settings):
     windows = format_windows(turns, **settings).withColumn("turns", parse_turns(F.col("text")))
     found = defaultdict(list)
-    for window in windows.withColumn("loss", loss_text(F.col("text"), F.col("loss_spans"))).sort("first_turn").collect():
+    for window in windows.withColumn(
+        "loss", loss_text(F.col("text"), F.col("loss_spans"))
+    ).sort("first_turn").collect():
         found[window.conv_id].append(window)
     return found
 
@@ -44,8 +48,12 @@ def test_windows_keep_the_budget_and_teach_each_answer_once(large, monkeypatch,
     monkeypatch.setattr(chat, "TURNS_PER_SECTION", 7)
     random, said = Random(budget), {}
     for conv_id in range(40):
-        roles = ["system"] * (conv_id % 2) + random.choices(["user", "assistant", "to[TEXT]ol"], [4, 4, 1], k=conv_id + 1)
-        said[conv_id] = [(role, "".join(random.choices(FRAGMENTS, k=random.choice([0, 2, 3, 5, 9, 40])))) for role in roles]
+        roles = ["system"] * (conv_id % 2) + random.choices(
+            ["user", "assistant", "to[TEXT]ol"], [4, 4, 1], k=conv_id + 1
+        )
+        said[conv_id] = [
+            (role, "".join(random.choices(FRAGMENTS, k=random.choice([0, 2, 3, 5, 9, 40])))) for role in roles
+        ]
     rows = [(conv_id, 2 * number - 9, *turn) for conv_id, turns in said.items() for number, turn in enumerate(turns)]
     found = windows_of(frame(large, TURNS, rows).repartition(4), budget=budget, history=history, tokens=F.length)
 
@@ -55,13 +63,16 @@ def test_windows_keep_the_budget_and_teach_each_answer_once(large, monkeypatch,
     n_with_history = 0
     for conv_id, turns in said.items():
         assert [tuple(turn) for window in found[conv_id] for turn in window.turns[window.n_repeated :]] == turns
-        assert "".join(window.loss for window in found[conv_id]) == "".join(text for role, text in turns if role == "assistant")
+        assert "".join(window.loss for window in found[conv_id]) == "".join(
+            text for role, text in turns if role == "assistant"
+        )
         n_system = conv_id % 2
         for window in found[conv_id]:
             shown = [tuple(turn) for turn in window.turns]
             recalled = shown[n_system : window.n_repeated]
             assert shown[:n_system] == turns[:n_system]
-            assert recalled == turns[window.first_turn - len(recalled) : window.first_turn] and cost(recalled) <= history
+            assert recalled == turns[window.first_turn - len(recalled) : window.first_turn]
+            assert cost(recalled) <= history
             assert window.n_tokens == cost(shown) and (cost(shown) <= budget or len(shown) <= n_system + 1)
             n_with_history += bool(recalled)
     assert (n_with_history > 10) == (history > 1)

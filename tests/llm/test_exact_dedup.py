@@ -41,7 +41,9 @@ def test_groups_equal_those_of_a_dictionary(large, keep, choose):
 def test_the_sample_corpus_matches_its_statement(spark):
     folder, connection = sample_dir("sf0.1"), duckdb.connect()
     connection.read_parquet(f"{folder}/documents.parquet").create_view("documents")
-    assert_same_rows(exact_copies(spark, folder).toArrow(), connection.sql(statement_for(exact_copies)).to_arrow_table())
+    assert_same_rows(
+        exact_copies(spark, folder).toArrow(), connection.sql(statement_for(exact_copies)).to_arrow_table()
+    )
 
 
 def test_a_large_group_is_spread_over_many_ranges(spark):
@@ -58,7 +60,9 @@ def test_colliding_sort_keys_merge_no_texts(spark, monkeypatch):
 
 def test_a_normalizer_decides_equality_but_changes_no_kept_text(spark):
     docs = documents(spark, [" Two  Words", "two words", "twowords", "two words "])
-    assert sorted(row.text for row in drop_copies(docs, normalize=fold_case_and_space).collect()) == [" Two  Words", "twowords"]
+    assert sorted(row.text for row in drop_copies(docs, normalize=fold_case_and_space).collect()) == [
+        " Two  Words", "twowords"
+    ]
     assert drop_copies(docs).count() == 4
 
 

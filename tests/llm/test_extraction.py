@@ -19,9 +19,12 @@ from blotter.llm.queries import page_texts
 from tests.llm.corpus import LONG_TEXT, with_clashing_columns
 from tests.support import bag, frame, sample_dir
 
-FIRST = "The harbour reopened on Monday after three weeks of repairs, and the first ferry left shortly before dawn. " * 2
+FIRST = (
+    "The harbour reopened on Monday after three weeks of repairs, and the first ferry left shortly before dawn. " * 2
+)
 SECOND = "Engineers said that the new wall should last for fifty years, provided that it is inspected every spring."
-STORY = f"<h1>Harbour reopens</h1><p>{FIRST}<p>Read <a href=/r>the report</a>.<h2>Cost</h2><ul><li>Stone<li>Steel</ul><p>{SECOND}"
+STORY = f"<h1>Harbour reopens</h1><p>{FIRST}<p>Read <a href=/r>the report</a>."
+STORY += f"<h2>Cost</h2><ul><li>Stone<li>Steel</ul><p>{SECOND}"
 TOLD = f"Harbour reopens {FIRST}Read the report. Cost Stone Steel {SECOND}"
 LINKS = "<ul>" + "<li><a href='/x'>Some section</a></li>" * 5 + "</ul>"
 OPINION = f"<p>{'I have lived here for years and I never thought that they would finish it. ' * 4}</p>"
@@ -33,10 +36,11 @@ LAYOUTS = {
     "class names": f"<div class='page has-sidebar'><div class=cookieBanner>We use cookies. <button>OK</button></div>"
     f"<div id=top-menu>{LINKS}</div><div class=post-body>{STORY}</div><div class=sidebar>{OPINION}</div>"
     f"<div class=comment-list><div class=comment-body>{OPINION}</div></div><div class=site-footer>Imprint</div></div>",
-    "insets": f"<article>{STORY}<div class=ad-slot>Buy boats now, and pay nothing until May.</div><aside>{LINKS}</aside>"
-    f"<form><label>Your address</label><input><button>Join</button></form><p style='display: none'>Unseen</p>"
-    f"<div class=comments>{OPINION * 3}</div></article>",
-    "anonymous": f"<div class=c1>{LINKS}</div><div class=c2><div class=c3>{STORY}</div><div class=c4><h3>More</h3>{LINKS}</div>"
+    "insets": f"<article>{STORY}<div class=ad-slot>Buy boats now, and pay nothing until May.</div>"
+    f"<aside>{LINKS}</aside><form><label>Your address</label><input><button>Join</button></form>"
+    f"<p style='display: none'>Unseen</p><div class=comments>{OPINION * 3}</div></article>",
+    "anonymous": f"<div class=c1>{LINKS}</div><div class=c2><div class=c3>{STORY}</div>"
+    f"<div class=c4><h3>More</h3>{LINKS}</div>"
     "</div><div class=c5>© The Gazette <a href=/i>Imprint</a> <a href=/p>Privacy</a></div>",
     "table": f"<table><tr><td>{LINKS}<td>{STORY}</table><div><a href=/>Home</a> | <a href=/c>Contact</a></div>",
     "inside a form": f"<form><nav>{LINKS}</nav><div id=content>{STORY}</div><footer>Imprint</footer></form>",
@@ -59,7 +63,10 @@ def all_text(markup):
     [
         ("<p>un<b>bro</b>ken<br>line<p>a &amp;lt; &#x1F600;&nbsp;&copy 1 < 2", "unbroken line a &lt; 😀 © 1 < 2"),
         ("<title>t</title><SCRIPT>x = '</p>'</SCRIPT><style>p{}</style><!-- <p>no -->yes<!-->!", "yes!"),
-        ("<a title='a > b' href=x>link</a> <i>next</i><svg/>on<div\nid=x>\n\tblock</div>end<script>open", "link nexton block end"),
+        (
+            "<a title='a > b' href=x>link</a> <i>next</i><svg/>on<div\nid=x>\n\tblock</div>end<script>open",
+            "link nexton block end",
+        ),
         ("</div></p>stray<![CDATA[x]]><?pi?> &#" + "9" * 5000 + ";<a href='cut", "stray �"),
     ],
 )
@@ -97,7 +104,9 @@ def test_hand_written_layouts(model, layout):
 def test_held_out_layouts(model):
     forest = Forest([Page(PageComposer(10**6 + number).page()) for number in range(400)])
     inside, dropped = forest.above(*(np.array([mark in own for own in forest.attributes]) for mark in (KEEP, DROP)))
-    wanted, found = forest.chars * inside * (1 - dropped), forest.chars * forest.decode(model.log_odds(forest.features()))
+    wanted, found = forest.chars * inside * (1 - dropped), forest.chars * forest.decode(
+        model.log_odds(forest.features())
+    )
     assert np.minimum(wanted, found).sum() > 0.96 * max(wanted.sum(), found.sum())
 
 
@@ -112,6 +121,8 @@ def test_the_sample_pages_give_their_articles(spark):
 def test_odd_rows(spark, model):
     cases = [(None, ""), ("", ""), (f"<nav>{LINKS}</nav><footer>Imprint</footer>", ""), (f"<p>{LONG_TEXT}", LONG_TEXT)]
     cases += [(STORY, TOLD), (STORY, TOLD), ("<article>Short.</article>", "Short."), (SECOND, SECOND)]
-    pages = with_clashing_columns(frame(spark, "page_id bigint, html string, text string", [(None, case[0], "old") for case in cases]))
+    pages = with_clashing_columns(
+        frame(spark, "page_id bigint, html string, text string", [(None, case[0], "old") for case in cases])
+    )
     assert bag(extract_main_text(pages, model).select("html", "text")) == bag(cases)
     assert extract_main_text(pages.limit(0), model).isEmpty()

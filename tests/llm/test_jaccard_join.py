@@ -77,7 +77,9 @@ def test_the_sample_corpus_equals_all_pairs(large):
 def test_unrelated_texts_are_settled_before_the_index_although_they_share_a_passage(spark):
     random = Random(5)
     passage = prose(random, 50)
-    rows = frame(spark, "node bigint, text string", [(number, f"{passage} {prose(random, 300)}") for number in range(200)])
+    rows = frame(
+        spark, "node bigint, text string", [(number, f"{passage} {prose(random, 300)}") for number in range(200)]
+    )
     assert join._without_partners(rows, Pigeonhole(5, 0.8)).count() > 190
 
 
@@ -89,12 +91,16 @@ def test_the_allocation_gives_up_the_dearest_levels_and_never_a_first_before_its
 
 
 def test_a_family_that_its_first_text_connects_needs_no_further_tiles(spark):
-    members = spark.range(5000).selectExpr("0L AS home", "id AS node", "true AS probes", "0.01D AS load", "0L AS component")
+    members = spark.range(5000).selectExpr(
+        "0L AS home", "id AS node", "true AS probes", "0.01D AS load", "0L AS component"
+    )
     assert join._open_tiles(members).isEmpty()
 
 
 def test_odd_rows(odd_docs, no_docs):
-    near = odd_docs.where("doc_id = 4").withColumns({"doc_id": odd_docs.doc_id * 2, "text": odd_docs.text.substr(999, 10**7)})
+    near = odd_docs.where("doc_id = 4").withColumns(
+        {"doc_id": odd_docs.doc_id * 2, "text": odd_docs.text.substr(999, 10**7)}
+    )
     classes = jaccard_join(odd_docs.union(near)).classes
     assert bag(classes.drop("n_shingles")) == bag([*((number, number) for number in range(1, 8)), (8, 4)])
     assert [row.n_shingles for row in classes.sort("doc_id").take(7)] == [0, 0, 0, 149_996, 1, 1, 1]

@@ -33,7 +33,10 @@ def test_every_template_is_told_from_all_others():
         ("# RELEASED under\n# the “MIT” licence", ["MIT"]),
         ("This work is licensed under the GNU General Public License, v. 3.", ["GPL-3.0"]),
         ("Offered under the Apache License, Version 2.0", ["Apache-2.0"]),
-        ("© Somebody, all rights reserved. Photo licensed under CC BY-SA 4.0.", ["All-Rights-Reserved", "CC-BY-SA-4.0"]),
+        (
+            "© Somebody, all rights reserved. Photo licensed under CC BY-SA 4.0.",
+            ["All-Rights-Reserved", "CC-BY-SA-4.0"],
+        ),
         ("Released under the supervision of MIT staff; all rights were explained.", []),
         ("Taxis are licensed under the city's rules, and released under the bridge.", []),
     ],
@@ -45,7 +48,9 @@ def test_wordings(text, expected):
 def test_the_size_bounds_lose_no_passage():
     random = Random(6)
     wording = prose(random, 25).split()
-    wanted, matcher, outcomes = set(pairwise(wording)), NoticeMatcher([Template("T", "permissive", " ".join(wording))], 0.7), set()
+    wanted, matcher, outcomes = (
+        set(pairwise(wording)), NoticeMatcher([Template("T", "permissive", " ".join(wording))], 0.7), set()
+    )
     for _ in range(150):
         words = wording.copy()
         for _ in range(random.randrange(9)):
@@ -64,12 +69,17 @@ def test_the_size_bounds_lose_no_passage():
 
 
 def test_the_sample_corpus_has_notices_exactly_where_its_licence_lines_are(spark):
-    lines = read_corpus(spark, sample_dir("sf0.01")).where("text rlike '(?i)(licensed|released) under|all rights reserved'")
+    lines = read_corpus(spark, sample_dir("sf0.01")).where(
+        "text rlike '(?i)(licensed|released) under|all rights reserved'"
+    )
     assert bag(license_notices(spark, sample_dir("sf0.01")).dropna().select("doc_id")) == bag(lines.select("doc_id"))
 
 
 def test_the_strictest_notice_is_named_even_at_the_end_of_a_long_text(spark):
-    row = scan_licenses(documents(spark, [f"Released under the MIT License {LONG_TEXT} Licensed under CC BY-NC 4.0"])).first()
+    row = (
+        scan_licenses(documents(spark, [f"Released under the MIT License {LONG_TEXT} Licensed under CC BY-NC 4.0"]))
+        .first()
+    )
     assert (row.license, row.license_kind, row.dice) == ("CC-BY-NC-4.0", "non-commercial", 1)
     assert [(notice.first_word, notice.n_words) for notice in row.notices] == [(0, 5), (150_005, 7)]
 

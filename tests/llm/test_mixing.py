@@ -28,8 +28,10 @@ def test_the_flight_keeps_both_totals_and_every_chance():
 
 
 def test_weights_cycle_in_code_point_order_with_null_last(spark):
-    sources = frame(spark, "source string", [(name,) for name in ("b", None, "😀", "Z", "￿", "b")])
-    assert bag(cycling_weights(sources, (1.0, 2.0, 3.0))) == bag([("Z", 1), ("b", 2), ("￿", 3), ("😀", 1), (None, 2)])
+    sources = frame(spark, "source string", [(name,) for name in ("b", None, "😀", "Z", "\uffff", "b")])
+    assert bag(cycling_weights(sources, (1.0, 2.0, 3.0))) == bag(
+        [("Z", 1), ("b", 2), ("\uffff", 3), ("😀", 1), (None, 2)]
+    )
 
 
 def test_excess_is_shared_out_until_no_target_is_above_its_limit(spark):
@@ -45,17 +47,23 @@ def test_a_source_of_many_blocks_is_balanced_in_words_and_documents(large, monke
     rows = [(number, "w " * int(random.lognormvariate(3, 1)), "en", random.choice("aaaabc")) for number in range(4000)]
     docs, weights = frame(large, DOCUMENTS, rows), frame(large, WEIGHTS, [("a", 1.0), ("b", 1.0), ("c", 0.5)])
     plan = plan_mix(docs, weights)
-    totals = plan.groupBy("source_size", "target").agg(F.sum("taken"), F.sum("copies"), F.count("*"), F.collect_set("copies"))
+    totals = plan.groupBy("source_size", "target").agg(
+        F.sum("taken"), F.sum("copies"), F.count("*"), F.collect_set("copies")
+    )
     for size, target, words, copies, n_docs, counts in totals.collect():
         assert words == pytest.approx(target, abs=10) and copies == pytest.approx(n_docs * target / size, abs=3)
         assert sorted(counts) == [target // size, target // size + 1]
     assert bag(plan) == bag(plan_mix(docs.repartition(5), weights))
-    assert bag(apply_mix(docs, plan).groupBy("doc_id").count()) == bag(plan.where("copies > 0").select("doc_id", "copies"))
+    assert bag(apply_mix(docs, plan).groupBy("doc_id").count()) == bag(
+        plan.where("copies > 0").select("doc_id", "copies")
+    )
 
 
 def test_odd_rows(odd_docs, no_docs):
     plan = plan_mix(odd_docs, cycling_weights(odd_docs, (1.0,)))
-    assert bag(plan.select("doc_id", "size")) == bag(zip([1, 2, 3, 4, 5, 6, 6, 7, 7, None], [0, 0, 0, 150_000, 1, 3, 3, 2, 2, 3]))
+    assert bag(plan.select("doc_id", "size")) == bag(
+        zip([1, 2, 3, 4, 5, 6, 6, 7, 7, None], [0, 0, 0, 150_000, 1, 3, 3, 2, 2, 3])
+    )
     small = "source IS DISTINCT FROM 'books'"
     assert bag(apply_mix(odd_docs, plan).where(small)) == {row: 3 * n for row, n in bag(odd_docs.where(small)).items()}
     assert apply_mix(no_docs, plan_mix(no_docs, cycling_weights(no_docs, (1.0,)))).isEmpty()

@@ -45,7 +45,9 @@ def test_probing_starts_in_the_own_bucket_and_can_reach_all():
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
 def test_recall_on_the_sample_embeddings(spark, scale):
     rows = read_corpus(spark, sample_dir(scale), "embeddings").sort("vec_id").collect()
-    assert recall_of(embedding_neighbours(spark, sample_dir(scale)), np.array([row.embedding for row in rows]), 20) > 0.94
+    assert (
+        recall_of(embedding_neighbours(spark, sample_dir(scale)), np.array([row.embedding for row in rows]), 20) > 0.94
+    )
 
 
 def test_clustered_vectors_of_any_length_need_few_probes_and_crowds_are_cut_up(large, monkeypatch):
@@ -73,4 +75,7 @@ def test_odd_rows(spark):
 def test_a_query_whose_probes_meet_too_few_rows_still_gets_all_its_neighbours(spark):
     matrix = np.random.default_rng(2).normal(size=(21, 8))
     vectors = spark.createDataFrame(enumerate(matrix.tolist()), VECTORS)
-    assert recall_of(nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0"), 20, recall=0.5).neighbours, matrix, 20) == 1
+    assert (
+        recall_of(nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0"), 20, recall=0.5).neighbours, matrix, 20)
+        == 1
+    )

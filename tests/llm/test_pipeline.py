@@ -25,7 +25,9 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark):
     assert after[1,] < 0.2 * before[1,] and after[0,] > 0.98 * before[0,]
     assert bag(distinct.select("text", "doc_id")) == bag(clean.groupBy("text").agg(F.max("doc_id")))
     rows = distinct.sort("doc_id").collect()
-    assert bag(dissimilar) == bag(rows[number] for number, _, first in by_all_pairs([row.text for row in rows]) if number == first)
+    assert bag(dissimilar) == bag(
+        rows[number] for number, _, first in by_all_pairs([row.text for row in rows]) if number == first
+    )
     assert set(bag(mixed)) < set(bag(dissimilar)) and 1 < max(bag(mixed).values()) <= 3
     assert bag(decode(tokenized, Vocabulary(VOCABULARY_FILE)).select(docs.columns)) == bag(mixed)
     assert bag(run(spark, folder).drop("ids")) == bag(tokenized.drop("ids"))

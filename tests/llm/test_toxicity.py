@@ -22,7 +22,10 @@ LABELS = "doc_id bigint, toxic int"
 def texts_with(phrases, n_texts, seed):
     """Filler around each of the phrases in turn."""
     random = Random(seed)
-    return [f"{prose(random, 15, 300)} {phrases[number % len(phrases)]} {prose(random, 15, 300)}" for number in range(n_texts)]
+    return [
+        f"{prose(random, 15, 300)} {phrases[number % len(phrases)]} {prose(random, 15, 300)}"
+        for number in range(n_texts)
+    ]
 
 
 def test_gradients_equal_finite_differences():
@@ -46,7 +49,9 @@ def test_wide_filters_learn_a_phrase_whose_words_are_harmless_in_another_order()
 
 
 def test_held_out_accuracy_on_the_sample_corpus(spark):
-    judged = toxicity_scores(spark, sample_dir("sf0.1")).join(read_corpus(spark, sample_dir("sf0.1"), "labels"), "doc_id")
+    judged = toxicity_scores(spark, sample_dir("sf0.1")).join(
+        read_corpus(spark, sample_dir("sf0.1"), "labels"), "doc_id"
+    )
     for verdict in ("predicted", "int(rejected)"):
         n = bag(judged.where("held_out").selectExpr("toxic", verdict))
         assert n[1, 1] / (n[1, 1] + n[1, 0]) > 0.93 and n[0, 1] / (n[0, 1] + n[0, 0]) < 0.01
@@ -58,14 +63,18 @@ def test_held_out_labels_and_metadata_have_no_part_in_a_score(spark, tmp_path):
     read_corpus(spark, source, "labels").withColumn("toxic", flipped).write.parquet(f"{tmp_path}/labels.parquet")
     anonymous = read_corpus(spark, source).withColumns({"lang": F.lit("xx"), "source": F.lit("xx")})
     anonymous.repartition(3).write.parquet(f"{tmp_path}/documents.parquet")
-    before, after = (toxicity_scores(spark, folder).toArrow().sort_by("doc_id")["score"] for folder in (source, str(tmp_path)))
+    before, after = (
+        toxicity_scores(spark, folder).toArrow().sort_by("doc_id")["score"] for folder in (source, str(tmp_path))
+    )
     assert np.allclose(before, after, atol=1e-6)
 
 
 def test_one_word_at_the_end_of_a_long_text_counts(spark):
     labels = frame(spark, LABELS, [(number, number % 2) for number in range(300)])
     model = fit_toxicity(documents(spark, texts_with(["fine", "grubworm"], 300, 3)), labels, steps=100)
-    scores = documents(spark, [LONG_TEXT, f"{LONG_TEXT} “GRUBWORMS”!"]).sort("doc_id").select(toxicity_score(model)).collect()
+    scores = documents(spark, [LONG_TEXT, f"{LONG_TEXT} “GRUBWORMS”!"]).sort("doc_id").select(
+        toxicity_score(model)
+    ).collect()
     assert scores[0][0] < 0.3 < scores[1][0]
 
 
@@ -77,8 +86,12 @@ def test_the_training_sample_is_bounded(spark, monkeypatch):
 
 def test_each_language_gets_the_best_threshold_nearest_to_the_default(spark):
     scores = {"high": (0.555, 0.9), None: (0.01, 0.105), "easy": (0.0, 1.0), "rare": (0.7, 0.8)}
-    rows = [(lang, pair[toxic], toxic) for lang, pair in scores.items() for toxic in (0, 1) * (3 if lang == "rare" else 30)]
-    scored = frame(spark, "doc_id bigint, lang string, score double, toxic int", [(n, *row) for n, row in enumerate(rows)])
+    rows = [
+        (lang, pair[toxic], toxic) for lang, pair in scores.items() for toxic in (0, 1) * (3 if lang == "rare" else 30)
+    ]
+    scored = frame(
+        spark, "doc_id bigint, lang string, score double, toxic int", [(n, *row) for n, row in enumerate(rows)]
+    )
     judged = with_verdicts(scored, calibrate_thresholds(scored, scored))
     assert set(bag(judged.select("lang", "threshold"))) == {("high", 0.56), (None, 0.1), ("easy", 0.3), ("rare", 0.3)}
     assert judged.where("int(rejected) != toxic").count() == 3
