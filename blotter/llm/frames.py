@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +14,8 @@ WORD = r"[^\x20\x09-\x0D]+"
 # A broadcast of this many rows of a few numbers takes some 100 MB.
 MAX_BROADCAST_IDS = 2_000_000
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def read_corpus(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
@@ -25,6 +30,17 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+@contextmanager
+def shuffles_freed_early(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop a step's shuffle files once its result is written, not at some later garbage collection."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
 def broadcast_if_few(ids: DataFrame) -> DataFrame:
     """Broadcast a written table of fixed-width rows if its count allows, which spares shuffling the texts."""
     return F.broadcast(ids) if ids.count() <= MAX_BROADCAST_IDS else ids

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from blotter.llm.frames import broadcast_if_few, text_of, unpacked
+from blotter.llm.frames import broadcast_if_few, shuffles_freed_early, text_of, unpacked
 from blotter.llm.pigeonhole import Pigeonhole
 from blotter.llm.words import slices
 from blotter.operators.components import connected_components
@@ -52,28 +52,17 @@ def jaccard_join(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> Sim
     """
     scheme = Pigeonhole(width, threshold)
     rows = docs.select(F.col("doc_id").cast("bigint").alias("node"), text_of("text").alias("text")).dropna()
-    known = rows.groupBy("node").agg(F.max(_digest("text")).alias("digest"), F.count("*").alias("n_rows"))
-    known = materialize(
-        known.join(_without_partners(rows, scheme), "node", "left").select(
-            "node", "digest", F.when(F.col("n_rows") == 1, F.col("size")).alias("size")
-        )
-    )
-    suspects = known.where("size IS NULL").drop("size")
-    originals = materialize(suspects.groupBy("digest").agg(F.min("node").alias("node")))
-    texts = rows.withColumn("digest", _digest("text")).join(broadcast_if_few(originals), ["node", "digest"], "semi")
-    texts = materialize(_measured(texts.dropDuplicates(["node"]), scheme))
-
-    links, components = _verify(_candidate_groups(texts, scheme), texts, scheme)
-    outcome = texts.join(components.select("node", "component"), "node", "left")
-    outcome = materialize(outcome.select("digest", "size", F.coalesce("component", "node").alias("component")))
-    classes = (
-        lookup(suspects, outcome, "digest")
-        .select("node", "size", F.when(F.col("size") > 0, F.col("component")).otherwise(F.col("node")))
-        .union(known.where("size IS NOT NULL").select("node", "size", "node"))
-    )
-    return SimilarTexts(
-        classes.toDF("doc_id", "n_shingles", "component_id"), links.toDF("doc_id", "partner_id", "jaccard")
-    )
+    with shuffles_freed_early(docs.sparkSession):
+        settled, suspects = _screen(rows, scheme)
+        texts = materialize(_measured(_distinct_texts(rows, suspects), scheme))
+        links, components = _verify(_candidate_groups(texts, scheme), texts, scheme)
+        outcome = texts.join(components.select("node", "component"), "node", "left")
+        outcome = materialize(outcome.select("digest", "size", F.coalesce("component", "node").alias("component")))
+
+    component = F.when(F.col("size") > 0, F.col("component")).otherwise(F.col("node"))
+    classes = lookup(suspects, outcome, "digest").select("node", "size", component)
+    classes = classes.union(settled.select("node", "size", "node")).toDF("doc_id", "n_shingles", "component_id")
+    return SimilarTexts(classes, links.toDF("doc_id", "partner_id", "jaccard"))
 
 
 def drop_near_copies(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
@@ -99,6 +88,23 @@ def _signatures(texts: DataFrame, scheme: Pigeonhole, kind: str, *numbers: str)
     return texts.select("node", "text").mapInArrow(compute, schema)
 
 
+def _screen(rows: DataFrame, scheme: Pigeonhole) -> tuple[DataFrame, DataFrame]:
+    """The node and size of the documents that can have no partner, and the node and digest of all others."""
+    nodes = rows.groupBy("node").agg(F.max(_digest("text")).alias("digest"), F.count("*").alias("n_rows"))
+    # Rows that share a node would pool their unshared segments, so such a node is never settled here.
+    size = F.when(F.col("n_rows") == 1, F.col("size")).alias("size")
+    alone = _without_partners(rows, scheme).groupBy("node").agg(F.max("size").alias("size"))
+    nodes = materialize(nodes.join(alone, "node", "left").select("node", "digest", size))
+    return nodes.where("size IS NOT NULL").drop("digest"), nodes.where("size IS NULL").drop("size")
+
+
+def _distinct_texts(rows: DataFrame, suspects: DataFrame) -> DataFrame:
+    """Each of the suspects' texts once, with its digest and its smallest node."""
+    originals = broadcast_if_few(materialize(suspects.groupBy("digest").agg(F.min("node").alias("node"))))
+    texts = rows.withColumn("digest", _digest("text")).join(originals, ["node", "digest"], "semi")
+    return texts.dropDuplicates(["node"])
+
+
 def _measured(texts: DataFrame, scheme: Pigeonhole) -> DataFrame:
     """Add the number of shingles, and the share of a block that the text fills."""
 
@@ -130,31 +136,33 @@ def _without_partners(rows: DataFrame, scheme: Pigeonhole) -> DataFrame:
     )
 
 
-def _candidate_groups(texts: DataFrame, scheme: Pigeonhole) -> DataFrame:
-    """Rows of home, node, probes and load. Every linked pair meets in a home where one of the two probes.
+def _shared_signatures(texts: DataFrame, scheme: Pigeonhole) -> tuple[DataFrame, DataFrame]:
+    """The subsets and the one-deletion neighbours that match anything, with the lengths of their key's two lists.
 
-    The index lists are written before they are joined, which lets Spark split the partitions of hot keys.
+    Counts are written before they are joined, which lets Spark split the partitions of hot keys.
     """
     subsets, neighbours = (_signatures(texts, scheme, kind, "segment", "spare") for kind in ("subsets", "neighbours"))
     whole = materialize(subsets.groupBy("key").agg(F.count("*").alias("n_whole")))
     neighbours = materialize(never_broadcast(neighbours).join(whole, "key"))
     lengths = whole.join(neighbours.groupBy("key").agg(F.count("*").alias("n_deleted")), "key", "left")
-    subsets = materialize(
-        never_broadcast(subsets).join(materialize(lengths.where("n_whole > 1 OR n_deleted > 0")), "key")
-    )
+    lengths = materialize(lengths.where("n_whole > 1 OR n_deleted > 0"))
+    return materialize(never_broadcast(subsets).join(lengths, "key")), neighbours
 
-    where = ["node", "segment", "spare", "key"]
-    lists_of_subset = stack(
-        ["level", "deleted", "cost"], [(1, False, F.col("n_whole") - 1), (2, True, F.col("n_deleted"))]
-    )
-    options = subsets.select(*where, lists_of_subset).union(
-        neighbours.select(*where, F.lit(2), F.lit(False), "n_whole")
+
+def _candidate_groups(texts: DataFrame, scheme: Pigeonhole) -> DataFrame:
+    """Rows of home, node, probes and load. Every linked pair meets in a home where one of the two probes."""
+    subsets, neighbours = _shared_signatures(texts, scheme)
+    # Level 1 finds equal subsets. Level 2 adds those with one shingle more, and those with one less.
+    n_whole, n_deleted = F.col("n_whole"), F.col("n_deleted")
+    offers = [(subsets, [(1, False, n_whole - 1), (2, True, n_deleted)]), (neighbours, [(2, False, n_whole)])]
+    options = union_all(
+        rows.select("node", "segment", "spare", "key", stack(["level", "deleted", "cost"], lists))
+        for rows, lists in offers
     )
     probes = materialize(allocate(options.where("spare >= 0 AND cost > 0")))
 
-    index = subsets.select("key", F.lit(False).alias("deleted"), "node").union(
-        neighbours.select("key", F.lit(True), "node")
-    )
+    index = subsets.select("key", F.lit(False), "node").union(neighbours.select("key", F.lit(True), "node"))
+    index = index.toDF(*_LIST, "node")
     # In a scrambled order, a few texts come first for most of their neighbourhood.
     firsts = materialize(index.groupBy(_LIST).agg(F.min(F.xxhash64("node")).alias("first")))
     homes = materialize(probes.join(firsts, _LIST).groupBy("node").agg(F.min("first").alias("home")))
