@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.llm.bpe import Vocabulary, encode
+from blotter.llm.bpe import Vocabulary, decode, encode
 from blotter.llm.exact_dedup import drop_copies
 from blotter.llm.frames import read_corpus, unpacked
 from blotter.llm.jaccard_join import drop_near_copies
@@ -46,8 +46,12 @@ def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokenized(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every row, repeats included, with `ids` and `n_tokens` in place of its text. A null text has no ids."""
-    return encode(docs, Vocabulary(VOCABULARY_FILE)).withColumn("n_tokens", F.size("ids").cast("bigint"))
+    """Every row, repeats included, with token_ids, n_tokens and its text as decoded from them. Null becomes empty."""
+    vocabulary = Vocabulary(VOCABULARY_FILE)
+    encoded = encode(docs, vocabulary).withColumns(
+        {"token_ids": F.col("ids"), "n_tokens": F.size("ids").cast("bigint")}
+    )
+    return decode(encoded, vocabulary)
 
 
 STAGES = [

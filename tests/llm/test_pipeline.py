@@ -29,8 +29,9 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark):
         rows[number] for number, _, first in by_all_pairs([row.text for row in rows]) if number == first
     )
     assert set(bag(mixed)) < set(bag(dissimilar)) and 1 < max(bag(mixed).values()) <= 3
-    assert bag(decode(tokenized, Vocabulary(VOCABULARY_FILE)).select(docs.columns)) == bag(mixed)
-    assert bag(run(spark, folder).drop("ids")) == bag(tokenized.drop("ids"))
+    from_ids = decode(tokenized.withColumnRenamed("token_ids", "ids"), Vocabulary(VOCABULARY_FILE))
+    assert bag(from_ids.select(docs.columns)) == bag(tokenized.select(docs.columns)) == bag(mixed)
+    assert bag(run(spark, folder).drop("token_ids")) == bag(tokenized.drop("token_ids"))
 
 
 @pytest.mark.parametrize(("name", "stage"), STAGES)
