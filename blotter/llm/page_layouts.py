@@ -68,20 +68,27 @@ class PageComposer:
         return self.element(tag, title + body + ending, *["content"] * (tag == "div" or self.chance(0.3)), mark=KEEP)
 
     def block(self, scale: int) -> str:
-        kind = self.random.choices(["p", "h2", "ul", "table", "blockquote", "pre", "inset"], [24, 3, 2, 1, 1, 1, 3])[0]
-        if kind == "p":
+        """A part of an article. Furniture in its midst can only be told by its markup, so it always has some."""
+        if self.chance(0.5):
             return self.paragraph(scale)
-        if kind == "inset":
-            return self.maybe(
-                max(self.named, 0.1), self.random.choice(["advert", "advert", "form", "notice", "sidebar", "hidden"])
-            )
-        if kind == "ul":
-            return self.element("ul", "".join(f"<li>{self.text(40)}" for _ in self.some(2, 5)))
-        if kind == "table":
-            return self.element(
-                "table", "".join(f"<tr><td>{self.text(10)}<td>{self.text(10)}" for _ in self.some(1, 3))
-            )
-        return self.element(kind, self.paragraph(100) if kind == "blockquote" else self.text(40))
+        if self.named == 1 and self.chance(0.25):
+            return self.maybe(1, self.random.choice(["advert", "advert", "form", "notice", "sidebar", "hidden"]))
+        depth, has_links = self.random.choice([1, 1, 2, 8]), self.chance(0.4)
+        items = "".join(f"<li>{self.text(30)}{self.link(15) * has_links}" for _ in self.some(2, 8))
+        cells = "".join(f"<tr><td>{self.text(10)}<td>{self.text(10)}" for _ in self.some(1, 3))
+        return self.random.choice(
+            [
+                f"<h2>{self.text(30)}</h2>",
+                f"<ul>{items}</ul>",
+                f"<table>{cells}</table>",
+                f"<blockquote>{self.remark(100)}</blockquote>",
+                f"<figure><figcaption>{self.text(50)}</figcaption></figure>",
+                f"<section><h2>{self.text(20)}</h2>{self.paragraph(scale // 2)}</section>",
+                f"<p>{self.link(40)}</p>",
+                "<div>" * depth + self.remark(scale) + "</div>" * depth,
+                self.text(scale),
+            ]
+        )
 
     def paragraph(self, scale: int) -> str:
         inline = self.random.choice([self.link(15), f"<span>{self.text(15)}</span>"])

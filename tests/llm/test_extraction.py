@@ -101,6 +101,18 @@ def test_hand_written_layouts(model, layout):
     assert main_texts([LAYOUTS[layout]], model) == [TOLD]
 
 
+@pytest.mark.parametrize("frame_of", ["<article>{}</article>", "<div class=post-content>{}</div>"])
+def test_nothing_unmarked_is_dropped_from_an_article(model, frame_of):
+    parts = [
+        "<div>" * 12 + f"<p>{SECOND}</p>" + "</div>" * 12,
+        "<ol>" + "<li>Berth and timetable <a href=/t>here</a></li>" * 12 + "</ol>",
+        "<section><h2>Fares</h2><p>They stay as they were.</p></section>",
+        "<figure><img src=wall.jpg><figcaption>The new wall at low tide</figcaption></figure>",
+    ]
+    article = frame_of.format(STORY + "</p>" + "".join(parts))
+    assert main_texts([f"<nav>{LINKS}</nav>{article}<footer>Imprint</footer>"], model) == [all_text(article)]
+
+
 def test_held_out_layouts(model):
     forest = Forest([Page(PageComposer(10**6 + number).page()) for number in range(400)])
     inside, dropped = forest.above(*(np.array([mark in own for own in forest.attributes]) for mark in (KEEP, DROP)))
