@@ -14,7 +14,6 @@ import re
 import sys
 import uuid
 from collections.abc import Iterator
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -27,8 +26,8 @@ from tokenizers.models import BPE
 from tokenizers.pre_tokenizers import ByteLevel
 
 from blotter.llm.frames import shuffle_partitions, text_of, unpacked
-from blotter.llm.lexicon import lexicon_blocks, pack_numbers, spell_out
-from blotter.llm.words import binaries, bytes_of, offsets_of
+from blotter.llm.lexicon import ids_by_block, lexicon_blocks, spell_out
+from blotter.llm.words import binaries, bytes_of
 from blotter.sources.scratch import materialize, output_folder
 
 # A word's row lists at most one place per block of this many input partitions, so even "the" stays small.
@@ -86,38 +85,24 @@ class Vocabulary:
 def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Replace the column text by `ids`, as the tokenizers library gives them without adding special tokens.
 
-    There is one row per input row, repeated ones included, and all other columns are kept, but for one named
-    ids. A null or empty text has no ids. A special token's string inside a text becomes that token.
+    `id_bytes` holds the same ids as training files store them, in unsigned little-endian 32 bits. There is one
+    row per input row, repeated ones included, with all its columns of other names. A null or empty text has
+    no ids. A special token's string inside a text becomes that token.
     """
     words = F.regexp_extract_all(text_of("text"), F.lit(vocabulary.word_pattern(docs.sparkSession)), 0)
     rows = docs.select(F.struct("*").withField("text", F.lit("")).alias("row"), words.alias("words"))
     blocks = rows.mapInArrow(lexicon_blocks, _row_and(rows, "block bigint, positions binary, lexicon array<string>"))
     blocks = _bucketed(blocks, "block")
 
-    ids = word_table(blocks, vocabulary).select(F.inline("places"), "ids")
+    ids = _encoded(distinct_words(blocks), vocabulary)
     texts = blocks.where("positions IS NOT NULL").select("block", "row", "positions")
-    joined = texts.groupBy("block").cogroup(ids.groupBy("block")).applyInArrow(
-        spell_out, _row_and(rows, "ids array<int>")
-    )
-    return unpacked(joined, "row", ids=F.col("ids")).drop("text")
-
+    joined = texts.groupBy("block").cogroup(ids.groupBy("block"))
+    spelled = joined.applyInArrow(spell_out, _row_and(rows, "ids array<int>, id_bytes binary"))
+    return unpacked(spelled, "row", ids=spelled.ids, id_bytes=spelled.id_bytes).drop("text")
 
-def word_table(blocks: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Each distinct word with its packed ids and its places (block, position) in the lexicons."""
-    merger = blocks.sparkSession.sparkContext.broadcast(vocabulary.merger)
-    special_ids = vocabulary.special_ids
-
-    @F.arrow_udf("binary")
-    def encode_words(words: pa.Array) -> pa.Array:
-        tokenize = merger.value.tokenize
-        ids = [
-            [special_ids[word]]
-            if word in special_ids
-            else [token.id for token in tokenize(word.encode().decode("latin-1").translate(_SIGN_OF_BYTE))]
-            for word in words.to_pylist()
-        ]
-        return pack_numbers(np.fromiter(chain.from_iterable(ids), np.int32), offsets_of([len(word) for word in ids]))
 
+def distinct_words(blocks: DataFrame) -> DataFrame:
+    """Each distinct word with its places (block, position) in the lexicons."""
     # The upper half of a block's number is its input partition.
     stretch = F.floor(F.shiftright("block", 32) / PARTITIONS_PER_ROW)
     return (
@@ -126,10 +111,27 @@ def word_table(blocks: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         .repartition("word", "stretch")
         .groupBy("word", "stretch")
         .agg(F.collect_list(F.struct("block", "position")).alias("places"))
-        .select("word", encode_words("word").alias("ids"), "places")
+        .drop("stretch")
     )
 
 
+def _encoded(words: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Run the merges once per word, and address the ids to every block that has the word."""
+    merger, special_ids = words.sparkSession.sparkContext.broadcast(vocabulary.merger), vocabulary.special_ids
+
+    def ids_of(word: str) -> list[int]:
+        if word in special_ids:
+            return [special_ids[word]]
+        return [token.id for token in merger.value.tokenize(word.encode().decode("latin-1").translate(_SIGN_OF_BYTE))]
+
+    def encode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = pa.array([ids_of(word) for word in batch["word"].to_pylist()], pa.list_(pa.int32()))
+            yield ids_by_block(ids, batch["places"])
+
+    return words.mapInArrow(encode_batches, "block bigint, positions binary, n_ids binary, ids binary")
+
+
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Replace the column ids by `text`, keeping special tokens and all other columns but for one named text.
 

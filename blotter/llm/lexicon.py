@@ -34,35 +34,60 @@ def unpack_numbers(packed: pa.Array) -> pa.ListArray:
 def lexicon_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Make a block of each batch of row and words: one row with the lexicon, and one per text with its positions."""
     for number, batch in enumerate(batches):
-        block = TaskContext.get().partitionId() << 32 | number
-        types = {
-            "row": batch["row"].type, "block": pa.int64(), "positions": pa.binary(), "lexicon": pa.list_(pa.string())
-        }
-
-        def rows(n: int, **columns: pa.Array) -> pa.RecordBatch:
-            nulls = {name: pa.nulls(n, kind) for name, kind in types.items()}
-            return pa.record_batch(nulls | columns | {"block": np.full(n, block)})
-
-        words = batch["words"].flatten().dictionary_encode()
-        numbers, bounds = words.indices.to_numpy(), offsets_of(pc.list_value_length(batch["words"]).to_numpy())
-        # Frequent words get short positions, and equally frequent ones compress best in sorted order.
-        entries = pa.table({"count": np.bincount(numbers), "word": words.dictionary})
-        order = pc.sort_indices(entries, [("count", "descending"), ("word", "ascending")]).to_numpy()
-        yield rows(1, lexicon=pa.ListArray.from_arrays([0, len(order)], words.dictionary.take(order)))
-
-        position = np.argsort(order)
-        for first in range(0, len(batch), _TEXTS_AT_ONCE):
-            own = bounds[first : first + _TEXTS_AT_ONCE + 1]
-            positions = pack_numbers(position[numbers[own[0] : own[-1]]], own - own[0])
-            yield rows(len(positions), row=batch["row"].slice(first, _TEXTS_AT_ONCE), positions=positions)
-
-
-def spell_out(texts: pa.Table, lexicon: pa.Table) -> pa.Table:
+        yield from _block_rows(TaskContext.get().partitionId() << 32 | number, batch)
+        pa.default_memory_pool().release_unused()
+
+
+def _block_rows(block: int, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    types = {"row": batch["row"].type, "block": pa.int64(), "positions": pa.binary(), "lexicon": pa.list_(pa.string())}
+
+    def rows(n: int, **columns: pa.Array) -> pa.RecordBatch:
+        nulls = {name: pa.nulls(n, kind) for name, kind in types.items()}
+        return pa.record_batch(nulls | columns | {"block": np.full(n, block)})
+
+    words = batch["words"].flatten().dictionary_encode()
+    numbers, bounds = words.indices.to_numpy(), offsets_of(pc.list_value_length(batch["words"]).to_numpy())
+    counts = np.zeros(len(words.dictionary), np.int64)
+    np.add.at(counts, numbers, 1)
+    # Frequent words get short positions, and equally frequent ones compress best in sorted order.
+    entries = pa.table({"count": counts, "word": words.dictionary})
+    order = pc.sort_indices(entries, [("count", "descending"), ("word", "ascending")]).to_numpy()
+    yield rows(1, lexicon=pa.ListArray.from_arrays([0, len(order)], words.dictionary.take(order)))
+
+    position = np.argsort(order)
+    for first in range(0, len(batch), _TEXTS_AT_ONCE):
+        own = bounds[first : first + _TEXTS_AT_ONCE + 1]
+        positions = pack_numbers(position[numbers[own[0] : own[-1]]], own - own[0])
+        yield rows(len(positions), row=batch["row"].slice(first, _TEXTS_AT_ONCE), positions=positions)
+
+
+def ids_by_block(ids: pa.ListArray, places: pa.ListArray) -> pa.RecordBatch:
+    """Deal the ids of some words out to their places: a row per block, with three lists of packed numbers."""
+    block, position = (field.to_numpy() for field in places.flatten().flatten())
+    order = np.lexsort((position, block))
+    wanted = ids.take(pc.list_parent_indices(places).take(order))
+    blocks, firsts = np.unique(block[order], return_index=True)
+    bounds, offsets = np.append(firsts, len(order)), wanted.offsets.to_numpy()
+    packed = {
+        "positions": pack_numbers(position[order], bounds),
+        "n_ids": pack_numbers(np.diff(offsets), bounds),
+        "ids": pack_numbers(wanted.values.to_numpy(), offsets[bounds]),
+    }
+    return pa.record_batch({"block": blocks, **packed})
+
+
+def spell_out(texts: pa.Table, dealt: pa.Table) -> pa.Table:
     """Replace the positions of a block's texts by the ids of the words at these positions."""
-    ids_at = unpack_numbers(lexicon.sort_by("position")["ids"])
-    chunks = []
+
+    def numbers(name: str) -> np.ndarray:
+        return np.concatenate([unpack_numbers(dealt[name][part]).values for part in slices(dealt[name])])
+
+    ids_at = pa.ListArray.from_arrays(offsets_of(numbers("n_ids")).astype(np.int32), numbers("ids"))
+    ids_at, chunks = ids_at.take(np.argsort(numbers("positions"))), []
     for part in slices(texts["positions"]):
         positions = unpack_numbers(texts["positions"][part])
         words = ids_at.take(positions.values)
-        chunks.append(pa.ListArray.from_arrays(words.offsets.take(positions.offsets), words.values))
-    return pa.table({"row": texts["row"], "ids": pa.chunked_array(chunks, pa.list_(pa.int32()))})
+        ids = pa.ListArray.from_arrays(words.offsets.take(positions.offsets), words.values)
+        id_bytes = binaries(ids.values.to_numpy().astype("<i4", copy=False), 4 * ids.offsets.to_numpy())
+        chunks.append(pa.table({"row": texts["row"][part], "ids": ids, "id_bytes": id_bytes}))
+    return pa.concat_tables(chunks)

@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-from hashlib import sha256
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -91,12 +88,7 @@ def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every document, and return checksums of its ids and of the decoded text."""
-
-    @F.arrow_udf("string")
-    def checksum(ids: pa.Array) -> pa.Array:
-        return pa.array([sha256(own.values.to_numpy().astype("<u4")).hexdigest() for own in ids], pa.string())
-
     vocabulary = Vocabulary(VOCABULARY_FILE)
     encoded = encode(read_corpus(spark, data_dir).select("doc_id", "text"), vocabulary)
-    encoded = encoded.withColumns({"n_tokens": F.size("ids").cast("bigint"), "ids_sha256": checksum("ids")})
-    return decode(encoded, vocabulary).withColumn("decoded_sha256", F.sha2("text", 256)).drop("text")
+    encoded = encoded.withColumns({"n_tokens": F.size("ids").cast("bigint"), "ids_sha256": F.sha2("id_bytes", 256)})
+    return decode(encoded.drop("id_bytes"), vocabulary).withColumn("decoded_sha256", F.sha2("text", 256)).drop("text")

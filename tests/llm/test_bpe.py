@@ -44,9 +44,8 @@ def test_ids_equal_the_librarys_and_decode_to_the_text(spark, vocabulary, librar
     texts += ["'s".join(signs[at : at + 500]) for at in range(0, len(signs), 500)] + ["!" * 50_000, " " * 50_000 + "a"]
     with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "400"}):
         encoded = encode(documents(spark, texts), vocabulary)
-        ids, decoded = (
-            rows.toArrow().sort_by("doc_id")[-1].to_pylist() for rows in (encoded, decode(encoded, vocabulary))
-        )
+        ids = encoded.toArrow().sort_by("doc_id")["ids"].to_pylist()
+        decoded = decode(encoded, vocabulary).toArrow().sort_by("doc_id")["text"].to_pylist()
     assert [text for text, own in zip(texts, ids) if own != library.encode(text, add_special_tokens=False).ids] == []
     assert decoded == texts
 
