@@ -48,10 +48,9 @@ def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def tokenized(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Every row, repeats included, with token_ids, n_tokens and its text as decoded from them. Null becomes empty."""
     vocabulary = Vocabulary(VOCABULARY_FILE)
-    encoded = encode(docs, vocabulary).withColumns(
-        {"token_ids": F.col("ids"), "n_tokens": F.size("ids").cast("bigint")}
-    )
-    return decode(encoded, vocabulary)
+    encoded = encode(docs, vocabulary).drop("id_bytes")
+    kept = {"token_ids": encoded.ids, "n_tokens": F.size(encoded.ids).cast("bigint")}
+    return decode(encoded.withColumns(kept), vocabulary)
 
 
 STAGES = [
