@@ -92,3 +92,16 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     encoded = encode(read_corpus(spark, data_dir).select("doc_id", "text"), vocabulary)
     encoded = encoded.withColumns({"n_tokens": F.size("ids").cast("bigint"), "ids_sha256": F.sha2("id_bytes", 256)})
     return decode(encoded.drop("id_bytes"), vocabulary).withColumn("decoded_sha256", F.sha2("text", 256)).drop("text")
+
+
+QUERIES = (
+    page_texts,
+    license_notices,
+    toxicity_scores,
+    exact_copies,
+    near_copies,
+    embedding_neighbours,
+    source_mix,
+    token_round_trip,
+    shuffled_shards,
+)

@@ -24,7 +24,7 @@ def fit_toxicity(
     """Learn `labels` (doc_id, toxic) from the whole texts of `docs` (doc_id, text), and from nothing else.
 
     The sample is the first `max_texts` labelled documents in hash order, as far as they fit in `max_bytes`.
-    These two bound what reaches the driver. Labels other than 0 and 1, or without a document, are ignored.
+    These two bound what is collected. Labels other than 0 and 1, or without a document, are ignored.
     """
     chosen = _usable(labels).orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_texts)
     examples = docs.select("doc_id", _valid("text")).join(F.broadcast(chosen), "doc_id")
