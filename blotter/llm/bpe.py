@@ -25,7 +25,7 @@ from pyspark.sql.types import StructType
 from tokenizers.models import BPE
 from tokenizers.pre_tokenizers import ByteLevel
 
-from blotter.llm.frames import shuffle_partitions, text_of, unpacked
+from blotter.llm.frames import lean_steps, shuffle_partitions, text_of, unpacked
 from blotter.llm.lexicon import ids_by_block, lexicon_blocks, spell_out
 from blotter.llm.words import binaries, bytes_of
 from blotter.sources.scratch import materialize, output_folder
@@ -82,17 +82,20 @@ class Vocabulary:
         )
 
 
-def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+def encode(docs: DataFrame, vocabulary: Vocabulary, block_bytes: int = 1 << 26) -> DataFrame:
     """Replace the column text by `ids`, as the tokenizers library gives them without adding special tokens.
 
     `id_bytes` holds the same ids as training files store them, in unsigned little-endian 32 bits. There is one
     row per input row, repeated ones included, with all its columns of other names. A null or empty text has
     no ids. A special token's string inside a text becomes that token.
+
+    Smaller blocks need less memory and shuffle more; the ids are the same.
     """
     words = F.regexp_extract_all(text_of("text"), F.lit(vocabulary.word_pattern(docs.sparkSession)), 0)
     rows = docs.select(F.struct("*").withField("text", F.lit("")).alias("row"), words.alias("words"))
     blocks = rows.mapInArrow(lexicon_blocks, _row_and(rows, "block bigint, positions binary, lexicon array<string>"))
-    blocks = _bucketed(blocks, "block")
+    with lean_steps(docs.sparkSession, block_bytes):
+        blocks = _bucketed(blocks, "block")
 
     ids = _encoded(distinct_words(blocks), vocabulary)
     texts = blocks.where("positions IS NOT NULL").select("block", "row", "positions")

@@ -14,7 +14,8 @@ WORD = r"[^\x20\x09-\x0D]+"
 # A broadcast of this many rows of a few numbers takes some 100 MB.
 MAX_BROADCAST_IDS = 2_000_000
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# A batch is copied several times on its way to Python, and idle workers keep what they once needed.
+BATCH_BYTES = 1 << 22
 
 
 def read_corpus(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
@@ -31,14 +32,20 @@ def shuffle_partitions(rows: DataFrame) -> int:
 
 
 @contextmanager
-def shuffles_freed_early(spark: SparkSession) -> Iterator[None]:
-    """Have Spark drop a step's shuffle files once its result is written, not at some later garbage collection."""
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+def lean_steps(spark: SparkSession, batch_bytes: int = BATCH_BYTES) -> Iterator[None]:
+    """For steps that write their result inside the block: bound Arrow batches, and drop shuffle files at once."""
+    settings = {
+        "spark.sql.execution.arrow.maxBytesPerBatch": str(batch_bytes),
+        "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    }
+    before = {name: spark.conf.get(name) for name in settings}
     try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
         yield
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+        for name, value in before.items():
+            spark.conf.set(name, value)
 
 
 def broadcast_if_few(ids: DataFrame) -> DataFrame:

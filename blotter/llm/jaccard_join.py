@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from blotter.llm.frames import broadcast_if_few, shuffles_freed_early, text_of, unpacked
+from blotter.llm.frames import broadcast_if_few, lean_steps, text_of, unpacked
 from blotter.llm.pigeonhole import Pigeonhole
 from blotter.llm.words import slices
 from blotter.operators.components import connected_components
@@ -52,7 +52,7 @@ def jaccard_join(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> Sim
     """
     scheme = Pigeonhole(width, threshold)
     rows = docs.select(F.col("doc_id").cast("bigint").alias("node"), text_of("text").alias("text")).dropna()
-    with shuffles_freed_early(docs.sparkSession):
+    with lean_steps(docs.sparkSession):
         settled, suspects = _screen(rows, scheme)
         texts = materialize(_measured(_distinct_texts(rows, suspects), scheme))
         links, components = _verify(_candidate_groups(texts, scheme), texts, scheme)

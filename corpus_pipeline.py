@@ -11,13 +11,16 @@ from pyspark.sql import functions as F
 
 from blotter.llm.bpe import Vocabulary, decode, encode
 from blotter.llm.exact_dedup import drop_copies
-from blotter.llm.frames import read_corpus, unpacked
+from blotter.llm.frames import lean_steps, read_corpus, unpacked
 from blotter.llm.jaccard_join import drop_near_copies
 from blotter.llm.mixing import apply_mix, cycling_weights, plan_mix
 from blotter.llm.queries import SOURCE_WEIGHTS, VOCABULARY_FILE, training_labels
 from blotter.llm.toxicity import calibrate_thresholds, fit_toxicity, toxicity_score, with_verdicts
 from blotter.sources.scratch import materialize
 
+# The last stage shares its executors with the idle Python workers of all earlier ones.
+BLOCK_BYTES = 1 << 24
+
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The rows that score below their language's threshold, by a model of the folder's labelled documents.
@@ -26,7 +29,8 @@ def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     """
     labels = training_labels(spark, sf_dir)
     score = toxicity_score(fit_toxicity(read_corpus(spark, sf_dir), labels))
-    scored = materialize(docs.select("doc_id", "lang", score.alias("score"), F.struct("*").alias("document")))
+    with lean_steps(spark):
+        scored = materialize(docs.select("doc_id", "lang", score.alias("score"), F.struct("*").alias("document")))
     return unpacked(with_verdicts(scored, calibrate_thresholds(scored, labels)).where("NOT rejected"), "document")
 
 
@@ -48,7 +52,7 @@ def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def tokenized(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Every row, repeats included, with token_ids, n_tokens and its text as decoded from them. Null becomes empty."""
     vocabulary = Vocabulary(VOCABULARY_FILE)
-    encoded = encode(docs, vocabulary).drop("id_bytes")
+    encoded = encode(docs, vocabulary, BLOCK_BYTES).drop("id_bytes")
     kept = {"token_ids": encoded.ids, "n_tokens": F.size(encoded.ids).cast("bigint")}
     return decode(encoded.withColumns(kept), vocabulary)
 
