@@ -33,7 +33,11 @@ def fit_toxicity(
     so_far = F.sum("size").over(Window.partitionBy(F.lit(0)).orderBy(F.xxhash64("doc_id"), "doc_id"))
     fitting = sizes.where(F.col("size") <= max_bytes).withColumn("so_far", so_far).where(F.col("so_far") <= max_bytes)
     sample = examples.join(F.broadcast(fitting), "doc_id", "semi").toArrow().sort_by("doc_id")
-    return text_cnn.train(sample["text"].combine_chunks(), sample["toxic"].to_numpy(), steps)
+    model = text_cnn.train(sample["text"].combine_chunks(), sample["toxic"].to_numpy(), steps)
+    # Arrow's pool would otherwise hold on to the sample's memory for the rest of the application.
+    del sample
+    pa.default_memory_pool().release_unused()
+    return model
 
 
 def toxicity_score(model: TextCnn, text: str = "text") -> Column:
