@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -9,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter.llm import text_cnn
-from blotter.llm.frames import text_of, unpacked
+from blotter.llm.frames import lean_steps, text_of, unpacked
 from blotter.llm.text_cnn import TextCnn
 from blotter.operators.joins import lookup
 from blotter.sources.scratch import materialize
@@ -17,14 +18,33 @@ from blotter.sources.scratch import materialize
 DEFAULT_THRESHOLD = 0.3
 THRESHOLD_STEPS = 100
 
+_NO_EXAMPLES = pa.record_batch({"text": pa.array([], pa.string()), "toxic": pa.array([], pa.int32())})
+
 
 def fit_toxicity(
     docs: DataFrame, labels: DataFrame, max_texts: int = 12_000, max_bytes: int = 40_000_000, steps: int = 400
 ) -> TextCnn:
     """Learn `labels` (doc_id, toxic) from the whole texts of `docs` (doc_id, text), and from nothing else.
 
-    The sample is the first `max_texts` labelled documents in hash order, as far as they fit in `max_bytes`.
-    These two bound what is collected. Labels other than 0 and 1, or without a document, are ignored.
+    One task fits the model on `training_sample`, which `max_texts` and `max_bytes` bound, and only the weights
+    are collected. A repeated task gives the same weights. Unless both labels occur, all texts score alike.
+    """
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sample = pa.concat_batches([*batches] or [_NO_EXAMPLES])
+        model = text_cnn.train(sample["text"], sample["toxic"].to_numpy(), steps)
+        yield pa.record_batch({"weights": [pickle.dumps(vars(model))]})
+
+    sample = training_sample(docs, labels, max_texts, max_bytes).coalesce(1).sortWithinPartitions("doc_id")
+    with lean_steps(docs.sparkSession):
+        (fitted,) = sample.mapInArrow(fit, "weights binary").collect()
+    return TextCnn(**pickle.loads(fitted.weights))
+
+
+def training_sample(docs: DataFrame, labels: DataFrame, max_texts: int, max_bytes: int) -> DataFrame:
+    """The first `max_texts` labelled documents in hash order, as far as their whole texts fit in `max_bytes`.
+
+    Columns: doc_id, toxic and text. Labels other than 0 and 1, or without a document, are ignored.
     """
     chosen = _usable(labels).orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_texts)
     examples = docs.select("doc_id", _valid("text")).join(F.broadcast(chosen), "doc_id")
@@ -32,12 +52,7 @@ def fit_toxicity(
     sizes = examples.select("doc_id", F.octet_length("text").alias("size"))
     so_far = F.sum("size").over(Window.partitionBy(F.lit(0)).orderBy(F.xxhash64("doc_id"), "doc_id"))
     fitting = sizes.where(F.col("size") <= max_bytes).withColumn("so_far", so_far).where(F.col("so_far") <= max_bytes)
-    sample = examples.join(F.broadcast(fitting), "doc_id", "semi").toArrow().sort_by("doc_id")
-    model = text_cnn.train(sample["text"].combine_chunks(), sample["toxic"].to_numpy(), steps)
-    # Arrow's pool would otherwise hold on to the sample's memory for the rest of the application.
-    del sample
-    pa.default_memory_pool().release_unused()
-    return model
+    return examples.join(F.broadcast(fitting), "doc_id", "semi")
 
 
 def toxicity_score(model: TextCnn, text: str = "text") -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from blotter.llm import text_cnn
 from blotter.llm.frames import read_corpus
 from blotter.llm.queries import is_held_out, toxicity_scores
-from blotter.llm.toxicity import calibrate_thresholds, fit_toxicity, toxicity_score, with_verdicts
+from blotter.llm.toxicity import calibrate_thresholds, fit_toxicity, toxicity_score, training_sample, with_verdicts
 from tests.llm.corpus import LONG_TEXT, documents, prose
 from tests.support import bag, frame, sample_dir
 
@@ -78,10 +78,19 @@ def test_one_word_at_the_end_of_a_long_text_counts(spark):
     assert scores[0][0] < 0.3 < scores[1][0]
 
 
-def test_the_training_sample_is_bounded(spark, monkeypatch):
-    monkeypatch.setattr(text_cnn, "train", lambda texts, *_: len(texts))
+def test_the_training_sample_is_bounded(spark):
     docs, labels = documents(spark, ["0123456789"] * 50), frame(spark, LABELS, [(number, 1) for number in range(50)])
-    assert (fit_toxicity(docs, labels, max_texts=7), fit_toxicity(docs, labels, max_bytes=55)) == (7, 5)
+    assert [training_sample(docs, labels, *bounds).count() for bounds in ((7, 1000), (1000, 55))] == [7, 5]
+
+
+@pytest.mark.parametrize("bounds", [(40, 10**6), (1000, 5000)])
+def test_the_model_is_that_of_the_bounded_sample_however_the_rows_are_dealt(spark, bounds):
+    docs = documents(spark, texts_with(["fine", "grubworm"], 90, 4))
+    labels = frame(spark, LABELS, [(number, number % 2) for number in range(90)])
+    sample = training_sample(docs, labels, *bounds).toArrow().sort_by("doc_id")
+    expected = text_cnn.train(sample["text"].combine_chunks(), sample["toxic"].to_numpy(), steps=5)
+    fitted = fit_toxicity(docs.repartition(5), labels, *bounds, steps=5)
+    assert len(sample) < 90 and all(map(np.allclose, fitted.parameters(), expected.parameters()))
 
 
 def test_each_language_gets_the_best_threshold_nearest_to_the_default(spark):
