@@ -14,6 +14,8 @@ import re
 import sys
 import uuid
 from collections.abc import Iterator
+from dataclasses import dataclass
+from operator import methodcaller
 from pathlib import Path
 
 import numpy as np
@@ -22,6 +24,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
+from tokenizers import Tokenizer
 from tokenizers.models import BPE
 from tokenizers.pre_tokenizers import ByteLevel
 
@@ -44,11 +47,15 @@ _BYTE_OF_SIGN = {sign: byte for byte, sign in _SIGN_OF_BYTE.items()}
 
 
 class Vocabulary:
-    """A byte-level BPE file of the tokenizers library. A bare file name is looked up in TOKENIZER_DIR."""
+    """A byte-level BPE file of the tokenizers library. A bare file name is looked up in TOKENIZER_DIR.
+
+    It holds the file's bytes. The merges and the pieces, which take many times as much memory, are built in tasks.
+    """
 
     def __init__(self, file: str, folder: str | None = None):
         path = Path(folder or os.environ.get("TOKENIZER_DIR", ""), file)
-        described = json.loads(path.read_text(encoding="utf-8"))
+        self.content = path.read_bytes()
+        described = json.loads(self.content)
         model, splitter, added = described["model"], described["pre_tokenizer"] or {}, described["added_tokens"]
         extras = (
             described["normalizer"],
@@ -59,18 +66,20 @@ class Vocabulary:
         )
         if model["type"] != "BPE" or splitter.get("type") != "ByteLevel" or any(extras):
             raise ValueError(f"{path} is not a plain byte-level BPE")
-        merges = [tuple(pair.split(" ") if isinstance(pair, str) else pair) for pair in model["merges"]]
-        self.ids: dict[str, int] = model["vocab"]
         self.special_ids: dict[str, int] = {token["content"]: token["id"] for token in added}
-        self.merger = BPE(self.ids, merges, ignore_merges=model.get("ignore_merges", False))
 
     def pieces(self, spark: SparkSession) -> DataFrame:
         """Each id with the bytes that it stands for."""
-        pieces = {number: piece.translate(_BYTE_OF_SIGN).encode("latin-1") for piece, number in self.ids.items()}
-        pieces |= {number: token.encode() for token, number in self.special_ids.items()}
-        return spark.createDataFrame(
-            pa.table({"id": pa.array(list(pieces), pa.int32()), "piece": list(pieces.values())})
-        )
+        content, special_ids = spark.sparkContext.broadcast(self.content), self.special_ids
+
+        def read_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            ids = json.loads(content.value)["model"]["vocab"]
+            pieces = {number: piece.translate(_BYTE_OF_SIGN).encode("latin-1") for piece, number in ids.items()}
+            pieces |= {number: token.encode() for token, number in special_ids.items()}
+            for _ in batches:
+                yield pa.record_batch({"id": pa.array(list(pieces), pa.int32()), "piece": list(pieces.values())})
+
+        return spark.range(1, numPartitions=1).mapInArrow(read_pieces, "id int, piece binary")
 
     def word_pattern(self, spark: SparkSession) -> str:
         """The byte-level splitting rule as a Java pattern, in which a special token ends the text before it."""
@@ -82,6 +91,16 @@ class Vocabulary:
         )
 
 
+@dataclass(frozen=True)
+class _ParsedOnArrival:
+    """Broadcasts a vocabulary as its file's bytes, and unpickles as a Tokenizer, once in each worker."""
+
+    content: bytes
+
+    def __reduce__(self) -> tuple:
+        return methodcaller("from_buffer", self.content), (Tokenizer,)
+
+
 def encode(docs: DataFrame, vocabulary: Vocabulary, block_bytes: int = 1 << 26) -> DataFrame:
     """Replace the column text by `ids`, as the tokenizers library gives them without adding special tokens.
 
@@ -120,16 +139,18 @@ def distinct_words(blocks: DataFrame) -> DataFrame:
 
 def _encoded(words: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Run the merges once per word, and address the ids to every block that has the word."""
-    merger, special_ids = words.sparkSession.sparkContext.broadcast(vocabulary.merger), vocabulary.special_ids
+    tokenizer = words.sparkSession.sparkContext.broadcast(_ParsedOnArrival(vocabulary.content))
+    special_ids = vocabulary.special_ids
 
-    def ids_of(word: str) -> list[int]:
+    def ids_of(word: str, merger: BPE) -> list[int]:
         if word in special_ids:
             return [special_ids[word]]
-        return [token.id for token in merger.value.tokenize(word.encode().decode("latin-1").translate(_SIGN_OF_BYTE))]
+        return [token.id for token in merger.tokenize(word.encode().decode("latin-1").translate(_SIGN_OF_BYTE))]
 
     def encode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        merger = tokenizer.value.model
         for batch in batches:
-            ids = pa.array([ids_of(word) for word in batch["word"].to_pylist()], pa.list_(pa.int32()))
+            ids = pa.array([ids_of(word, merger) for word in batch["word"].to_pylist()], pa.list_(pa.int32()))
             yield ids_by_block(ids, batch["places"])
 
     return words.mapInArrow(encode_batches, "block bigint, positions binary, n_ids binary, ids binary")
