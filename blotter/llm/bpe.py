@@ -167,15 +167,19 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     starts = F.sequence(F.lit(0), F.greatest(F.array_size("ids") - 1, F.lit(0)), F.lit(IDS_PER_ROW))
     tokens = encoded.select(F.struct("*").withField("ids", F.lit(0)).alias("row"), "ids")
     tokens = tokens.withColumn("start", F.explode(starts))
-    for place in range(IDS_PER_ROW):
-        matches = F.get("ids", F.col("start") + place) == F.col("id")
-        tokens = tokens.join(pieces.toDF("id", f"piece_{place}"), matches, "left").drop("id")
-    joined = F.concat(*(F.coalesce(f"piece_{place}", F.lit(b"")) for place in range(IDS_PER_ROW)))
-    pieces = tokens.select(F.when(F.col("start") == 0, F.array("row")).alias("opens"), joined.alias("piece"))
+    pieces = encoded.sparkSession.sql(_pieces_statement(), tokens=tokens, pieces=pieces)
     texts = pieces.mapInArrow(_join_pieces, _row_and(tokens, "text string"))
     return unpacked(texts, "row", text=F.col("text")).drop("ids")
 
 
+def _pieces_statement() -> str:
+    """All joins of a row's ids. Chained DataFrame calls would analyse the growing plan again for each of them."""
+    places = range(IDS_PER_ROW)
+    parts = ", ".join(f"coalesce(p{n}.piece, X'')" for n in places)
+    joins = " ".join(f"LEFT JOIN {{pieces}} p{n} ON p{n}.id = get(t.ids, t.start + {n})" for n in places)
+    return f"SELECT if(t.start = 0, array(t.row), NULL) AS opens, concat({parts}) AS piece FROM {{tokens}} t {joins}"
+
+
 def _row_and(rows: DataFrame, further: str) -> StructType:
     return StructType([rows.schema["row"], *StructType.fromDDL(further)]).toNullable()
 
@@ -205,7 +209,7 @@ def _character_classes(spark: SparkSession) -> list[str]:
     splitter, classes = ByteLevel(add_prefix_space=False), []
     for category, example in ((r"\p{L}", "a"), (r"\p{N}", "1")):
         members = "".join(regex.findall(f"{category}+", everything))
-        (unknown,) = spark.range(1).select(F.regexp_replace(F.lit(members), category, "")).first()
+        (unknown,) = spark.range(1).select(F.regexp_replace(F.lit(members), category, "").alias("unknown")).first()
         newer = np.array([ord(sign) for sign in unknown if len(splitter.pre_tokenize_str(example + sign)) == 1], int)
         runs = np.split(newer, np.flatnonzero(np.diff(newer) > 1) + 1)
         ranges = "".join(rf"\x{{{run[0]:x}}}-\x{{{run[-1]:x}}}" for run in runs if len(run))
