@@ -5,6 +5,7 @@ from __future__ import annotations
 import pickle
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,8 +19,6 @@ from blotter.sources.scratch import materialize
 DEFAULT_THRESHOLD = 0.3
 THRESHOLD_STEPS = 100
 
-_NO_EXAMPLES = pa.record_batch({"text": pa.array([], pa.string()), "toxic": pa.array([], pa.int32())})
-
 
 def fit_toxicity(
     docs: DataFrame, labels: DataFrame, max_texts: int = 12_000, max_bytes: int = 40_000_000, steps: int = 400
@@ -31,14 +30,16 @@ def fit_toxicity(
     """
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sample = pa.concat_batches([*batches] or [_NO_EXAMPLES])
+        sample = pa.concat_batches(list(batches))
         model = text_cnn.train(sample["text"], sample["toxic"].to_numpy(), steps)
         yield pa.record_batch({"weights": [pickle.dumps(vars(model))]})
 
     sample = training_sample(docs, labels, max_texts, max_bytes).coalesce(1).sortWithinPartitions("doc_id")
     with lean_steps(docs.sparkSession):
-        (fitted,) = sample.mapInArrow(fit, "weights binary").collect()
-    return TextCnn(**pickle.loads(fitted.weights))
+        fitted = sample.mapInArrow(fit, "weights binary").collect()
+    if not fitted:
+        return text_cnn.train(pa.array([], pa.string()), np.zeros(0, int), steps)
+    return TextCnn(**pickle.loads(fitted[0].weights))
 
 
 def training_sample(docs: DataFrame, labels: DataFrame, max_texts: int, max_bytes: int) -> DataFrame:
