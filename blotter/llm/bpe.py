@@ -30,6 +30,7 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 from blotter.llm.frames import lean_steps, shuffle_partitions, text_of, unpacked
 from blotter.llm.lexicon import ids_by_block, lexicon_blocks, spell_out
+from blotter.llm.memory import releases_memory
 from blotter.llm.words import binaries, bytes_of
 from blotter.sources.scratch import materialize, output_folder
 
@@ -72,6 +73,7 @@ class Vocabulary:
         """Each id with the bytes that it stands for."""
         content, special_ids = spark.sparkContext.broadcast(self.content), self.special_ids
 
+        @releases_memory
         def read_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ids = json.loads(content.value)["model"]["vocab"]
             pieces = {number: piece.translate(_BYTE_OF_SIGN).encode("latin-1") for piece, number in ids.items()}
@@ -147,6 +149,7 @@ def _encoded(words: DataFrame, vocabulary: Vocabulary) -> DataFrame:
             return [special_ids[word]]
         return [token.id for token in merger.tokenize(word.encode().decode("latin-1").translate(_SIGN_OF_BYTE))]
 
+    @releases_memory
     def encode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         merger = tokenizer.value.model
         for batch in batches:
@@ -184,6 +187,7 @@ def _row_and(rows: DataFrame, further: str) -> StructType:
     return StructType([rows.schema["row"], *StructType.fromDDL(further)]).toNullable()
 
 
+@releases_memory
 def _join_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def texts_of(held: list[pa.RecordBatch]) -> pa.RecordBatch:
         whole = pa.concat_batches(held)

@@ -9,6 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
 
+from blotter.llm.memory import release_memory, releases_memory
 from blotter.llm.words import binaries, bytes_of, offsets_of, places_in_runs, slices
 
 _TEXTS_AT_ONCE = 256
@@ -31,11 +32,12 @@ def unpack_numbers(packed: pa.Array) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.searchsorted(starts, offsets).astype(np.int32), numbers.astype(np.int32))
 
 
+@releases_memory
 def lexicon_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Make a block of each batch of row and words: one row with the lexicon, and one per text with its positions."""
     for number, batch in enumerate(batches):
         yield from _block_rows(TaskContext.get().partitionId() << 32 | number, batch)
-        pa.default_memory_pool().release_unused()
+        release_memory()
 
 
 def _block_rows(block: int, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:

@@ -16,6 +16,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 
+from blotter.llm.memory import releases_memory
 from blotter.llm.words import Words, mix, offsets_of, places_in_runs, slices
 
 # More segments than the pigeonhole needs, so that empty ones and shared boilerplate can be passed over.
@@ -59,6 +60,7 @@ class Pigeonhole:
         is_first[bounds[:-1][counts > 0]] = True
         return hashes[is_first], np.diff(offsets_of(is_first)[bounds])
 
+    @releases_memory
     def signatures(self, batches: Iterator[pa.RecordBatch], kind: str, columns: list[str]) -> Iterator[pa.RecordBatch]:
         """For rows of node and text: the keys of all segment `subsets`, the `filled` ones, or their `neighbours`.
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from blotter.llm import text_cnn
 from blotter.llm.frames import lean_steps, text_of, unpacked
+from blotter.llm.memory import releases_memory
 from blotter.llm.text_cnn import TextCnn
 from blotter.operators.joins import lookup
 from blotter.sources.scratch import materialize
@@ -29,6 +30,7 @@ def fit_toxicity(
     are collected. A repeated task gives the same weights. Unless both labels occur, all texts score alike.
     """
 
+    @releases_memory
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sample = pa.concat_batches(list(batches))
         model = text_cnn.train(sample["text"], sample["toxic"].to_numpy(), steps)
@@ -60,6 +62,7 @@ def toxicity_score(model: TextCnn, text: str = "text") -> Column:
     """From 0 to 1, over the whole text however long. A null text scores like an empty one."""
 
     @F.arrow_udf("double")
+    @releases_memory
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         row_table = model.row_table()
         return (pa.array(model.probabilities(texts, row_table)) for texts in batches)
